@@ -1,0 +1,106 @@
+"""Strict JSON parsing, and access to parsed values.
+
+Values are VARIANT columns because the mapping rules tell an absent key (SQL null) from a key that
+holds null (a JSON null), and a string from any other type. A fixed schema can do neither.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from docketry.functions.evaluation import with_computed_once
+
+
+def with_parsed_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add `text` as a VARIANT column that is null unless the text is exactly one JSON value.
+
+    Spark's parser stops after the first value and ignores the rest, which would accept a file
+    holding two records and lose the second. The text is therefore parsed as `[text, seal]`, with
+    its own hash as the seal: only one whole value leaves the seal in second place.
+
+    Repeated keys are legal JSON and the last one wins. Spark needs a session setting for that,
+    which stays on because it is read when the returned DataFrame runs.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = F.xxhash64(text).cast("string")
+    pair = array_items(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))
+    sealed = F.get("_pair", 1).try_cast("string") == F.col("_seal")
+    return (
+        with_computed_once(rows, _pair=pair, _seal=seal)
+        .withColumn(name, F.when(sealed, F.get("_pair", 0)))
+        .drop("_pair", "_seal")
+    )
+
+
+def member(value: Column, path: str) -> Column:
+    """The value under a dotted path of keys; SQL null if a key is absent."""
+    return F.try_variant_get(value, f"$.{path}", "variant")
+
+
+def members(value: Column, *keys: str) -> Column:
+    """A struct of the values under `keys`, found in one pass; null unless `value` is an object."""
+    fields = ",".join(f"`{key}`:variant" for key in keys)
+    return F.try_variant_get(value, "$", f"struct<{fields}>")
+
+
+def object_entries(value: Column) -> Column:
+    """A map of all keys to their values; null unless `value` is an object."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
+
+
+def array_items(value: Column) -> Column:
+    """The items as an array of values; null unless `value` is an array."""
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
+def is_object(value: Column) -> Column:
+    """Whether `value` is an object, empty or not; never null."""
+    return members(value).isNotNull()
+
+
+def string_value(value: Column) -> Column:
+    """The content of a JSON string; null for any other type, since only strings cast to binary."""
+    return F.try_variant_get(value, "$", "binary").cast("string")
+
+
+def value_text(value: Column) -> Column:
+    """A string verbatim, null for null or absent, and any other value as its JSON text."""
+    text = F.try_variant_get(value, "$", "string")
+    # VARIANT prints 1850.0 as 1850, which would pass for an integer id or a bare year.
+    lost_fraction = F.schema_of_variant(value).endswith(",0)") & text.try_cast("long").isNotNull()
+    return F.concat(text, F.when(lost_fraction, ".0").otherwise(""))
+
+
+def text_or_empty(value: Column) -> Column:
+    """Like `value_text`, but '' for an absent key."""
+    return F.when(value.isNull(), "").otherwise(value_text(value))
+
+
+def json_type(value: Column) -> Column:
+    """One of 'null', 'string', 'object', 'array', 'boolean' and 'number'; null if absent."""
+    return (
+        F.when(F.is_variant_null(value), "null")
+        .when(string_value(value).isNotNull(), "string")
+        .when(is_object(value), "object")
+        .when(array_items(value).isNotNull(), "array")
+        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
+        .when(value.isNotNull(), "number")
+    )
+
+
+def with_members(value: Column, text: Column, added: dict[str, Column]) -> Column:
+    """The one-line JSON `text` of the object `value`, with the `added` keys set.
+
+    New keys are spliced onto the text, which keeps the order of keys and the type of numbers.
+    Only an object that already has one of the keys is written afresh without it.
+    """
+    entries = object_entries(value)
+    has_added_key = F.coalesce(*[member(value, key) for key in added]).isNotNull()
+    others = F.to_json(F.map_filter(entries, lambda key, _: ~key.isin(*added)))
+    body = F.when(has_added_key, others).otherwise(text)
+    tail = F.to_json(
+        F.struct(*[column.alias(key) for key, column in added.items()]),
+        {"ignoreNullFields": "false"},
+    )
+    return F.when(body == "{}", tail).otherwise(
+        F.concat(F.left(body, F.length(body) - 1), F.lit(","), F.substr(tail, F.lit(2)))
+    )

@@ -93,10 +93,8 @@ def with_members(value: Column, text: Column, added: dict[str, Column]) -> Colum
     New keys are spliced onto the text, which keeps the order of keys and the type of numbers.
     Only an object that already has one of the keys is written afresh without it.
     """
-    entries = object_entries(value)
     has_added_key = F.coalesce(*[member(value, key) for key in added]).isNotNull()
-    others = F.to_json(F.map_filter(entries, lambda key, _: ~key.isin(*added)))
-    body = F.when(has_added_key, others).otherwise(text)
+    body = F.when(has_added_key, _text_without(value, list(added))).otherwise(text)
     tail = F.to_json(
         F.struct(*[column.alias(key) for key, column in added.items()]),
         {"ignoreNullFields": "false"},
@@ -104,3 +102,15 @@ def with_members(value: Column, text: Column, added: dict[str, Column]) -> Colum
     return F.when(body == "{}", tail).otherwise(
         F.concat(F.left(body, F.length(body) - 1), F.lit(","), F.substr(tail, F.lit(2)))
     )
+
+
+def _text_without(value: Column, keys: list[str]) -> Column:
+    """The JSON text of the object `value`, less the given keys."""
+
+    def entry_text(entry: Column) -> Column:
+        item = entry["value"]
+        text = F.when(json_type(item) == "number", value_text(item)).otherwise(F.to_json(item))
+        return F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), text)
+
+    kept = F.filter(F.map_entries(object_entries(value)), lambda entry: ~entry["key"].isin(keys))
+    return F.concat(F.lit("{"), F.array_join(F.transform(kept, entry_text), ","), F.lit("}"))

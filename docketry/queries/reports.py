@@ -82,16 +82,20 @@ def completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.completeness(reports.tally(read_cases(spark, data_dir)))
 
 
-_FIELD_GAPS = " UNION ALL ".join(
-    f"SELECT source, '{field}' AS field, {sql.missing(field)} AS gap FROM court_metadata"
-    for field in CASE_COLUMNS
-)
-_COMPLETENESS_FIGURES = f"""
-    field, count(*) AS total_records, count(*) FILTER (NOT gap) AS complete_count,
-    count(*) FILTER (gap) AS null_count,
-    {sql.hundredths("100 * count(*) FILTER (NOT gap)", "count(*)")} AS completeness_pct"""
+def _completeness_sql(keys: str = "") -> str:
+    return " UNION ALL ".join(
+        f"""SELECT {keys} '{field}' AS field, count(*) AS total_records,
+                count(*) FILTER (NOT {sql.missing(field)}) AS complete_count,
+                count(*) FILTER ({sql.missing(field)}) AS null_count,
+                CASE WHEN total_records = 0 THEN 0
+                     ELSE {sql.hundredths("100 * complete_count", "total_records")}
+                END AS completeness_pct
+            FROM court_metadata GROUP BY {keys} ()"""
+        for field in CASE_COLUMNS
+    )
+
 
-COMPLETENESS_SQL = f"SELECT {_COMPLETENESS_FIGURES} FROM ({_FIELD_GAPS}) GROUP BY field"
+COMPLETENESS_SQL = _completeness_sql()
 
 
 def completeness_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +103,7 @@ def completeness_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.completeness(reports.tally(read_cases(spark, data_dir)), by=["source"])
 
 
-COMPLETENESS_BY_SOURCE_SQL = f"""
-    SELECT source, {_COMPLETENESS_FIGURES} FROM ({_FIELD_GAPS}) GROUP BY source, field"""
+COMPLETENESS_BY_SOURCE_SQL = _completeness_sql("source,")
 
 
 def top_courts(spark: SparkSession, data_dir: str) -> DataFrame:

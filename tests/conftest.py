@@ -5,6 +5,8 @@ import pytest
 
 from docketry.session import build_session
 from docketry.storage.files import Folder
+from tests.awkward_tables import awkward_tables
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +34,22 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(request) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     """An empty folder for a test's outputs."""

@@ -92,9 +92,7 @@ STATEMENTS = {
     streams.stream_fetch_rate: streams.FETCH_RATE_SQL,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
-
-@every_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)

@@ -1,5 +1,7 @@
 """Control over how often a costly expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     fields = [column.alias(name) for name, column in columns.items()]
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` evaluated once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -5,8 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions import json_values as J
-from docketry.sources.landing import landed_records
+from docketry.functions import variants
+from docketry.sources.landing import parse_lines
 from docketry.storage.scratch import materialize
 
 
@@ -15,17 +15,13 @@ def court_alias_groups(state_lines: DataFrame) -> DataFrame:
 
     Two labels are linked if one record carries both; a group is all labels that links connect.
     """
-    court = F.col("court")
-
-    def label(value):
-        return F.nullif(J.string_value(value), F.lit(""))
-
+    court = F.col("record.court")
     pairs = materialize(
-        landed_records(state_lines)
-        .select(J.member(F.col("record"), "court").alias("court"))
+        parse_lines(state_lines, {"court": "variant"})
+        .withColumn("described", variants.members(court, "slug", "name"))
         .groupBy(
-            label(J.member(court, "slug")).alias("a"),
-            label(F.coalesce(J.member(court, "name"), court)).alias("b"),
+            variants.non_empty_string(F.col("described.slug")).alias("a"),
+            variants.non_empty_string(F.coalesce("described.name", court)).alias("b"),
         )
         .count()
     )

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.functions import json_values as J
 from docketry.functions.dates import has_reported_year
 from docketry.functions.values import total
-from docketry.operators.normalize import normalize_state
+from docketry.operators.normalize import with_state_columns
 from docketry.operators.ordering import first_rows
+from docketry.schema import CASE_COLUMNS
 from docketry.sources import bulk_tree
 from docketry.sources.bulk_tree import PRIMARY_FOLDER, SCAN_ORDER
+from docketry.sources.landing import is_record
 
 # The status of a folder with and without case files.
 READY = "ready"
@@ -18,7 +19,8 @@ MISSING = "missing - download and unzip required"
 
 def archive_cases(files: DataFrame) -> DataFrame:
     """The unified row of every record, followed by its place: folder, file_path and item_no."""
-    return normalize_state(bulk_tree.bulk_records(files), keep=SCAN_ORDER)
+    records = with_state_columns(bulk_tree.bulk_items(files)).where(is_record())
+    return records.select(*CASE_COLUMNS, *SCAN_ORDER)
 
 
 def scan_cases(files: DataFrame, *columns: str, limit: int | None = None) -> DataFrame:
@@ -58,20 +60,20 @@ def file_inventory(files: DataFrame, listed: int = 10) -> DataFrame:
 
 def volume_summary(files: DataFrame) -> DataFrame:
     """What each folder contributes, and how many of its files give no record."""
-    records = bulk_tree.open_files(files).select(
-        "folder", F.posexplode_outer(F.filter("items", J.is_object)).alias("pos", "record")
+    # A file gives a row for each of its records, or a single row that is no record.
+    items = bulk_tree.open_files(files).select(
+        "folder", F.posexplode_outer(F.array_compact("items")).alias("pos", "line")
     )
-    is_record = F.col("pos").isNotNull()
     year = F.when(has_reported_year(), F.col("year"))
     return (
-        normalize_state(records, keep=("folder", "pos"))
+        with_state_columns(items)
         .groupBy("folder")
         .agg(
-            F.count_if(~is_record | (F.col("pos") == 0)).alias("file_count"),
-            F.count_if(~is_record).alias("barren_files"),
-            F.count_if(is_record).alias("record_count"),
-            total(F.when(is_record, F.col("document_count"))).alias("total_docs"),
-            F.count_distinct(F.when(is_record, F.col("court"))).alias("court_count"),
+            F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("file_count"),
+            F.count_if(~is_record()).alias("barren_files"),
+            F.count_if(is_record()).alias("record_count"),
+            total(F.when(is_record(), F.col("document_count"))).alias("total_docs"),
+            F.count_distinct(F.when(is_record(), F.col("court"))).alias("court_count"),
             F.min(year).alias("first_year"),
             F.max(year).alias("last_year"),
         )

@@ -1,78 +1,96 @@
 """Mapping raw records of either source to the unified ten columns.
 
-The rule for every text column: a string is taken verbatim, an absent key gives '', null gives null,
-and any other value gives its JSON text. A fallback key is used only if the first one is absent.
+The input is any table with the JSON text of a record in the column `line`. The rule for every text
+column: a string is taken verbatim, an absent key gives '', null gives null, and any other value
+gives its JSON text. A fallback key is used only if the first one is absent.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry import schema
-from docketry.functions import json_values as J
+from docketry.functions import variants
 from docketry.functions.dates import date_part, first_of_month, with_year_month
-from docketry.functions.evaluation import with_computed_once
-from docketry.sources.landing import COURT_TAG, landed_records
+from docketry.sources.landing import COURT_TAG, is_record, key_text, parse_lines
+
+_FEDERAL_KEYS = {
+    "id": "string",
+    COURT_TAG: "string",
+    "date_created": "string",
+    "date_filed": "string",
+    "case_name": "string",
+}
+_STATE_KEYS = {
+    "id": "string",
+    "court": "variant",
+    "decision_date": "string",
+    "date": "string",
+    "name": "string",
+    "opinions": "variant",
+}
+
+
+def normalize_federal(lines: DataFrame) -> DataFrame:
+    """One unified row per federal record. Other lines are skipped, and repeats are kept."""
+    return with_federal_columns(lines).where(is_record()).select(*schema.CASE_COLUMNS)
+
+
+def normalize_state(lines: DataFrame) -> DataFrame:
+    """One unified row per state record. Other lines are skipped, and repeats are kept."""
+    return with_state_columns(lines).where(is_record()).select(*schema.CASE_COLUMNS)
+
 
-_FEDERAL_KEYS = ("id", COURT_TAG, "date_created", "date_filed", "case_name")
-_STATE_KEYS = ("id", "court", "decision_date", "date", "name", "opinions")
+def normalize_landed(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
+    """The records in the landed lines of both sources as one table. Nothing is deduplicated."""
+    return normalize_federal(federal_lines).unionByName(normalize_state(state_lines))
 
 
-def normalize_federal(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One unified row per federal `record`, followed by the input columns named in `keep`.
+def with_federal_columns(lines: DataFrame, **more_keys: str) -> DataFrame:
+    """Add the parsed `record`, with any `more_keys`, and its unified columns to every line.
 
     The filing date is the day the record was created. Dates that are absent or empty are null, and
     so are the year and month of a filing date that cannot be read.
     """
-    raw = F.col("_raw")
 
     def date(key: str) -> Column:
-        return F.nullif(date_part(J.value_text(raw[key])), F.lit(""))
-
-    rows = with_computed_once(records, _raw=J.members(F.col("record"), *_FEDERAL_KEYS)).select(
-        J.text_or_empty(raw["id"]).alias("case_id"),
-        J.text_or_empty(raw[COURT_TAG]).alias("court"),
-        F.lit(schema.FEDERAL_JURISDICTION).alias("jurisdiction"),
-        date("date_created").alias("filing_date"),
-        date("date_filed").alias("decision_date"),
-        J.text_or_empty(raw["case_name"]).alias("case_name"),
-        F.lit(1).cast("long").alias("document_count"),
-        F.lit(schema.FEDERAL_SOURCE).alias("source"),
-        *keep,
+        return F.nullif(date_part(F.col("record")[key]), F.lit(""))
+
+    rows = parse_lines(lines, _FEDERAL_KEYS | more_keys).withColumns(
+        {
+            "case_id": key_text("id"),
+            "court": key_text(COURT_TAG),
+            "jurisdiction": F.lit(schema.FEDERAL_JURISDICTION),
+            "filing_date": date("date_created"),
+            "decision_date": date("date_filed"),
+            "case_name": key_text("case_name"),
+            "document_count": F.lit(1).cast("long"),
+            "source": F.lit(schema.FEDERAL_SOURCE),
+        }
     )
-    return with_year_month(rows, "filing_date").select(*schema.CASE_COLUMNS, *keep)
+    return with_year_month(rows, "filing_date")
 
 
-def normalize_state(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One unified row per state `record`, followed by the input columns named in `keep`.
+def with_state_columns(lines: DataFrame, **more_keys: str) -> DataFrame:
+    """Add the parsed `record`, with any `more_keys`, and its unified columns to every line.
 
     The archive knows one date per case, which serves as both dates. Year and month are 0 if it
     cannot be read.
     """
-    raw = F.col("_raw")
-    date = date_part(J.text_or_empty(F.coalesce(raw["decision_date"], raw["date"])))
-    opinions = F.array_size(J.array_items(raw["opinions"]))
-    rows = with_computed_once(records, _raw=J.members(F.col("record"), *_STATE_KEYS)).select(
-        J.text_or_empty(raw["id"]).alias("case_id"),
-        _court_label(raw["court"]).alias("court"),
-        F.lit(schema.STATE_JURISDICTION).alias("jurisdiction"),
-        date.alias("filing_date"),
-        J.text_or_empty(raw["name"]).alias("case_name"),
-        F.greatest(opinions, F.lit(1)).cast("long").alias("document_count"),
-        F.lit(schema.STATE_SOURCE).alias("source"),
-        *keep,
+    opinions = variants.array_length(F.col("record.opinions"))
+    rows = parse_lines(lines, _STATE_KEYS | more_keys).withColumns(
+        {
+            "case_id": key_text("id"),
+            "court": variants.members(F.col("record.court"), "slug", "name"),
+            "jurisdiction": F.lit(schema.STATE_JURISDICTION),
+            "filing_date": date_part(key_text("decision_date", if_absent=key_text("date"))),
+            "case_name": key_text("name"),
+            "document_count": F.greatest(opinions, F.lit(1)).cast("long"),
+            "source": F.lit(schema.STATE_SOURCE),
+        }
     )
-    rows = rows.withColumns(
-        {"court": J.text_or_empty(F.col("court")), "decision_date": F.col("filing_date")}
-    )
-    return with_year_month(rows, "filing_date", unreadable=0).select(*schema.CASE_COLUMNS, *keep)
-
-
-def normalize_landed(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
-    """The records in the landed lines of both sources as one table. Nothing is deduplicated."""
-    federal = normalize_federal(landed_records(federal_lines))
-    return federal.unionByName(normalize_state(landed_records(state_lines)))
+    court = _court_label(F.col("record.court"), described=F.col("court"))
+    rows = rows.withColumns({"court": court, "decision_date": F.col("filing_date")})
+    return with_year_month(rows, "filing_date", unreadable=0)
 
 
 def expand_partial_dates(cases: DataFrame) -> DataFrame:
@@ -80,7 +98,7 @@ def expand_partial_dates(cases: DataFrame) -> DataFrame:
     return cases.withColumns({name: first_of_month(F.col(name)) for name in schema.DATE_COLUMNS})
 
 
-def _court_label(court: Column) -> Column:
-    """The slug or else the name of a court given as an object; any other value as it is."""
-    described = F.coalesce(J.member(court, "slug"), J.member(court, "name"))
-    return F.when(J.is_object(court), described).otherwise(court)
+def _court_label(court: Column, described: Column) -> Column:
+    """The slug or else the name of a court `described` by an object; any other value as it is."""
+    label = F.nvl2(described, F.coalesce(described["slug"], described["name"]), court)
+    return F.when(label.isNull(), "").otherwise(variants.value_text(label))

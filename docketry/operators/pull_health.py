@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions import json_values as J
+from docketry.functions import variants
 from docketry.functions.dates import date_part
 from docketry.functions.values import is_missing, total
-from docketry.operators.normalize import normalize_federal
+from docketry.operators.normalize import with_federal_columns
 from docketry.sources.api_pages import describe_responses
-from docketry.sources.landing import INGESTED_TAG, landed_records
+from docketry.sources.landing import INGESTED_TAG, is_record
 
 WATCHED_FIELDS = ("case_id", "court", "filing_date", "decision_date", "case_name")
 
@@ -32,10 +32,9 @@ def fetch_rate(responses: DataFrame) -> DataFrame:
 
 def daily_gaps(lines: DataFrame) -> DataFrame:
     """Per day of loading ('' if unknown): the records, and how many miss each watched field."""
-    loaded = J.string_value(J.member(F.col("record"), INGESTED_TAG))
-    records = landed_records(lines).withColumn("ingest_day", F.coalesce(date_part(loaded), F.lit("")))
-    rows = normalize_federal(records, keep=["ingest_day"])
-    return rows.groupBy("ingest_day").agg(
+    rows = with_federal_columns(lines, **{INGESTED_TAG: "variant"}).where(is_record())
+    loaded = variants.non_empty_string(F.col("record")[INGESTED_TAG])
+    return rows.groupBy(F.coalesce(date_part(loaded), F.lit("")).alias("ingest_day")).agg(
         F.count("*").alias("total_records"),
         *[F.count_if(is_missing(rows, field)).alias(field) for field in WATCHED_FIELDS],
     )

@@ -3,32 +3,25 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.functions import json_values as J
+from docketry.functions import json_text, variants
 from docketry.functions.dates import date_part, with_year_month
-from docketry.operators.normalize import normalize_federal, normalize_state
-from docketry.schema import FEDERAL_SOURCE, STATE_SOURCE
-from docketry.sources.landing import landed_records, parse_lines
-
-
-def both_sources(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
-    """The lines of both sources in one table, with their `source`."""
-    federal = federal_lines.select(F.lit(FEDERAL_SOURCE).alias("source"), "*")
-    return federal.unionByName(state_lines.select(F.lit(STATE_SOURCE).alias("source"), "*"))
+from docketry.operators.normalize import with_federal_columns, with_state_columns
+from docketry.sources.landing import both_sources, is_record, parse_lines
 
 
 def date_spellings(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
     """Every spelling of a raw date, with the year and month it yields and its occurrences."""
 
     def dates(lines: DataFrame, *keys: str) -> DataFrame:
-        values = F.array(*[J.member(F.col("record"), key) for key in keys])
-        return landed_records(lines).select(F.explode(values).alias("value"))
+        written = F.array(*[date_part(F.col("record")[key]) for key in keys])
+        parsed = parse_lines(lines, dict.fromkeys(keys, "string"))
+        return parsed.select(F.explode(written).alias("date_text"))
 
-    values = dates(federal_lines, "date_created", "date_filed").union(
-        dates(state_lines, "decision_date", "date")
-    )
     spellings = (
-        values.where(F.col("value").isNotNull() & ~F.is_variant_null("value"))
-        .groupBy(date_part(J.value_text(F.col("value"))).alias("date_text"))
+        dates(federal_lines, "date_created", "date_filed")
+        .union(dates(state_lines, "decision_date", "date"))
+        .where(F.col("date_text").isNotNull())
+        .groupBy("date_text")
         .agg(F.count("*").alias("occurrences"))
     )
     dated = with_year_month(spellings, "date_text")
@@ -37,35 +30,39 @@ def date_spellings(federal_lines: DataFrame, state_lines: DataFrame) -> DataFram
 
 def batch_summary(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
     """Skipped lines, records, courts and the range of years in every landing file."""
-    keep = ("file_name", "reason")
-    rows = normalize_federal(parse_lines(federal_lines), keep).unionByName(
-        normalize_state(parse_lines(state_lines), keep)
-    )
 
     def of_records(name: str) -> Column:
-        return F.when(F.col("reason").isNull(), F.col(name))
+        return F.when(is_record(), F.col(name)).alias(name)
 
-    return rows.groupBy("source", "file_name").agg(
-        F.count("reason").alias("skipped_lines"),
-        F.count_if(F.col("reason").isNull()).alias("total_records"),
-        F.count_distinct(of_records("court")).alias("courts_represented"),
-        F.min(of_records("year")).alias("year_min"),
-        F.max(of_records("year")).alias("year_max"),
+    columns = ["source", "file_name", is_record().alias("usable")]
+    columns += [of_records("court"), of_records("year")]
+    return (
+        with_federal_columns(federal_lines)
+        .select(columns)
+        .union(with_state_columns(state_lines).select(columns))
+        .groupBy("source", "file_name")
+        .agg(
+            F.count_if(~F.col("usable")).alias("skipped_lines"),
+            F.count_if("usable").alias("total_records"),
+            F.count_distinct("court").alias("courts_represented"),
+            F.min("year").alias("year_min"),
+            F.max("year").alias("year_max"),
+        )
     )
 
 
 def key_profile(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
     """How many records of each source have each top-level key with each JSON type."""
-    entries = landed_records(both_sources(federal_lines, state_lines)).select(
-        "source",
-        F.posexplode_outer(J.object_entries(F.col("record"))).alias("pos", "key_name", "value"),
-    )
+    entries = variants.object_entries(json_text.parse_value(F.col("line")))
     # A record is counted at its first key, or at the null row of an empty one, so that the shares
     # need no second parse of the lines.
     opens_record = F.coalesce("pos", F.lit(0)) == 0
     source_records = F.sum("opened").over(Window.partitionBy("source"))
     return (
-        entries.groupBy("source", "key_name", J.json_type(F.col("value")).alias("json_type"))
+        json_text.with_parsed(both_sources(federal_lines, state_lines), entries=entries)
+        .where(F.col("entries").isNotNull())
+        .select("source", F.posexplode_outer("entries").alias("pos", "key_name", "value"))
+        .groupBy("source", "key_name", variants.json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("records"), F.count_if(opens_record).alias("opened"))
         .withColumn("share", F.col("records") / source_records)
         .where(F.col("key_name").isNotNull())
@@ -75,11 +72,16 @@ def key_profile(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
 
 def document_count_audit(state_lines: DataFrame) -> DataFrame:
     """Per court, the documents counted beside those found once `casebody.opinions` is looked at."""
-    nested = F.array_size(J.array_items(J.member(F.col("record"), "casebody.opinions")))
-    rows = normalize_state(landed_records(state_lines).withColumn("nested", nested), ["nested"])
-    return rows.groupBy("court").agg(
-        F.count("*").alias("records"),
-        F.sum("document_count").alias("counted_docs"),
-        F.sum(F.greatest("document_count", "nested")).alias("found_docs"),
-        F.count_if(F.col("nested") > F.col("document_count")).alias("undercounted"),
+    counted, nested = F.col("document_count"), F.col("nested")
+    return (
+        with_state_columns(state_lines, casebody="variant")
+        .where(is_record())
+        .withColumn("nested", variants.array_length(F.col("record.casebody"), "$.opinions"))
+        .groupBy("court")
+        .agg(
+            F.count("*").alias("records"),
+            F.sum(counted).alias("counted_docs"),
+            F.sum(F.greatest(counted, nested)).alias("found_docs"),
+            F.count_if(nested > counted).alias("undercounted"),
+        )
     )

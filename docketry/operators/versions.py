@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.functions import json_values as J
+from docketry.functions import variants
 from docketry.functions.values import has_text
-from docketry.operators.normalize import normalize_federal
+from docketry.operators.normalize import with_federal_columns
 from docketry.operators.ordering import sorted_slices, split_hot_groups
-from docketry.sources.landing import INGESTED_TAG, landed_records
+from docketry.schema import CASE_COLUMNS
+from docketry.sources.landing import INGESTED_TAG, is_record
 from docketry.storage.scratch import materialize
 
 # A later load time is newer, an unknown one is oldest, and the later line breaks a tie.
@@ -18,17 +19,11 @@ TRACKED_COLUMNS = ("court", "filing_date", "decision_date", "case_name")
 
 
 def federal_sightings(lines: DataFrame) -> DataFrame:
-    """The unified row of each federal line that names a case, with `ingested_at` and `line_id`.
-
-    `is_timed` says whether the load time is a non-empty string, as it should be.
-    """
-    tag = J.member(F.col("record"), INGESTED_TAG)
-    rows = normalize_federal(landed_records(lines).withColumn("tag", tag), keep=("tag", "line_id"))
+    """The unified row of each federal line that names a case, with `ingested_at` and `line_id`."""
     return (
-        rows.where(has_text("case_id"))
-        .withColumn("ingested_at", J.value_text(F.col("tag")))
-        .withColumn("is_timed", (J.string_value(F.col("tag")) != "").eqNullSafe(True))
-        .drop("tag")
+        with_federal_columns(lines, **{INGESTED_TAG: "string"})
+        .where(has_text("record.id"))
+        .select(*CASE_COLUMNS, F.col("record")[INGESTED_TAG].alias("ingested_at"), "line_id")
     )
 
 
@@ -51,12 +46,14 @@ def newest(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFram
 def case_history(lines: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
     """One row per version of each case, valid from its first sighting to the next version's.
 
-    A version begins wherever a tracked column differs from the sighting before. A case with more
-    than `rows_per_task` sightings is cut into slices of time that are worked on side by side.
+    A version begins wherever a tracked column differs from the sighting before. Sightings without
+    a load time cannot be placed and are left out. A case with more than `rows_per_task` sightings
+    is cut into slices of time that are worked on side by side.
     """
     sightings = materialize(
-        federal_sightings(lines)
-        .where("is_timed")
+        with_federal_columns(lines, **{INGESTED_TAG: "variant"})
+        .withColumn("ingested_at", variants.non_empty_string(F.col("record")[INGESTED_TAG]))
+        .where(has_text("record.id") & F.col("ingested_at").isNotNull())
         .select("case_id", *RECENCY, F.struct(*TRACKED_COLUMNS).alias("state"))
     )
     ordinary, hot = split_hot_groups(sightings, ["case_id"], rows_per_task)

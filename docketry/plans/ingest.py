@@ -11,7 +11,6 @@ from docketry.functions.values import total
 from docketry.operators import validation
 from docketry.operators.normalize import normalize_federal, normalize_landed, normalize_state
 from docketry.operators.ordering import first_rows
-from docketry.operators.raw_profiles import both_sources
 from docketry.plans.verification import Validation, log_summary, validate
 from docketry.schema import CASE_SCHEMA, FEDERAL_SOURCE, SOURCES, STATE_SOURCE
 from docketry.session import run_together
@@ -50,7 +49,7 @@ def ingest_state(
     limit: int | None = None,
 ) -> LoadReport:
     """Load the bulk archive, or for a trial its first `limit` records, into every output."""
-    items = bulk_tree.bulk_items(files, with_text=True)
+    items = bulk_tree.checked_items(files)
     if limit:
         is_record = F.col("reason").isNull()
         first = first_rows(items.where(is_record), bulk_tree.SCAN_ORDER, limit, "scan_no")
@@ -64,7 +63,7 @@ def replay_landing(
 ) -> Validation:
     """Build a new store from landed lines, and set the unreadable ones aside in `rejects`."""
     cases = materialize(normalize_landed(federal_lines, state_lines))
-    unreadable = landing.rejected_lines(both_sources(federal_lines, state_lines))
+    unreadable = landing.rejected_lines(landing.both_sources(federal_lines, state_lines))
     checked, _, _ = run_together(
         cases.sparkSession,
         [
@@ -122,7 +121,7 @@ def _load(
     log.info("%s: raw records landed in %s", source, landed.folder)
 
     # Going on from the landed lines guarantees that a replay rebuilds the same rows.
-    cases = materialize(normalize(landing.landed_records(landed.lines())))
+    cases = materialize(normalize(landed.lines()))
     store = warehouse.store
     write_store = store.replace_partitions if warehouse.settings.rerun == "replace" else store.append
     skipped, checked, summary, *_ = run_together(

@@ -9,11 +9,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from docketry.functions.values import has_text, total
 from docketry.operators import extracts, merges, validation
 from docketry.operators.archive import archive_cases
-from docketry.operators.normalize import normalize_federal
 from docketry.operators.quality import count_copies
 from docketry.schema import CASE_COLUMNS, CASE_SCHEMA
 from docketry.session import run_together
-from docketry.sources.landing import parse_lines
+from docketry.sources.landing import parse_lines, reject_reason
 from docketry.storage.commits import CommitLog
 from docketry.storage.files import Folder, unique_name
 from docketry.storage.parquet_files import save_table
@@ -35,11 +34,10 @@ def upsert_federal(
     a column that its ordinary readers do not see.
     """
     merged = CaseStore(target.folder, target.partition_columns, MERGED_SCHEMA)
-    reason = F.coalesce("reason", F.when(~has_text("case_id").eqNullSafe(True), "missing_id"))
     unusable = (
-        normalize_federal(parse_lines(lines), keep=(*lines.columns, "reason"))
-        .select(*lines.columns, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        parse_lines(lines, {"id": "string"})
+        .where(~has_text("record.id").eqNullSafe(True))
+        .select(*lines.columns, F.coalesce(reject_reason(), F.lit("missing_id")).alias("reason"))
     )
     run_together(
         stored.sparkSession,

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions import json_values as J
 from docketry.operators import aliases, normalize, raw_profiles
 from docketry.queries import shared_sql as sql
 from docketry.schema import FEDERAL_SOURCE, STATE_SOURCE
 from docketry.settings import StateSettings
 from docketry.sources import landing
 from docketry.sources.api_pages import page_items
-from docketry.sources.bulk_tree import bulk_items
+from docketry.sources.bulk_tree import checked_items
 from docketry.sources.tables import read_lines, read_table
 from docketry.storage.parquet_files import save_table
 from docketry.storage.scratch import new_run_folder
@@ -30,7 +29,7 @@ def state_raw_landing(
     spark: SparkSession, data_dir: str, jurisdiction: str = StateSettings.jurisdiction
 ) -> DataFrame:
     """Land the whole records of the archive, tagged with their origin, and read the lines back."""
-    items = bulk_items(read_table(spark, data_dir, "state_files"), with_text=True)
+    items = checked_items(read_table(spark, data_dir, "state_files"))
     return _land(
         landing.state_landing_lines(items, jurisdiction),
         source_tag=landing.SOURCE_TAG,
@@ -43,18 +42,18 @@ def _land(lines: DataFrame, **tags: str) -> DataFrame:
     """Write lines to a new landing folder, and describe each record as it is read from there."""
     landed = landing.Landing(new_run_folder(lines.sparkSession, "landing"))
     landed.write(lines)
-    record = F.col("record")
-    return landing.landed_records(landed.lines()).select(
-        J.text_or_empty(J.member(record, "id")).alias("case_id"),
-        *[J.string_value(J.member(record, key)).alias(name) for name, key in tags.items()],
-        F.size(J.object_entries(record)).alias("key_count"),
+    parsed = landing.parse_lines(landed.lines(), dict.fromkeys(("id", *tags.values()), "string"))
+    return parsed.select(
+        landing.key_text("id").alias("case_id"),
+        *[F.col("record")[key].alias(name) for name, key in tags.items()],
+        F.array_size(F.array_distinct(F.json_object_keys("line"))).alias("key_count"),
         F.col("line").alias("record"),
     )
 
 
 def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the landed lines that are no records, each with the reason."""
-    rejected = landing.rejected_lines(raw_profiles.both_sources(*read_lines(spark, data_dir)))
+    rejected = landing.rejected_lines(landing.both_sources(*read_lines(spark, data_dir)))
     return save_table(
         rejected.select("source", "line_id", "file_name", "reason", "line"),
         new_run_folder(spark, "landing_rejects"),
@@ -70,8 +69,7 @@ REJECTED_LINES_SQL = rf"""
 
 def normalize_federal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each landed federal record into a unified row."""
-    records = landing.landed_records(read_table(spark, data_dir, "federal_lines"))
-    return normalize.normalize_federal(records)
+    return normalize.normalize_federal(read_table(spark, data_dir, "federal_lines"))
 
 
 FEDERAL_CASES_SQL = f"SELECT {sql.COLUMNS} FROM {sql.FEDERAL_LINE_ROWS}"
@@ -79,8 +77,7 @@ FEDERAL_CASES_SQL = f"SELECT {sql.COLUMNS} FROM {sql.FEDERAL_LINE_ROWS}"
 
 def normalize_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each landed state record, whatever its shape, into a unified row."""
-    records = landing.landed_records(read_table(spark, data_dir, "state_lines"))
-    return normalize.normalize_state(records)
+    return normalize.normalize_state(read_table(spark, data_dir, "state_lines"))
 
 
 STATE_CASES_SQL = f"SELECT {sql.COLUMNS} FROM {sql.STATE_LINE_ROWS}"

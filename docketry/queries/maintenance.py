@@ -8,7 +8,6 @@ from docketry.plans import maintenance
 from docketry.queries import shared_sql as sql
 from docketry.queries.outputs import new_store
 from docketry.schema import CASE_TABLE, FEDERAL_SOURCE, STATE_SOURCE
-from docketry.sources.landing import landed_records
 from docketry.sources.tables import read_cases, read_table
 from docketry.storage.parquet_files import save_table
 from docketry.storage.scratch import new_run_folder
@@ -53,7 +52,7 @@ UNSEEN_STATE_CASES_SQL = f"""
 def partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """In a copy of the store, replace the months that the landed state records cover."""
     store = new_store(read_cases(spark, data_dir), "refreshed_store")
-    batch = normalize_state(landed_records(read_table(spark, data_dir, "state_lines")))
+    batch = normalize_state(read_table(spark, data_dir, "state_lines"))
     return maintenance.refresh_partitions(store, batch)
 
 

@@ -12,7 +12,6 @@ from docketry.plans import analytics
 from docketry.queries import shared_sql as sql
 from docketry.queries.outputs import new_store
 from docketry.schema import CASE_COLUMNS
-from docketry.sources.landing import landed_records
 from docketry.sources.tables import read_cases, read_lines
 from docketry.storage.parquet_files import save_table
 from docketry.storage.scratch import new_run_folder
@@ -202,8 +201,8 @@ def court_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     federal_lines, state_lines = read_lines(spark, data_dir)
     report = analytics.CourtReport(new_run_folder(spark, "court_report"))
     report.add_load(read_cases(spark, data_dir), "store")
-    report.add_load(normalize_federal(landed_records(federal_lines)), "federal")
-    return report.add_load(normalize_state(landed_records(state_lines)), "state")
+    report.add_load(normalize_federal(federal_lines), "federal")
+    return report.add_load(normalize_state(state_lines), "state")
 
 
 COURT_REPORT_REFRESH_SQL = sql.court_report(

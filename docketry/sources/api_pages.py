@@ -4,58 +4,56 @@ A response is a *page* if it has status 200 and its body is a JSON object with a
 The objects in that array are the records.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from docketry.functions import json_values as J
-from docketry.functions.evaluation import with_computed_once
+from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def _with_results(responses: DataFrame) -> DataFrame:
-    """Add `results`, which is null unless the response is a page, and the page's `next` value."""
-    parsed = J.with_parsed_json(responses, "page", F.when(F.col("status") == 200, F.col("body")))
-    return with_computed_once(
-        parsed,
-        results=J.array_items(J.member(F.col("page"), "results")),
-        next=J.member(F.col("page"), "next"),
-    )
+from docketry.functions import json_text, variants
 
 
 def describe_responses(responses: DataFrame) -> DataFrame:
-    """Replace each body with `record_count` (null unless it is a page) and `next_url`."""
-    return _with_results(responses).select(
+    """Replace each body with what it says about the pull.
+
+    `record_count` is null unless the response is a page. `next_url` is the link to the following
+    page, and `announced` the number of records that the API says all pages hold together.
+    """
+    page = F.col("page")
+    return _with_page(responses, dict.fromkeys(("results", "next", "count"), "variant")).select(
         *[column for column in responses.columns if column != "body"],
-        F.array_size(F.filter("results", J.is_object)).cast("long").alias("record_count"),
-        F.nullif(J.string_value(F.col("next")), F.lit("")).alias("next_url"),
+        variants.object_count(page["results"]).cast("long").alias("record_count"),
+        variants.non_empty_string(page["next"]).alias("next_url"),
+        variants.whole_number(page["count"]).alias("announced"),
     )
 
 
 def page_items(responses: DataFrame) -> DataFrame:
     """One row per item of a page, and one with `item_no` -1 per response that is no page.
 
-    Records have a null `reason`, and come both parsed (`record`) and as one line of JSON
-    (`record_text`). Other rows have reason 'timeout', 'http_error', 'bad_body' or 'bad_item'.
+    A record has its JSON text in `line` and a null `reason`. Other rows have the reason 'timeout',
+    'http_error', 'bad_body' or 'bad_item'.
     """
-    texts = F.from_json("body", "results array<string>")["results"]
-    items = F.arrays_zip(F.col("results").alias("record"), texts.alias("record_text"))
+    items = json_text.only_objects(F.col("page.results"), F.col("body"), "$.results")
+    reason = (
+        F.when(F.col("status").isNull(), "timeout")
+        .when(F.col("status") != 200, "http_error")
+        .when(F.col("pos").isNull(), "bad_body")
+        .when(F.col("line").isNull(), "bad_item")
+    )
     return (
-        _with_results(responses)
-        .where(~F.array_size("results").eqNullSafe(0))
-        .select("response_id", "court", "status", F.posexplode_outer(items).alias("pos", "item"))
+        _with_page(responses, {"results": "array<string>"})
+        .where(~F.array_size("page.results").eqNullSafe(0))
+        .select("response_id", "court", "status", F.posexplode_outer(items).alias("pos", "line"))
         .select(
             "response_id",
             "court",
             F.coalesce("pos", F.lit(-1)).alias("item_no"),
-            _reject_reason().alias("reason"),
-            "item.*",
+            reason.alias("reason"),
+            "line",
         )
     )
 
 
-def _reject_reason() -> Column:
-    return (
-        F.when(F.col("status").isNull(), "timeout")
-        .when(F.col("status") != 200, "http_error")
-        .when(F.col("pos").isNull(), "bad_body")
-        .when(~J.is_object(F.col("item.record")), "bad_item")
-    )
+def _with_page(responses: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    page = F.when(F.col("status") == 200, json_text.parse_object(F.col("body"), keys))
+    return json_text.with_parsed(responses, page=page)

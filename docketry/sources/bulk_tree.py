@@ -9,8 +9,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions import json_values as J
-from docketry.functions.evaluation import with_computed_once
+from docketry.functions import json_text, variants
+from docketry.sources.landing import is_record, parse_lines
 from docketry.sources.tables import FILES_SCHEMA, no_rows
 from docketry.storage.files import Folder, escape_glob
 
@@ -60,74 +60,68 @@ def case_files(files: DataFrame) -> DataFrame:
 
 
 def open_files(files: DataFrame) -> DataFrame:
-    """The case files with their parsed `document` and its `items`, null if there are none."""
-    document, cases = F.col("document"), J.member(F.col("document"), "cases")
+    """The case files with their `items`, the texts that should each be one record.
+
+    A file that `is_list` gives its items, with null for those that are no objects, and has null
+    `items` if it is broken. Any other file gives its whole content, which is left unchecked here so
+    that the usual file is parsed only once, when its record is.
+    """
+    content = F.col("content")
+    is_array = content.rlike(r"\A\s*\[")
+    wrapped = json_text.parse_object(content, {"cases": "array<string>"})["cases"]
     items = (
-        F.when(cases.isNotNull(), J.array_items(cases))
-        .when(J.is_object(document), F.array(document))
-        .otherwise(J.array_items(document))
+        F.when(~F.col("is_list"), F.array(content))
+        .when(is_array, json_text.only_objects(json_text.parse_array(content), content, "$"))
+        .otherwise(json_text.only_objects(wrapped, content, "$.cases"))
     )
-    parsed = J.with_parsed_json(case_files(files), "document", F.col("content"))
-    return with_computed_once(parsed, items=items)
+    is_list = (is_array | json_text.has_key(content, "cases")).eqNullSafe(True)
+    return json_text.with_parsed(case_files(files).withColumn("is_list", is_list), items=items)
 
 
-def bulk_items(files: DataFrame, *, with_text: bool = False) -> DataFrame:
-    """One row per item of a case file, and one with `item_no` -1 per file that must be skipped.
+def bulk_items(files: DataFrame) -> DataFrame:
+    """One row per item of a case file, with its text in `line`, and one per broken list.
 
-    Records have a null `reason` and a parsed `record`; `with_text` adds `record_text`, the same as
-    one line of JSON. A file is skipped as 'unreadable', 'invalid_json', 'not_a_record' or
-    'bad_cases', and an item that is no object as 'bad_item'.
+    These are parsed like landed lines, after which `with_reject_reason` explains the failures.
     """
-    fields = [F.col("items").alias("record")]
-    if with_text:
-        fields.append(_item_texts().alias("record_text"))
-    item_reason = F.when(~J.is_object(F.col("item.record")), "bad_item")
+    fault = F.when(F.col("items").isNull(), _file_fault(F.col("content"))).otherwise("bad_item")
     return (
         open_files(files)
         .where(~F.array_size("items").eqNullSafe(0))
-        .withColumn("reason", _file_reason())
-        .select("*", F.posexplode_outer(F.arrays_zip(*fields)).alias("pos", "item"))
-        .select(
-            "folder",
-            "file_path",
-            F.coalesce("pos", F.lit(-1)).alias("item_no"),
-            F.coalesce("reason", item_reason).alias("reason"),
-            "item.*",
-        )
+        .select("folder", "file_path", F.when(F.col("is_list"), fault).alias("list_fault"), "items")
+        .select("*", F.posexplode_outer("items").alias("item_no", "line"))
+        .drop("items")
     )
 
 
-def bulk_records(files: DataFrame) -> DataFrame:
-    """Every record of the archive as (folder, file_path, item_no, record)."""
-    return (
-        open_files(files)
-        .select("folder", "file_path", F.posexplode("items").alias("item_no", "record"))
-        .where(J.is_object(F.col("record")))
-    )
+def with_reject_reason(parsed_items: DataFrame) -> DataFrame:
+    """Add the `reason` why a parsed item is skipped, which is null for a record.
+
+    An item of a list is a 'bad_item'. A whole file is 'unreadable', 'invalid_json', 'not_a_record'
+    or 'bad_cases', and gets `item_no` -1.
+    """
+    reason = F.when(~is_record(), F.coalesce("list_fault", _file_fault(F.col("line"))))
+    is_item = is_record() | (F.col("list_fault") == "bad_item")
+    item_no = F.when(is_item, F.col("item_no")).otherwise(-1)
+    return parsed_items.withColumns({"reason": reason, "item_no": item_no})
+
+
+def checked_items(files: DataFrame) -> DataFrame:
+    """Every record, bad item and bad file as (folder, file_path, item_no, reason, line)."""
+    checked = with_reject_reason(parse_lines(bulk_items(files), {}))
+    return checked.select(*SCAN_ORDER, "reason", "line")
 
 
 def bulk_rejects(files: DataFrame) -> DataFrame:
     """The files and items that a load skips, as (file_path, item_no, reason)."""
-    rejected = bulk_items(files).where(F.col("reason").isNotNull())
+    rejected = checked_items(files).where(F.col("reason").isNotNull())
     return rejected.select("file_path", "item_no", "reason")
 
 
-def _file_reason() -> Column:
+def _file_fault(content: Column) -> Column:
+    document = json_text.parse_value(content)
     return (
-        F.when(F.col("items").isNotNull(), None)
-        .when(F.col("content").isNull(), "unreadable")
-        .when(F.col("document").isNull(), "invalid_json")
-        .when(J.is_object(F.col("document")), "bad_cases")
+        F.when(content.isNull(), "unreadable")
+        .when(document.isNull(), "invalid_json")
+        .when(variants.is_object(document), "bad_cases")
         .otherwise("not_a_record")
     )
-
-
-def _item_texts() -> Column:
-    """The JSON text of each item, after bringing every shape of file into the wrapped one."""
-    document, content = F.col("document"), F.col("content")
-    wrapped = (
-        F.when(J.member(document, "cases").isNotNull(), content)
-        .when(J.is_object(document), F.concat(F.lit('{"cases":['), content, F.lit("]}")))
-        .otherwise(F.concat(F.lit('{"cases":'), content, F.lit("}")))
-    )
-    return F.from_json(wrapped, "cases array<string>")["cases"]

@@ -3,13 +3,14 @@
 Everything downstream can be rebuilt from them without fetching or unpacking anything again.
 """
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions import json_values as J
-from docketry.schema import STATE_SOURCE
+from docketry.functions import json_text
+from docketry.schema import FEDERAL_SOURCE, STATE_SOURCE
 from docketry.storage.files import Folder, escape_glob
 
 # The provenance keys that a load adds to each record.
@@ -27,7 +28,7 @@ def federal_landing_lines(items: DataFrame) -> DataFrame:
 
 
 def state_landing_lines(items: DataFrame, jurisdiction: str) -> DataFrame:
-    """The output of `bulk_items` as lines, for the archive of the state `jurisdiction`."""
+    """The output of `checked_items` as lines, for the archive of the state `jurisdiction`."""
     tags = {SOURCE_TAG: F.lit(STATE_SOURCE), JURISDICTION_TAG: F.lit(jurisdiction)}
     return _landing_lines(items, tags, origin="file_path")
 
@@ -36,7 +37,7 @@ def _landing_lines(items: DataFrame, tags: dict[str, Column], origin: str) -> Da
     """(line, reason): a record's JSON with the tags set, or where a skipped item came from."""
     # One UTC time for the whole load, so that a retried task writes the same lines.
     load_time = F.lit(f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%S.%f}")
-    tagged = J.with_members(F.col("record"), F.col("record_text"), tags | {INGESTED_TAG: load_time})
+    tagged = json_text.line_with_keys(F.col("line"), tags | {INGESTED_TAG: load_time})
     reject = F.to_json(F.struct(origin, "item_no", "reason"))
     line = F.when(F.col("reason").isNull(), tagged).otherwise(reject)
     return items.select(line.alias("line"), "reason")
@@ -83,25 +84,39 @@ def read_landed_lines(source_folder: Folder) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's parsed `record`, and the `reason` why it is none.
+def both_sources(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
+    """The lines of both sources in one table, with their `source`."""
+    federal = federal_lines.select(F.lit(FEDERAL_SOURCE).alias("source"), "*")
+    return federal.unionByName(state_lines.select(F.lit(STATE_SOURCE).alias("source"), "*"))
+
+
+def parse_lines(lines: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """Add `record`, a struct of `keys` that is null unless `line` is exactly one JSON object."""
+    return json_text.with_parsed(lines, record=json_text.parse_object(F.col("line"), keys))
 
-    The reason is 'blank', 'invalid_json' or 'not_an_object', and null for a record.
-    """
-    reason = (
-        F.when(J.is_object(F.col("record")), None)
-        .when(F.col("record").isNotNull(), "not_an_object")
-        .when(F.btrim("line", F.lit(" \t\r\n")) == "", "blank")
-        .otherwise("invalid_json")
-    )
-    return J.with_parsed_json(lines, "record", F.col("line")).withColumn("reason", reason)
 
+def is_record() -> Column:
+    """Whether a parsed line is a record."""
+    return F.col("record").isNotNull()
 
-def landed_records(lines: DataFrame) -> DataFrame:
-    """The lines that are exactly one JSON object, with that object as `record`."""
-    return J.with_parsed_json(lines, "record", F.col("line")).where(J.is_object(F.col("record")))
+
+def key_text(key: str, if_absent: Column | str = "") -> Column:
+    """The text under a 'string' key of a parsed line: null if it holds null, `if_absent` if absent."""
+    absent = ~json_text.has_key(F.col("line"), key)
+    return F.coalesce(F.col("record")[key], F.when(absent, if_absent))
+
+
+def reject_reason() -> Column:
+    """Why a parsed line is no record: 'blank', 'invalid_json' or 'not_an_object'; else null."""
+    return (
+        F.when(is_record(), None)
+        .when(F.btrim("line", F.lit(" \t\r\n")) == "", "blank")
+        .when(json_text.parse_value(F.col("line")).isNull(), "invalid_json")
+        .otherwise("not_an_object")
+    )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are no records, with their `reason`."""
-    return parse_lines(lines).where(F.col("reason").isNotNull()).drop("record")
+    rejected = parse_lines(lines, {}).where(~is_record())
+    return rejected.select(*lines.columns, reject_reason().alias("reason"))

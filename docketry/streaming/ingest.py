@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docketry.operators.normalize import normalize_federal, normalize_state
-from docketry.sources.bulk_tree import bulk_items
-from docketry.sources.landing import parse_lines
+from docketry.operators.normalize import with_federal_columns, with_state_columns
+from docketry.schema import CASE_COLUMNS
+from docketry.sources.bulk_tree import bulk_items, with_reject_reason
+from docketry.sources.landing import is_record, reject_reason
 from docketry.storage.files import Folder
 from docketry.storage.parquet_files import append_once
 from docketry.storage.store import CaseStore
@@ -21,8 +22,8 @@ def start_federal_ingest(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the record in each arriving federal line to the store, and any other to `rejects`."""
-    parsed = _with_reject(parse_lines(lines), *lines.columns)
-    return _start(normalize_federal(parsed, ["reject"]), store, rejects, checkpoint, interval)
+    parsed = with_federal_columns(lines).withColumn("reason", reject_reason())
+    return _start(_cases_and_rejects(parsed, *lines.columns), store, rejects, checkpoint, interval)
 
 
 def start_state_ingest(
@@ -33,13 +34,15 @@ def start_state_ingest(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the records of each arriving bulk file to the store, and its faults to `rejects`."""
-    items = _with_reject(bulk_items(files), "file_path", "item_no")
-    return _start(normalize_state(items, ["reject"]), store, rejects, checkpoint, interval)
+    parsed = with_reject_reason(with_state_columns(bulk_items(files)))
+    rows = _cases_and_rejects(parsed, "file_path", "item_no")
+    return _start(rows, store, rejects, checkpoint, interval)
 
 
-def _with_reject(rows: DataFrame, *origin: str) -> DataFrame:
-    """Add `reject`: null for a record, so that its raw text is not carried along."""
-    return rows.withColumn("reject", F.when(F.isnotnull("reason"), F.struct(*origin, "reason")))
+def _cases_and_rejects(parsed: DataFrame, *origin: str) -> DataFrame:
+    """The unified columns and `reject`, which is null for a record so that its text is let go."""
+    reject = F.when(~is_record(), F.struct(*origin, "reason"))
+    return parsed.select(*CASE_COLUMNS, reject.alias("reject"))
 
 
 def _start(

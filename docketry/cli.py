@@ -1,34 +1,78 @@
-"""The command line: `python -m docketry --mode full --config settings.toml`."""
+"""The command line: run a mode or a SQL query on a warehouse, or a single job on a data folder."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from docketry.plans.analytics import run_sql
 from docketry.plans.modes import MODES, load_settings, run_mode
+from docketry.queries.catalog import all_jobs, purpose
 from docketry.session import build_session
 from docketry.settings import LoggingSettings
+from docketry.storage.files import Folder
+from docketry.storage.parquet_files import save_table
+from docketry.storage.warehouse import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    modes = "\n".join(f"  {name:<8}{run.__doc__}" for name, run in MODES.items())
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.list_jobs:
+        for name, job in sorted(all_jobs().items()):
+            print(f"{name:<30}{purpose(job)}")
+        return
+    if options.job and not options.data:
+        parser.error("--job needs --data")
+    if not options.job and not options.config:
+        parser.error("--mode and --sql need --config")
+
+    try:
+        _run(build_session(), options)
+    except (FileNotFoundError, ValueError, AnalysisException) as error:
+        parser.exit(1, f"docketry: {error}\n")
+
+
+def _parser() -> argparse.ArgumentParser:
+    modes = "\n".join(f"  {name:<8}{purpose(run)}" for name, run in MODES.items())
     parser = argparse.ArgumentParser(
         prog="docketry",
         description="Load, check and analyse court-case metadata on Spark.",
         epilog=f"modes:\n{modes}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("--mode", choices=MODES, default="test", help="what to do (default: test)")
-    parser.add_argument("--config", required=True, help="settings file: .toml, .json or .yaml")
-    options = parser.parse_args(arguments)
+    task = parser.add_mutually_exclusive_group()
+    task.add_argument("--mode", choices=MODES, default="test", help="what to do (default: test)")
+    task.add_argument("--sql", help="a query over the store, which it sees as court_metadata")
+    task.add_argument("--job", choices=sorted(all_jobs()), metavar="NAME", help="a ready-made job")
+    task.add_argument("--list-jobs", action="store_true", help="list the ready-made jobs")
+    parser.add_argument("--config", help="settings file: .toml, .json or .yaml")
+    parser.add_argument("--data", help="the folder of input tables that --job reads")
+    parser.add_argument("--output", help="a new folder for the result of --job or --sql")
+    return parser
 
-    spark = build_session()
-    try:
-        settings = load_settings(spark, _as_uri(options.config))
-        _configure_logging(settings.logging)
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.job:
+        _configure_logging(LoggingSettings())
+        _deliver(all_jobs()[options.job](spark, options.data), options.output)
+        return
+    settings = load_settings(spark, _as_uri(options.config))
+    _configure_logging(settings.logging)
+    if options.sql:
+        cases = Warehouse(spark, settings.storage).store.read()
+        _deliver(run_sql(cases, options.sql), options.output)
+    else:
         run_mode(spark, options.mode, settings)
-    except (FileNotFoundError, ValueError) as error:
-        parser.exit(1, f"docketry: {error}\n")
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result = save_table(result, Folder(result.sparkSession, output))
+    result.show(truncate=60)
 
 
 def _as_uri(path: str) -> str:
@@ -41,8 +85,8 @@ def _configure_logging(settings: LoggingSettings) -> None:
     if settings.log_file:
         Path(settings.log_file).parent.mkdir(parents=True, exist_ok=True)
         handlers.append(logging.FileHandler(settings.log_file, encoding="utf-8"))
-    logger = logging.getLogger("docketry")
-    logger.setLevel(settings.level.upper())
     for handler in handlers:
         handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)-7s %(message)s"))
-        logger.addHandler(handler)
+    logger = logging.getLogger("docketry")
+    logger.setLevel(settings.level.upper())
+    logger.handlers = handlers

@@ -24,11 +24,14 @@ def with_year_month(rows: DataFrame, date_column: str, unreadable: int | None =
     A bare year has month 1. Unless both pieces are 32-bit integers, both columns hold
     `unreadable`. Ranges are not checked, so "1850-13" has month 13.
     """
-    month_text = F.regexp_extract(date_column, _YEAR_MONTH, 2)
-    pieces = {
-        "year": F.regexp_extract(date_column, _YEAR_MONTH, 1).try_cast("int"),
-        "month": F.when(F.col(date_column).contains("-"), month_text.try_cast("int")).otherwise(1),
-    }
+
+    def piece(position: int) -> Column:
+        # A cast that fails is slow, so text that does not match never reaches it.
+        digits = F.regexp_extract(date_column, _YEAR_MONTH, position)
+        return F.nullif(digits, F.lit("")).try_cast("int")
+
+    has_month = F.col(date_column).contains("-")
+    pieces = {"year": piece(1), "month": F.when(has_month, piece(2)).otherwise(1)}
     readable = F.col("year").isNotNull() & F.col("month").isNotNull()
     return rows.withColumns(pieces).withColumns(
         {name: F.when(readable, F.col(name)).otherwise(unreadable) for name in pieces}

@@ -30,3 +30,13 @@ def total(amount: Column | str) -> Column:
 def percent(part: Column, whole: Column) -> Column:
     """A percentage to two decimals, halves going up; 0 if `whole` is 0."""
     return F.coalesce(F.round(F.try_divide(part * 100, whole), 2), F.lit(0.0))
+
+
+def fingerprint(*columns: str) -> list[Column]:
+    """Two hashes that stand for the values in a shuffle; null differs from every value.
+
+    Together they have 128 bits, so that even among trillions of rows no two will agree by chance.
+    """
+    # The hash skips nulls, which would make (null, 'a') equal to ('a', null).
+    values = [*map(F.isnull, columns), *columns]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"fingerprint_{seed}") for seed in (1, 2)]

@@ -33,10 +33,15 @@ def object_count(value: Column) -> Column:
     return F.array_size(F.array_compact(_item_shapes(value)))
 
 
+def string(value: Column) -> Column:
+    """The content of a JSON string; null for any other type."""
+    # Only strings can be cast to binary.
+    return F.try_variant_get(value, "$", "binary").cast("string")
+
+
 def non_empty_string(value: Column) -> Column:
     """The content of a JSON string; null for '' and for any other type."""
-    # Only strings can be cast to binary.
-    return F.nullif(F.try_variant_get(value, "$", "binary").cast("string"), F.lit(""))
+    return F.nullif(string(value), F.lit(""))
 
 
 def whole_number(value: Column) -> Column:
@@ -49,16 +54,16 @@ def value_text(value: Column) -> Column:
     text = F.try_variant_get(value, "$", "string")
     # VARIANT prints 1850.0 as 1850, but still types it as a decimal.
     lost_fraction = F.schema_of_variant(value).endswith(",0)") & text.try_cast("long").isNotNull()
-    return F.concat(text, F.when(lost_fraction, ".0").otherwise(""))
+    return F.coalesce(string(value), F.concat(text, F.when(lost_fraction, ".0").otherwise("")))
 
 
 def json_type(value: Column) -> Column:
     """One of 'null', 'object', 'array', 'string', 'boolean' and 'number'; null if absent."""
     return (
-        F.when(F.is_variant_null(value), "null")
+        F.when(string(value).isNotNull(), "string")
+        .when(F.is_variant_null(value), "null")
         .when(is_object(value), "object")
         .when(array_length(value).isNotNull(), "array")
-        .when(F.schema_of_variant(value) == "STRING", "string")
         .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
         .when(value.isNotNull(), "number")
     )

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import variants
+from docketry.functions.values import has_text
+from docketry.operators.courts import court_activity
+from docketry.schema import STATE_SOURCE
 from docketry.sources.landing import parse_lines
 from docketry.storage.scratch import materialize
 
@@ -42,6 +45,28 @@ def court_alias_groups(state_lines: DataFrame) -> DataFrame:
     )
 
 
+def merged_courts(cases: DataFrame, alias_groups: DataFrame) -> DataFrame:
+    """Cases, documents and years of each named state court, with all its labels taken together.
+
+    `court` is the group's label, or the stored one if no group has it. `labels` counts the stored
+    labels that were merged.
+    """
+    groups = alias_groups.select(F.col("label").alias("court"), "group_label")
+    activity = court_activity(cases.where((F.col("source") == STATE_SOURCE) & has_text("court")))
+    return (
+        activity.join(groups, "court", "left")
+        .groupBy(F.coalesce("group_label", "court").alias("merged"))
+        .agg(
+            F.count_distinct("court").alias("labels"),
+            F.sum("case_count").alias("case_count"),
+            F.sum("total_docs").alias("total_docs"),
+            F.min("first_year").alias("first_year"),
+            F.max("last_year").alias("last_year"),
+        )
+        .withColumnRenamed("merged", "court")
+    )
+
+
 def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each `node` a `component` that it shares with all nodes that edges (a, b) connect.
 

@@ -11,6 +11,7 @@ from docketry.schema import CASE_COLUMNS
 from docketry.sources import bulk_tree
 from docketry.sources.bulk_tree import PRIMARY_FOLDER, SCAN_ORDER
 from docketry.sources.landing import is_record
+from docketry.storage.scratch import materialize
 
 # The status of a folder with and without case files.
 READY = "ready"
@@ -78,3 +79,37 @@ def volume_summary(files: DataFrame) -> DataFrame:
             F.max(year).alias("last_year"),
         )
     )
+
+
+def repeated_volumes(files: DataFrame) -> DataFrame:
+    """The folders with files whose content an earlier folder of the scan already has.
+
+    A load stores the records of these `copied_files` twice. `is_copy` marks a folder that has no
+    other readable files, and `copied_from` names the folder that has most of the originals.
+    """
+    contents = materialize(
+        bulk_tree.case_files(files)
+        .where(F.col("content").isNotNull())
+        .groupBy(F.unhex(F.sha2("content", 256)).alias("digest"), "folder")
+        .agg(F.count("*").alias("files"))
+    )
+    originals = materialize(
+        contents.groupBy("digest")
+        .agg(F.min("folder").alias("original"), F.count("*").alias("folders"))
+        .where(F.col("folders") > 1)
+    )
+    copied = F.when(F.col("original").isNotNull(), F.col("files"))
+    most_copied = F.min(F.when(copied > 0, F.struct(-copied, "original")))
+    return (
+        contents.join(originals, "digest", "left")
+        .groupBy("folder", F.nullif("original", "folder").alias("original"))
+        .agg(F.sum("files").alias("files"))
+        .groupBy("folder")
+        .agg(
+            F.sum("files").alias("readable_files"),
+            F.sum(copied).alias("copied_files"),
+            most_copied["original"].alias("copied_from"),
+        )
+        .where(F.col("copied_files") > 0)
+        .withColumn("is_copy", F.col("copied_files") == F.col("readable_files"))
+    )

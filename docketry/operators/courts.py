@@ -1,10 +1,11 @@
 """The activity and coverage of courts."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import decade, has_reported_year
 from docketry.functions.values import has_text, is_missing, total
+from docketry.operators.repeats import repeated_rows
 from docketry.operators.rollups import aggregate_grains
 from docketry.operators.trends import COURT_KEY, court_years
 from docketry.schema import CASE_KEY, FEDERAL_SOURCE
@@ -14,35 +15,23 @@ from docketry.settings import FederalSettings
 def activity_rollup(cases: DataFrame) -> DataFrame:
     """Rows, documents and distinct cases at the grains 'all', 'jurisdiction', 'court' and 'year'.
 
-    Distinct counts do not add up, and a plain rollup would shuffle every case once per grain. Here
-    each case is marked at the first of its rows within each grain, and the marks do add up.
+    Distinct counts do not add up, and a plain rollup would shuffle every case once per grain. But a
+    case with a single row can simply be counted, so only the repeated ones are told apart.
     """
     path = ["jurisdiction", "court", "year"]
-    grains = {name: path[: depth + 1] for depth, name in enumerate(path)}
-    # Copies are merged first, so a case has one row per court and year at most.
-    appearances = cases.groupBy(*CASE_KEY, *path).agg(
-        F.count("*").alias("case_count"), F.sum("document_count").alias("total_docs")
-    )
-    within_case = Window.partitionBy(*CASE_KEY).orderBy(*path)
-
-    def first_in(keys: list[str]) -> Column:
-        group = F.struct("source", *keys)
-        return has_text("case_id") & ~F.lag(group).over(within_case).eqNullSafe(group)
-
-    marks = {f"first_in_{name}": first_in(keys) for name, keys in {"all": [], **grains}.items()}
-    amounts = ["case_count", "total_docs", *marks]
-    finest = (
-        appearances.withColumns({name: mark.cast("long") for name, mark in marks.items()})
-        .groupBy(*path)
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-    )
-    distinct_cases = F.coalesce(
-        *[F.when(F.col("grain") == name, F.col(f"first_in_{name}")) for name in ("all", *grains)]
+    finest = cases.groupBy(*path).agg(
+        F.count("*").alias("case_count"),
+        F.sum("document_count").alias("total_docs"),
+        F.count_if(has_text("case_id")).alias("rows_with_id"),
     )
-    return (
-        aggregate_grains(finest, grains, *[total(name).alias(name) for name in amounts])
-        .withColumn("distinct_cases", distinct_cases)
-        .drop(*marks)
+    repeated = repeated_rows(cases).select(*path, *CASE_KEY)
+    single_cases = total("rows_with_id") - F.count("case_id")
+    return aggregate_grains(
+        finest.unionByName(repeated, allowMissingColumns=True),
+        {name: path[: depth + 1] for depth, name in enumerate(path)},
+        total("case_count").alias("case_count"),
+        total("total_docs").alias("total_docs"),
+        (single_cases + F.count_distinct(*CASE_KEY)).alias("distinct_cases"),
     )
 
 

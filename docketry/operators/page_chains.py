@@ -53,9 +53,30 @@ def resume_points(
     )
 
 
+def shortfalls(
+    responses: DataFrame, max_pages: int = FederalSettings.max_pages, pages_per_task: int = 2_000
+) -> DataFrame:
+    """Per started pull and court: the records `announced` on its first page, `reached`, `missing`.
+
+    A page that a loop leads to again counts once. Without an announced number, `missing` is null.
+    """
+    announced, reached = F.col("announced"), F.col("reached")
+    return (
+        _visits(_links(responses), max_pages, pages_per_task)
+        .groupBy(*CHAIN_KEY, "response_id", "record_count", "announced")
+        .agg(F.min("page_no").alias("page_no"))
+        .groupBy(*CHAIN_KEY)
+        .agg(
+            F.min_by("announced", "page_no").alias("announced"),
+            F.sum("record_count").alias("reached"),
+        )
+        .withColumn("missing", announced - F.least(announced, reached))
+    )
+
+
 def _links(responses: DataFrame) -> DataFrame:
     """Each address asked for, with the first intact `page` received for it, or null."""
-    page = F.struct("response_id", "record_count", "next_url")
+    page = F.struct("response_id", "record_count", "next_url", "announced")
     return materialize(
         describe_responses(responses)
         .groupBy(*CHAIN_KEY, "url")

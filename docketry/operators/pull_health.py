@@ -30,6 +30,32 @@ def fetch_rate(responses: DataFrame) -> DataFrame:
     )
 
 
+def access_check(responses: DataFrame) -> DataFrame:
+    """Per pull: when it ran, how the API answered, and the `status` that follows from that.
+
+    It is 'denied' if the credentials were ever refused, 'no_pages' if nothing usable came back,
+    and otherwise 'success'.
+    """
+    status = (
+        F.when(F.col("denials") > 0, "denied")
+        .when(F.col("pages") == 0, "no_pages")
+        .otherwise("success")
+    )
+    return (
+        describe_responses(responses)
+        .groupBy("pull_id")
+        .agg(
+            F.min("fetched_at").alias("started_at"),
+            F.max("fetched_at").alias("ended_at"),
+            F.count("*").alias("responses"),
+            F.count("record_count").alias("pages"),
+            F.count_if(F.col("status") == 401).alias("denials"),
+            total("record_count").alias("records"),
+        )
+        .withColumn("status", status)
+    )
+
+
 def daily_gaps(lines: DataFrame) -> DataFrame:
     """Per day of loading ('' if unknown): the records, and how many miss each watched field."""
     rows = with_federal_columns(lines, **{INGESTED_TAG: "variant"}).where(is_record())

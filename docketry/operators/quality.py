@@ -1,10 +1,10 @@
-"""Where the stored rows are incomplete, imprecise, repeated or at odds with what was landed."""
+"""Where the stored rows are incomplete, imprecise, ambiguous or at odds with what was landed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import date_kind, decade, has_reported_year
-from docketry.functions.values import has_text
+from docketry.functions.values import fingerprint, has_text
 from docketry.operators.reports import tally
 from docketry.schema import CASE_COLUMNS, CASE_KEY, DATE_COLUMNS, FEDERAL_SOURCE, STATE_SOURCE
 
@@ -41,31 +41,6 @@ def date_precision_profile(cases: DataFrame) -> DataFrame:
     )
 
 
-def count_copies(cases: DataFrame) -> DataFrame:
-    """Each distinct row once, with the number of its `copies`."""
-    return cases.groupBy(*CASE_COLUMNS).agg(F.count("*").alias("copies"))
-
-
-def repeated_case_keys(cases: DataFrame) -> DataFrame:
-    """Cases stored more than once: their rows, their distinct rows, and the fields that differ."""
-
-    def differs(field: str) -> Column:
-        partly_null = F.count(field).between(1, F.count("*") - 1)
-        return F.when(partly_null | (F.min(field) != F.max(field)), field)
-
-    fields = [differs(field) for field in CASE_COLUMNS if field not in CASE_KEY]
-    return (
-        count_copies(cases.where(has_text("case_id")))
-        .groupBy(*CASE_KEY)
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("variant_count"),
-            F.concat_ws(",", *fields).alias("differing_fields"),
-        )
-        .where(F.col("row_count") > 1)
-    )
-
-
 def cross_source_id_overlap(cases: DataFrame) -> DataFrame:
     """Ids that both sources use, which a match on the id alone would wrongly merge."""
     return (
@@ -82,15 +57,16 @@ def cross_source_id_overlap(cases: DataFrame) -> DataFrame:
 def reconcile(landed: DataFrame, stored: DataFrame) -> DataFrame:
     """Whether each landed case is 'not_stored', 'matched' in every version, or 'differs'.
 
-    Both sides are counted in one aggregation. A join would pair every landed copy of a case with
-    every stored one.
+    Both sides are counted in one aggregation, where a join would pair every landed copy of a case
+    with every stored one. Only keys and fingerprints are shuffled.
     """
+    details = [name for name in CASE_COLUMNS if name not in CASE_KEY]
     sides = landed.withColumn("is_landed", F.lit(True)).unionByName(
         stored.withColumn("is_landed", F.lit(False))
     )
     versions = (
         sides.where(has_text("case_id"))
-        .groupBy(*CASE_COLUMNS)
+        .groupBy(*CASE_KEY, *fingerprint(*details))
         .agg(
             F.count_if("is_landed").alias("landed"),
             F.count_if(~F.col("is_landed")).alias("stored"),

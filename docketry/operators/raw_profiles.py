@@ -51,6 +51,27 @@ def batch_summary(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame
     )
 
 
+def landing_delays(
+    federal_lines: DataFrame, state_lines: DataFrame, late_hours: float = 24
+) -> DataFrame:
+    """How long after the start of its run each landing file arrived, and whether that is `late`.
+
+    The start is the UTC time in a name such as `opinions_20260115_164603.jsonl`. Reports that ran
+    in between lack the file's records. A name without such a time gives nulls.
+    """
+    stamp = F.regexp_extract("file_name", r"_([0-9]{8}_[0-9]{6})(?![0-9])", 1)
+    started = F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))
+    delay = (F.unix_seconds("landed_at") - F.unix_seconds("run_started_at")) / 3600
+    return (
+        both_sources(federal_lines, state_lines)
+        .groupBy("source", "file_name")
+        .agg(F.count("*").alias("line_count"), F.max("landed_at").alias("landed_at"))
+        .withColumn("run_started_at", started)
+        .withColumn("delay_hours", delay)
+        .withColumn("late", F.col("delay_hours") > late_hours)
+    )
+
+
 def key_profile(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
     """How many records of each source have each top-level key with each JSON type."""
     entries = variants.object_entries(json_text.parse_value(F.col("line")))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.operators.quality import count_copies
+from docketry.operators.repeats import count_copies
 from docketry.schema import CASE_COLUMNS
 from docketry.storage.scratch import materialize
 

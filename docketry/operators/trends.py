@@ -54,6 +54,22 @@ def monthly_trend(cases: DataFrame) -> DataFrame:
     )
 
 
+def monthly_outliers(cases: DataFrame, factor: float = 2) -> DataFrame:
+    """The months that are a 'spike' or a 'dip' against the median month of their source and year.
+
+    These point to backfills and outages. A month must be off by `factor`, and by more than three
+    standard deviations of counting noise, so that thin years raise no alarms.
+    """
+    count, typical = F.col("case_count"), F.col("typical_count")
+    kind = F.when(count > typical * factor, "spike").when(count * factor < typical, "dip")
+    return (
+        monthly_trend(cases)
+        .withColumn("typical_count", F.median(count).over(Window.partitionBy("source", "year")))
+        .where(kind.isNotNull() & (F.pow(count - typical, 2) > 9 * (count + typical)))
+        .select("source", "year", "month", count, typical, kind.alias("kind"))
+    )
+
+
 def document_volume_by_year(cases: DataFrame) -> DataFrame:
     """Cases and documents per jurisdiction in each year after 1800."""
     return (

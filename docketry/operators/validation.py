@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from docketry.functions.dates import calendar_date
 from docketry.functions.values import has_text, total
+from docketry.operators.repeats import repeated_keys
 from docketry.operators.rollups import aggregate_grains
 from docketry.schema import CASE_COLUMNS, CASE_KEY, JURISDICTIONS, REQUIRED_COLUMNS, SOURCES
-from docketry.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -83,17 +83,12 @@ def summarize(table: DataFrame) -> DataFrame:
 
 def rule_violations(cases: DataFrame) -> DataFrame:
     """The rows that break the data dictionary, each with the array of its `broken_rules`."""
-    repeated = materialize(
-        cases.where(has_text("case_id"))
-        .groupBy(*CASE_KEY)
-        .agg(F.count("*").alias("key_rows"))
-        .where(F.col("key_rows") > 1)
-    )
+    repeated = repeated_keys(cases).withColumn("is_repeated", F.lit(True))
     broken = [F.when(violated, name) for name, violated in _violation_tests().items()]
     return (
         cases.join(repeated, list(CASE_KEY), "left")
         .where(F.coalesce(*broken).isNotNull())
-        .select(*CASE_COLUMNS, F.array_compact(F.array(*broken)).alias("broken_rules"))
+        .select(*CASE_COLUMNS, F.split(F.concat_ws(",", *broken), ",").alias("broken_rules"))
     )
 
 
@@ -118,7 +113,7 @@ def _violation_tests() -> dict[str, Column]:
 
     return {
         "case_id_present": unless(has_text("case_id")),
-        "case_id_unique": F.col("key_rows").isNotNull(),
+        "case_id_unique": F.col("is_repeated"),
         "court_present": F.col("court").isNull(),
         "jurisdiction_known": unless(F.col("jurisdiction").isin(*JURISDICTIONS)),
         "source_known": unless(F.col("source").isin(*SOURCES)),

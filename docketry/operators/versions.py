@@ -72,6 +72,35 @@ def case_history(lines: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
     )
 
 
+def field_changes(history: DataFrame) -> DataFrame:
+    """How often each tracked field was 'filled', 'emptied' or 'altered' between two versions.
+
+    `history` comes from `case_history` and is read twice. Versions are paired by a join on their
+    numbers, which stays even however many versions one case has.
+    """
+
+    def change(field: str) -> Column:
+        old, new = (F.nullif(f"{side}.{field}", F.lit("")) for side in ("old", "new"))
+        kind = (
+            F.when(old.eqNullSafe(new), None)
+            .when(old.isNull(), "filled")
+            .when(new.isNull(), "emptied")
+            .otherwise("altered")
+        )
+        return F.struct(F.lit(field).alias("field"), kind.alias("kind"))
+
+    earlier = history.where(F.col("valid_to").isNotNull())
+    earlier = earlier.withColumn("version_no", F.col("version_no") + 1).alias("old")
+    later = history.where(F.col("version_no") > 1).alias("new")
+    return (
+        later.join(earlier, ["case_id", "version_no"])
+        .select("case_id", F.inline(F.array(*map(change, TRACKED_COLUMNS))))
+        .where(F.col("kind").isNotNull())
+        .groupBy("field", "kind")
+        .agg(F.count("*").alias("changes"), F.count_distinct("case_id").alias("cases"))
+    )
+
+
 def _versions(sightings: DataFrame, *keys: str) -> DataFrame:
     """The runs of equal `state` within each key, found with one shuffle and one sort."""
     in_time = Window.partitionBy(*keys).orderBy(*RECENCY)

@@ -4,6 +4,7 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.functions.values import total
@@ -20,6 +21,8 @@ from docketry.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 10
+# Up to this many rows in the condensed tally, each report is one task and one file, with no shuffle.
+_SMALL_TALLY = 200_000
 
 
 def run_analytics(cases: DataFrame, folder: Folder) -> dict[str, DataFrame]:
@@ -30,7 +33,10 @@ def run_analytics(cases: DataFrame, folder: Folder) -> dict[str, DataFrame]:
     """
     cases.createOrReplaceTempView(CASE_TABLE)
     counts = materialize(reports.condense(reports.tally(cases)))
-    log.info("Analysing %d records", counts.select(total("case_count")).first()[0])
+    groups, records = counts.select(F.count("*"), total("case_count")).first()
+    log.info("Analysing %d records", records)
+    if groups <= _SMALL_TALLY:
+        counts = counts.coalesce(1)
 
     def save(name: str) -> DataFrame | None:
         try:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from docketry.functions.values import has_text, total
 from docketry.operators import extracts, merges, validation
 from docketry.operators.archive import archive_cases
-from docketry.operators.quality import count_copies
+from docketry.operators.repeats import count_copies
 from docketry.schema import CASE_COLUMNS, CASE_SCHEMA
 from docketry.session import run_together
 from docketry.sources.landing import parse_lines, reject_reason

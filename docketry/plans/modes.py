@@ -5,12 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.plans import analytics, ingest, verification
+from docketry.plans import analytics, ingest, pulls, verification
 from docketry.plans.ingest import LoadReport
+from docketry.plans.verification import Validation
+from docketry.schema import SOURCES
 from docketry.settings import Settings, parse_settings
+from docketry.sources.api_fetch import first_requests
 from docketry.sources.bulk_tree import read_bulk_tree
-from docketry.sources.tables import FILES_SCHEMA, PAGES_SCHEMA, no_rows
-from docketry.storage.files import Folder
+from docketry.sources.landing import read_landed_lines
+from docketry.sources.tables import FILES_SCHEMA, no_rows
+from docketry.storage.files import Folder, unique_name
 from docketry.storage.warehouse import StorageStatus, Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,24 +27,31 @@ def load_settings(spark: SparkSession, path: str) -> Settings:
 
 
 def report_status(spark: SparkSession, settings: Settings) -> StorageStatus:
-    """Report which outputs exist, and where."""
+    """Report which outputs exist and where, and whether the last pull got through."""
     status = Warehouse(spark, settings.storage).status()
     log.info("%s", status)
+    if settings.federal.pages:
+        pulls.report_last_pull(Folder(spark, settings.federal.pages))
     return status
 
 
 def load_federal(spark: SparkSession, settings: Settings) -> LoadReport:
-    """Load the federal source from its logged API responses."""
-    if not settings.federal.pages:
+    """Load the federal source: a new pull if an API is set, otherwise the logged responses."""
+    federal = settings.federal
+    if not federal.pages:
         raise ValueError("The setting federal.pages must name the log of API responses.")
-    responses = spark.read.schema(PAGES_SCHEMA).parquet(settings.federal.pages)
+    response_log = Folder(spark, federal.pages)
+    if federal.api_url:
+        responses = pulls.run_pull(first_requests(spark, federal), response_log, federal)
+    else:
+        responses = pulls.read_responses(response_log)
     return ingest.ingest_federal(responses, Warehouse(spark, settings.storage))
 
 
 def load_state(spark: SparkSession, settings: Settings) -> LoadReport:
     """Load the state source from its bulk archive."""
-    warehouse = Warehouse(spark, settings.storage)
-    return ingest.ingest_state(_archive(spark, settings), warehouse, settings.state.jurisdiction)
+    files, warehouse = _archive(spark, settings), Warehouse(spark, settings.storage)
+    return ingest.ingest_state(files, warehouse, settings.state.jurisdiction, settings.state.limit)
 
 
 def load_both(spark: SparkSession, settings: Settings) -> list[LoadReport]:
@@ -48,6 +59,15 @@ def load_both(spark: SparkSession, settings: Settings) -> list[LoadReport]:
     return [load_federal(spark, settings), load_state(spark, settings)]
 
 
+def replay_landing(spark: SparkSession, settings: Settings) -> Validation:
+    """Rebuild a missing store from the landing files alone."""
+    warehouse = Warehouse(spark, settings.storage)
+    if warehouse.store.exists():
+        raise ValueError(f"A replay needs a new store, but {warehouse.store.folder} exists.")
+    landed = [read_landed_lines(warehouse.raw / source) for source in SOURCES]
+    return ingest.replay_landing(*landed, warehouse.store, warehouse.rejects / unique_name("replay"))
+
+
 def verify_store(spark: SparkSession, settings: Settings) -> dict:
     """Read the store back and summarise it."""
     cases = verification.read_or_warn(Warehouse(spark, settings.storage).store)
@@ -65,6 +85,7 @@ MODES: dict[str, Callable[[SparkSession, Settings], object]] = {
     "cl": load_federal,
     "cap": load_state,
     "full": load_both,
+    "replay": replay_landing,
     "verify": verify_store,
     "spark": analyse_store,
 }

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docketry.operators.archive import archive_cases
 from docketry.sources.bulk_tree import case_files
@@ -18,41 +19,49 @@ _FOLDER_LIST = "folders"
 
 
 def load_pending_folders(
-    files: DataFrame,
-    store: CaseStore,
-    folders_per_step: int = 10_000,
-    max_steps: int | None = None,
+    files: DataFrame, store: CaseStore, steps: int = 8, stop_after: int | None = None
 ) -> int:
     """Store the archive's folders that no earlier run has stored. Return how many there were.
 
-    A step's rows and the list of its folders are committed together, so the record of progress
-    always agrees with the store. `max_steps` ends the run early, for instance to fit a time slot.
+    They are loaded in `steps` ranges of names, and a failure costs only the step that it hits. A
+    step's rows and the list of its folders are committed together, so the record of progress always
+    agrees with the store. `stop_after` ends the run after that many steps, to fit a time slot.
     """
-    if folders_per_step < 1:
-        raise ValueError("folders_per_step must be at least 1")
+    if steps < 1:
+        raise ValueError("A load needs at least one step.")
     loads = Loads(store.folder)
     if last_step := loads.log.newest(f"{_STEP_LABEL}_*"):
         loads.publish(last_step)
 
-    loaded = steps = 0
-    while max_steps is None or steps < max_steps:
-        step = materialize(pending_folders(files, store).orderBy("folder").limit(folders_per_step))
-        size = step.count()
-        if size:
-            _store_step(files, step, store)
-        loaded, steps = loaded + size, steps + 1
-        log.info("Stored %d more folders of the bulk archive", size)
-        if size < folders_per_step:
-            break
+    prefix = F.concat("folder", F.lit("/"))
+    pending = materialize(
+        pending_folders(files, store)
+        .repartitionByRange(steps, prefix)
+        .withColumn("step_no", F.spark_partition_id())
+    )
+    plan = sorted(pending.groupBy("step_no").agg(F.min(prefix), F.max(prefix), F.count("*")).collect())
+
+    loaded = 0
+    for step_no, first, last, size in plan[:stop_after]:
+        # The bounds reach the scan, which skips what belongs to other steps. "0" follows "/".
+        in_range = files.where(F.col("file_path").between(first, last[:-1] + "0"))
+        _store_step(in_range, pending.where(F.col("step_no") == step_no).select("folder"), store)
+        loaded += size
+        log.info("Stored %d folders of the bulk archive, from %s to %s", size, first, last)
+    if not plan:
+        log.info("Every folder of the bulk archive is stored already")
     return loaded
 
 
 def pending_folders(files: DataFrame, store: CaseStore) -> DataFrame:
     """Each `folder` of the archive that no committed step has stored."""
+    folders = case_files(files).select("folder").distinct()
     steps = Loads(store.folder).log.newest_first(f"{_STEP_LABEL}_*")
     lists = [(step / _FOLDER_LIST).path for step in steps]
+    if not lists:
+        return folders
     finished = files.sparkSession.read.schema("folder string").parquet(*lists)
-    return case_files(files).select("folder").distinct().join(finished, "folder", "left_anti")
+    return folders.join(finished, "folder", "left_anti")
 
 
 def _store_step(files: DataFrame, folders: DataFrame, store: CaseStore) -> None:

@@ -81,3 +81,20 @@ VOLUME_SUMMARY_SQL = f"""
     FROM (SELECT folder, file_path FROM {sql.CASE_FILES})
     LEFT JOIN {sql.ARCHIVE_ROWS} USING (folder, file_path)
     GROUP BY folder"""
+
+
+def repeated_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find volumes that were unpacked twice, wholly or in part, before a load doubles their cases."""
+    return archive.repeated_volumes(read_table(spark, data_dir, "state_files"))
+
+
+REPEATED_VOLUMES_SQL = f"""
+    SELECT folder, sum(files)::BIGINT AS readable_files,
+        (sum(files) FILTER (original < folder))::BIGINT AS copied_files,
+        first(original ORDER BY files DESC, original) FILTER (original < folder) AS copied_from,
+        bool_and(original < folder) AS is_copy
+    FROM (SELECT folder, original, count(*) AS files
+          FROM (SELECT folder, min(folder) OVER (PARTITION BY content) AS original
+                FROM {sql.CASE_FILES} WHERE content IS NOT NULL)
+          GROUP BY ALL)
+    GROUP BY folder HAVING bool_or(original < folder)"""

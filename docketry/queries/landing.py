@@ -10,7 +10,7 @@ from docketry.settings import StateSettings
 from docketry.sources import landing
 from docketry.sources.api_pages import page_items
 from docketry.sources.bulk_tree import checked_items
-from docketry.sources.tables import read_lines, read_table
+from docketry.sources.tables import read_cases, read_lines, read_table
 from docketry.storage.parquet_files import save_table
 from docketry.storage.scratch import new_run_folder
 
@@ -83,6 +83,14 @@ def normalize_state(spark: SparkSession, data_dir: str) -> DataFrame:
 STATE_CASES_SQL = f"SELECT {sql.COLUMNS} FROM {sql.STATE_LINE_ROWS}"
 
 
+def unified_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the landed records of both sources into one table of unified rows."""
+    return normalize.normalize_landed(*read_lines(spark, data_dir))
+
+
+LANDED_CASES_SQL = f"SELECT * FROM {sql.LANDED_ROWS}"
+
+
 def year_month_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every way a raw date is spelt, with the year and month that are read from it."""
     return raw_profiles.date_spellings(*read_lines(spark, data_dir))
@@ -166,3 +174,30 @@ COURT_ALIAS_GROUPS_SQL = f"""
     SELECT label, min(other) AS group_label, count(*) AS group_size, records
     FROM reached JOIN (SELECT label, count(*) AS records FROM carried GROUP BY ALL) USING (label)
     GROUP BY label, records"""
+
+
+def by_merged_court(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the activity of each state court under one label, whichever its cases are stored by."""
+    return aliases.merged_courts(read_cases(spark, data_dir), court_alias_groups(spark, data_dir))
+
+
+BY_MERGED_COURT_SQL = f"""
+    SELECT coalesce(group_label, m.court) AS court, count(DISTINCT m.court) AS labels,
+        count(*) AS case_count, sum(document_count)::BIGINT AS total_docs,
+        min(year) FILTER (year > 1800) AS first_year, max(year) FILTER (year > 1800) AS last_year
+    FROM court_metadata m LEFT JOIN ({COURT_ALIAS_GROUPS_SQL}) ON m.court = label
+    WHERE source = '{STATE_SOURCE}' AND m.court <> '' GROUP BY 1"""
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each landing file took to arrive, and mark those that took over a day."""
+    return raw_profiles.landing_delays(*read_lines(spark, data_dir))
+
+
+LANDING_DELAYS_SQL = f"""
+    SELECT source, file_name, count(*) AS line_count, {sql.utc("max(l.landed_at)")} AS landed_at,
+        try_strptime(regexp_extract(file_name, '_([0-9]{{8}}_[0-9]{{6}})([^0-9]|$)', 1),
+                     '%Y%m%d_%H%M%S') AS run_started_at,
+        (floor(epoch(max(l.landed_at))) - epoch(run_started_at)) / 3600 AS delay_hours,
+        delay_hours > 24 AS late
+    FROM {_ALL_LINES} l GROUP BY source, file_name"""

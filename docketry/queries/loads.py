@@ -104,10 +104,9 @@ def state_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = CaseStore(new_run_folder(spark, "resumed_load") / CASE_TABLE)
     files = read_table(spark, data_dir, "state_files")
-    half = max(resumable_load.pending_folders(files, store).count() // 2, 1)
-    resumable_load.load_pending_folders(files, store, folders_per_step=half, max_steps=1)
-    resumable_load.load_pending_folders(files, store)
-    resumable_load.load_pending_folders(files, store)
+    resumable_load.load_pending_folders(files, store, steps=2, stop_after=1)
+    resumable_load.load_pending_folders(files, store, steps=1)
+    resumable_load.load_pending_folders(files, store, steps=1)
     return read_or_warn(store)
 
 
@@ -119,4 +118,4 @@ def landing_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-LANDED_CASES_SQL = f"SELECT * FROM {sql.LANDED_ROWS}"
+REPLAYED_STORE_SQL = f"SELECT * FROM {sql.LANDED_ROWS}"

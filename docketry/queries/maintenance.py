@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.operators.normalize import normalize_state
-from docketry.operators.versions import case_history
+from docketry.operators.versions import TRACKED_COLUMNS, case_history, field_changes
 from docketry.plans import maintenance
 from docketry.queries import shared_sql as sql
 from docketry.queries.outputs import new_store
 from docketry.schema import CASE_TABLE, FEDERAL_SOURCE, STATE_SOURCE
 from docketry.sources.tables import read_cases, read_table
 from docketry.storage.parquet_files import save_table
-from docketry.storage.scratch import new_run_folder
+from docketry.storage.scratch import materialize, new_run_folder
 from docketry.storage.store import CaseStore
 
 
@@ -98,3 +98,19 @@ CASE_HISTORY_SQL = f"""
         lead(min(ingested_at)) OVER (PARTITION BY case_id ORDER BY version_no) AS valid_to,
         count(*) AS sightings
     FROM numbered GROUP BY case_id, version_no, court, filing_date, decision_date, case_name"""
+
+
+def federal_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what later pulls did to each field, which shows how much a merge fills or wipes out."""
+    return field_changes(materialize(case_history(read_table(spark, data_dir, "federal_lines"))))
+
+
+FIELD_CHANGES_SQL = f"""
+    SELECT field,
+        CASE WHEN was = '' THEN 'filled' WHEN became = '' THEN 'emptied' ELSE 'altered' END AS kind,
+        count(*) AS changes, count(DISTINCT case_id) AS cases
+    FROM (SELECT *, lag(became) OVER (PARTITION BY case_id, field ORDER BY version_no) AS was
+          FROM (SELECT case_id, version_no, unnest({list(TRACKED_COLUMNS)}) AS field,
+                    unnest([coalesce(v, '') FOR v IN [{", ".join(TRACKED_COLUMNS)}]]) AS became
+                FROM ({CASE_HISTORY_SQL})))
+    WHERE was <> became GROUP BY ALL"""

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.operators import extracts, page_chains
+from docketry.operators import extracts, page_chains, pull_health
 from docketry.operators.courts import configured_courts
 from docketry.plans.maintenance import extract_incrementally
 from docketry.queries import shared_sql as sql
 from docketry.schema import FEDERAL_SOURCE
 from docketry.settings import FederalSettings
+from docketry.sources.api_pages import page_rejects
 from docketry.sources.tables import read_cases, read_table
 from docketry.storage.parquet_files import save_table
 from docketry.storage.scratch import new_run_folder
@@ -67,7 +68,9 @@ def page_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 _VISITS = f"""
     WITH RECURSIVE intact AS (
         SELECT pull_id, court, url, response_id, len(results) AS record_count,
-            {sql.string_at("page", "next")} AS next_url
+            {sql.string_at("page", "next")} AS next_url,
+            CASE WHEN json_type(page, '$.count') LIKE '%BIGINT'
+                THEN TRY_CAST(json_extract_string(page, '$.count') AS BIGINT) END AS announced
         FROM {sql.RESPONSES} WHERE results IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY pull_id, court, url ORDER BY response_id) = 1),
     visits AS (
@@ -100,3 +103,50 @@ RESUME_POINTS_SQL = f"""{_VISITS}
               last(next_url ORDER BY page_no) AS resume_url
           FROM (SELECT DISTINCT pull_id, court FROM federal_pages)
           LEFT JOIN visits USING (pull_id, court) GROUP BY pull_id, court)"""
+
+
+def pull_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the records that the API announced for each pull and court with those reached."""
+    return page_chains.shortfalls(read_table(spark, data_dir, "federal_pages"))
+
+
+SHORTFALLS_SQL = f"""{_VISITS}
+    SELECT pull_id, court, announced, reached,
+        CASE WHEN announced > reached THEN announced - reached
+             WHEN announced IS NOT NULL THEN 0 END AS missing
+    FROM visits JOIN (
+        SELECT pull_id, court, sum(record_count)::BIGINT AS reached FROM intact
+        WHERE response_id IN (SELECT response_id FROM visits) GROUP BY ALL) USING (pull_id, court)
+    WHERE page_no = 1"""
+
+
+def api_access_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each pull whether the API accepted the credentials and delivered pages."""
+    return pull_health.access_check(read_table(spark, data_dir, "federal_pages"))
+
+
+ACCESS_CHECK_SQL = f"""
+    SELECT pull_id, {sql.utc("min(fetched_at)")} AS started_at,
+        {sql.utc("max(fetched_at)")} AS ended_at, count(*) AS responses, count(results) AS pages,
+        count(*) FILTER (r.status = 401) AS denials,
+        coalesce(sum(len(results)), 0)::BIGINT AS records,
+        if(denials > 0, 'denied', if(pages > 0, 'success', 'no_pages')) AS status
+    FROM {sql.RESPONSES} r GROUP BY pull_id"""
+
+
+def federal_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the responses and page items that a load has to skip, each with the reason."""
+    rejects = page_rejects(read_table(spark, data_dir, "federal_pages"))
+    return save_table(rejects, new_run_folder(spark, "page_rejects"))
+
+
+PAGE_REJECTS_SQL = f"""
+    SELECT response_id, court, -1 AS item_no,
+        CASE WHEN status IS NULL THEN 'timeout' WHEN status <> 200 THEN 'http_error'
+             ELSE 'bad_body' END AS reason
+    FROM {sql.RESPONSES} WHERE results IS NULL
+    UNION ALL
+    SELECT response_id, court, (place - 1)::INTEGER, 'bad_item'
+    FROM (SELECT response_id, court, unnest(kinds) AS kind, generate_subscripts(kinds, 1) AS place
+          FROM (SELECT *, json_type(page, '$.results[*]') AS kinds FROM {sql.RESPONSES}))
+    WHERE kind IS DISTINCT FROM 'OBJECT'"""

@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.operators import normalize, quality, validation
+from docketry.operators import normalize, quality, repeats, validation
 from docketry.plans import maintenance, verification
 from docketry.queries import shared_sql as sql
 from docketry.schema import (
@@ -148,7 +148,7 @@ DATE_PRECISION_PROFILE_SQL = f"""
 
 def repeated_case_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cases with several stored rows, and the fields in which those rows disagree."""
-    return quality.repeated_case_keys(read_cases(spark, data_dir))
+    return repeats.describe_repeats(read_cases(spark, data_dir))
 
 
 _DIFFERING_FIELDS = ", ".join(

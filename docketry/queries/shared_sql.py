@@ -41,6 +41,11 @@ def real_date(text: str) -> str:
     )
 
 
+def utc(instant: str) -> str:
+    """An instant as the clock shows it in UTC, whatever the time zone of the connection."""
+    return f"make_timestamp(epoch_us({instant}))"
+
+
 def missing(column: str) -> str:
     return f"coalesce({column}::VARCHAR, '') = ''"
 

@@ -96,7 +96,7 @@ def stream_fetch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FETCH_RATE_SQL = f"""
-    SELECT date_trunc('hour', make_timestamp(epoch_us(fetched_at))) AS hour_start, court,
+    SELECT date_trunc('hour', {sql.utc("fetched_at")}) AS hour_start, court,
         count(*) AS responses, count(results) AS pages,
         count(*) FILTER (status = 429) AS throttled, count(*) FILTER (status IS NULL) AS timeouts,
         count(*) FILTER (status <> 429 AND results IS NULL) AS failures,

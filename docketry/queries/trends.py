@@ -41,6 +41,20 @@ MONTHLY_TREND_SQL = """
     WINDOW in_time AS (PARTITION BY source ORDER BY serial)"""
 
 
+def monthly_volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the months with far more or far fewer cases than is usual for their year."""
+    return trends.monthly_outliers(read_cases(spark, data_dir))
+
+
+MONTHLY_OUTLIERS_SQL = f"""
+    SELECT source, year, month, case_count, typical_count,
+        if(case_count > typical_count, 'spike', 'dip') AS kind
+    FROM (SELECT *, median(case_count) OVER (PARTITION BY source, year) AS typical_count
+          FROM ({MONTHLY_TREND_SQL}))
+    WHERE greatest(case_count, typical_count) > 2 * least(case_count, typical_count)
+        AND abs(case_count - typical_count) > 3 * sqrt(case_count + typical_count)"""
+
+
 def document_volume_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count cases and documents per jurisdiction and year."""
     return trends.document_volume_by_year(read_cases(spark, data_dir))

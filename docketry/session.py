@@ -18,6 +18,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The bulk archive is millions of tiny files; the default cost packs only 32 into a task.
     "spark.sql.files.openCostInBytes": "256k",
+    # A load is many short queries. These cut the fixed cost of building and compiling each one.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

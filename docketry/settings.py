@@ -31,9 +31,11 @@ class StorageSettings:
 
 @dataclass(frozen=True)
 class FederalSettings:
-    """The Parquet log of API responses, and the bounds of a per-court extract."""
+    """The Parquet log of API responses, the API that adds to it, and the bounds of a pull."""
 
     pages: str | None = None
+    api_url: str | None = None
+    courts: tuple[str, ...] = ()
     date_after: str = "2014-01-01"
     date_before: str = "2024-12-31"
     page_size: int = 100
@@ -42,6 +44,8 @@ class FederalSettings:
     def __post_init__(self):
         if self.page_size < 1 or self.max_pages < 1:
             raise ValueError("federal.page_size and federal.max_pages must be at least 1")
+        if self.api_url and (not self.courts or "?" in self.api_url):
+            raise ValueError("federal.api_url takes no query string, and needs federal.courts")
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,7 @@ class StateSettings:
     bulk_dir: str | None = None
     files: str | None = None
     jurisdiction: str = "ga"
+    limit: int | None = None
 
     def __post_init__(self):
         if self.bulk_dir and self.files:

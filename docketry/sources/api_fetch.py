@@ -1,0 +1,123 @@
+"""Pulling the federal source: each court's pages are requested in a task, and logged as they come.
+
+A failed request is a row of the log like any other and ends only its own court's chain.
+`docketry.operators.page_chains.resume_points` tells from the log where to go on.
+"""
+
+import json
+import os
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import urlencode
+from urllib.request import Request, urlopen
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from docketry.settings import FederalSettings
+from docketry.sources.tables import PAGES_SCHEMA
+
+# Read where the request is made, so that the token is in no settings file, plan or log.
+TOKEN_VARIABLE = "DOCKETRY_API_TOKEN"
+
+Reply = tuple[int | None, str | None]
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How hard the API is pressed: courts at a time, tries per page, and pauses in seconds."""
+
+    parallel_courts: int = 4
+    attempts: int = 5
+    between_pages: float = 0.5
+    after_timeout: float = 10
+    after_rate_limit: float = 60
+
+
+def http_get(url: str) -> Reply:
+    """The status and body of a request, both None if no whole answer came."""
+    request = Request(url)
+    if token := os.environ.get(TOKEN_VARIABLE):
+        request.add_unredirected_header("Authorization", f"Token {token}")
+    try:
+        with urlopen(request, timeout=60) as answer:
+            return answer.status, answer.read().decode(errors="replace")
+    except HTTPError as refusal:
+        return refusal.code, str(refusal.reason)
+    except (OSError, HTTPException):
+        return None, None
+
+
+def first_requests(spark: SparkSession, settings: FederalSettings) -> DataFrame:
+    """The `url` of each `court`'s first page: its cases of the date window, in id order."""
+    # The API's query parameters. The court comes last and is filled in per row.
+    query = {
+        "format": "json",
+        "order_by": "id",
+        "page_size": settings.page_size,
+        "date_filed__gte": settings.date_after,
+        "date_filed__lte": settings.date_before,
+        "docket__court": "",
+    }
+    address = F.lit(f"{settings.api_url}?{urlencode(query)}")
+    courts = F.explode(F.lit(list(settings.courts)).cast("array<string>"))
+    return (
+        spark.range(1)
+        .select(courts.alias("court"))
+        .withColumn("url", F.concat(address, F.url_encode("court")))
+    )
+
+
+def fetch_pages(
+    requests: DataFrame,
+    pull_id: int,
+    settings: FederalSettings,
+    pace: Pace = Pace(),
+    send: Callable[[str], Reply] = http_get,
+) -> DataFrame:
+    """The responses to following `next` from each (court, url), for `max_pages` pages at most.
+
+    The requests are made whenever the result is computed, so write it before using it. Links that
+    lead away from the API are not followed, since the token would go with them.
+    """
+    schema = StructType.fromDDL(PAGES_SCHEMA)
+    pauses = {None: pace.after_timeout, 429: pace.after_rate_limit}
+
+    def follow(url: str) -> Iterator[tuple]:
+        pages = tries = 0
+        while url.partition("?")[0] == settings.api_url and pages < settings.max_pages:
+            status, body = send(url)
+            yield url, status, datetime.now(UTC), body
+            tries += 1
+            if status == 200:
+                url, pages, tries = _next_link(body), pages + 1, 0
+            elif status not in pauses or tries == pace.attempts:
+                return
+            time.sleep(pauses.get(status, pace.between_pages))
+
+    def fetch(batches):
+        import pandas as pd
+
+        for batch in batches:
+            for court, url in zip(batch["court"], batch["url"]):
+                for reply in follow(url):
+                    yield pd.DataFrame([(0, pull_id, court, *reply)], columns=schema.names)
+
+    spread = requests.select("court", "url").repartition(pace.parallel_courts)
+    # Ids rise along each chain, and the pull in their upper half keeps them apart between pulls.
+    in_task = F.monotonically_increasing_id() % 2**33
+    response_id = (pull_id << 32) + in_task * pace.parallel_courts + F.spark_partition_id()
+    return spread.mapInPandas(fetch, schema).withColumn("response_id", response_id)
+
+
+def _next_link(body: str | None) -> str:
+    try:
+        link = json.loads(body)["next"]
+    except (ValueError, TypeError, KeyError):
+        return ""
+    return link if isinstance(link, str) else ""

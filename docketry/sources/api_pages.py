@@ -54,6 +54,11 @@ def page_items(responses: DataFrame) -> DataFrame:
     )
 
 
+def page_rejects(responses: DataFrame) -> DataFrame:
+    """The responses and items that a load skips, as (response_id, court, item_no, reason)."""
+    return page_items(responses).where(F.col("reason").isNotNull()).drop("line")
+
+
 def _with_page(responses: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     page = F.when(F.col("status") == 200, json_text.parse_object(F.col("body"), keys))
     return json_text.with_parsed(responses, page=page)

@@ -68,16 +68,17 @@ class Landing:
 
 
 def read_landed_lines(source_folder: Folder) -> DataFrame:
-    """All that was ever landed for a source, as (file_name, landed_at, line).
+    """All that was ever landed for a source, as (line_id, file_name, landed_at, line).
 
     Reads the folders that `Landing` wrote and any single `*.jsonl` files beside them. `file_name`
-    is the name of that folder or file.
+    is the name of that folder or file. `line_id` is unique within one reading.
     """
     patterns = [name for name in (f"*/{_RECORDS}", "*.jsonl") if source_folder.count(name)]
     paths = [f"{escape_glob(source_folder.path)}/{pattern}" for pattern in patterns]
     scan = source_folder.spark.read.schema("line string").text(paths, recursiveFileLookup=True)
     run_name = F.regexp_extract("_metadata.file_path", rf"([^/]+)(/{_RECORDS}/[^/]+)?\z", 1)
     return scan.select(
+        F.monotonically_increasing_id().alias("line_id"),
         run_name.alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         "line",

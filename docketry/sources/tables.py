@@ -53,8 +53,9 @@ def stream_table(
     """
     # A plain path must be a folder to be streamed; a pattern may match a single file too.
     pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -3,7 +3,9 @@
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -82,35 +84,45 @@ class Folder:
             if not system.rename(path, place):
                 raise OSError(f"Could not move {path.toString()} to {place.toString()}")
 
-        def merge(folder, relative_folder):
-            for entry in system.listStatus(folder):
+        def merge(folder: str) -> list[str]:
+            """Move what can be moved whole, and return the subfolders that need merging too."""
+            shared = []
+            for entry in system.listStatus(origin.suffix(folder)):
                 path = entry.getPath()
                 name = path.getName()
                 if name.startswith(("_", ".")):
                     continue
-                relative = f"{relative_folder}/{name}"
+                relative = f"{folder}/{name}"
                 place = destination.suffix(relative)
                 if not system.exists(place):
                     move(path, place)
                 elif relative.count("/") == replace_depth:
-                    _, kept = self._resolve(f"{archive}{relative}")
+                    kept = self._hadoop_path(f"{archive}{relative}")
                     system.mkdirs(kept.getParent())
                     move(place, kept)
                     move(path, place)
                 elif entry.isDirectory():
-                    merge(path, relative)
+                    shared.append(relative)
+            return shared
 
-        if system.exists(origin):
-            merge(origin, "")
+        # Every call is a round trip to the file system, so a level's folders are done side by side.
+        level = [""] if system.exists(origin) else []
+        with ThreadPoolExecutor() as pool:
+            while level:
+                level = [folder for shared in pool.map(merge, level) for folder in shared]
 
     def _matches(self, pattern: str):
         system, path = self._resolve(f"{escape_glob(self.path)}/{pattern}")
         return system.globStatus(path) or []
 
     def _resolve(self, path: str):
-        hadoop_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        hadoop_path = self._hadoop_path(path)
         return hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()), hadoop_path
 
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder that is removed when the Spark application exits."""
@@ -120,3 +132,9 @@ class TemporaryFolder(Folder):
         system, path = self._resolve(self.path)
         system.mkdirs(path)
         system.deleteOnExit(path)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made, without waiting for the exit."""
+        system, path = self._resolve(self.path)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)

@@ -1,7 +1,8 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="docketry-"))
         path = context.getCheckpointDir()
@@ -33,7 +34,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Otherwise both sides are shuffled afresh, which lets adaptive execution split the hot keys of
     the other side; it cannot do that for a join straight onto an aggregation.
     """
-    spark = rows.sparkSession
-    table = TemporaryFolder(shared_folder(spark), "scratch")
-    rows.write.mode("append").parquet(table.path)
-    return spark.read.schema(rows.schema).parquet(table.path)
+    return _write(rows, TemporaryFolder(shared_folder(rows.sparkSession), "scratch"))
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but removed when the block ends, for applications that never exit."""
+    folder = TemporaryFolder(shared_folder(rows.sparkSession), "scratch")
+    try:
+        yield _write(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _write(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -5,6 +5,7 @@
     <processed_dir>/csv/<source>_<time>_<id>/    one flat export per load
     <processed_dir>/table/<table>/               the files of the SQL table
     <processed_dir>/analytics/<report>/          the saved reports
+    <processed_dir>/rejects/<replay>/            landed lines that a replay could not read
 """
 
 from dataclasses import dataclass
@@ -40,6 +41,7 @@ class Warehouse:
         self.exports = processed / "csv"
         self.table = SqlTable(settings.table, processed / "table" / settings.table)
         self.reports = processed / "analytics"
+        self.rejects = processed / "rejects"
 
     def status(self) -> StorageStatus:
         """Which outputs exist, and where."""

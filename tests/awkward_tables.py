@@ -125,7 +125,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         return [make() for _ in range(count)]
 
     def page(next_url, *more_items) -> dict:
-        return {"next": next_url, "results": [*many(federal_record, 6), *more_items]}
+        results = [*many(federal_record, 6), *more_items]
+        return {"count": 10 if next_url else "ten", "next": next_url, "results": results}
 
     stored = many(stored_case, 300)
     stored += stored[:30] + [state_case(3, source=""), state_case(3, source="a/b", jurisdiction="")]
@@ -143,6 +144,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         "vol3/json/null-cases.json": {"cases": None},
         "vol3/json/text-cases.json": {"cases": "[{}]", "id": 1},
         "vol3/json/unreadable.json": None,
+        "vol3-copy/json/empty-array.json": [],
+        "vol3-copy/json/unreadable.json": None,
         **{f"vol4/json/{number}.json": text for number, text in enumerate(NOT_RECORDS)},
         **dict.fromkeys(
             ["json/old/a.json", "json/a.JSON", "json/a.json\n", "Vol1/json/a.json", "a/json/a.json"],

@@ -23,7 +23,7 @@ STATEMENTS = {
     loads.ingest_to_report: loads.LOADED_COVERAGE_SQL,
     loads.ingest_rerun: loads.ROWS_AFTER_RERUN_SQL,
     loads.state_ingest_resume: loads.ARCHIVE_CASES_SQL,
-    loads.landing_replay: loads.LANDED_CASES_SQL,
+    loads.landing_replay: loads.REPLAYED_STORE_SQL,
     maintenance.federal_upsert: maintenance.MERGED_STORE_SQL,
     maintenance.state_insert_new: maintenance.UNSEEN_STATE_CASES_SQL,
     maintenance.partition_refresh: maintenance.REFRESHED_PARTITIONS_SQL,
@@ -90,6 +90,15 @@ STATEMENTS = {
     streams.stream_court_activity: streams.COURT_ACTIVITY_SQL,
     streams.stream_completeness: streams.DAILY_COMPLETENESS_SQL,
     streams.stream_fetch_rate: streams.FETCH_RATE_SQL,
+    landing.unified_union: landing.LANDED_CASES_SQL,
+    landing.by_merged_court: landing.BY_MERGED_COURT_SQL,
+    landing.landing_delays: landing.LANDING_DELAYS_SQL,
+    pulls.pull_shortfall: pulls.SHORTFALLS_SQL,
+    pulls.api_access_check: pulls.ACCESS_CHECK_SQL,
+    pulls.federal_rejects: pulls.PAGE_REJECTS_SQL,
+    archive.repeated_volumes: archive.REPEATED_VOLUMES_SQL,
+    trends.monthly_volume_outliers: trends.MONTHLY_OUTLIERS_SQL,
+    maintenance.federal_field_changes: maintenance.FIELD_CHANGES_SQL,
 }
 
 

@@ -7,6 +7,8 @@ from dataclasses import asdict, dataclass, field, fields
 from docketry.schema import CASE_TABLE, PARTITION_COLUMNS
 
 RERUN_POLICIES = ("append", "replace")
+# A folder name cannot tell '' from null, which rules out the free-text columns.
+PARTITION_CHOICES = ("source", "jurisdiction", "year", "month")
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,8 @@ class StorageSettings:
     def __post_init__(self):
         if self.rerun not in RERUN_POLICIES:
             raise ValueError(f"storage.rerun must be one of {RERUN_POLICIES}, not {self.rerun!r}")
+        if not set(self.partition_cols) <= set(PARTITION_CHOICES):
+            raise ValueError(f"storage.partition_cols must be chosen from {PARTITION_CHOICES}")
         if self.rerun == "replace" and "source" not in self.partition_cols:
             raise ValueError(
                 "storage.rerun 'replace' needs 'source' among the partition columns, "

@@ -63,8 +63,9 @@ class Landing:
         return self._read("rejects").withColumn("reason", F.get_json_object("line", "$.reason"))
 
     def _read(self, kind: str) -> DataFrame:
-        landed = self.folder.spark.read.schema("line string, kind string").text(self.folder.path)
-        return landed.where(F.col("kind") == kind).select("line")
+        part = self.folder / f"kind={kind}"
+        paths = [escape_glob(part.path)] if part.exists() else []
+        return self.folder.spark.read.schema("line string").text(paths)
 
 
 def read_landed_lines(source_folder: Folder) -> DataFrame:

@@ -123,9 +123,18 @@ def write_tables(data_dir: Path, **tables: list[dict]) -> str:
     return str(data_dir)
 
 
-def add_table_file(data_dir: Path, name: str, rows: list[dict]) -> None:
-    """Let one more file arrive in a table that is a folder."""
+def add_table_file(data_dir: Path, name: str, rows: list[dict]) -> Path:
+    """Let one more file arrive, all at once, in a table that is a folder."""
     table = data_dir / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    number = len(list(table.iterdir()))
-    pq.write_table(arrow_table(rows, TABLE_SCHEMAS[name]), table / f"part-{number}.parquet")
+    file = table / f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(rows, TABLE_SCHEMAS[name]), table / ".arriving")
+    return (table / ".arriving").rename(file)
+
+
+def write_tree(root: Path, contents: dict) -> Path:
+    """Write a bulk archive as real folders."""
+    for path, content in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_text(as_text(content), encoding="utf-8")
+    return root

@@ -1,6 +1,12 @@
-"""Comparing results, whatever their row order."""
+"""Comparing results whatever their row order, looking behind them, and staging failures."""
 
+import io
+import itertools
+from contextlib import redirect_stdout
 from datetime import datetime
+from pathlib import Path
+from unittest import mock
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -43,6 +49,35 @@ def rows(table) -> list[tuple]:
     return [tuple(map(_plain, row.values() if isinstance(row, dict) else row)) for row in table]
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def local_files(result: DataFrame) -> list[Path]:
+    """The files that a result is read from."""
+    return [Path(unquote(urlsplit(uri).path)) for uri in result.inputFiles()]
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
+
+
+def stopping_at(owner: type, method: str, call: int = 1, done: bool = False):
+    """A patch that stops a job at one call of a method: before it, or once it is `done`."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stop(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if done:
+            original(*arguments, **options)
+        raise Stopped
+
+    return mock.patch.object(owner, method, stop)
+
+
 def _plain(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 

@@ -1,0 +1,108 @@
+"""Pulling from a stand-in for the API. Its address, its answers and the token are made up."""
+
+import io
+import json
+from urllib.error import HTTPError
+from urllib.parse import parse_qsl, urlsplit
+
+import pytest
+
+from docketry.operators.page_chains import resume_points
+from docketry.plans import pulls
+from docketry.settings import FederalSettings
+from docketry.sources import api_fetch
+from docketry.sources.api_fetch import Pace, first_requests
+from tests.support import assert_same_rows
+
+API = "https://records.example.invalid/clusters/"
+UNHURRIED = Pace(parallel_courts=2, attempts=3, between_pages=0, after_timeout=0, after_rate_limit=0)
+
+
+def stand_in(faults: dict | None = None):
+    """Three pages of one record per court. `faults` lists the replies that precede a page."""
+    waiting = {place: list(replies) for place, replies in (faults or {}).items()}
+
+    def send(url: str):
+        query = dict(parse_qsl(urlsplit(url).query))
+        court, page = query["docket__court"], int(query.get("cursor", 1))
+        if waiting.get((court, page)):
+            return waiting[court, page].pop(0)
+        link = f"{API}?docket__court={court}&cursor={page + 1}" if page < 3 else None
+        return 200, json.dumps({"next": link, "results": [{"id": f"{court}-{page}"}]})
+
+    return send
+
+
+def outcomes(responses, settings):
+    return resume_points(responses, settings.max_pages).select("court", "records", "outcome")
+
+
+def test_the_first_request_carries_the_settings(spark):
+    settings = FederalSettings(api_url=API, courts=("a&b",), page_size=20, date_after="2020-01-01")
+    [(court, url)] = first_requests(spark, settings).collect()
+    query = dict(parse_qsl(urlsplit(url).query))
+    assert url.startswith(f"{API}?") and query["docket__court"] == court == "a&b"
+    assert (query["page_size"], query["date_filed__gte"]) == ("20", "2020-01-01")
+
+
+def test_a_fault_is_retried_or_ends_only_its_own_court(spark, folder):
+    elsewhere = json.dumps({"next": "https://other.example.invalid/?cursor=2", "results": []})
+    faults = {
+        ("patient", 2): [(429, "slow down"), (None, None)],
+        ("silent", 2): [(None, None)] * 3,
+        ("refused", 1): [(401, "no")],
+        ("cut", 3): [(200, '{"next": nu')],
+        ("misled", 1): [(200, elsewhere)],
+    }
+    settings = FederalSettings(api_url=API, courts=("plain", *[court for court, _ in faults]))
+    requests = first_requests(spark, settings)
+    responses = pulls.run_pull(requests, folder / "log", settings, UNHURRIED, stand_in(faults))
+
+    assert_same_rows(
+        outcomes(responses, settings),
+        [
+            ("plain", 3, "complete"),
+            ("patient", 3, "complete"),
+            ("silent", 1, "broken"),
+            ("refused", 0, "not_started"),
+            ("cut", 2, "broken"),
+            ("misled", 0, "broken"),
+        ],
+    )
+    assert responses.count() == 3 + 5 + 4 + 1 + 3 + 1
+    assert pulls.report_last_pull(folder / "log") == "denied"
+
+
+def test_the_next_pull_goes_on_where_the_page_limit_fell(spark, folder):
+    settings, log = FederalSettings(api_url=API, courts=("ca1", "ca9"), max_pages=2), folder / "log"
+    assert pulls.report_last_pull(log) is None
+    first = pulls.run_pull(first_requests(spark, settings), log, settings, UNHURRIED, stand_in())
+    rest = pulls.run_pull(pulls.open_requests(first, settings), log, settings, UNHURRIED, stand_in())
+
+    assert_same_rows(outcomes(first, settings), [(c, 2, "page_limit") for c in settings.courts])
+    ids = [json.loads(row.body)["results"][0]["id"] for row in rest.collect()]
+    assert sorted(ids) == ["ca1-3", "ca9-3"]
+    assert pulls.read_responses(log).select("response_id").distinct().count() == 6
+    assert pulls.report_last_pull(log) == "success"
+
+
+@pytest.mark.parametrize(
+    "failure, reply",
+    [
+        (None, (200, "{}")),
+        (HTTPError(API, 429, "Too Many Requests", None, None), (429, "Too Many Requests")),
+        (TimeoutError(), (None, None)),
+    ],
+)
+def test_a_request_sends_the_token_and_never_raises(monkeypatch, failure, reply):
+    def open_url(request, timeout):
+        assert request.get_header("Authorization") == "Token made-up"
+        if failure:
+            raise failure
+        answer = io.BytesIO(b"{}")
+        answer.status = 200
+        return answer
+
+    monkeypatch.setenv(api_fetch.TOKEN_VARIABLE, "made-up")
+    monkeypatch.setattr(api_fetch, "urlopen", open_url)
+    assert api_fetch.http_get(API) == reply

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docketry.functions import variants
 from docketry.functions.values import has_text
 from docketry.operators.courts import court_activity
+from docketry.operators.lookups import Lookup
 from docketry.schema import STATE_SOURCE
 from docketry.sources.landing import parse_lines
 from docketry.storage.scratch import materialize
@@ -35,12 +36,11 @@ def court_alias_groups(state_lines: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("records"))
     )
     members = materialize(with_components(labels, pairs.select("a", "b")))
-    groups = materialize(
-        members.groupBy("component").agg(
-            F.min("node").alias("group_label"), F.count("*").alias("group_size")
-        )
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("group_label"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select(
+    described = Lookup(groups, "component").extend(members)
+    return described.select(
         F.col("node").alias("label"), "group_label", "group_size", "records"
     )
 
@@ -79,7 +79,7 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     for pass_no in count():
         if edges.isEmpty():
             break
-        merges.append(materialize(_lowest_neighbours(edges, pass_no)))
+        merges.append(Lookup(_lowest_neighbours(edges, pass_no), "old"))
         moved = _replace(_replace(edges, "a", merges[-1]), "b", merges[-1])
         edges = materialize(
             moved.where(F.col("a") != F.col("b"))
@@ -105,6 +105,5 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _replace(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("old", column), column, "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+def _replace(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
+    return merges.extend(rows, column).withColumn(column, F.coalesce("new", column)).drop("new")

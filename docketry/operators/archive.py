@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.dates import has_reported_year
 from docketry.functions.values import total
+from docketry.operators.lookups import Lookup
 from docketry.operators.normalize import with_state_columns
 from docketry.operators.ordering import first_rows
 from docketry.schema import CASE_COLUMNS
@@ -93,7 +94,7 @@ def repeated_volumes(files: DataFrame) -> DataFrame:
         .groupBy(F.unhex(F.sha2("content", 256)).alias("digest"), "folder")
         .agg(F.count("*").alias("files"))
     )
-    originals = materialize(
+    originals = (
         contents.groupBy("digest")
         .agg(F.min("folder").alias("original"), F.count("*").alias("folders"))
         .where(F.col("folders") > 1)
@@ -101,7 +102,8 @@ def repeated_volumes(files: DataFrame) -> DataFrame:
     copied = F.when(F.col("original").isNotNull(), F.col("files"))
     most_copied = F.min(F.when(copied > 0, F.struct(-copied, "original")))
     return (
-        contents.join(originals, "digest", "left")
+        Lookup(originals, "digest")
+        .extend(contents)
         .groupBy("folder", F.nullif("original", "folder").alias("original"))
         .agg(F.sum("files").alias("files"))
         .groupBy("folder")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.values import id_number
+from docketry.operators.lookups import Lookup
 from docketry.operators.ordering import first_rows_per_group
 from docketry.operators.versions import RECENCY, federal_sightings, newest
 from docketry.schema import FEDERAL_SOURCE
@@ -26,7 +27,7 @@ def bounded_extract(
     if isinstance(courts, str):
         asked = current.where(F.col("court") == courts)
     else:
-        asked = current.join(courts, "court", "left_semi")
+        asked = Lookup(courts, "court").matched(current)
     limit = settings.page_size * settings.max_pages
     page_no = F.ceil(F.col("row_no") / settings.page_size).cast("int")
     return first_rows_per_group(asked, ["court"], ["id_number", "case_id"], limit, "row_no").select(
@@ -46,11 +47,8 @@ def stored_marks(cases: DataFrame, courts: DataFrame) -> DataFrame:
 
 def cases_above_marks(lines: DataFrame, marks: DataFrame) -> DataFrame:
     """The newest version of each case whose id lies above the mark of its court."""
-    above = (
-        _numbered_sightings(lines)
-        .join(marks, "court")
-        .where(F.col("id_number") > F.coalesce("last_stored_id", F.lit(-1)))
-    )
+    asked = Lookup(marks.withColumn("mark", F.coalesce("last_stored_id", F.lit(-1))), "court")
+    above = asked.extend(_numbered_sightings(lines)).where(F.col("id_number") > F.col("mark"))
     return newest(above, ["court", "case_id"]).select(
         "court", "case_id", "last_stored_id", *_DETAILS
     )

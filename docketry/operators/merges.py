@@ -4,25 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.values import has_text
-from docketry.operators.versions import federal_sightings, newest
+from docketry.operators.lookups import Lookup
+from docketry.operators.versions import newest
 from docketry.schema import CASE_COLUMNS, FEDERAL_SOURCE, STATE_SOURCE
 from docketry.sources.bulk_tree import SCAN_ORDER
 from docketry.storage.scratch import materialize
 
 
-def upsert_federal(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """The store once the newest landed version of each federal case has replaced its rows.
+def upsert_federal(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The store once the newest of each federal case's `sightings` has replaced its rows.
 
     `merge_action` is 'updated', 'inserted' or 'kept'. Rows of other sources bypass the joins.
     """
     is_federal = F.col("source").eqNullSafe(FEDERAL_SOURCE)
     action = F.when(F.col("known"), "updated").otherwise("inserted")
     winners = materialize(
-        newest(federal_sightings(lines), ["case_id"])
+        newest(sightings, ["case_id"])
         .join(_known_ids(stored, FEDERAL_SOURCE), "case_id", "left")
         .select(*CASE_COLUMNS, action.alias("merge_action"))
     )
-    untouched = stored.where(is_federal).join(winners.select("case_id"), "case_id", "left_anti")
+    updated = winners.where(F.col("merge_action") == "updated").select("case_id")
+    untouched = Lookup(updated, "case_id").unmatched(stored.where(is_federal))
     kept = stored.where(~is_federal).unionByName(untouched)
     return kept.select(*CASE_COLUMNS, F.lit("kept").alias("merge_action")).unionByName(winners)
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from docketry import schema
 from docketry.functions import variants
 from docketry.functions.dates import date_part, first_of_month, with_year_month
-from docketry.sources.landing import COURT_TAG, is_record, key_text, parse_lines
+from docketry.sources.landing import COURT_TAG, is_record, key_text, parse_lines, reject_reason
+from docketry.sources.rejects import reject
 
 _FEDERAL_KEYS = {
     "id": "string",
@@ -45,6 +46,17 @@ def normalize_landed(federal_lines: DataFrame, state_lines: DataFrame) -> DataFr
     return normalize_federal(federal_lines).unionByName(normalize_state(state_lines))
 
 
+def landed_cases_and_rejects(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
+    """The rows of `normalize_landed`, and as a `reject` each line that is no record."""
+    federal, state = (
+        parse(lines)
+        .withColumn("reason", reject_reason())
+        .select(*schema.CASE_COLUMNS, reject("source", *lines.columns))
+        for parse, lines in [(with_federal_columns, federal_lines), (with_state_columns, state_lines)]
+    )
+    return federal.unionByName(state)
+
+
 def with_federal_columns(lines: DataFrame, **more_keys: str) -> DataFrame:
     """Add the parsed `record`, with any `more_keys`, and its unified columns to every line.
 

@@ -1,14 +1,19 @@
 """Numbering and ranking rows without sorting a whole table, or a whole hot group, in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketry.operators.lookups import Lookup
+from docketry.session import shuffle_partitions
 from docketry.storage.scratch import materialize
 
 # The most rows that a plain top-k may gather in one task.
 TOP_K_LIMIT = 100_000
+# The number of ranked shares of a group that are merged into one at each level.
+_SHARES_MERGED = 32
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -51,24 +56,23 @@ def first_rows(rows: DataFrame, order: Sequence[str], limit: int | None, name: s
 
 
 def first_rows_per_group(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    limit: int,
-    name: str,
-    salts: int = 256,
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int, name: str
 ) -> DataFrame:
     """The first `limit` rows of every group in the unique `order`, numbered in `name`.
 
-    Each group is first ranked in `salts` independent shares. The final ranking of even the hottest
-    group then sees `salts * limit` rows at most.
+    Each group is first ranked in as many independent shares as there are tasks. The survivors meet
+    in ever fewer shares, so the final ranking of even the hottest group sees a bounded number.
     """
 
     def first(candidates: DataFrame, *keys) -> DataFrame:
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return candidates.withColumn(name, number).where(F.col(name) <= limit)
 
-    return first(first(rows, *group, F.pmod(F.xxhash64(*order), salts)), *group)
+    shares = shuffle_partitions(rows.sparkSession)
+    while shares > 1:
+        rows = first(rows, *group, F.pmod(F.xxhash64(*order), shares))
+        shares = math.ceil(shares / _SHARES_MERGED)
+    return first(rows, *group)
 
 
 def split_hot_groups(
@@ -76,10 +80,10 @@ def split_hot_groups(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Part the groups of at most `max_rows` rows from the larger ones (None if there are none).
 
-    Keys must not be null. `rows` are read several times, so they should be cheap to read.
+    `rows` are read several times, so they should be cheap to read.
     """
     hot = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
     if hot.isEmpty():
         return rows, None
-    hot = materialize(hot)
-    return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
+    hot_groups = Lookup(hot, *keys)
+    return hot_groups.unmatched(rows), hot_groups.matched(rows)

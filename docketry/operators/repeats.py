@@ -8,19 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.values import has_text
+from docketry.operators.lookups import Lookup
 from docketry.schema import CASE_COLUMNS, CASE_KEY
-from docketry.storage.scratch import materialize
 
 
-def repeated_keys(cases: DataFrame) -> DataFrame:
-    """Each (source, case_id) that has several rows. The empty id names no case."""
+def repeated_keys(cases: DataFrame) -> Lookup:
+    """Each (source, case_id) that has several rows, with their `count`. The empty id names no case."""
     counted = cases.where(has_text("case_id")).groupBy(*CASE_KEY).count()
-    return materialize(counted.where(F.col("count") > 1).select(*CASE_KEY))
+    return Lookup(counted.where(F.col("count") > 1), *CASE_KEY)
 
 
 def repeated_rows(cases: DataFrame) -> DataFrame:
     """All rows of the cases that have several."""
-    return cases.join(repeated_keys(cases), list(CASE_KEY), "left_semi")
+    return repeated_keys(cases).matched(cases)
 
 
 def count_copies(cases: DataFrame) -> DataFrame:

@@ -1,15 +1,25 @@
-"""Exact, repeatable stratified samples."""
+"""Exact, repeatable stratified samples.
+
+Every row gets a ticket between 0 and 1, hashed from its content and its number among its copies,
+and the lowest tickets of a stratum win. So the sample depends on the rows alone, not on their order
+or files. As in Meng, "Scalable simple random sampling and stratified sampling" (2013), no stratum
+is sorted: tickets well below the expected cut-off win outright, those well above it lose before
+any shuffle, and only the narrow band between is ranked.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.operators.repeats import count_copies
+from docketry.functions.values import total
+from docketry.operators.lookups import Lookup
 from docketry.schema import CASE_COLUMNS
+from docketry.session import shuffle_partitions
 from docketry.storage.scratch import materialize
 
-_BUCKET_BITS = 16
+# Up to this many copies of a row are allowed for without counting them.
+_FEW_COPIES = 3
 
 
 def stratified_sample(
@@ -17,60 +27,69 @@ def stratified_sample(
     strata: Sequence[str] = ("source", "year"),
     one_in: int = 100,
     seed: int = 0,
+    margin: float = 6,
     copies_per_task: int = 100_000,
 ) -> DataFrame:
     """From a stratum of n rows, draw exactly n / `one_in` rounded up, every row equally likely.
 
-    Every row gets a ticket hashed from its content and its number among its copies, and the lowest
-    tickets win. So the sample depends on the rows alone, not on their order or files. No stratum is
-    sorted whole: a histogram of the tickets' leading bits shows which buckets win outright, and
-    ranking decides only within a bucket.
+    The band reaches `margin` standard deviations either way. If a cut-off falls outside it all the
+    same, the draw is repeated with a wider band, so the margin never changes the result.
     """
-    tickets = _with_tickets(materialize(count_copies(cases)), seed, copies_per_task).withColumns(
-        {
-            # As a struct the key joins on null too.
-            "stratum": F.struct(*strata),
-            "bucket": F.shiftright("ticket", 64 - _BUCKET_BITS),
-        }
+    size, quota = F.col("count"), F.ceil(F.col("count") / one_in)
+    slack = margin * (F.sqrt(quota) + margin)
+    limits = {"quota": quota, "low": (quota - slack) / size, "high": (quota + slack) / size}
+    bands = Lookup(cases.groupBy(*strata).count().withColumns(limits).drop("count"), *strata)
+
+    rows = cases.select(*CASE_COLUMNS, F.xxhash64(F.lit(seed), *CASE_COLUMNS).alias("content"))
+    tickets = materialize(_tickets_in_reach(bands.extend(rows), rows, copies_per_task))
+    outcomes = (
+        tickets.unionByName(bands.table, allowMissingColumns=True)
+        .groupBy(*strata)
+        .agg(
+            (total("quota") - F.count_if("has_won")).alias("places"),
+            F.count_if(~F.col("has_won")).alias("waiting"),
+        )
     )
-    place = F.row_number().over(
-        Window.partitionBy("stratum", "bucket").orderBy("ticket", *CASE_COLUMNS)
+    places = Lookup(outcomes, *strata)
+    if not places.table.where(~F.col("places").between(0, F.col("waiting"))).isEmpty():
+        return stratified_sample(cases, strata, one_in, seed, 4 * margin + 1, copies_per_task)
+
+    place = F.row_number().over(Window.partitionBy(*strata).orderBy("ticket", *CASE_COLUMNS))
+    ranked = places.extend(tickets.where(~F.col("has_won"))).withColumn("place", place)
+    admitted = ranked.where(F.col("place") <= F.col("places"))
+    return tickets.where("has_won").select(*CASE_COLUMNS).union(admitted.select(*CASE_COLUMNS))
+
+
+def _ticket(copy_no: Column) -> Column:
+    return F.xxhash64("content", copy_no.cast("long")) / 2.0**64 + 0.5
+
+
+def _tickets_in_reach(banded: DataFrame, rows: DataFrame, copies_per_task: int) -> DataFrame:
+    """The rows whose `ticket` is not above their band, and whether each `has_won` outright."""
+    many = Lookup(rows.groupBy("content").count().where(F.col("count") > _FEW_COPIES), "content")
+    lowest = F.least(*[_ticket(F.lit(number + 1)) for number in range(_FEW_COPIES)])
+    hopeful = (
+        many.extend(banded)
+        .where(F.col("count").isNotNull() | (lowest <= F.col("high")))
+        .groupBy(*banded.columns)
+        .agg(F.count("*").alias("copies"))
     )
     return (
-        tickets.join(materialize(_last_buckets(tickets, one_in)), "stratum")
-        .where(F.col("bucket") <= F.col("last_bucket"))
-        .withColumn("place", place)
-        .where((F.col("bucket") < F.col("last_bucket")) | (F.col("place") <= F.col("places_left")))
-        .select(*CASE_COLUMNS)
+        _number_copies(hopeful, copies_per_task)
+        .withColumn("ticket", _ticket(F.col("copy_no")))
+        .where(F.col("ticket") <= F.col("high"))
+        .select(*CASE_COLUMNS, "ticket", (F.col("ticket") < F.col("low")).alias("has_won"))
     )
 
 
-def _with_tickets(distinct_rows: DataFrame, seed: int, copies_per_task: int) -> DataFrame:
-    """One row per copy again. A row with very many copies is unfolded by several tasks."""
+def _number_copies(distinct_rows: DataFrame, copies_per_task: int) -> DataFrame:
+    """One row per copy again, with its `copy_no`. Very many copies are unfolded by many tasks."""
     copies, first = F.col("copies"), F.col("first_copy")
     few = distinct_rows.where(copies <= copies_per_task).withColumn("first_copy", F.lit(1))
     many = (
         distinct_rows.where(copies > copies_per_task)
         .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_task))))
-        .repartition("first_copy", "case_id")
+        .repartition(shuffle_partitions(distinct_rows.sparkSession), "content", "first_copy")
     )
     numbers = F.sequence(first, F.least(copies, first + copies_per_task - 1))
-    return (
-        few.unionByName(many)
-        .withColumn("copy_no", F.explode(numbers))
-        .select(*CASE_COLUMNS, F.xxhash64(F.lit(seed), *CASE_COLUMNS, "copy_no").alias("ticket"))
-    )
-
-
-def _last_buckets(tickets: DataFrame, one_in: int) -> DataFrame:
-    """Per stratum, the bucket in which its quota runs out and the places left for that bucket."""
-    stratum = Window.partitionBy("stratum")
-    quota = F.ceil(F.sum("count").over(stratum) / one_in)
-    earlier = F.sum("count").over(stratum.orderBy("bucket")) - F.col("count")
-    return (
-        tickets.groupBy("stratum", "bucket")
-        .count()
-        .withColumn("places_left", quota - earlier)
-        .where(F.col("places_left").between(1, F.col("count")))
-        .select("stratum", F.col("bucket").alias("last_bucket"), "places_left")
-    )
+    return few.unionByName(many).withColumn("copy_no", F.explode(numbers))

@@ -83,10 +83,10 @@ def summarize(table: DataFrame) -> DataFrame:
 
 def rule_violations(cases: DataFrame) -> DataFrame:
     """The rows that break the data dictionary, each with the array of its `broken_rules`."""
-    repeated = repeated_keys(cases).withColumn("is_repeated", F.lit(True))
     broken = [F.when(violated, name) for name, violated in _violation_tests().items()]
     return (
-        cases.join(repeated, list(CASE_KEY), "left")
+        repeated_keys(cases)
+        .extend(cases)
         .where(F.coalesce(*broken).isNotNull())
         .select(*CASE_COLUMNS, F.split(F.concat_ws(",", *broken), ",").alias("broken_rules"))
     )
@@ -113,7 +113,7 @@ def _violation_tests() -> dict[str, Column]:
 
     return {
         "case_id_present": unless(has_text("case_id")),
-        "case_id_unique": F.col("is_repeated"),
+        "case_id_unique": F.col("count") > 1,
         "court_present": F.col("court").isNull(),
         "jurisdiction_known": unless(F.col("jurisdiction").isin(*JURISDICTIONS)),
         "source_known": unless(F.col("source").isin(*SOURCES)),

@@ -10,7 +10,8 @@ from docketry.functions.values import has_text
 from docketry.operators.normalize import with_federal_columns
 from docketry.operators.ordering import sorted_slices, split_hot_groups
 from docketry.schema import CASE_COLUMNS
-from docketry.sources.landing import INGESTED_TAG, is_record
+from docketry.sources.landing import INGESTED_TAG, reject_reason
+from docketry.sources.rejects import reject
 from docketry.storage.scratch import materialize
 
 # A later load time is newer, an unknown one is oldest, and the later line breaks a tie.
@@ -20,11 +21,15 @@ TRACKED_COLUMNS = ("court", "filing_date", "decision_date", "case_name")
 
 def federal_sightings(lines: DataFrame) -> DataFrame:
     """The unified row of each federal line that names a case, with `ingested_at` and `line_id`."""
-    return (
-        with_federal_columns(lines, **{INGESTED_TAG: "string"})
-        .where(has_text("record.id"))
-        .select(*CASE_COLUMNS, F.col("record")[INGESTED_TAG].alias("ingested_at"), "line_id")
-    )
+    return _parse(lines).where(has_text("record.id")).select(*CASE_COLUMNS, *RECENCY)
+
+
+def sightings_and_rejects(lines: DataFrame) -> DataFrame:
+    """The `federal_sightings`, and as a `reject` each line that is no record or names no case."""
+    named = has_text("record.id").eqNullSafe(True)
+    reason = F.when(~named, F.coalesce(reject_reason(), F.lit("missing_id")))
+    parsed = _parse(lines).withColumn("reason", reason)
+    return parsed.select(*CASE_COLUMNS, *RECENCY, reject(*lines.columns))
 
 
 def newest(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
@@ -101,6 +106,11 @@ def field_changes(history: DataFrame) -> DataFrame:
     )
 
 
+def _parse(lines: DataFrame) -> DataFrame:
+    parsed = with_federal_columns(lines, **{INGESTED_TAG: "string"})
+    return parsed.withColumn("ingested_at", F.col("record")[INGESTED_TAG])
+
+
 def _versions(sightings: DataFrame, *keys: str) -> DataFrame:
     """The runs of equal `state` within each key, found with one shuffle and one sort."""
     in_time = Window.partitionBy(*keys).orderBy(*RECENCY)

@@ -1,18 +1,17 @@
 """Estimating the year of undated state cases, which every trend report drops."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import LAST_PLAUSIBLE_YEAR
 from docketry.functions.values import has_text, total
+from docketry.operators.lookups import Lookup
 from docketry.schema import STATE_SOURCE
 from docketry.storage.scratch import materialize
 
-# How far apart ids may be to count as neighbours, from the widest circle to the closest.
-_ID_RADII = (10_000, 1_000, 100)
-# Neighbours are sought within blocks of this many ids, which bounds the rows of one window.
-_ID_BLOCK = 1_000_000
-# The number of cases that the wider estimate weighs as against a narrower circle's cases.
+# Ids that agree but for their last four digits count as neighbours.
+_ID_BLOCK = 10_000
+# The number of cases that the wider estimate weighs as against a narrower group's cases.
 _PRIOR_WEIGHT = 0.5
 
 
@@ -24,7 +23,7 @@ def estimate_years(cases: DataFrame) -> DataFrame:
 
     A court sits for a limited time, and a volume's cases get ids close together. So the estimate
     starts at the mean of all training years, moves towards the mean of the case's court, and then
-    towards that of the court's cases with ever closer ids, each as far as there are such cases.
+    towards that of the court's cases with neighbouring ids, each as far as there are such cases.
     """
     year = F.col("year")
     split_name = (
@@ -32,33 +31,25 @@ def estimate_years(cases: DataFrame) -> DataFrame:
         .when(F.col("case_id").endswith("7"), "test")
         .otherwise("train")
     )
-    number = F.regexp_extract("case_id", r"([0-9]{1,18})\z", 1).try_cast("long")
+    digits = F.nullif(F.regexp_extract("case_id", r"([0-9]{1,18})\z", 1), F.lit(""))
     state = cases.where((F.col("source") == STATE_SOURCE) & has_text("case_id"))
     rows = materialize(state.select("case_id", "court", "case_name", "year").distinct())
-    # As structs the keys join on null too.
     placed = rows.withColumns(
-        {
-            "split_name": split_name,
-            "spot": F.struct(F.struct("court").alias("bench"), number.alias("number")),
-        }
+        {"split_name": split_name, "block": F.floor(digits.cast("long") / _ID_BLOCK)}
     )
-    known = F.when(F.col("split_name") == "train", year)
-    evidence = (total(known).alias("years"), F.count(known).alias("cases"))
-    benches = materialize(placed.groupBy("spot.bench").agg(*evidence))
-    overall = benches.select(F.try_divide(F.sum("years"), F.sum("cases"))).first()[0]
-    by_court = _towards(F.lit(overall).cast("double"), F.col("years"), F.col("cases"))
 
-    estimate = F.col("by_court")
-    for radius in _ID_RADII:
-        estimate = _towards(estimate, _sum_nearby("years", radius), _sum_nearby("cases", radius))
-    spots = (
-        placed.groupBy("spot")
-        .agg(*evidence)
-        .withColumn("bench", F.col("spot.bench"))
-        .join(benches.select("bench", by_court.alias("by_court")), "bench")
-        .select("spot", F.round(estimate, 6).alias("estimated_year"))
+    known = F.when(F.col("split_name") == "train", year)
+    in_block = (total(known).alias("block_years"), F.count(known).alias("block_cases"))
+    blocks = Lookup(placed.groupBy("court", "block").agg(*in_block), "court", "block")
+    in_court = (F.sum("block_years").alias("years"), F.sum("block_cases").alias("cases"))
+    courts = Lookup(blocks.table.groupBy("court").agg(*in_court), "court")
+    overall = courts.table.select(F.try_divide(F.sum("years"), F.sum("cases"))).first()[0]
+
+    by_court = _towards(F.lit(overall).cast("double"), "years", "cases")
+    estimate = F.round(_towards(by_court, "block_years", "block_cases"), 6)
+    return blocks.extend(courts.extend(placed)).select(
+        *rows.columns, "split_name", estimate.alias("estimated_year")
     )
-    return placed.join(spots, "spot").select(*rows.columns, "split_name", "estimated_year")
 
 
 def held_out_errors(estimates: DataFrame) -> DataFrame:
@@ -72,20 +63,5 @@ def held_out_errors(estimates: DataFrame) -> DataFrame:
     )
 
 
-def _towards(estimate: Column, years: Column, cases: Column) -> Column:
-    return (estimate * _PRIOR_WEIGHT + years) / (cases + _PRIOR_WEIGHT)
-
-
-def _sum_nearby(amount: str, radius: int) -> Column:
-    """A sum over the same court's ids within `radius`.
-
-    It is the difference of two running sums, because Spark adds up a sliding frame anew per row.
-    """
-    number = F.col("spot.number")
-    by_id = Window.partitionBy("bench", F.floor(number / _ID_BLOCK)).orderBy(number)
-
-    def up_to(offset: int) -> Column:
-        running = F.sum(amount).over(by_id.rangeBetween(Window.unboundedPreceding, offset))
-        return F.coalesce(running, F.lit(0))
-
-    return up_to(radius) - up_to(-radius - 1)
+def _towards(estimate: Column, years: str, cases: str) -> Column:
+    return (estimate * _PRIOR_WEIGHT + F.col(years)) / (F.col(cases) + _PRIOR_WEIGHT)

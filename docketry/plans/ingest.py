@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.values import total
-from docketry.operators import validation
-from docketry.operators.normalize import normalize_federal, normalize_landed, normalize_state
+from docketry.operators import normalize, validation
 from docketry.operators.ordering import first_rows
 from docketry.plans.verification import Validation, log_summary, validate
 from docketry.schema import CASE_SCHEMA, FEDERAL_SOURCE, SOURCES, STATE_SOURCE
 from docketry.session import run_together
 from docketry.settings import StateSettings
 from docketry.sources import api_pages, bulk_tree, landing
+from docketry.sources.rejects import split_rejects
 from docketry.storage.csv_files import read_csv, write_csv
 from docketry.storage.files import Folder, unique_name
 from docketry.storage.scratch import materialize
@@ -39,7 +39,7 @@ class LoadReport:
 def ingest_federal(responses: DataFrame, warehouse: Warehouse) -> LoadReport:
     """Load the records of logged API responses into every output of the warehouse."""
     lines = landing.federal_landing_lines(api_pages.page_items(responses))
-    return _load(FEDERAL_SOURCE, lines, normalize_federal, warehouse)
+    return _load(FEDERAL_SOURCE, lines, normalize.normalize_federal, warehouse)
 
 
 def ingest_state(
@@ -55,15 +55,15 @@ def ingest_state(
         first = first_rows(items.where(is_record), bulk_tree.SCAN_ORDER, limit, "scan_no")
         items = first.drop("scan_no").unionByName(items.where(~is_record))
     lines = landing.state_landing_lines(items, jurisdiction)
-    return _load(STATE_SOURCE, lines, normalize_state, warehouse)
+    return _load(STATE_SOURCE, lines, normalize.normalize_state, warehouse)
 
 
 def replay_landing(
     federal_lines: DataFrame, state_lines: DataFrame, store: CaseStore, rejects: Folder
 ) -> Validation:
     """Build a new store from landed lines, and set the unreadable ones aside in `rejects`."""
-    cases = materialize(normalize_landed(federal_lines, state_lines))
-    unreadable = landing.rejected_lines(landing.both_sources(federal_lines, state_lines))
+    parsed = materialize(normalize.landed_cases_and_rejects(federal_lines, state_lines))
+    cases, unreadable = split_rejects(parsed)
     checked, _, _ = run_together(
         cases.sparkSession,
         [
@@ -108,7 +108,7 @@ def account_for_outputs(warehouse: Warehouse) -> DataFrame:
 def _load(
     source: str,
     lines: DataFrame,
-    normalize: Callable[[DataFrame], DataFrame],
+    unify: Callable[[DataFrame], DataFrame],
     warehouse: Warehouse,
 ) -> LoadReport:
     if lines.where(F.col("reason").isNull()).isEmpty():
@@ -121,7 +121,7 @@ def _load(
     log.info("%s: raw records landed in %s", source, landed.folder)
 
     # Going on from the landed lines guarantees that a replay rebuilds the same rows.
-    cases = materialize(normalize(landed.lines()))
+    cases = materialize(unify(landed.lines()))
     store = warehouse.store
     write_store = store.replace_partitions if warehouse.settings.rerun == "replace" else store.append
     skipped, checked, summary, *_ = run_together(

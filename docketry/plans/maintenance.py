@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from docketry.functions.values import has_text, total
+from docketry.functions.values import total
 from docketry.operators import extracts, merges, validation
 from docketry.operators.archive import archive_cases
 from docketry.operators.repeats import count_copies
+from docketry.operators.versions import sightings_and_rejects
 from docketry.schema import CASE_COLUMNS, CASE_SCHEMA
 from docketry.session import run_together
-from docketry.sources.landing import parse_lines, reject_reason
+from docketry.sources.rejects import split_rejects
 from docketry.storage.commits import CommitLog
 from docketry.storage.files import Folder, unique_name
 from docketry.storage.parquet_files import save_table
@@ -34,15 +35,11 @@ def upsert_federal(
     a column that its ordinary readers do not see.
     """
     merged = CaseStore(target.folder, target.partition_columns, MERGED_SCHEMA)
-    unusable = (
-        parse_lines(lines, {"id": "string"})
-        .where(~has_text("record.id").eqNullSafe(True))
-        .select(*lines.columns, F.coalesce(reject_reason(), F.lit("missing_id")).alias("reason"))
-    )
+    sightings, unusable = split_rejects(materialize(sightings_and_rejects(lines)))
     run_together(
         stored.sparkSession,
         [
-            lambda: merged.create(merges.upsert_federal(stored, lines)),
+            lambda: merged.create(merges.upsert_federal(stored, sightings)),
             lambda: save_table(unusable, rejects),
         ],
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.archive import archive_cases
+from docketry.operators.lookups import Lookup
 from docketry.sources.bulk_tree import case_files
 from docketry.storage.commits import Loads
 from docketry.storage.files import Folder, unique_name
@@ -39,7 +40,8 @@ def load_pending_folders(
         .repartitionByRange(steps, prefix)
         .withColumn("step_no", F.spark_partition_id())
     )
-    plan = sorted(pending.groupBy("step_no").agg(F.min(prefix), F.max(prefix), F.count("*")).collect())
+    ranges = pending.groupBy("step_no").agg(F.min(prefix), F.max(prefix), F.count("*"))
+    plan = sorted(ranges.collect())
 
     loaded = 0
     for step_no, first, last, size in plan[:stop_after]:
@@ -66,7 +68,7 @@ def pending_folders(files: DataFrame, store: CaseStore) -> DataFrame:
 
 def _store_step(files: DataFrame, folders: DataFrame, store: CaseStore) -> None:
     def write(load: Folder) -> None:
-        chosen = case_files(files).join(folders, "folder", "left_semi")
+        chosen = Lookup(folders, "folder").matched(case_files(files))
         store.at(load / Loads.ROWS).create(archive_cases(chosen))
         folders.write.parquet((load / _FOLDER_LIST).path)
 

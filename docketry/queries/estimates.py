@@ -44,7 +44,7 @@ def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_year_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a year for every state case, and log the error on held-out dated ones."""
-    estimates = materialize(year_estimates.estimate_years(read_cases(spark, data_dir)))
+    estimates = year_estimates.estimate_years(read_cases(spark, data_dir))
     log.info(
         "Mean absolute error on %d held-out cases: %s years, against %s for the median guess",
         *year_estimates.held_out_errors(estimates).first(),

@@ -37,6 +37,11 @@ class Folder:
         system, path = self._resolve(self.path)
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes in all files below this folder."""
+        system, path = self._resolve(self.path)
+        return system.getContentSummary(path).getLength()
+
     def count(self, pattern: str = "*") -> int:
         """The number of entries that match a glob pattern."""
         return len(self._matches(pattern))

@@ -1,8 +1,6 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,27 +24,19 @@ def new_run_folder(spark: SparkSession, label: str) -> Folder:
     return shared_folder(spark) / unique_name(label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table, and return that table.
+class ScratchTable:
+    """Rows computed once into the shared folder, where they survive the loss of any executor.
 
-    The table survives the loss of any executor and is removed when the application exits. As the
-    side of a join it has a measured size, so Spark broadcasts it only if it really is small.
-    Otherwise both sides are shuffled afresh, which lets adaptive execution split the hot keys of
-    the other side; it cannot do that for a join straight onto an aggregation.
+    The table is removed when the application exits.
     """
-    return _write(rows, TemporaryFolder(shared_folder(rows.sparkSession), "scratch"))
-
 
-@contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but removed when the block ends, for applications that never exit."""
-    folder = TemporaryFolder(shared_folder(rows.sparkSession), "scratch")
-    try:
-        yield _write(rows, folder)
-    finally:
-        folder.remove()
+    def __init__(self, rows: DataFrame, **options: str):
+        spark = rows.sparkSession
+        self.folder = TemporaryFolder(shared_folder(spark), "scratch")
+        rows.write.mode("append").options(**options).parquet(self.folder.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self.folder.path)
 
 
-def _write(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+def materialize(rows: DataFrame) -> DataFrame:
+    """`rows` read back from a scratch table, which cuts their lineage and makes them cheap to reuse."""
+    return ScratchTable(rows).rows

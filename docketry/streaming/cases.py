@@ -4,24 +4,22 @@ There is an entry for every case ever seen, so it is kept in the output table ra
 time in Spark's state store. Each batch is reduced to one row per case before it is shuffled.
 """
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docketry.functions.values import has_text, total
+from docketry.functions.values import has_text
+from docketry.operators.lookups import Lookup
 from docketry.operators.normalize import normalize_landed
 from docketry.operators.versions import RECENCY, federal_sightings, newest
 from docketry.schema import CASE_COLUMNS, CASE_KEY
 from docketry.storage.files import Folder
 from docketry.storage.merged_table import MergedTable
 from docketry.storage.parquet_files import append_once
-from docketry.storage.scratch import scratch_table
 from docketry.streaming.runner import start_batches
 
-# What a key takes in a hash table besides its id, and the most that a batch's keys may broadcast.
-_KEY_BYTES = 100
-_BROADCAST_BYTES = 64 << 20
-
 
 class CurrentFederalCases:
     """The newest version of every federal case. A late, older version never replaces a newer."""
@@ -71,7 +69,7 @@ class NewCases:
             known = stored.select(*CASE_KEY)
             if self._list.exists():
                 known = known.unionByName(self.read())
-            with scratch_table(batch.distinct()) as keys:
+            with closing(Lookup(batch.distinct(), *CASE_KEY)) as keys:
                 append_once(_unknown(keys, known), self._list, name)
 
         return start_batches(arriving.select(*CASE_KEY), self._checkpoint, write, interval)
@@ -82,15 +80,15 @@ class NewCases:
         return reader.parquet(self._list.path)
 
 
-def _unknown(keys: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct `keys` that the far larger table `known` lacks.
+def _unknown(keys: Lookup, known: DataFrame) -> DataFrame:
+    """The `keys` that the far larger table `known` lacks.
 
     A batch of a measured small size narrows that table down first, which is then only scanned and
     not shuffled. The difference is an aggregation, which merges the copies of a hot key early.
     """
-    if keys.select(total(F.octet_length("case_id") + _KEY_BYTES)).first()[0] <= _BROADCAST_BYTES:
-        known = known.join(F.broadcast(keys), list(CASE_KEY), "left_semi")
-    sides = keys.withColumn("known", F.lit(False)).unionByName(
+    if keys.is_small:
+        known = keys.matched(known)
+    sides = keys.table.withColumn("known", F.lit(False)).unionByName(
         known.withColumn("known", F.lit(True))
     )
     seen = sides.groupBy(*CASE_KEY).agg(F.max("known").alias("known"))

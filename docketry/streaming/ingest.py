@@ -1,13 +1,13 @@
 """Loading landed lines and bulk files into the store as they arrive, each exactly once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docketry.operators.normalize import with_federal_columns, with_state_columns
 from docketry.schema import CASE_COLUMNS
 from docketry.sources.bulk_tree import bulk_items, with_reject_reason
-from docketry.sources.landing import is_record, reject_reason
+from docketry.sources.landing import reject_reason
+from docketry.sources.rejects import reject, split_rejects
 from docketry.storage.files import Folder
 from docketry.storage.parquet_files import append_once
 from docketry.storage.store import CaseStore
@@ -23,7 +23,8 @@ def start_federal_ingest(
 ) -> StreamingQuery:
     """Append the record in each arriving federal line to the store, and any other to `rejects`."""
     parsed = with_federal_columns(lines).withColumn("reason", reject_reason())
-    return _start(_cases_and_rejects(parsed, *lines.columns), store, rejects, checkpoint, interval)
+    rows = parsed.select(*CASE_COLUMNS, reject(*lines.columns))
+    return _start(rows, store, rejects, checkpoint, interval)
 
 
 def start_state_ingest(
@@ -35,24 +36,18 @@ def start_state_ingest(
 ) -> StreamingQuery:
     """Append the records of each arriving bulk file to the store, and its faults to `rejects`."""
     parsed = with_reject_reason(with_state_columns(bulk_items(files)))
-    rows = _cases_and_rejects(parsed, "file_path", "item_no")
+    rows = parsed.select(*CASE_COLUMNS, reject("file_path", "item_no"))
     return _start(rows, store, rejects, checkpoint, interval)
 
 
-def _cases_and_rejects(parsed: DataFrame, *origin: str) -> DataFrame:
-    """The unified columns and `reject`, which is null for a record so that its text is let go."""
-    reject = F.when(~is_record(), F.struct(*origin, "reason"))
-    return parsed.select(*CASE_COLUMNS, reject.alias("reject"))
-
-
 def _start(
     rows: DataFrame, store: CaseStore, rejects: Folder, checkpoint: Folder, interval: str | None
 ) -> StreamingQuery:
     def write(batch: DataFrame, name: str) -> None:
-        batch.persist()
+        cases, skipped = split_rejects(batch.persist())
         try:
-            store.append_once(batch.where(F.isnull("reject")), name)
-            append_once(batch.where(F.isnotnull("reject")).select("reject.*"), rejects, name)
+            store.append_once(cases, name)
+            append_once(skipped, rejects, name)
         finally:
             batch.unpersist()
 

@@ -79,6 +79,13 @@ def test_copies_of_a_row_are_drawn_independently_and_repeatably(spark):
     assert Counter(rows(stratified_sample(cases, one_in=10, seed=1))) != Counter(drawn)
 
 
+def test_the_width_of_the_band_never_changes_the_sample(spark, sample_dir):
+    cases = read_cases(spark, sample_dir)
+    every_row_ranked = rows(stratified_sample(cases, margin=1000))
+    assert_same_rows(stratified_sample(cases), every_row_ranked)
+    assert_same_rows(stratified_sample(cases, margin=0.5), every_row_ranked)
+
+
 def monthly_counts(data_dir) -> Counter:
     statement = f"SELECT court, year, month FROM court_metadata WHERE source = '{FEDERAL_SOURCE}'"
     return Counter(rows(run_sql(statement, data_dir)))

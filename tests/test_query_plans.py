@@ -8,10 +8,9 @@ from docketry.operators import reports
 from docketry.queries import archive, landing, quality
 from docketry.queries import reports as report_queries
 from docketry.schema import STATE_SOURCE
-from docketry.session import session_setting
 from docketry.storage.store import CaseStore
 from tests.builders import federal_case, frame, state_case
-from tests.support import assert_matches_sql, assert_same_rows, local_files, plan_of
+from tests.support import assert_same_rows, local_files, plan_of
 
 
 @pytest.mark.parametrize(
@@ -63,11 +62,3 @@ def test_partitions_outside_the_range_are_never_opened(spark, folder):
         # Made-up damage: opening any of these files would fail the read.
         file.write_text("no Parquet")
     assert_same_rows(store.read_months(STATE_SOURCE, (1855, 7), (1860, 6)), inside)
-
-
-def test_repeated_keys_are_broadcast_only_while_they_are_small(spark, sample_dir):
-    assert "BroadcastHashJoin" in plan_of(quality.repeated_case_keys(spark, sample_dir))
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100"):
-        result = quality.repeated_case_keys(spark, sample_dir)
-        assert "Broadcast" not in plan_of(result)
-        assert_matches_sql(result, quality.REPEATED_CASE_KEYS_SQL, sample_dir)

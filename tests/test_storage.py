@@ -2,7 +2,6 @@
 
 import csv
 from collections import Counter
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -15,7 +14,7 @@ from docketry.session import session_setting
 from docketry.sources.tables import read_cases
 from docketry.storage.csv_files import write_csv
 from docketry.storage.merged_table import MergedTable
-from docketry.storage.scratch import materialize, scratch_table, shared_folder
+from docketry.storage.scratch import materialize, shared_folder
 from docketry.storage.sql_table import SqlTable
 from docketry.storage.store import CaseStore, MissingStoreError
 from tests.awkward_tables import NAMES
@@ -111,11 +110,8 @@ def test_scratch_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_path)
     allow_core_settings = ("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     with session_setting(spark, *allow_core_settings):
         with session_setting(spark, "spark.checkpoint.dir", str(tmp_path)):
-            lasting = local_files(materialize(spark.range(3)))
-            with scratch_table(spark.range(3)) as table:
-                passing = local_files(table)
-    assert all(file.is_relative_to(tmp_path) for file in lasting + passing)
-    assert all(map(Path.exists, lasting)) and not any(map(Path.exists, passing))
+            files = local_files(materialize(spark.range(3)))
+    assert files and all(file.is_relative_to(tmp_path) for file in files)
 
 
 def test_a_cluster_never_gets_a_local_scratch_folder():

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from docketry.operators import lookups
 from docketry.queries import archive, landing, loads, streams
 from docketry.sources.tables import read_cases, stream_table
 from docketry.storage.files import Folder
@@ -78,7 +79,7 @@ def test_a_late_version_never_replaces_a_newer_one(folder, deliver_in_parts, awk
 def test_a_new_case_is_announced_once(
     spark, folder, deliver_in_parts, awkward_dir, monkeypatch, broadcast_bytes
 ):
-    monkeypatch.setattr(cases, "_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     announced, stored = cases.NewCases(folder), read_cases(spark, awkward_dir)
     deliver_in_parts(lambda *lines: announced.start(*lines, stored), "federal_lines", "state_lines")
     assert_matches_sql(announced.read(), streams.NEW_CASES_SQL, awkward_dir)

@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     try:
         _run(build_session(), options)
-    except (FileNotFoundError, ValueError, AnalysisException) as error:
+    except (OSError, ValueError, AnalysisException) as error:
         parser.exit(1, f"docketry: {error}\n")
 
 

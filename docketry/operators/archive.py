@@ -7,7 +7,7 @@ from docketry.functions.dates import has_reported_year
 from docketry.functions.values import total
 from docketry.operators.lookups import Lookup
 from docketry.operators.normalize import with_state_columns
-from docketry.operators.ordering import first_rows
+from docketry.operators.ordering import TOP_K_LIMIT, first_rows
 from docketry.schema import CASE_COLUMNS
 from docketry.sources import bulk_tree
 from docketry.sources.bulk_tree import PRIMARY_FOLDER, SCAN_ORDER
@@ -27,9 +27,33 @@ def archive_cases(files: DataFrame) -> DataFrame:
 
 def scan_cases(files: DataFrame, *columns: str, limit: int | None = None) -> DataFrame:
     """Unified `columns` of the first `limit` records (all if 0 or None), numbered in `scan_no`."""
-    return first_rows(
-        archive_cases(files).select(*SCAN_ORDER, *columns), SCAN_ORDER, limit, "scan_no"
-    )
+    cases = archive_cases(leading_files(files, limit)).select(*SCAN_ORDER, *columns)
+    return first_rows(cases, SCAN_ORDER, limit, "scan_no")
+
+
+def leading_files(files: DataFrame, records: int | None) -> DataFrame:
+    """Enough files from the start of the scan to hold its first `records` (all if 0 or None).
+
+    They are picked by their paths alone, so a trial run never parses the rest of the archive. If
+    they turn out to hold too few records, more are taken.
+    """
+    if not records:
+        return files
+    found, place = bulk_tree.case_files(files), F.struct("folder", "file_path")
+    wanted = 2 * records
+    while wanted <= TOP_K_LIMIT:
+        head = found.select("folder", "file_path").orderBy("folder", "file_path").limit(wanted)
+        taken, last, highest_path = head.agg(F.count("*"), F.max(place), F.max("file_path")).first()
+        if taken < wanted:
+            break
+        # The bound on the plain path is implied, but it is the one that Parquet can skip by.
+        leading = found.where(F.col("file_path") <= highest_path).where(
+            place <= F.struct(*map(F.lit, last))
+        )
+        if bulk_tree.checked_items(leading).where(F.isnull("reason")).count() >= records:
+            return leading
+        wanted *= 8
+    return files
 
 
 def file_inventory(files: DataFrame, listed: int = 10) -> DataFrame:

@@ -19,14 +19,13 @@ def cluster_courts(cases: DataFrame, clusters: int = 5, tolerance: float = 0.002
 
     A profile is the share of a court's cases in each decade. No cluster is empty, so there are
     fewer than `clusters` only if there are fewer distinct profiles. The k-means iteration ends once
-    no centre moves by more than `tolerance`; no other centre is then nearer by more than twice that.
+    no centre moves by more than `tolerance`; another centre is then at most twice that nearer.
     """
     courts = materialize(_court_profiles(cases))
     centres, means = _k_means(courts, clusters, tolerance)
-    own_mean = F.get(_as_column(means), "cluster_no")
-    return courts.withColumn("cluster_no", _nearest(centres)["cluster_no"]).select(
-        *COURT_KEY, "case_count", "cluster_no", F.sqrt(_squared_distance(own_mean)).alias("distance")
-    )
+    distance = F.sqrt(_squared_distance(F.get(_as_column(means), "cluster_no")))
+    assigned = courts.withColumn("cluster_no", _nearest(centres)["cluster_no"])
+    return assigned.select(*COURT_KEY, "case_count", "cluster_no", distance.alias("distance"))
 
 
 def _court_profiles(cases: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ class Lookup:
         if self.is_small:
             table = F.broadcast(table)
         elif hot := _hot_keys(rows, on):
-            # All rows of an input partition get one salt, so a retried task sends them the same way.
+            # The salt goes by input partition, so a retried task sends its rows the same way.
             salts = 4 * shuffle_partitions(rows.sparkSession)
             salt = F.when(_key_hash(on).isin(hot), F.spark_partition_id() % salts).otherwise(0)
             last = F.when(_key_hash(list(pairs.values())).isin(hot), salts - 1).otherwise(0)

@@ -5,6 +5,8 @@ column: a string is taken verbatim, an absent key gives '', null gives null, and
 gives its JSON text. A fallback key is used only if the first one is absent.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,13 +50,13 @@ def normalize_landed(federal_lines: DataFrame, state_lines: DataFrame) -> DataFr
 
 def landed_cases_and_rejects(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
     """The rows of `normalize_landed`, and as a `reject` each line that is no record."""
-    federal, state = (
-        parse(lines)
-        .withColumn("reason", reject_reason())
-        .select(*schema.CASE_COLUMNS, reject("source", *lines.columns))
-        for parse, lines in [(with_federal_columns, federal_lines), (with_state_columns, state_lines)]
-    )
-    return federal.unionByName(state)
+
+    def sort_out(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        parsed = parse(lines).withColumn("reason", reject_reason())
+        return parsed.select(*schema.CASE_COLUMNS, reject("source", *lines.columns))
+
+    federal = sort_out(federal_lines, with_federal_columns)
+    return federal.unionByName(sort_out(state_lines, with_state_columns))
 
 
 def with_federal_columns(lines: DataFrame, **more_keys: str) -> DataFrame:

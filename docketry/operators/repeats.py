@@ -13,7 +13,7 @@ from docketry.schema import CASE_COLUMNS, CASE_KEY
 
 
 def repeated_keys(cases: DataFrame) -> Lookup:
-    """Each (source, case_id) that has several rows, with their `count`. The empty id names no case."""
+    """Each (source, case_id) with several rows, and their `count`. The empty id names no case."""
     counted = cases.where(has_text("case_id")).groupBy(*CASE_KEY).count()
     return Lookup(counted.where(F.col("count") > 1), *CASE_KEY)
 

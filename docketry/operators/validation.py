@@ -9,7 +9,7 @@ from docketry.functions.dates import calendar_date
 from docketry.functions.values import has_text, total
 from docketry.operators.repeats import repeated_keys
 from docketry.operators.rollups import aggregate_grains
-from docketry.schema import CASE_COLUMNS, CASE_KEY, JURISDICTIONS, REQUIRED_COLUMNS, SOURCES
+from docketry.schema import CASE_COLUMNS, JURISDICTIONS, REQUIRED_COLUMNS, SOURCES
 
 log = logging.getLogger(__name__)
 

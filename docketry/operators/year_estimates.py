@@ -33,10 +33,9 @@ def estimate_years(cases: DataFrame) -> DataFrame:
     )
     digits = F.nullif(F.regexp_extract("case_id", r"([0-9]{1,18})\z", 1), F.lit(""))
     state = cases.where((F.col("source") == STATE_SOURCE) & has_text("case_id"))
-    rows = materialize(state.select("case_id", "court", "case_name", "year").distinct())
-    placed = rows.withColumns(
-        {"split_name": split_name, "block": F.floor(digits.cast("long") / _ID_BLOCK)}
-    )
+    rows = state.select("case_id", "court", "case_name", "year").distinct()
+    block = F.floor(digits.cast("long") / _ID_BLOCK)
+    placed = materialize(rows.withColumns({"split_name": split_name, "block": block}))
 
     known = F.when(F.col("split_name") == "train", year)
     in_block = (total(known).alias("block_years"), F.count(known).alias("block_cases"))

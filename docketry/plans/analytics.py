@@ -21,7 +21,7 @@ from docketry.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 10
-# Up to this many rows in the condensed tally, each report is one task and one file, with no shuffle.
+# Up to this many rows in the condensed tally, a report takes one task, one file and no shuffle.
 _SMALL_TALLY = 200_000
 
 

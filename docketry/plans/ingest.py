@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.values import total
-from docketry.operators import normalize, validation
+from docketry.operators import archive, normalize, validation
 from docketry.operators.ordering import first_rows
 from docketry.plans.verification import Validation, log_summary, validate
 from docketry.schema import CASE_SCHEMA, FEDERAL_SOURCE, SOURCES, STATE_SOURCE
@@ -18,7 +18,8 @@ from docketry.sources import api_pages, bulk_tree, landing
 from docketry.sources.rejects import split_rejects
 from docketry.storage.csv_files import read_csv, write_csv
 from docketry.storage.files import Folder, unique_name
-from docketry.storage.scratch import materialize
+from docketry.storage.parquet_files import save_table
+from docketry.storage.scratch import ScratchTable
 from docketry.storage.store import CaseStore
 from docketry.storage.warehouse import Warehouse
 
@@ -49,7 +50,7 @@ def ingest_state(
     limit: int | None = None,
 ) -> LoadReport:
     """Load the bulk archive, or for a trial its first `limit` records, into every output."""
-    items = bulk_tree.checked_items(files)
+    items = bulk_tree.checked_items(archive.leading_files(files, limit))
     if limit:
         is_record = F.col("reason").isNull()
         first = first_rows(items.where(is_record), bulk_tree.SCAN_ORDER, limit, "scan_no")
@@ -62,16 +63,16 @@ def replay_landing(
     federal_lines: DataFrame, state_lines: DataFrame, store: CaseStore, rejects: Folder
 ) -> Validation:
     """Build a new store from landed lines, and set the unreadable ones aside in `rejects`."""
-    parsed = materialize(normalize.landed_cases_and_rejects(federal_lines, state_lines))
-    cases, unreadable = split_rejects(parsed)
-    checked, _, _ = run_together(
-        cases.sparkSession,
-        [
-            lambda: validate(cases, "replay"),
-            lambda: store.create(cases),
-            lambda: unreadable.write.parquet(rejects.path),
-        ],
-    )
+    with ScratchTable(normalize.landed_cases_and_rejects(federal_lines, state_lines)) as parsed:
+        cases, unreadable = split_rejects(parsed)
+        checked, *_ = run_together(
+            cases.sparkSession,
+            [
+                lambda: validate(cases, "replay"),
+                lambda: store.create(cases),
+                lambda: save_table(unreadable, rejects),
+            ],
+        )
     return checked
 
 
@@ -120,21 +121,21 @@ def _load(
     landed.write(lines)
     log.info("%s: raw records landed in %s", source, landed.folder)
 
+    store, replacing = warehouse.store, warehouse.settings.rerun == "replace"
+    write_store = store.replace_partitions if replacing else store.append
     # Going on from the landed lines guarantees that a replay rebuilds the same rows.
-    cases = materialize(unify(landed.lines()))
-    store = warehouse.store
-    write_store = store.replace_partitions if warehouse.settings.rerun == "replace" else store.append
-    skipped, checked, summary, *_ = run_together(
-        warehouse.spark,
-        [
-            lambda: _log_skipped(source, landed.rejects()),
-            lambda: validate(cases, source),
-            lambda: log_summary(validation.summarize(cases), source),
-            lambda: write_store(cases),
-            lambda: write_csv(cases, warehouse.exports / run),
-            lambda: warehouse.table.append(cases),
-        ],
-    )
+    with ScratchTable(unify(landed.lines())) as cases:
+        _, _, _, skipped, checked, summary = run_together(
+            warehouse.spark,
+            [
+                lambda: write_store(cases),
+                lambda: write_csv(cases, warehouse.exports / run),
+                lambda: warehouse.table.append(cases),
+                lambda: _log_skipped(source, landed.rejects()),
+                lambda: validate(cases, source),
+                lambda: log_summary(validation.summarize(cases), source),
+            ],
+        )
     log.info("%s: %d rows written as Parquet, CSV and SQL table", source, checked.row_count)
     return LoadReport(skipped, checked, summary)
 

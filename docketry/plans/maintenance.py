@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -17,7 +17,7 @@ from docketry.sources.rejects import split_rejects
 from docketry.storage.commits import CommitLog
 from docketry.storage.files import Folder, unique_name
 from docketry.storage.parquet_files import save_table
-from docketry.storage.scratch import materialize
+from docketry.storage.scratch import ScratchTable, materialize
 from docketry.storage.store import CaseStore
 
 log = logging.getLogger(__name__)
@@ -35,14 +35,15 @@ def upsert_federal(
     a column that its ordinary readers do not see.
     """
     merged = CaseStore(target.folder, target.partition_columns, MERGED_SCHEMA)
-    sightings, unusable = split_rejects(materialize(sightings_and_rejects(lines)))
-    run_together(
-        stored.sparkSession,
-        [
-            lambda: merged.create(merges.upsert_federal(stored, sightings)),
-            lambda: save_table(unusable, rejects),
-        ],
-    )
+    with ScratchTable(sightings_and_rejects(lines)) as parsed:
+        sightings, unusable = split_rejects(parsed)
+        run_together(
+            stored.sparkSession,
+            [
+                lambda: merged.create(merges.upsert_federal(stored, sightings)),
+                lambda: save_table(unusable, rejects),
+            ],
+        )
     return merged.read()
 
 
@@ -52,14 +53,14 @@ def insert_new_state_cases(store: CaseStore, files: DataFrame) -> DataFrame:
     added = sorted_out.where(F.col("outcome") == "added").select(*CASE_COLUMNS)
     store.append(added)
 
-    def records(outcome: str):
+    def records(outcome: str) -> Column:
         return total(F.when(F.col("outcome") == outcome, F.col("records")))
 
     cases = F.count_if(F.col("outcome") == "added")
-    counts = sorted_out.select(cases, records("added") - cases, *map(records, ("known", "unusable")))
+    counts = [cases, records("added") - cases, records("known"), records("unusable")]
     log.info(
-        "Added %d cases; left out %d repeats of them, %d records already known and %d without an id",
-        *counts.first(),
+        "Added %d cases; left out %d repeats of them, %d records already known and %d with no id",
+        *sorted_out.select(counts).first(),
     )
     return added
 

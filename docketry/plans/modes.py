@@ -65,7 +65,8 @@ def replay_landing(spark: SparkSession, settings: Settings) -> Validation:
     if warehouse.store.exists():
         raise ValueError(f"A replay needs a new store, but {warehouse.store.folder} exists.")
     landed = [read_landed_lines(warehouse.raw / source) for source in SOURCES]
-    return ingest.replay_landing(*landed, warehouse.store, warehouse.rejects / unique_name("replay"))
+    rejects = warehouse.rejects / unique_name("replay")
+    return ingest.replay_landing(*landed, warehouse.store, rejects)
 
 
 def verify_store(spark: SparkSession, settings: Settings) -> dict:

@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from docketry.operators.page_chains import resume_points
 from docketry.operators.pull_health import access_check
 from docketry.settings import FederalSettings
-from docketry.sources.api_fetch import Pace, Reply, fetch_pages, http_get
+from docketry.sources.api_fetch import TOKEN_VARIABLE, Pace, Reply, fetch_pages, http_get
 from docketry.sources.tables import PAGES_SCHEMA
 from docketry.storage.files import Folder
 
@@ -34,7 +34,9 @@ def run_pull(
     pull_id = (_last_pull_id(response_log) or 0) + 1
     fetched = fetch_pages(requests, pull_id, settings, pace, send)
     fetched.write.mode("append").parquet(response_log.path)
-    report_last_pull(response_log)
+    check = report_last_pull(response_log)
+    if check and check.pull_id == pull_id and check.denials and not check.pages:
+        raise PermissionError(f"The API refused the pull. Check {TOKEN_VARIABLE} on the executors.")
     return read_responses(response_log).where(F.col("pull_id") == pull_id)
 
 
@@ -44,8 +46,8 @@ def open_requests(responses: DataFrame, settings: FederalSettings) -> DataFrame:
     return points.select("court", F.col("resume_url").alias("url")).dropna().distinct()
 
 
-def report_last_pull(response_log: Folder) -> str | None:
-    """Log whether the newest pull got through, and return its status; None without any pull."""
+def report_last_pull(response_log: Folder) -> Row | None:
+    """Log whether the newest pull got through, and return its `access_check`, if any."""
     pull_id = _last_pull_id(response_log)
     if pull_id is None:
         log.info("No pull has been logged at %s", response_log)
@@ -53,7 +55,7 @@ def report_last_pull(response_log: Folder) -> str | None:
     check = access_check(read_responses(response_log).where(F.col("pull_id") == pull_id)).first()
     level = logging.INFO if check.status == "success" else logging.WARNING
     log.log(level, "Last pull: %s", ", ".join(f"{k} {v}" for k, v in check.asDict().items()))
-    return check.status
+    return check
 
 
 def _last_pull_id(response_log: Folder) -> int | None:

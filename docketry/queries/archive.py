@@ -15,7 +15,7 @@ _SCANNED = f"""(
 
 
 def state_bulk_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every record of the archive with its file, its place there and its number in the scan."""
+    """List every record of the archive with its file, its place there and its scan number."""
     scanned = archive.scan_cases(read_table(spark, data_dir, "state_files"), "case_id")
     return scanned.select("file_path", "item_no", "scan_no", "case_id")
 
@@ -84,7 +84,7 @@ VOLUME_SUMMARY_SQL = f"""
 
 
 def repeated_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find volumes that were unpacked twice, wholly or in part, before a load doubles their cases."""
+    """Find volumes that were unpacked twice, wholly or in part, before a load doubles them."""
     return archive.repeated_volumes(read_table(spark, data_dir, "state_files"))
 
 

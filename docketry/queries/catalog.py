@@ -17,8 +17,7 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for entry in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         for name, member in vars(importlib.import_module(entry.name)).items():
-            defined_here = inspect.isfunction(member) and member.__module__ == entry.name
-            if defined_here and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
+            if inspect.isfunction(member) and member.__module__ == entry.name and _is_job(member):
                 jobs[name] = member
     return jobs
 
@@ -26,3 +25,9 @@ def all_jobs() -> dict[str, Job]:
 def purpose(job: Job) -> str:
     """What a job does, in one line."""
     return inspect.getdoc(job).partition("\n")[0]
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_data and signature.return_annotation is DataFrame

@@ -177,7 +177,7 @@ COURT_ALIAS_GROUPS_SQL = f"""
 
 
 def by_merged_court(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the activity of each state court under one label, whichever its cases are stored by."""
+    """Report the activity of each state court, with all its slugs and names taken together."""
     return aliases.merged_courts(read_cases(spark, data_dir), court_alias_groups(spark, data_dir))
 
 

@@ -1,15 +1,21 @@
-"""Fresh output locations for one run of a query."""
+"""The store that a query is given, and fresh output locations for one run of it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.schema import CASE_TABLE
 from docketry.settings import StorageSettings
+from docketry.sources.tables import table_path
 from docketry.storage.files import Folder, unique_name
 from docketry.storage.scratch import new_run_folder
 from docketry.storage.store import CaseStore
 from docketry.storage.warehouse import Warehouse
 
 
+def given_store(spark: SparkSession, data_dir: str) -> CaseStore:
+    """The store of a data folder, which may be missing."""
+    return CaseStore(Folder(spark, table_path(data_dir, CASE_TABLE)))
+
+
 def storage_below(folder: Folder, rerun: str = "append") -> StorageSettings:
     """Settings that put every output below `folder`, with a table name that is not in use."""
     return StorageSettings(
@@ -21,6 +27,7 @@ def storage_below(folder: Folder, rerun: str = "append") -> StorageSettings:
 
 
 def new_warehouse(spark: SparkSession, label: str, rerun: str = "append") -> Warehouse:
+    """A warehouse that holds nothing yet."""
     return Warehouse(spark, storage_below(new_run_folder(spark, label), rerun))
 
 

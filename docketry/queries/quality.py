@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.operators import normalize, quality, repeats, validation
 from docketry.plans import maintenance, verification
 from docketry.queries import shared_sql as sql
+from docketry.queries.outputs import given_store
 from docketry.schema import (
     CASE_COLUMNS,
     CASE_TABLE,
@@ -17,15 +18,12 @@ from docketry.schema import (
     STATE_SOURCE,
 )
 from docketry.sources.tables import read_cases, read_lines, table_path
-from docketry.storage.files import Folder
 from docketry.storage.scratch import new_run_folder
-from docketry.storage.store import CaseStore
 
 
 def verify_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirm that loads persisted: log the first records and summarise the whole store."""
-    store = CaseStore(Folder(spark, table_path(data_dir, CASE_TABLE)))
-    return verification.verify(verification.read_or_warn(store))
+    return verification.verify(verification.read_or_warn(given_store(spark, data_dir)))
 
 
 STORE_SUMMARY_SQL = """

@@ -10,7 +10,7 @@ from docketry.operators import reports
 from docketry.operators.normalize import normalize_federal, normalize_state
 from docketry.plans import analytics
 from docketry.queries import shared_sql as sql
-from docketry.queries.outputs import new_store
+from docketry.queries.outputs import given_store, new_store
 from docketry.schema import CASE_COLUMNS
 from docketry.sources.tables import read_cases, read_lines
 from docketry.storage.parquet_files import save_table
@@ -144,7 +144,7 @@ _COUNT_COLUMNS = dict.fromkeys(reports.STANDARD_REPORTS, "case_count") | {
 def analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the ten standard reports as CSV, and account for what each file holds."""
     folder = new_run_folder(spark, "analytics")
-    saved = analytics.run_analytics(read_cases(spark, data_dir), folder)
+    saved = analytics.run_analytics(given_store(spark, data_dir).read(), folder)
     sizes = [
         report.select(
             F.lit(name).alias("result_name"),

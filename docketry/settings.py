@@ -64,6 +64,8 @@ class StateSettings:
     def __post_init__(self):
         if self.bulk_dir and self.files:
             raise ValueError("Give state.bulk_dir or state.files, not both")
+        if self.limit and self.limit < 0:
+            raise ValueError("state.limit must not be negative")
 
 
 @dataclass(frozen=True)

@@ -5,13 +5,16 @@ or `{"cases": [...]}`. The functions take the archive as rows of (file_path, mod
 """
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from docketry.functions import json_text, variants
 from docketry.sources.landing import is_record, parse_lines
-from docketry.sources.tables import FILES_SCHEMA, no_rows
+from docketry.sources.tables import FILES_SCHEMA, no_rows, stream_reader
 from docketry.storage.files import Folder, escape_glob
 
 log = logging.getLogger(__name__)
@@ -24,6 +27,7 @@ CASE_FOLDERS = (PRIMARY_FOLDER, "vol*/json")
 SCAN_ORDER = ("folder", "file_path", "item_no")
 
 _CASE_FILE = r"\A(vol[^/]*/)?json/[^/]*\.json\z"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_bulk_tree(root: Folder) -> DataFrame:
@@ -32,24 +36,16 @@ def read_bulk_tree(root: Folder) -> DataFrame:
     A file that is not UTF-8 has null content. As in every Spark scan, empty files and names that
     start with '_' or '.' are not listed.
     """
-    spark = root.spark
-    files = no_rows(spark, FILES_SCHEMA)
     present = [pattern for pattern in CASE_FOLDERS if root.count(pattern)]
     if not present:
         log.warning("No json/ folder under %s: download and unzip the bulk archive first", root)
-    for pattern in present:
-        scan = spark.read.format("binaryFile").load(
-            f"{escape_glob(root.path)}/{pattern}", pathGlobFilter="*.json"
-        )
-        depth = pattern.count("/") + 2
-        files = files.union(
-            scan.select(
-                F.substring_index("path", "/", -depth),
-                "modificationTime",
-                F.try_validate_utf8(F.col("content").cast("string")),
-            )
-        )
-    return files
+        return no_rows(root.spark, FILES_SCHEMA)
+    return _scan_folders(root.spark.read, root, present)
+
+
+def stream_bulk_tree(root: Folder) -> DataFrame:
+    """The rows of `read_bulk_tree` as a stream. Unpack a volume elsewhere and then move it in."""
+    return _scan_folders(stream_reader(root.spark), root, CASE_FOLDERS)
 
 
 def case_files(files: DataFrame) -> DataFrame:
@@ -117,6 +113,21 @@ def bulk_rejects(files: DataFrame) -> DataFrame:
     return rejected.select("file_path", "item_no", "reason")
 
 
+def _scan_folders(
+    reader: DataFrameReader | DataStreamReader, root: Folder, patterns: Sequence[str]
+) -> DataFrame:
+    def scan(pattern: str) -> DataFrame:
+        # In braces even a plain name is a pattern, which need not match anything yet.
+        folders = f"{escape_glob(root.path)}/{{{pattern}}}"
+        return reader.load(folders, "binaryFile", _BINARY_FILE, pathGlobFilter="*.json").select(
+            F.substring_index("path", "/", -pattern.count("/") - 2).alias("file_path"),
+            F.col("modificationTime").alias("modified_at"),
+            F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+        )
+
+    return reduce(DataFrame.union, map(scan, patterns))
+
+
 def _file_fault(content: Column) -> Column:
     document = json_text.parse_value(content)
     return (

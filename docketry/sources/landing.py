@@ -6,11 +6,13 @@ Everything downstream can be rebuilt from them without fetching or unpacking any
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from docketry.functions import json_text
 from docketry.schema import FEDERAL_SOURCE, STATE_SOURCE
+from docketry.sources.tables import stream_reader
 from docketry.storage.files import Folder, escape_glob
 
 # The provenance keys that a load adds to each record.
@@ -20,6 +22,7 @@ JURISDICTION_TAG = "_jurisdiction"
 INGESTED_TAG = "_ingested_at"
 
 _RECORDS = "kind=records"
+_LANDED = (f"*/{_RECORDS}", "*.jsonl")
 
 
 def federal_landing_lines(items: DataFrame) -> DataFrame:
@@ -72,18 +75,18 @@ def read_landed_lines(source_folder: Folder) -> DataFrame:
     """All that was ever landed for a source, as (line_id, file_name, landed_at, line).
 
     Reads the folders that `Landing` wrote and any single `*.jsonl` files beside them. `file_name`
-    is the name of that folder or file. `line_id` is unique within one reading.
+    is the name of that folder or file. Files do not number their lines, so `line_id`, which breaks
+    ties between versions, is a hash of the name and the line.
     """
-    patterns = [name for name in (f"*/{_RECORDS}", "*.jsonl") if source_folder.count(name)]
+    patterns = [pattern for pattern in _LANDED if source_folder.count(pattern)]
     paths = [f"{escape_glob(source_folder.path)}/{pattern}" for pattern in patterns]
-    scan = source_folder.spark.read.schema("line string").text(paths, recursiveFileLookup=True)
-    run_name = F.regexp_extract("_metadata.file_path", rf"([^/]+)(/{_RECORDS}/[^/]+)?\z", 1)
-    return scan.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        run_name.alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        "line",
-    )
+    return _scan_lines(source_folder.spark.read, paths)
+
+
+def stream_landed_lines(source_folder: Folder) -> DataFrame:
+    """The rows of `read_landed_lines` as a stream. Write a file elsewhere and then move it in."""
+    pattern = f"{escape_glob(source_folder.path)}/{{{','.join(_LANDED)}}}"
+    return _scan_lines(stream_reader(source_folder.spark), pattern)
 
 
 def both_sources(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
@@ -103,7 +106,7 @@ def is_record() -> Column:
 
 
 def key_text(key: str, if_absent: Column | str = "") -> Column:
-    """The text under a 'string' key of a parsed line: null if it holds null, `if_absent` if absent."""
+    """The text under a 'string' key of a parsed line: null for null, `if_absent` if absent."""
     absent = ~json_text.has_key(F.col("line"), key)
     return F.coalesce(F.col("record")[key], F.when(absent, if_absent))
 
@@ -122,3 +125,14 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are no records, with their `reason`."""
     rejected = parse_lines(lines, {}).where(~is_record())
     return rejected.select(*lines.columns, reject_reason().alias("reason"))
+
+
+def _scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    scan = reader.schema("line string").text(paths, recursiveFileLookup=True)
+    run_name = F.regexp_extract("_metadata.file_path", rf"/([^/]+)(/{_RECORDS}/[^/]+)?\z", 1)
+    named = scan.select(
+        run_name.alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        "line",
+    )
+    return named.select(F.xxhash64("file_name", "line").alias("line_id"), "*")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from docketry.schema import CASE_SCHEMA, CASE_TABLE
@@ -44,18 +45,20 @@ def read_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, data_dir, "federal_lines"), read_table(spark, data_dir, "state_lines")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 << 30
-) -> DataFrame:
-    """One input table as a stream of its present and future files.
+def stream_reader(spark: SparkSession, bytes_per_batch: int = 256 << 30) -> DataStreamReader:
+    """A reader for the present and future files of a folder, however old they are on arrival.
 
     A backlog is worked off in batches of `bytes_per_batch`, so a restart repeats no more than that.
     """
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table as a stream."""
     # A plain path must be a folder to be streamed; a pattern may match a single file too.
     pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)
+    return stream_reader(spark).schema(TABLE_SCHEMAS[name]).parquet(pattern)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

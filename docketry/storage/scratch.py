@@ -27,7 +27,7 @@ def new_run_folder(spark: SparkSession, label: str) -> Folder:
 class ScratchTable:
     """Rows computed once into the shared folder, where they survive the loss of any executor.
 
-    The table is removed when the application exits.
+    The table is removed at the end of a `with` block, or else when the application exits.
     """
 
     def __init__(self, rows: DataFrame, **options: str):
@@ -36,7 +36,13 @@ class ScratchTable:
         rows.write.mode("append").options(**options).parquet(self.folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(self.folder.path)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *failure) -> None:
+        self.folder.remove()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """`rows` read back from a scratch table, which cuts their lineage and makes them cheap to reuse."""
+    """`rows` read back from a scratch table: without their lineage, and cheap to read again."""
     return ScratchTable(rows).rows

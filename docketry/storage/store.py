@@ -17,6 +17,12 @@ YearMonth = tuple[int, int]
 # so writing tasks are kept apart down to a much smaller size than Spark's usual 1 MB.
 _SMALLEST_WRITE_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
+# On a local disk Hadoop would put a checksum file beside each data file. Parquet has its own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class MissingStoreError(FileNotFoundError):
     """Nothing has been loaded into the store yet."""
@@ -108,5 +114,6 @@ class CaseStore:
         # Rebalancing gathers a small partition in one file and splits a hot one over many tasks.
         declared = cases.select(*self.schema.fieldNames()).to(self.schema)
         balanced = declared.hint("rebalance", *self.partition_columns)
+        writer = balanced.write.mode(mode).options(**_NO_CHECKSUM_FILES)
         with session_setting(cases.sparkSession, *_SMALLEST_WRITE_TASK):
-            balanced.write.mode(mode).partitionBy(*self.partition_columns).parquet(self.folder.path)
+            writer.partitionBy(*self.partition_columns).parquet(self.folder.path)

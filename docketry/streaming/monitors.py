@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docketry.operators.courts import court_activity
 from docketry.operators.pull_health import daily_gaps, fetch_rate, gaps_by_field
+from docketry.session import session_setting
 from docketry.storage.files import Folder
 from docketry.storage.merged_table import MergedTable
 from docketry.streaming.runner import start_batches
@@ -41,8 +42,17 @@ class Monitor:
         self._counter = counter
         self._present = present
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(self._aggregate(stream), self._checkpoint, self._publish, interval)
+    def start(
+        self, stream: DataFrame, interval: str | None = None, state_partitions: int = 8
+    ) -> StreamingQuery:
+        """Keep the figures of `stream` current. The first start fixes `state_partitions` for good.
+
+        Each batch saves a file per partition of the state, which needs far fewer than the input.
+        """
+        figures = self._aggregate(stream)
+        width = ("spark.sql.shuffle.partitions", str(state_partitions))
+        with session_setting(stream.sparkSession, *width):
+            return start_batches(figures, self._checkpoint, self._publish, interval)
 
     def read(self) -> DataFrame:
         """The figures published so far."""

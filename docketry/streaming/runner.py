@@ -17,8 +17,8 @@ def start_batches(
     """Hand the new or changed rows of each batch to `write`, with a name for that batch.
 
     After a restart Spark may repeat its last batch. The name is then the same, and no other stream
-    uses it, so a writer that skips names it has seen writes exactly once. With an `interval` such as
-    "1 minute" the stream keeps running; without one it works off what has arrived and ends.
+    uses it, so a writer that skips names it has seen writes exactly once. With an `interval` such
+    as "1 minute" the stream keeps running; without one it works off what has arrived and ends.
     """
 
     def write_named(batch: DataFrame, batch_id: int) -> None:

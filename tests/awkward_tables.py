@@ -59,6 +59,13 @@ IDS = ["", " 7", "007", "r-7", "9007199254740993", "1234567890123456789", *map(s
 YEARS = [None, -5, 0, 1800, 1801, 1850, 1851, 1855, 1860, 2020, 2101, 18500601]
 MONTHS = [None, 0, 6, 7, 13]
 LOAD_TIMES = [ABSENT, None, "", 20260101, "2026-01-02T03:04:05", "2026-01-02T03:04:05.5", "2026-02"]
+OTHER_PATHS = [
+    "json/old/a.json",
+    "json/a.JSON",
+    "json/a.json\n",
+    "Vol1/json/a.json",
+    "a/json/a.json",
+]
 NOT_RECORDS = [
     "",
     " \t\r\n",
@@ -147,10 +154,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "vol3-copy/json/empty-array.json": [],
         "vol3-copy/json/unreadable.json": None,
         **{f"vol4/json/{number}.json": text for number, text in enumerate(NOT_RECORDS)},
-        **dict.fromkeys(
-            ["json/old/a.json", "json/a.JSON", "json/a.json\n", "Vol1/json/a.json", "a/json/a.json"],
-            state_record(),
-        ),
+        **dict.fromkeys(OTHER_PATHS, state_record()),
     }
     responses = [
         response({"detail": "Too many requests"}, status=429),

@@ -8,6 +8,9 @@ from docketry.storage.files import Folder
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
 
+# The tests are too short for the optimising compiler to pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -2,7 +2,13 @@
 
 import pytest
 
-from docketry.operators.archive import MISSING, file_inventory, repeated_volumes, scan_cases
+from docketry.operators.archive import (
+    MISSING,
+    file_inventory,
+    leading_files,
+    repeated_volumes,
+    scan_cases,
+)
 from docketry.sources.bulk_tree import bulk_rejects, read_bulk_tree
 from docketry.storage.files import Folder
 from tests.builders import file_rows, frame, write_tree
@@ -44,6 +50,14 @@ def test_records_are_numbered_in_scan_order(archive, limit):
     assert_same_rows(scanned, SCAN[: limit or None])
 
 
+def test_a_trial_takes_more_files_until_it_has_its_records(spark):
+    barren = {f"vol2/json/{number:02}.json": [] for number in range(20)}
+    filled = {f"vol2-copy/json/{number:02}.json": {"id": number} for number in range(80)}
+    files = frame(spark, file_rows(barren | filled), "state_files")
+    assert leading_files(files, 2).count() == 32
+    assert [row.case_id for row in scan_cases(files, "case_id", limit=2).collect()] == ["0", "1"]
+
+
 def test_broken_files_and_items_are_reported(archive):
     assert_same_rows(
         bulk_rejects(archive),

@@ -50,7 +50,9 @@ def expected_reason(text: str) -> str | None:
 @pytest.mark.parametrize("keys", [{}, {"id": "string", "court": "variant"}], ids=["skip", "decode"])
 def test_damaged_text_is_judged_as_python_judges_it(spark, keys):
     chance = random.Random(3)
-    whole = '{"id": 12, "court": {"slug": "a\\n\\u00e9"}, "list": [1.5e3, true, null, {}], "x": "y"}'
+    whole = (
+        '{"id": 12, "court": {"slug": "a\\n\\u00e9"}, "list": [1.5e3, true, null, {}], "x": "y"}'
+    )
 
     def damaged() -> str:
         start = chance.randrange(len(whole) + 1)

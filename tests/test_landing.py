@@ -61,7 +61,8 @@ def test_state_records_land_whole(spark, data_dir):
     for file in pq.read_table(table_path(data_dir, "state_files")).to_pylist():
         if re.fullmatch(r"(vol[^/]*/)?json/[^/]*\.json", file["file_path"]):
             value = decoded(file["content"])
-            expected += objects_in(value.get("cases", [value]) if isinstance(value, dict) else value)
+            items = value.get("cases", [value]) if isinstance(value, dict) else value
+            expected += objects_in(items)
     assert_landed(
         state_raw_landing(spark, data_dir, jurisdiction="zz"),
         [record | {"_source": STATE_SOURCE, "_jurisdiction": "zz"} for record in expected],

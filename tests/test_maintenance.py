@@ -119,7 +119,7 @@ def test_the_next_extract_starts_from_the_saved_marks(spark, folder):
     stored = frame(spark, [federal_case(9), federal_case(20, court="ca9")])
 
     def extract(courts, ids):
-        records = [federal_record(number, _source_court=c) for c in ("ca1", "ca9") for number in ids]
+        records = [federal_record(n, _source_court=court) for court in ("ca1", "ca9") for n in ids]
         lines = frame(spark, line_rows(records), "federal_lines")
         asked = frame(spark, [(court,) for court in courts], "court string")
         taken = maintenance.extract_incrementally(stored, lines, asked, folder)

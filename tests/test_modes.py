@@ -136,6 +136,13 @@ def test_the_example_settings_survive_a_round_trip_through_json():
     assert parse_settings(settings.to_json(), "settings.json") == settings
 
 
+def test_yaml_says_the_same_as_toml():
+    pytest.importorskip("yaml")
+    as_yaml = "storage: {raw_dir: raw, processed_dir: processed}\nfederal: {date_after: 2020-01-01}"
+    as_toml = STORAGE + "[federal]\ndate_after = '2020-01-01'"
+    assert parse_settings(as_yaml, "settings.yaml") == parse_settings(as_toml, "settings.toml")
+
+
 @pytest.mark.parametrize(
     "text, message",
     [

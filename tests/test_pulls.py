@@ -2,6 +2,7 @@
 
 import io
 import json
+from functools import partial
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
@@ -9,13 +10,16 @@ import pytest
 
 from docketry.operators.page_chains import resume_points
 from docketry.plans import pulls
-from docketry.settings import FederalSettings
+from docketry.plans.modes import run_mode
+from docketry.queries.outputs import storage_below
+from docketry.settings import FederalSettings, Settings
 from docketry.sources import api_fetch
 from docketry.sources.api_fetch import Pace, first_requests
+from docketry.storage.warehouse import Warehouse
 from tests.support import assert_same_rows
 
 API = "https://records.example.invalid/clusters/"
-UNHURRIED = Pace(parallel_courts=2, attempts=3, between_pages=0, after_timeout=0, after_rate_limit=0)
+UNHURRIED = Pace(attempts=3, between_pages=0, after_timeout=0, after_rate_limit=0)
 
 
 def stand_in(faults: dict | None = None):
@@ -70,20 +74,39 @@ def test_a_fault_is_retried_or_ends_only_its_own_court(spark, folder):
         ],
     )
     assert responses.count() == 3 + 5 + 4 + 1 + 3 + 1
-    assert pulls.report_last_pull(folder / "log") == "denied"
+    assert pulls.report_last_pull(folder / "log").status == "denied"
 
 
 def test_the_next_pull_goes_on_where_the_page_limit_fell(spark, folder):
     settings, log = FederalSettings(api_url=API, courts=("ca1", "ca9"), max_pages=2), folder / "log"
     assert pulls.report_last_pull(log) is None
     first = pulls.run_pull(first_requests(spark, settings), log, settings, UNHURRIED, stand_in())
-    rest = pulls.run_pull(pulls.open_requests(first, settings), log, settings, UNHURRIED, stand_in())
+    requests = pulls.open_requests(first, settings)
+    rest = pulls.run_pull(requests, log, settings, UNHURRIED, stand_in())
 
     assert_same_rows(outcomes(first, settings), [(c, 2, "page_limit") for c in settings.courts])
     ids = [json.loads(row.body)["results"][0]["id"] for row in rest.collect()]
     assert sorted(ids) == ["ca1-3", "ca9-3"]
     assert pulls.read_responses(log).select("response_id").distinct().count() == 6
-    assert pulls.report_last_pull(log) == "success"
+    assert pulls.report_last_pull(log).status == "success"
+
+
+def test_a_pull_that_is_refused_throughout_fails_but_is_logged(spark, folder):
+    settings, log = FederalSettings(api_url=API, courts=("ca1",)), folder / "log"
+    refusing = stand_in({("ca1", 1): [(401, "no")]})
+    with pytest.raises(PermissionError, match=api_fetch.TOKEN_VARIABLE):
+        pulls.run_pull(first_requests(spark, settings), log, settings, UNHURRIED, refusing)
+    assert [row.status for row in pulls.read_responses(log).collect()] == [401]
+
+
+def test_each_federal_load_stores_only_its_own_pull(spark, folder, monkeypatch):
+    monkeypatch.setattr(pulls, "run_pull", partial(pulls.run_pull, pace=UNHURRIED, send=stand_in()))
+    storage = storage_below(folder)
+    for court in ("ca1", "ca9"):
+        federal = FederalSettings((folder / "log").path, API, (court,), max_pages=1)
+        run_mode(spark, "cl", Settings(storage, federal))
+    stored = Warehouse(spark, storage).store.read().select("case_id", "court")
+    assert_same_rows(stored, [("ca1-1", "ca1"), ("ca9-1", "ca9")])
 
 
 @pytest.mark.parametrize(

@@ -95,7 +95,8 @@ def test_saved_reports_keep_their_order_and_replace_earlier_ones(
 
     assert list(saved) == list(reports.STANDARD_REPORTS)
     assert_same_rows(saved["by_court"], EXPECTED["by_court"])
-    peaks = [(row["source"], -int(row["case_count"])) for row in saved_rows(tmp_path / "peak_years")]
+    listed = saved_rows(tmp_path / "peak_years")
+    peaks = [(row["source"], -int(row["case_count"])) for row in listed]
     assert len(peaks) == 34 and peaks == sorted(peaks)
     assert cases.sparkSession.sql("SELECT count(*) FROM court_metadata").first()[0] == 7409
 

@@ -8,12 +8,25 @@ from pyspark.errors import StreamingQueryException
 
 from docketry.operators import lookups
 from docketry.queries import archive, landing, loads, streams
+from docketry.sources.api_pages import page_items
+from docketry.sources.bulk_tree import stream_bulk_tree
+from docketry.sources.landing import Landing, federal_landing_lines, stream_landed_lines
 from docketry.sources.tables import read_cases, stream_table
 from docketry.storage.files import Folder
 from docketry.storage.store import CaseStore
 from docketry.streaming import cases, ingest, monitors
 from tests.awkward_tables import awkward_tables
-from tests.builders import add_table_file, federal_record, line_rows
+from tests.builders import (
+    add_table_file,
+    federal_record,
+    frame,
+    line_rows,
+    response,
+    response_rows,
+    state_case,
+    state_record,
+    write_tree,
+)
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, stopping_at
 
 
@@ -115,3 +128,25 @@ def test_a_running_stream_publishes_as_files_arrive(spark, folder, tmp_path):
             assert_same_rows(current.read().select("case_name", "sightings"), [(name, line_id)])
     finally:
         query.stop()
+
+
+def test_volumes_are_loaded_as_they_appear_in_real_folders(folder, tmp_path):
+    store = CaseStore(folder / "store")
+    for number, path in enumerate(["vol2/json/a.json", "json/a.json", "vol1/json/a.json"]):
+        write_tree(tmp_path / "archive", {path: state_record(number), f"{path}.tmp": {}})
+        files = stream_bulk_tree(folder / "archive")
+        query = ingest.start_state_ingest(files, store, folder / "rejects", folder / "checkpoint")
+        query.awaitTermination()
+    assert_same_rows(store.read(), [state_case(number) for number in range(3)])
+
+
+def test_real_landing_files_are_streamed(spark, folder, tmp_path):
+    current, landed = cases.CurrentFederalCases(folder / "current"), folder / "landed"
+    write_tree(tmp_path / "landed", {"early.jsonl": federal_record(case_name="old")})
+    current.start(stream_landed_lines(landed)).awaitTermination()
+
+    pages = response_rows([response({"results": [federal_record(case_name="new")]})])
+    lines = federal_landing_lines(page_items(frame(spark, pages, "federal_pages")))
+    Landing(landed / "run").write(lines)
+    current.start(stream_landed_lines(landed)).awaitTermination()
+    assert_same_rows(current.read().select("case_name", "sightings"), [("new", 2)])

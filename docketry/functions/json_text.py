@@ -85,7 +85,7 @@ def line_with_keys(text: Column, added: Mapping[str, Column]) -> Column:
 
     def splice(body: Column) -> Column:
         comma = F.when(body.contains('"'), ",").otherwise("")
-        return F.concat(F.rtrim(head, F.lit("}")), comma, F.substr(body, F.instr(body, "{") + 1))
+        return F.concat(F.btrim(head, F.lit("}")), comma, F.substr(body, F.instr(body, "{") + 1))
 
     # Valid JSON has line ends only between its tokens, where they can be left out.
     kept = (

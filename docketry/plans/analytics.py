@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from docketry.functions.values import total
 from docketry.operators import reports
@@ -85,7 +84,4 @@ class CourtReport:
         report = reports.by_court(self._state.read())
         # Parquet, because CSV would merge the null court with the empty one.
         replace_subfolders(self.folder, lambda new: report.write.parquet((new / "by_court").path))
-        return self._read(report.schema)
-
-    def _read(self, schema: StructType) -> DataFrame:
-        return self.folder.spark.read.schema(schema).parquet((self.folder / "by_court").path)
+        return (self.folder / "by_court").read_parquet(report.schema)

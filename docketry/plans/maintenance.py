@@ -23,6 +23,7 @@ from docketry.storage.store import CaseStore
 log = logging.getLogger(__name__)
 
 MERGED_SCHEMA = StructType([*CASE_SCHEMA, StructField("merge_action", StringType())])
+MARKS_SCHEMA = "court string, last_stored_id bigint"
 
 
 def upsert_federal(
@@ -110,18 +111,17 @@ def extract_incrementally(
     marks, and looks into the store only for courts that it has no mark for.
     """
     runs = CommitLog(folder)
-    spark = stored.sparkSession
     if previous := runs.newest():
-        marks = spark.read.parquet((previous / "marks").path)
+        marks = (previous / "marks").read_parquet(MARKS_SCHEMA)
         unmarked = courts.join(marks, "court", "left_anti")
         if not unmarked.isEmpty():
-            marks = materialize(marks.unionByName(extracts.stored_marks(stored, unmarked)))
+            marks = marks.unionByName(extracts.stored_marks(stored, unmarked))
     else:
-        marks = materialize(extracts.stored_marks(stored, courts))
+        marks = extracts.stored_marks(stored, courts)
+    marks = materialize(marks)
+    cases = extracts.cases_above_marks(lines, marks.join(courts, "court", "left_semi"))
 
     def write(run: Folder) -> None:
-        asked = marks.join(courts, "court", "left_semi")
-        cases = save_table(extracts.cases_above_marks(lines, asked), run / "cases")
-        save_table(extracts.advance_marks(marks, cases), run / "marks")
+        save_table(extracts.advance_marks(marks, save_table(cases, run / "cases")), run / "marks")
 
-    return spark.read.parquet((runs.commit(unique_name("extract"), write) / "cases").path)
+    return (runs.commit(unique_name("extract"), write) / "cases").read_parquet(cases.schema)

@@ -108,7 +108,8 @@ def _archive(spark: SparkSession, settings: Settings) -> DataFrame:
         return read_bulk_tree(Folder(spark, state.bulk_dir))
     if not state.files:
         raise ValueError("The setting state.bulk_dir or state.files must name the bulk archive.")
-    if not Folder(spark, state.files).exists():
-        log.warning("No table of bulk files at %s", state.files)
+    table = Folder(spark, state.files)
+    if not table.exists():
+        log.warning("No table of bulk files at %s", table)
         return no_rows(spark, FILES_SCHEMA)
-    return spark.read.schema(FILES_SCHEMA).parquet(state.files)
+    return table.read_parquet(FILES_SCHEMA)

@@ -20,7 +20,7 @@ def read_responses(response_log: Folder) -> DataFrame:
     """The responses of all pulls."""
     if not response_log.exists():
         raise FileNotFoundError(f"No log of API responses at {response_log}.")
-    return response_log.spark.read.schema(PAGES_SCHEMA).parquet(response_log.path)
+    return response_log.read_parquet(PAGES_SCHEMA)
 
 
 def run_pull(

@@ -59,7 +59,7 @@ def pending_folders(files: DataFrame, store: CaseStore) -> DataFrame:
     """Each `folder` of the archive that no committed step has stored."""
     folders = case_files(files).select("folder").distinct()
     steps = Loads(store.folder).log.newest_first(f"{_STEP_LABEL}_*")
-    lists = [(step / _FOLDER_LIST).path for step in steps]
+    lists = [(step / _FOLDER_LIST).pattern for step in steps]
     if not lists:
         return folders
     finished = files.sparkSession.read.schema("folder string").parquet(*lists)

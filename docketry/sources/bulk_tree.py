@@ -14,8 +14,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from docketry.functions import json_text, variants
 from docketry.sources.landing import is_record, parse_lines
-from docketry.sources.tables import FILES_SCHEMA, no_rows, stream_reader
-from docketry.storage.files import Folder, escape_glob
+from docketry.sources.tables import FILES_SCHEMA, no_rows, reading_by_pattern, stream_reader
+from docketry.storage.files import Folder
 
 log = logging.getLogger(__name__)
 
@@ -118,14 +118,15 @@ def _scan_folders(
 ) -> DataFrame:
     def scan(pattern: str) -> DataFrame:
         # In braces even a plain name is a pattern, which need not match anything yet.
-        folders = f"{escape_glob(root.path)}/{{{pattern}}}"
+        folders = f"{root.pattern}/{{{pattern}}}"
         return reader.load(folders, "binaryFile", _BINARY_FILE, pathGlobFilter="*.json").select(
             F.substring_index("path", "/", -pattern.count("/") - 2).alias("file_path"),
             F.col("modificationTime").alias("modified_at"),
             F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
         )
 
-    return reduce(DataFrame.union, map(scan, patterns))
+    with reading_by_pattern(root.spark):
+        return reduce(DataFrame.union, map(scan, patterns))
 
 
 def _file_fault(content: Column) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from docketry.functions import json_text
 from docketry.schema import FEDERAL_SOURCE, STATE_SOURCE
-from docketry.sources.tables import stream_reader
-from docketry.storage.files import Folder, escape_glob
+from docketry.sources.tables import reading_by_pattern, stream_reader
+from docketry.storage.files import Folder
 
 # The provenance keys that a load adds to each record.
 COURT_TAG = "_source_court"
@@ -67,7 +67,7 @@ class Landing:
 
     def _read(self, kind: str) -> DataFrame:
         part = self.folder / f"kind={kind}"
-        paths = [escape_glob(part.path)] if part.exists() else []
+        paths = [part.pattern] if part.exists() else []
         return self.folder.spark.read.schema("line string").text(paths)
 
 
@@ -79,13 +79,14 @@ def read_landed_lines(source_folder: Folder) -> DataFrame:
     ties between versions, is a hash of the name and the line.
     """
     patterns = [pattern for pattern in _LANDED if source_folder.count(pattern)]
-    paths = [f"{escape_glob(source_folder.path)}/{pattern}" for pattern in patterns]
-    return _scan_lines(source_folder.spark.read, paths)
+    paths = [f"{source_folder.pattern}/{pattern}" for pattern in patterns]
+    with reading_by_pattern(source_folder.spark):
+        return _scan_lines(source_folder.spark.read, paths)
 
 
 def stream_landed_lines(source_folder: Folder) -> DataFrame:
     """The rows of `read_landed_lines` as a stream. Write a file elsewhere and then move it in."""
-    pattern = f"{escape_glob(source_folder.path)}/{{{','.join(_LANDED)}}}"
+    pattern = f"{source_folder.pattern}/{{{','.join(_LANDED)}}}"
     return _scan_lines(stream_reader(source_folder.spark), pattern)
 
 

@@ -1,12 +1,15 @@
 """The input tables: Parquet files or folders named `<table>.parquet` in one data folder."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from docketry.schema import CASE_SCHEMA, CASE_TABLE
-from docketry.storage.files import escape_glob
+from docketry.session import session_setting
+from docketry.storage.files import Folder
 
 PAGES_SCHEMA = (
     "response_id bigint, pull_id bigint, court string, url string, status int, "
@@ -32,7 +35,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return Folder(spark, table_path(data_dir, name)).read_parquet(TABLE_SCHEMAS[name])
 
 
 def read_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +59,22 @@ def stream_reader(spark: SparkSession, bytes_per_batch: int = 256 << 30) -> Data
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream."""
-    # A plain path must be a folder to be streamed; a pattern may match a single file too.
-    pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    return stream_reader(spark).schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    return stream_parquet(Folder(spark, table_path(data_dir, name)), TABLE_SCHEMAS[name])
+
+
+def stream_parquet(table: Folder, schema: StructType | str) -> DataFrame:
+    """A Parquet file, or a folder such as the partitioned store, as a stream."""
+    reader = stream_reader(table.spark).schema(schema)
+    if not table.is_file():
+        return reader.option("basePath", table.path).parquet(table.pattern)
+    # A plain path must be a folder to be streamed, but a pattern may match a single file.
+    with reading_by_pattern(table.spark):
+        return reader.parquet(table.pattern + "{}")
+
+
+def reading_by_pattern(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from seeking a stream's log below a pattern, which fails with a long warning."""
+    return session_setting(spark, "spark.sql.streaming.fileStreamSink.ignoreMetadata", "true")
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

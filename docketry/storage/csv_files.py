@@ -25,4 +25,4 @@ def write_csv(rows: DataFrame, folder: Folder) -> None:
 def read_csv(folder: Folder, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote, in `folder` or in any folders below it."""
     reader = folder.spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(folder.path, multiLine=True, recursiveFileLookup=True)
+    return reader.csv(folder.pattern, multiLine=True, recursiveFileLookup=True)

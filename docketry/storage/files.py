@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def unique_name(label: str) -> str:
@@ -15,11 +16,6 @@ def unique_name(label: str) -> str:
     return f"{label}_{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:12]}"
 
 
-def escape_glob(path: str) -> str:
-    """A pattern that matches exactly `path`."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 class Folder:
     """A folder on HDFS, an object store or a local disk, reached through Spark's Hadoop client."""
 
@@ -33,10 +29,29 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which take it for a glob pattern."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+
+    def absolute(self) -> str:
+        """The path with its file system and all its parents."""
+        system, path = self._resolve(self.path)
+        return system.makeQualified(path).toString()
+
+    def make(self) -> None:
+        system, path = self._resolve(self.path)
+        system.mkdirs(path)
+
     def exists(self) -> bool:
         system, path = self._resolve(self.path)
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether a single file stands in the folder's place."""
+        system, path = self._resolve(self.path)
+        return system.isFile(path)
+
     def size(self) -> int:
         """The bytes in all files below this folder."""
         system, path = self._resolve(self.path)
@@ -73,6 +88,10 @@ class Folder:
         finally:
             stream.close()
 
+    def read_parquet(self, schema: StructType | str) -> DataFrame:
+        """The Parquet table in this folder. Giving the schema spares Spark a job to infer it."""
+        return self.spark.read.schema(schema).parquet(self.pattern)
+
     def move_data_into(
         self, target: "Folder", replace_depth: int = 0, archive: "Folder | None" = None
     ) -> None:
@@ -117,7 +136,7 @@ class Folder:
                 level = [folder for shared in pool.map(merge, level) for folder in shared]
 
     def _matches(self, pattern: str):
-        system, path = self._resolve(f"{escape_glob(self.path)}/{pattern}")
+        system, path = self._resolve(f"{self.pattern}/{pattern}")
         return system.globStatus(path) or []
 
     def _resolve(self, path: str):

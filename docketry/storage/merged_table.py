@@ -59,6 +59,6 @@ class MergedTable:
         parts = []
         for commit in self._log.newest_first():
             if (commit / _SNAPSHOT).exists():
-                return [*parts, (commit / _SNAPSHOT).path]
-            parts.append((commit / _CHANGES).path)
+                return [*parts, (commit / _SNAPSHOT).pattern]
+            parts.append((commit / _CHANGES).pattern)
         return parts

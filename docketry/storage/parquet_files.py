@@ -9,7 +9,7 @@ from docketry.storage.files import Folder
 def save_table(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write rows to a new folder and return them as read from there."""
     rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return folder.read_parquet(rows.schema)
 
 
 def append_once(rows: DataFrame, folder: Folder, load_name: str) -> None:

@@ -31,10 +31,9 @@ class ScratchTable:
     """
 
     def __init__(self, rows: DataFrame, **options: str):
-        spark = rows.sparkSession
-        self.folder = TemporaryFolder(shared_folder(spark), "scratch")
+        self.folder = TemporaryFolder(shared_folder(rows.sparkSession), "scratch")
         rows.write.mode("append").options(**options).parquet(self.folder.path)
-        self.rows = spark.read.schema(rows.schema).parquet(self.folder.path)
+        self.rows = self.folder.read_parquet(rows.schema)
 
     def __enter__(self) -> DataFrame:
         return self.rows

@@ -39,14 +39,16 @@ class SqlTable:
 
     def _attach(self) -> None:
         spark = self.folder.spark
-        location = {"folder": self.folder.path}
+        # The catalog would look for a relative path below its own warehouse folder.
+        location = self.folder.absolute()
         if not spark.catalog.tableExists(self.name):
+            self.folder.make()
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({CASE_SCHEMA.toDDL()}) USING parquet "
                 "LOCATION :folder TBLPROPERTIES ('docketry.folder' = :folder)",
-                location,
+                {"folder": location},
             )
             return
         attached = spark.sql(f"SHOW TBLPROPERTIES {self.name} ('docketry.folder')").first().value
-        if attached != self.folder.path:
+        if attached != location:
             raise ValueError(f"Table {self.name} exists, but is not the one kept at {self.folder}.")

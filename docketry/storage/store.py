@@ -102,7 +102,7 @@ class CaseStore:
     def _scan(self) -> DataFrame:
         if not self.exists():
             raise MissingStoreError(self.folder)
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        return self.folder.read_parquet(self.schema)
 
     def _as_declared(self, scan: DataFrame, *more: str) -> DataFrame:
         # A folder name cannot tell '' from null, and a source is never null.

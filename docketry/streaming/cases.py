@@ -76,8 +76,7 @@ class NewCases:
 
     def read(self) -> DataFrame:
         """The (source, case_id) of every case announced so far."""
-        reader = self._list.spark.read.schema("source string, case_id string")
-        return reader.parquet(self._list.path)
+        return self._list.read_parquet("source string, case_id string")
 
 
 def _unknown(keys: Lookup, known: DataFrame) -> DataFrame:

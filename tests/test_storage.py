@@ -1,6 +1,7 @@
 """The store, the CSV export, the SQL table and scratch space, checked against the files on disk."""
 
 import csv
+import os
 from collections import Counter
 from types import SimpleNamespace
 
@@ -13,6 +14,7 @@ from docketry.schema import CASE_COLUMNS, PARTITION_COLUMNS, STATE_SOURCE
 from docketry.session import session_setting
 from docketry.sources.tables import read_cases
 from docketry.storage.csv_files import write_csv
+from docketry.storage.files import Folder
 from docketry.storage.merged_table import MergedTable
 from docketry.storage.scratch import materialize, shared_folder
 from docketry.storage.sql_table import SqlTable
@@ -93,6 +95,19 @@ def test_the_sql_table_outlives_the_catalog_and_guards_its_name(spark, folder):
         SqlTable("lasting_cases", folder / "elsewhere").append(cases)
 
 
+def test_a_relative_folder_holds_the_sql_table_itself(spark, tmp_path):
+    table = SqlTable("relative_cases", Folder(spark, os.path.relpath(tmp_path / "table")))
+    table.append(frame(spark, [state_case(1)]))
+    assert {file.parent for file in local_files(table.read())} == {tmp_path / "table"}
+
+
+def test_a_folder_name_may_look_like_a_pattern(spark, folder):
+    store = CaseStore(folder / "loads [2026] {a,b}*")
+    store.create(frame(spark, [state_case(1)]))
+    store.append_once(frame(spark, [state_case(2)]), "second")
+    assert_same_rows(store.read(), [state_case(1), state_case(2)])
+
+
 def test_a_merged_table_reads_a_bounded_number_of_batches(spark, folder):
     def merge(amounts):
         return amounts.groupBy("key").agg(F.sum("amount").alias("amount"))

@@ -11,7 +11,7 @@ from docketry.queries import archive, landing, loads, streams
 from docketry.sources.api_pages import page_items
 from docketry.sources.bulk_tree import stream_bulk_tree
 from docketry.sources.landing import Landing, federal_landing_lines, stream_landed_lines
-from docketry.sources.tables import read_cases, stream_table
+from docketry.sources.tables import read_cases, stream_parquet, stream_table
 from docketry.storage.files import Folder
 from docketry.storage.store import CaseStore
 from docketry.streaming import cases, ingest, monitors
@@ -150,3 +150,12 @@ def test_real_landing_files_are_streamed(spark, folder, tmp_path):
     Landing(landed / "run").write(lines)
     current.start(stream_landed_lines(landed)).awaitTermination()
     assert_same_rows(current.read().select("case_name", "sightings"), [("new", 2)])
+
+
+def test_the_partitioned_store_is_streamed_as_it_grows(spark, folder):
+    store = CaseStore(folder / "store")
+    monitor = monitors.court_activity_monitor(folder / "figures")
+    for year in (1850, 1860):
+        store.append_once(frame(spark, [state_case(year=year)]), f"load_{year}")
+        monitor.start(stream_parquet(store.folder, store.schema)).awaitTermination()
+    assert_same_rows(monitor.read(), [("high", "state", 2, 2, 1850, 1860)])

@@ -19,6 +19,7 @@ from docketry.storage.warehouse import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Do what the arguments ask. Wrong settings and missing data end it with a short message."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.list_jobs:

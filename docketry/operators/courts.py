@@ -47,7 +47,10 @@ def court_activity(cases: DataFrame) -> DataFrame:
 
 
 def leading_courts_by_decade(cases: DataFrame, limit: int = 10) -> DataFrame:
-    """The most active named courts of each jurisdiction and decade, with their share of it."""
+    """The most active named courts of each jurisdiction and decade, with their share of it.
+
+    The ranking sees one count per court, however many cases a decade has.
+    """
     period = Window.partitionBy("jurisdiction", "decade")
     return (
         cases.where(has_reported_year() & has_text("court"))

@@ -14,6 +14,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Validation:
+    """What `validate` found. The null rates are None for an empty table."""
+
     missing_required_cols: list[str]
     null_rates: dict[str, float | None]
     row_count: int

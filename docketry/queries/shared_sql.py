@@ -22,6 +22,8 @@ def string_at(value: str, path: str) -> str:
 
 
 def year_and_month(date: str, unreadable: str = "NULL") -> str:
+    """The columns `year` and `month` of a date written as text."""
+
     def piece(position: int) -> str:
         text = f"split_part({date}, '-', {position})"
         return rf"TRY_CAST(regexp_extract({text}, '^\s*\+?([0-9]+)\s*$', 1) AS INTEGER)"
@@ -35,6 +37,7 @@ def year_and_month(date: str, unreadable: str = "NULL") -> str:
 
 
 def real_date(text: str) -> str:
+    """The DATE of a calendar day written exactly YYYY-MM-DD, otherwise null."""
     return (
         f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
         f"AND {text} >= '0001' THEN TRY_CAST({text} AS DATE) END"
@@ -47,6 +50,7 @@ def utc(instant: str) -> str:
 
 
 def missing(column: str) -> str:
+    """Whether a value is null or ''."""
     return f"coalesce({column}::VARCHAR, '') = ''"
 
 
@@ -56,10 +60,12 @@ def hundredths(numerator: str, denominator: str) -> str:
 
 
 def parsed_lines(table: str) -> str:
+    """All lines of a table, with `record` set for those that are valid JSON."""
     return f"(SELECT *, CASE WHEN json_valid(line) THEN line END AS record FROM {table})"
 
 
 def line_records(table: str) -> str:
+    """The lines of a table that are JSON objects."""
     return f"(SELECT * FROM {parsed_lines(table)} WHERE json_type(record) = 'OBJECT')"
 
 
@@ -138,6 +144,7 @@ COURT_YEARS = """(
 
 
 def court_report(rows: str) -> str:
+    """The per-court report of any unified rows."""
     return f"""
         SELECT court, jurisdiction, count(*) AS case_count, avg(document_count) AS avg_docs,
             count(DISTINCT year) AS years_active
@@ -145,6 +152,7 @@ def court_report(rows: str) -> str:
 
 
 def coverage_report(rows: str) -> str:
+    """The federal and state coverage of any unified rows."""
     return f"""
         SELECT jurisdiction, source, count(*) AS records, count(DISTINCT court) AS unique_courts,
             {hundredths("sum(document_count)", "count(*)")} AS avg_docs_per_case,

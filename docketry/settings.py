@@ -70,12 +70,16 @@ class StateSettings:
 
 @dataclass(frozen=True)
 class LoggingSettings:
+    """How much the command line logs, and a local file that gets a copy."""
+
     level: str = "INFO"
     log_file: str | None = None
 
 
 @dataclass(frozen=True)
 class Settings:
+    """A whole settings file, with one field per section."""
+
     storage: StorageSettings
     federal: FederalSettings = field(default_factory=FederalSettings)
     state: StateSettings = field(default_factory=StateSettings)

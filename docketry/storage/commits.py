@@ -29,15 +29,20 @@ class CommitLog:
         if entry is None:
             entry = f"{self._markers.count():010d}.{name}.{uuid.uuid4().hex[:12]}"
             write(self.folder / entry)
-            self._markers.create_file(entry)
+            self.mark_done(entry)
         return self.folder / entry
 
+    def mark_done(self, entry: str) -> None:
+        """The one atomic step that makes a written folder count."""
+        self._markers.create_file(entry)
+
     def newest_first(self, name_pattern: str = "*") -> Iterator[Folder]:
         """The committed folders whose names match a glob pattern."""
         for entry in self._markers.names(f"*.{name_pattern}.*", descending=True):
             yield self.folder / entry
 
     def newest(self, name_pattern: str = "*") -> Folder | None:
+        """The first of `newest_first`, if there is any."""
         return next(self.newest_first(name_pattern), None)
 
 

@@ -29,6 +29,10 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def pattern(self) -> str:
         """The path for Spark's readers, which take it for a glob pattern."""
@@ -129,7 +133,7 @@ class Folder:
                     shared.append(relative)
             return shared
 
-        # Every call is a round trip to the file system, so a level's folders are done side by side.
+        # Every call waits for the file system, so a level's folders are done side by side.
         level = [""] if system.exists(origin) else []
         with ThreadPoolExecutor() as pool:
             while level:

@@ -7,42 +7,41 @@ from pyspark.sql import DataFrame
 from docketry.storage.commits import CommitLog
 from docketry.storage.files import Folder
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# In each part, a file that names the earlier parts which still count.
+_EARLIER = "_earlier"
 
 
 class MergedTable:
-    """A snapshot and the batches of changes since, merged when read.
+    """Batches saved as parts, and merged when read.
 
     `merge` reduces rows that share a key to one row of the same columns, and must not depend on
-    how the rows were batched. Every `batches_per_snapshot`-th batch is folded into a new snapshot,
-    which bounds the work of a read. Earlier snapshots stay for readers that still use them.
+    how the rows were batched. Once there are `max_parts` parts, a batch absorbs the recent small
+    ones. A large part is rewritten only when the changes since have grown to half its size.
+    Absorbed parts stay in place for readers that still use them.
     """
 
     def __init__(
-        self,
-        folder: Folder,
-        merge: Callable[[DataFrame], DataFrame],
-        batches_per_snapshot: int = 16,
+        self, folder: Folder, merge: Callable[[DataFrame], DataFrame], max_parts: int = 16
     ):
         self.folder = folder
         self._log = CommitLog(folder)
         self._merge = merge
-        self._batches_per_snapshot = batches_per_snapshot
+        self._max_parts = max_parts
 
     def apply(self, changes: DataFrame, batch_name: str) -> bool:
         """Merge in rows with distinct keys. Returns False if a batch of this name already has."""
         if self._log.newest(batch_name):
             return False
+        parts = self._parts()
+        absorbed = _recent_small(parts) if len(parts) >= self._max_parts else []
+        if absorbed:
+            reader = changes.sparkSession.read.schema(changes.schema)
+            earlier = reader.parquet(*[part.pattern for part in absorbed])
+            changes = self._merge(earlier.unionByName(changes))
 
-        def write(commit: Folder) -> None:
-            parts = self._parts()
-            if not parts:
-                changes.write.parquet((commit / _SNAPSHOT).path)
-            elif len(parts) < self._batches_per_snapshot:
-                changes.write.parquet((commit / _CHANGES).path)
-            else:
-                earlier = changes.sparkSession.read.schema(changes.schema).parquet(*parts)
-                self._merge(earlier.unionByName(changes)).write.parquet((commit / _SNAPSHOT).path)
+        def write(new: Folder) -> None:
+            changes.write.parquet(new.path)
+            new.create_file(_EARLIER, " ".join(part.name for part in parts[len(absorbed) :]))
 
         self._log.commit(batch_name, write)
         return True
@@ -52,13 +51,23 @@ class MergedTable:
         parts = self._parts()
         if not parts:
             raise FileNotFoundError(f"Nothing has been stored at {self.folder} yet.")
-        rows = self.folder.spark.read.parquet(*parts)
+        rows = self.folder.spark.read.parquet(*[part.pattern for part in parts])
         return rows if len(parts) == 1 else self._merge(rows)
 
-    def _parts(self) -> list[str]:
-        parts = []
-        for commit in self._log.newest_first():
-            if (commit / _SNAPSHOT).exists():
-                return [*parts, (commit / _SNAPSHOT).pattern]
-            parts.append((commit / _CHANGES).pattern)
-        return parts
+    def _parts(self) -> list[Folder]:
+        """The parts that count, newest first."""
+        newest = self._log.newest()
+        if newest is None:
+            return []
+        return [newest, *[self.folder / name for name in newest.read_file(_EARLIER).split()]]
+
+
+def _recent_small(parts: list[Folder]) -> list[Folder]:
+    """The newest parts, up to one that is over twice as large as all newer ones together."""
+    newer_bytes = 0
+    for position, part in enumerate(parts):
+        size = part.size()
+        if position and size > 2 * newer_bytes:
+            return parts[:position]
+        newer_bytes += size
+    return parts

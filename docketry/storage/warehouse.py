@@ -21,6 +21,8 @@ from docketry.storage.store import CaseStore
 
 @dataclass(frozen=True)
 class StorageStatus:
+    """Which outputs of a warehouse exist, and where."""
+
     store_exists: bool
     store_path: str
     table_exists: bool

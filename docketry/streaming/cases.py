@@ -24,9 +24,9 @@ from docketry.streaming.runner import start_batches
 class CurrentFederalCases:
     """The newest version of every federal case. A late, older version never replaces a newer."""
 
-    def __init__(self, folder: Folder, batches_per_snapshot: int = 16):
+    def __init__(self, folder: Folder, max_parts: int = 16):
         self._checkpoint = folder / "checkpoint"
-        self._table = MergedTable(folder / "cases", self._merge, batches_per_snapshot)
+        self._table = MergedTable(folder / "cases", self._merge, max_parts)
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Insert or update the cases of a stream of federal lines."""

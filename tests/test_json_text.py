@@ -48,7 +48,7 @@ def expected_reason(text: str) -> str | None:
 
 
 @pytest.mark.parametrize("keys", [{}, {"id": "string", "court": "variant"}], ids=["skip", "decode"])
-def test_damaged_text_is_judged_as_python_judges_it(spark, keys):
+def test_damaged_text_is_rejected_when_python_rejects_it(spark, keys):
     chance = random.Random(3)
     whole = (
         '{"id": 12, "court": {"slug": "a\\n\\u00e9"}, "list": [1.5e3, true, null, {}], "x": "y"}'
@@ -60,8 +60,8 @@ def test_damaged_text_is_judged_as_python_judges_it(spark, keys):
         return whole[:start] + inserted + whole[start + chance.choice([0, 1, 2, 999]) :]
 
     texts = [damaged() for _ in range(3000)]
-    judged = parse_lines(lines(spark, texts), keys).select("line", reject_reason())
-    assert_same_rows(judged, [(text, expected_reason(text)) for text in texts])
+    reasons = parse_lines(lines(spark, texts), keys).select("line", reject_reason())
+    assert_same_rows(reasons, [(text, expected_reason(text)) for text in texts])
 
 
 @few_examples

@@ -108,19 +108,35 @@ def test_a_folder_name_may_look_like_a_pattern(spark, folder):
     assert_same_rows(store.read(), [state_case(1), state_case(2)])
 
 
-def test_a_merged_table_reads_a_bounded_number_of_batches(spark, folder):
-    def merge(amounts):
-        return amounts.groupBy("key").agg(F.sum("amount").alias("amount"))
+def add_up(amounts):
+    return amounts.groupBy("key").agg(F.sum("amount").alias("amount"))
 
-    table = MergedTable(folder, merge, batches_per_snapshot=2)
+
+def test_a_merged_table_reads_a_bounded_number_of_parts(spark, folder):
+    table = MergedTable(folder, add_up, max_parts=2)
     for number in range(5):
-        batch = frame(spark, [(number % 2, 1)], "key int, amount long")
+        batch = frame(spark, [(number % 2, 1)], "key long, amount long")
         assert table.apply(batch, f"batch_{number}")
         assert not table.apply(batch, f"batch_{number}")
         assert len({file.parent for file in local_files(table.read())}) <= 2
     assert_same_rows(table.read(), [(0, 3), (1, 2)])
 
 
+def test_small_batches_do_not_rewrite_a_large_merged_table(spark, folder):
+    def ones(count: int):
+        return spark.range(count, numPartitions=1).selectExpr("id AS key", "1L AS amount")
+
+    table = MergedTable(folder, add_up, max_parts=2)
+    table.apply(ones(50_000), "first")
+    [large] = local_files(table.read())
+    for number, size in enumerate([1, 1, 1, 50_000]):
+        table.apply(ones(size), f"batch_{number}")
+        assert large in local_files(table.read())
+    table.apply(ones(1), "last")
+    assert large not in local_files(table.read())
+    assert_same_rows(table.read().groupBy("amount").count(), [(6, 1), (2, 49_999)])
+
+
 def test_scratch_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_path):
     allow_core_settings = ("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     with session_setting(spark, *allow_core_settings):

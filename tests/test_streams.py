@@ -12,7 +12,7 @@ from docketry.sources.api_pages import page_items
 from docketry.sources.bulk_tree import stream_bulk_tree
 from docketry.sources.landing import Landing, federal_landing_lines, stream_landed_lines
 from docketry.sources.tables import read_cases, stream_parquet, stream_table
-from docketry.storage.files import Folder
+from docketry.storage.commits import CommitLog
 from docketry.storage.store import CaseStore
 from docketry.streaming import cases, ingest, monitors
 from tests.awkward_tables import awkward_tables
@@ -52,7 +52,7 @@ def deliver_in_parts(spark, tmp_path):
                 written = file.stat().st_mtime - part * 31 * 86_400
                 os.utime(file, (written, written))
             if part:
-                with stopping_at(Folder, "create_file", done=part == 2):
+                with stopping_at(CommitLog, "mark_done", done=part == 2):
                     with pytest.raises(StreamingQueryException):
                         run()
             run()
@@ -83,7 +83,7 @@ def test_bulk_files_are_stored_once(spark, folder, deliver_in_parts, awkward_dir
 
 
 def test_a_late_version_never_replaces_a_newer_one(folder, deliver_in_parts, awkward_dir):
-    current = cases.CurrentFederalCases(folder, batches_per_snapshot=2)
+    current = cases.CurrentFederalCases(folder, max_parts=2)
     deliver_in_parts(current.start, "federal_lines")
     assert_matches_sql(current.read(), streams.CURRENT_CASES_SQL, awkward_dir)
 

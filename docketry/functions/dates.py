@@ -56,7 +56,7 @@ def date_kind(text: Column) -> Column:
 
 def first_of_month(text: Column) -> Column:
     """YYYY-MM completed to YYYY-MM-01; any other text as it is."""
-    partial = text.rlike(r"\A[0-9]{4}-[0-9]{2}\z")
+    partial = (F.octet_length(text) == 7) & text.rlike(r"\A[0-9]{4}-[0-9]{2}\z")
     return F.when(partial, F.concat(text, F.lit("-01"))).otherwise(text)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import has_reported_year
-from docketry.functions.values import total
+from docketry.functions.values import has_text, total
 from docketry.operators.lookups import Lookup
 from docketry.operators.normalize import with_state_columns
 from docketry.operators.ordering import TOP_K_LIMIT, first_rows
@@ -107,35 +107,31 @@ def volume_summary(files: DataFrame) -> DataFrame:
 
 
 def repeated_volumes(files: DataFrame) -> DataFrame:
-    """The folders with files whose content an earlier folder of the scan already has.
+    """The folders with cases that an earlier folder of the scan already has.
 
-    A load stores the records of these `copied_files` twice. `is_copy` marks a folder that has no
-    other readable files, and `copied_from` names the folder that has most of the originals.
+    A load stores these `repeated_cases` twice. `repeated_from` names the folder that has most of
+    them first, and `is_copy` marks a folder with no other cases. Only records with an id count.
     """
-    contents = materialize(
-        bulk_tree.case_files(files)
-        .where(F.col("content").isNotNull())
-        .groupBy(F.unhex(F.sha2("content", 256)).alias("digest"), "folder")
-        .agg(F.count("*").alias("files"))
-    )
+    placed = archive_cases(files).where(has_text("case_id")).select("case_id", "folder")
+    placed = materialize(placed.distinct())
     originals = (
-        contents.groupBy("digest")
+        placed.groupBy("case_id")
         .agg(F.min("folder").alias("original"), F.count("*").alias("folders"))
         .where(F.col("folders") > 1)
     )
-    copied = F.when(F.col("original").isNotNull(), F.col("files"))
-    most_copied = F.min(F.when(copied > 0, F.struct(-copied, "original")))
+    repeated = F.when(F.col("original").isNotNull(), F.col("count"))
+    most_repeated = F.min(F.when(repeated > 0, F.struct(-repeated, "original")))
     return (
-        Lookup(originals, "digest")
-        .extend(contents)
+        Lookup(originals, "case_id")
+        .extend(placed)
         .groupBy("folder", F.nullif("original", "folder").alias("original"))
-        .agg(F.sum("files").alias("files"))
+        .count()
         .groupBy("folder")
         .agg(
-            F.sum("files").alias("readable_files"),
-            F.sum(copied).alias("copied_files"),
-            most_copied["original"].alias("copied_from"),
+            F.sum("count").alias("cases"),
+            F.sum(repeated).alias("repeated_cases"),
+            most_repeated["original"].alias("repeated_from"),
         )
-        .where(F.col("copied_files") > 0)
-        .withColumn("is_copy", F.col("copied_files") == F.col("readable_files"))
+        .where(F.col("repeated_cases") > 0)
+        .withColumn("is_copy", F.col("repeated_cases") == F.col("cases"))
     )

@@ -1,6 +1,8 @@
 """The activity and coverage of courts."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import decade, has_reported_year
@@ -113,3 +115,15 @@ def federal_court_coverage(
 def configured_courts(court_list: DataFrame) -> DataFrame:
     """The `court` of each entry of the federal court list that pulls ask for."""
     return court_list.where("configured").select("court")
+
+
+def list_courts(spark: SparkSession, slugs: Sequence[str]) -> DataFrame:
+    """A federal court list of just the configured courts, with the tiers their slugs imply."""
+    tier = (
+        F.when(F.col("court") == "scotus", "supreme")
+        .when(F.col("court").rlike(r"\Aca([0-9]+|dc|fc)\z"), "circuit")
+        .otherwise("district")
+    )
+    court = F.explode(F.lit(sorted(set(slugs))).cast("array<string>")).alias("court")
+    details = {"short_name": F.lit(None).cast("string"), "tier": tier, "configured": F.lit(True)}
+    return spark.range(1, numPartitions=1).select(court).withColumns(details)

@@ -54,19 +54,23 @@ def monthly_trend(cases: DataFrame) -> DataFrame:
     )
 
 
-def monthly_outliers(cases: DataFrame, factor: float = 2) -> DataFrame:
-    """The months that are a 'spike' or a 'dip' against the median month of their source and year.
+def monthly_outliers(cases: DataFrame, factor: float = 1.5) -> DataFrame:
+    """The months that are a 'spike' or a 'dip', which point to backfills and outages.
 
-    These point to backfills and outages. A month must be off by `factor`, and by more than three
-    standard deviations of counting noise, so that thin years raise no alarms.
+    The `expected_count` is the median month of the source's year, times the ratio to it that this
+    calendar month has in the median year. A month must be off by `factor`, and by more than three
+    standard deviations of counting noise. Years that are mostly empty raise no alarms.
     """
-    count, typical = F.col("case_count"), F.col("typical_count")
-    kind = F.when(count > typical * factor, "spike").when(count * factor < typical, "dip")
+    count, level, expected = F.col("case_count"), F.col("level"), F.col("expected_count")
+    season = F.median(count / level).over(Window.partitionBy("source", "month"))
+    kind = F.when(count > expected * factor, "spike").when(count * factor < expected, "dip")
     return (
         monthly_trend(cases)
-        .withColumn("typical_count", F.median(count).over(Window.partitionBy("source", "year")))
-        .where(kind.isNotNull() & (F.pow(count - typical, 2) > 9 * (count + typical)))
-        .select("source", "year", "month", count, typical, kind.alias("kind"))
+        .withColumn("level", F.median(count).over(Window.partitionBy("source", "year")))
+        .where(level > 0)
+        .withColumn("expected_count", F.round(level * season, 6))
+        .where(kind.isNotNull() & (F.pow(count - expected, 2) > 9 * (count + expected)))
+        .select("source", "year", "month", count, expected, kind.alias("kind"))
     )
 
 

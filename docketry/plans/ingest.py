@@ -18,7 +18,7 @@ from docketry.sources import api_pages, bulk_tree, landing
 from docketry.sources.rejects import split_rejects
 from docketry.storage.csv_files import read_csv, write_csv
 from docketry.storage.files import Folder, unique_name
-from docketry.storage.parquet_files import save_table
+from docketry.storage.parquet_files import save_packed
 from docketry.storage.scratch import ScratchTable
 from docketry.storage.store import CaseStore
 from docketry.storage.warehouse import Warehouse
@@ -70,7 +70,7 @@ def replay_landing(
             [
                 lambda: validate(cases, "replay"),
                 lambda: store.create(cases),
-                lambda: save_table(unreadable, rejects),
+                lambda: save_packed(unreadable, rejects),
             ],
         )
     return checked

@@ -16,7 +16,7 @@ from docketry.session import run_together
 from docketry.sources.rejects import split_rejects
 from docketry.storage.commits import CommitLog
 from docketry.storage.files import Folder, unique_name
-from docketry.storage.parquet_files import save_table
+from docketry.storage.parquet_files import save_packed, save_table
 from docketry.storage.scratch import ScratchTable, materialize
 from docketry.storage.store import CaseStore
 
@@ -42,7 +42,7 @@ def upsert_federal(
             stored.sparkSession,
             [
                 lambda: merged.create(merges.upsert_federal(stored, sightings)),
-                lambda: save_table(unusable, rejects),
+                lambda: save_packed(unusable, rejects),
             ],
         )
     return merged.read()
@@ -87,12 +87,13 @@ def refresh_partitions(store: CaseStore, batch: DataFrame) -> DataFrame:
 
 
 def compact(stored: DataFrame, target: CaseStore) -> DataFrame:
-    """Write each distinct stored row once to the new store `target`.
+    """Write each distinct stored row once to `target`: a new store, or the one they come from.
 
     Returns those rows with the number of `copies` that there were of each.
     """
     distinct = materialize(count_copies(stored))
-    target.create(distinct)
+    write = target.replace_partitions if target.exists() else target.create
+    write(distinct)
     log.info("Compacted %d rows to %d", *distinct.select(total("copies"), F.count("*")).first())
     return distinct
 

@@ -5,16 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.plans import analytics, ingest, pulls, verification
+from docketry.operators.courts import list_courts
+from docketry.plans import analytics, ingest, maintenance, pulls, verification
 from docketry.plans.ingest import LoadReport
 from docketry.plans.verification import Validation
-from docketry.schema import SOURCES
+from docketry.schema import FEDERAL_SOURCE, SOURCES, STATE_SOURCE
 from docketry.settings import Settings, parse_settings
 from docketry.sources.api_fetch import first_requests
 from docketry.sources.bulk_tree import read_bulk_tree
 from docketry.sources.landing import read_landed_lines
 from docketry.sources.tables import FILES_SCHEMA, no_rows
+from docketry.storage.commits import replace_subfolders
 from docketry.storage.files import Folder, unique_name
+from docketry.storage.parquet_files import save_packed
 from docketry.storage.warehouse import StorageStatus, Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,6 +72,34 @@ def replay_landing(spark: SparkSession, settings: Settings) -> Validation:
     return ingest.replay_landing(*landed, warehouse.store, rejects)
 
 
+def compact_store(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Remove the exact copies that reruns have appended to the store."""
+    store = Warehouse(spark, settings.storage).store
+    return maintenance.compact(store.read(), store)
+
+
+def publish_tables(spark: SparkSession, settings: Settings) -> str:
+    """Put the raw inputs beside the store as tables, making a data folder for the jobs."""
+    warehouse, federal, state = Warehouse(spark, settings.storage), settings.federal, settings.state
+    tables = {
+        "federal_lines": read_landed_lines(warehouse.raw / FEDERAL_SOURCE),
+        "state_lines": read_landed_lines(warehouse.raw / STATE_SOURCE),
+        "federal_courts": list_courts(spark, federal.courts),
+    }
+    if federal.pages and Folder(spark, federal.pages).exists():
+        tables["federal_pages"] = pulls.read_responses(Folder(spark, federal.pages))
+    if state.bulk_dir or state.files:
+        tables["state_files"] = _archive(spark, settings)
+
+    def write(new: Folder) -> None:
+        for name, rows in tables.items():
+            save_packed(rows, new / name)
+
+    replace_subfolders(warehouse.tables, write)
+    log.info("Published %s in %s", ", ".join(tables), warehouse.tables)
+    return warehouse.tables.path
+
+
 def verify_store(spark: SparkSession, settings: Settings) -> dict:
     """Read the store back and summarise it."""
     cases = verification.read_or_warn(Warehouse(spark, settings.storage).store)
@@ -86,9 +117,11 @@ MODES: dict[str, Callable[[SparkSession, Settings], object]] = {
     "cl": load_federal,
     "cap": load_state,
     "full": load_both,
-    "replay": replay_landing,
     "verify": verify_store,
     "spark": analyse_store,
+    "replay": replay_landing,
+    "compact": compact_store,
+    "tables": publish_tables,
 }
 
 

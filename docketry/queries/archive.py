@@ -6,7 +6,7 @@ from docketry.operators import archive
 from docketry.queries import shared_sql as sql
 from docketry.sources.bulk_tree import bulk_rejects
 from docketry.sources.tables import read_table
-from docketry.storage.parquet_files import save_table
+from docketry.storage.parquet_files import save_packed
 from docketry.storage.scratch import new_run_folder
 
 _SCANNED = f"""(
@@ -37,7 +37,7 @@ FIRST_RECORDS_SQL = f"""
 def state_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the files and items that a load has to skip, so that they can be fetched again."""
     rejects = bulk_rejects(read_table(spark, data_dir, "state_files"))
-    return save_table(rejects, new_run_folder(spark, "bulk_rejects"))
+    return save_packed(rejects, new_run_folder(spark, "bulk_rejects"))
 
 
 BULK_REJECTS_SQL = f"""
@@ -89,12 +89,12 @@ def repeated_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPEATED_VOLUMES_SQL = f"""
-    SELECT folder, sum(files)::BIGINT AS readable_files,
-        (sum(files) FILTER (original < folder))::BIGINT AS copied_files,
-        first(original ORDER BY files DESC, original) FILTER (original < folder) AS copied_from,
+    SELECT folder, sum(ids)::BIGINT AS cases,
+        (sum(ids) FILTER (original < folder))::BIGINT AS repeated_cases,
+        first(original ORDER BY ids DESC, original) FILTER (original < folder) AS repeated_from,
         bool_and(original < folder) AS is_copy
-    FROM (SELECT folder, original, count(*) AS files
-          FROM (SELECT folder, min(folder) OVER (PARTITION BY content) AS original
-                FROM {sql.CASE_FILES} WHERE content IS NOT NULL)
+    FROM (SELECT folder, original, count(DISTINCT case_id) AS ids
+          FROM (SELECT folder, case_id, min(folder) OVER (PARTITION BY case_id) AS original
+                FROM {sql.ARCHIVE_ROWS} WHERE case_id <> '')
           GROUP BY ALL)
     GROUP BY folder HAVING bool_or(original < folder)"""

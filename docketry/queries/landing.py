@@ -11,7 +11,7 @@ from docketry.sources import landing
 from docketry.sources.api_pages import page_items
 from docketry.sources.bulk_tree import checked_items
 from docketry.sources.tables import read_cases, read_lines, read_table
-from docketry.storage.parquet_files import save_table
+from docketry.storage.parquet_files import save_packed
 from docketry.storage.scratch import new_run_folder
 
 _ALL_LINES = f"""(
@@ -54,7 +54,7 @@ def _land(lines: DataFrame, **tags: str) -> DataFrame:
 def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the landed lines that are no records, each with the reason."""
     rejected = landing.rejected_lines(landing.both_sources(*read_lines(spark, data_dir)))
-    return save_table(
+    return save_packed(
         rejected.select("source", "line_id", "file_name", "reason", "line"),
         new_run_folder(spark, "landing_rejects"),
     )

@@ -10,7 +10,7 @@ from docketry.queries import shared_sql as sql
 from docketry.queries.outputs import new_warehouse, storage_below
 from docketry.schema import CASE_TABLE, SOURCES
 from docketry.settings import FederalSettings, Settings, StateSettings
-from docketry.sources.tables import read_lines, read_table, table_path
+from docketry.sources.tables import find_table, read_lines, read_table
 from docketry.storage.scratch import new_run_folder
 from docketry.storage.store import CaseStore
 from docketry.storage.warehouse import Warehouse
@@ -57,8 +57,8 @@ def ingest_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "modes")
     chosen = Settings(
         storage=storage_below(folder),
-        federal=FederalSettings(pages=table_path(data_dir, "federal_pages")),
-        state=StateSettings(files=table_path(data_dir, "state_files")),
+        federal=FederalSettings(pages=find_table(spark, data_dir, "federal_pages").path),
+        state=StateSettings(files=find_table(spark, data_dir, "state_files").path),
     )
     folder.create_file("settings.json", chosen.to_json())
     settings = modes.load_settings(spark, f"{folder}/settings.json")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.schema import CASE_TABLE
 from docketry.settings import StorageSettings
-from docketry.sources.tables import table_path
+from docketry.sources.tables import find_table
 from docketry.storage.files import Folder, unique_name
 from docketry.storage.scratch import new_run_folder
 from docketry.storage.store import CaseStore
@@ -13,7 +13,7 @@ from docketry.storage.warehouse import Warehouse
 
 def given_store(spark: SparkSession, data_dir: str) -> CaseStore:
     """The store of a data folder, which may be missing."""
-    return CaseStore(Folder(spark, table_path(data_dir, CASE_TABLE)))
+    return CaseStore(find_table(spark, data_dir, CASE_TABLE))
 
 
 def storage_below(folder: Folder, rerun: str = "append") -> StorageSettings:

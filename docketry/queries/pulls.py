@@ -10,7 +10,7 @@ from docketry.schema import FEDERAL_SOURCE
 from docketry.settings import FederalSettings
 from docketry.sources.api_pages import page_rejects
 from docketry.sources.tables import read_cases, read_table
-from docketry.storage.parquet_files import save_table
+from docketry.storage.parquet_files import save_packed, save_table
 from docketry.storage.scratch import new_run_folder
 
 _ID_NUMBER = "CASE WHEN regexp_full_match(case_id, '[0-9]{1,18}') THEN case_id::BIGINT END"
@@ -137,7 +137,7 @@ ACCESS_CHECK_SQL = f"""
 def federal_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the responses and page items that a load has to skip, each with the reason."""
     rejects = page_rejects(read_table(spark, data_dir, "federal_pages"))
-    return save_table(rejects, new_run_folder(spark, "page_rejects"))
+    return save_packed(rejects, new_run_folder(spark, "page_rejects"))
 
 
 PAGE_REJECTS_SQL = f"""

@@ -17,7 +17,7 @@ from docketry.schema import (
     SOURCES,
     STATE_SOURCE,
 )
-from docketry.sources.tables import read_cases, read_lines, table_path
+from docketry.sources.tables import find_table, read_cases, read_lines
 from docketry.storage.scratch import new_run_folder
 
 
@@ -39,9 +39,9 @@ _VALIDATED_TABLES = (CASE_TABLE, "federal_pages", "state_files")
 
 def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the store and both raw inputs for the required columns; only the store has them."""
+    paths = {name: find_table(spark, data_dir, name).pattern for name in _VALIDATED_TABLES}
     checks = [
-        validation.validate_schema(spark.read.parquet(table_path(data_dir, name)), name)
-        for name in _VALIDATED_TABLES
+        validation.validate_schema(spark.read.parquet(path), name) for name, path in paths.items()
     ]
     return reduce(DataFrame.union, checks)
 

@@ -42,17 +42,22 @@ MONTHLY_TREND_SQL = """
 
 
 def monthly_volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the months with far more or far fewer cases than is usual for their year."""
+    """Find the months with far more or far fewer cases than their year and season suggest."""
     return trends.monthly_outliers(read_cases(spark, data_dir))
 
 
 MONTHLY_OUTLIERS_SQL = f"""
-    SELECT source, year, month, case_count, typical_count,
-        if(case_count > typical_count, 'spike', 'dip') AS kind
-    FROM (SELECT *, median(case_count) OVER (PARTITION BY source, year) AS typical_count
-          FROM ({MONTHLY_TREND_SQL}))
-    WHERE greatest(case_count, typical_count) > 2 * least(case_count, typical_count)
-        AND abs(case_count - typical_count) > 3 * sqrt(case_count + typical_count)"""
+    WITH months AS ({MONTHLY_TREND_SQL}),
+    years AS (
+        SELECT source, year, median(case_count) AS usual FROM months GROUP BY ALL HAVING usual > 0),
+    seasons AS (
+        SELECT source, month, median(case_count / usual) AS ratio
+        FROM months JOIN years USING (source, year) GROUP BY ALL)
+    SELECT source, year, month, case_count, round(usual * ratio, 6) AS expected_count,
+        if(case_count > expected_count, 'spike', 'dip') AS kind
+    FROM months JOIN years USING (source, year) JOIN seasons USING (source, month)
+    WHERE greatest(case_count, expected_count) > 1.5 * least(case_count, expected_count)
+        AND abs(case_count - expected_count) > 3 * sqrt(case_count + expected_count)"""
 
 
 def document_volume_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from docketry.functions import json_text
 from docketry.schema import FEDERAL_SOURCE, STATE_SOURCE
-from docketry.sources.tables import reading_by_pattern, stream_reader
+from docketry.sources.tables import LINES_SCHEMA, no_rows, reading_by_pattern, stream_reader
 from docketry.storage.files import Folder
 
 # The provenance keys that a load adds to each record.
@@ -67,8 +67,9 @@ class Landing:
 
     def _read(self, kind: str) -> DataFrame:
         part = self.folder / f"kind={kind}"
-        paths = [part.pattern] if part.exists() else []
-        return self.folder.spark.read.schema("line string").text(paths)
+        if not part.exists():
+            return no_rows(part.spark, "line string")
+        return part.spark.read.schema("line string").text(part.pattern)
 
 
 def read_landed_lines(source_folder: Folder) -> DataFrame:
@@ -79,6 +80,8 @@ def read_landed_lines(source_folder: Folder) -> DataFrame:
     ties between versions, is a hash of the name and the line.
     """
     patterns = [pattern for pattern in _LANDED if source_folder.count(pattern)]
+    if not patterns:
+        return no_rows(source_folder.spark, LINES_SCHEMA)
     paths = [f"{source_folder.pattern}/{pattern}" for pattern in patterns]
     with reading_by_pattern(source_folder.spark):
         return _scan_lines(source_folder.spark.read, paths)

@@ -30,12 +30,19 @@ TABLE_SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The usual place of a table in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    """Where a table is. Its name may lack the ending, as that of a warehouse's store does."""
+    usual, bare = Folder(spark, table_path(data_dir, name)), Folder(spark, data_dir) / name
+    return bare if not usual.exists() and bare.exists() else usual
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table with its declared schema."""
-    return Folder(spark, table_path(data_dir, name)).read_parquet(TABLE_SCHEMAS[name])
+    return find_table(spark, data_dir, name).read_parquet(TABLE_SCHEMAS[name])
 
 
 def read_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +66,7 @@ def stream_reader(spark: SparkSession, bytes_per_batch: int = 256 << 30) -> Data
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream."""
-    return stream_parquet(Folder(spark, table_path(data_dir, name)), TABLE_SCHEMAS[name])
+    return stream_parquet(find_table(spark, data_dir, name), TABLE_SCHEMAS[name])
 
 
 def stream_parquet(table: Folder, schema: StructType | str) -> DataFrame:

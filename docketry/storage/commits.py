@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 from docketry.storage.files import Folder, unique_name
 
-Writer = Callable[[Folder], None]
+Writer = Callable[[Folder], object]
 
 
 class CommitLog:

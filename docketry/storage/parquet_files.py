@@ -12,7 +12,11 @@ def save_table(rows: DataFrame, folder: Folder) -> DataFrame:
     return folder.read_parquet(rows.schema)
 
 
+def save_packed(rows: DataFrame, folder: Folder) -> DataFrame:
+    """`save_table` for rows that are spread thinly, which would give a tiny file per task."""
+    return save_table(rows.hint("rebalance"), folder)
+
+
 def append_once(rows: DataFrame, folder: Folder, load_name: str) -> None:
     """Add rows to a table unless a load of this name has, even if that one was interrupted."""
-    compact = rows.hint("rebalance")
-    Loads(folder).append(load_name, lambda load: compact.write.parquet((load / Loads.ROWS).path))
+    Loads(folder).append(load_name, lambda load: save_packed(rows, load / Loads.ROWS))

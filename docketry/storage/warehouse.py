@@ -2,6 +2,7 @@
 
     <raw_dir>/<source>/<run>/                    landed JSON lines and rejects
     <processed_dir>/parquet/court_metadata/      the store
+    <processed_dir>/parquet/<name>/              the other tables of the ready-made jobs
     <processed_dir>/csv/<source>_<time>_<id>/    one flat export per load
     <processed_dir>/table/<table>/               the files of the SQL table
     <processed_dir>/analytics/<report>/          the saved reports
@@ -39,7 +40,8 @@ class Warehouse:
         self.settings = settings
         processed = Folder(spark, settings.processed_dir)
         self.raw = Folder(spark, settings.raw_dir)
-        self.store = CaseStore(processed / "parquet" / CASE_TABLE, settings.partition_cols)
+        self.tables = processed / "parquet"
+        self.store = CaseStore(self.tables / CASE_TABLE, settings.partition_cols)
         self.exports = processed / "csv"
         self.table = SqlTable(settings.table, processed / "table" / settings.table)
         self.reports = processed / "analytics"

@@ -76,7 +76,7 @@ def test_a_missing_archive_is_only_a_warning(folder, caplog):
 
 
 def test_whole_and_partial_copies_of_a_volume_are_found(spark):
-    ids = {"vol1": [1, 2], "vol1-copy": [1, 2], "vol2": [2, 3], "vol3": [4, 4]}
+    ids = {"vol1": [1, 2, ""], "vol1-copy": [1, 2], "vol2": [2, 3], "vol3": [4, 4, ""]}
     contents = {
         f"{volume}/json/{place}.json": {"id": case_id}
         for volume, case_ids in ids.items()

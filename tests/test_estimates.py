@@ -119,11 +119,18 @@ def test_the_forecast_never_sees_the_year_that_it_predicts(spark, sample_dir):
     assert sorted(rows(with_future)) == sorted(rows(without))
 
 
-def test_a_backfill_and_an_outage_stand_out(spark):
-    volumes = [40, 44, 200, 38, 0, 41, 60]
-    cases = [federal_case(month=month) for month, n in enumerate(volumes, 1) for _ in range(n)]
-    outliers = monthly_outliers(frame(spark, cases)).select("month", "typical_count", "kind")
-    assert_same_rows(outliers, [(3, 41.0, "spike"), (5, 41.0, "dip")])
+def test_a_backfill_and_an_outage_stand_out_but_a_yearly_peak_does_not(spark):
+    years = {2020: [40, 40, 120, 40, 40], 2021: [40, 90, 120, 40, 40], 2022: [40, 40, 120, 0, 40]}
+    cases = [
+        federal_case(year=year, month=month)
+        for year, volumes in years.items()
+        for month, volume in enumerate(volumes + [40] * 7, 1)
+        for _ in range(volume)
+    ]
+    assert_same_rows(
+        monthly_outliers(frame(spark, cases)).drop("source"),
+        [(2021, 2, 90, 40.0, "spike"), (2022, 4, 0, 40.0, "dip")],
+    )
 
 
 def test_every_distinct_state_case_gets_a_year_within_the_known_range(spark, data_dir):

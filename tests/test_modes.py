@@ -7,6 +7,7 @@ import pytest
 
 from docketry import cli
 from docketry.plans.modes import load_settings, run_mode
+from docketry.queries.catalog import all_jobs
 from docketry.schema import FEDERAL_SOURCE, STATE_SOURCE
 from docketry.settings import parse_settings
 from docketry.storage.files import unique_name
@@ -98,6 +99,35 @@ def test_a_replay_rebuilds_the_store_from_the_landing_files(spark, config):
     )
 
 
+def test_compacting_undoes_a_rerun(spark, config):
+    settings = load_settings(spark, str(config))
+    for mode in ("cap", "cap", "compact"):
+        run_mode(spark, mode, settings)
+    stored = Warehouse(spark, settings.storage).store.read()
+    assert_same_rows(stored, [state_case(1), state_case(2, case_name=None)])
+
+
+def test_the_ready_made_jobs_run_on_a_warehouses_own_tables(spark, config):
+    text = config.read_text().replace("[federal]", '[federal]\ncourts = ["ca1", "cand", "scotus"]')
+    settings = parse_settings(text, config.name)
+    run_mode(spark, "tables", settings)
+    run_mode(spark, "full", settings)
+    data_dir = run_mode(spark, "tables", settings)
+
+    def run(job: str, *columns: str):
+        return all_jobs()[job](spark, data_dir).select(*columns)
+
+    assert rows(run("landing_store_reconcile", "status")) == [("matched",)] * 3
+    assert rows(run("state_rejects", "file_path")) == [("json/b.json",)]
+    assert rows(run("federal_rejects", "reason")) == [("timeout",)]
+    assert rows(run("landing_delays", "late")) == [(False,)] * 2
+    assert_same_rows(run("stream_court_activity", "last_year"), [(1850,), (2020,)])
+    assert_same_rows(
+        run("federal_court_coverage", "court", "tier", "case_count"),
+        [("ca1", "circuit", 1), ("cand", "district", 0), ("scotus", "supreme", 0)],
+    )
+
+
 def test_a_trial_run_loads_only_the_first_records(spark, config):
     settings = parse_settings(config.read_text() + "limit = 1", config.name)
     run_mode(spark, "cap", settings)

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions import variants
@@ -67,6 +67,21 @@ def merged_courts(cases: DataFrame, alias_groups: DataFrame) -> DataFrame:
     )
 
 
+def label_variants(cases: DataFrame) -> DataFrame:
+    """Stored courts that differ from a commoner `usual_label` only in case or outer spaces.
+
+    Reports count each as a court of its own. Between equally common spellings the smaller one wins.
+    """
+    spellings = (
+        cases.where(has_text("court"))
+        .groupBy("source", "court")
+        .agg(F.count("*").alias("case_count"))
+    )
+    alike = Window.partitionBy("source", F.lower(F.trim("court")))
+    usual = F.first("court").over(alike.orderBy(F.desc("case_count"), "court"))
+    return spellings.withColumn("usual_label", usual).where(F.col("court") != F.col("usual_label"))
+
+
 def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each `node` a `component` that it shares with all nodes that edges (a, b) connect.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions import json_text, variants
-from docketry.functions.dates import date_part, with_year_month
+from docketry.functions.dates import date_part, decade, has_reported_year, with_year_month
 from docketry.operators.normalize import with_federal_columns, with_state_columns
 from docketry.sources.landing import both_sources, is_record, parse_lines
 
@@ -106,3 +106,24 @@ def document_count_audit(state_lines: DataFrame) -> DataFrame:
             F.count_if(nested > counted).alias("undercounted"),
         )
     )
+
+
+def opinion_types(state_lines: DataFrame) -> DataFrame:
+    """The state opinions of each decade by their `type`, with their share of that decade's.
+
+    Opinions are taken from the top level of a record or, if there are none, from its case body.
+    Undated records have a null decade, and opinions that name no type a null `opinion_type`.
+    """
+    shape = "array<struct<type:variant>>"
+    top_level = F.try_variant_get("record.opinions", "$", shape)
+    in_body = F.try_variant_get("record.casebody", "$.opinions", shape)
+    has_top_level = variants.array_length(F.col("record.opinions")) > 0
+    opinions = F.when(has_top_level, top_level).otherwise(in_body)
+    decade_total = F.sum("opinions").over(Window.partitionBy("decade"))
+    return (
+        with_state_columns(state_lines, casebody="variant")
+        .select(F.when(has_reported_year(), decade()).alias("decade"), F.inline(opinions))
+        .groupBy("decade", variants.non_empty_string(F.col("type")).alias("opinion_type"))
+        .agg(F.count("*").alias("opinions"))
+        .withColumn("share", F.col("opinions") / decade_total)
+    )

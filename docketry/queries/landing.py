@@ -154,6 +154,22 @@ DOCUMENT_COUNT_AUDIT_SQL = f"""
     GROUP BY court"""
 
 
+def opinion_types_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the state documents of each decade down into majority opinions, dissents and others."""
+    return raw_profiles.opinion_types(read_table(spark, data_dir, "state_lines"))
+
+
+OPINION_TYPES_SQL = f"""
+    SELECT *, opinions / sum(opinions) OVER (PARTITION BY decade) AS share FROM (
+        SELECT CASE WHEN year > 1800 THEN (year - year % 10)::BIGINT END AS decade,
+            {sql.string_at("opinion", "type")} AS opinion_type, count(*) AS opinions
+        FROM (SELECT year, unnest(if(json_array_length(record, '$.opinions') > 0,
+                  json_extract(record, '$.opinions[*]'),
+                  json_extract(record, '$.casebody.opinions[*]'))) AS opinion
+              FROM {sql.STATE_LINE_ROWS})
+        GROUP BY ALL)"""
+
+
 def court_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the labels of each state court, which the unified table counts as separate courts."""
     return aliases.court_alias_groups(read_table(spark, data_dir, "state_lines"))

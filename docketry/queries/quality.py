@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.operators import normalize, quality, repeats, validation
+from docketry.operators import aliases, normalize, quality, repeats, validation
 from docketry.plans import maintenance, verification
 from docketry.queries import shared_sql as sql
 from docketry.queries.outputs import given_store
@@ -174,6 +174,22 @@ CROSS_SOURCE_ID_OVERLAP_SQL = f"""
     WHERE case_id <> ''"""
 
 
+def court_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored courts that are only another court's label in other case or spacing."""
+    return aliases.label_variants(read_cases(spark, data_dir))
+
+
+LABEL_VARIANTS_SQL = """
+    WITH spellings AS (
+        SELECT source, court, lower(trim(court, ' ')) AS folded, count(*) AS case_count
+        FROM court_metadata WHERE court <> '' GROUP BY ALL)
+    SELECT source, court, case_count, usual_label
+    FROM spellings JOIN (
+        SELECT source, folded, first(court ORDER BY case_count DESC, court) AS usual_label
+        FROM spellings GROUP BY ALL) USING (source, folded)
+    WHERE court <> usual_label"""
+
+
 def landing_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every landed case whether the store has it, and with the landed values."""
     landed = normalize.normalize_landed(*read_lines(spark, data_dir))

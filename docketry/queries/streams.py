@@ -22,6 +22,9 @@ def stream_federal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_or_warn(store)
 
 
+STREAMED_FEDERAL_CASES_SQL = f"SELECT {sql.COLUMNS} FROM {sql.FEDERAL_LINE_ROWS}"
+
+
 def stream_state_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bulk files into a new store, and return the store."""
     folder = new_run_folder(spark, "state_stream")
@@ -32,6 +35,9 @@ def stream_state_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_or_warn(store)
 
 
+STREAMED_STATE_CASES_SQL = f"SELECT {sql.COLUMNS} FROM {sql.ARCHIVE_ROWS}"
+
+
 def stream_federal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the federal lines into a table of each case's newest version, and return it."""
     current = cases.CurrentFederalCases(new_run_folder(spark, "current_cases"))

@@ -103,7 +103,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         )
 
     def state_record() -> dict:
-        labels = [ABSENT, 5, *COURTS]
+        labels, dissent = [ABSENT, 5, *COURTS], {"type": "dissent"}
         described = record(slug=labels, name=[*labels, "High Court"])
         return record(
             id=[ABSENT, None, *range(8, 20), *IDS],
@@ -111,8 +111,8 @@ def awkward_tables() -> dict[str, list[dict]]:
             decision_date=[ABSENT, ABSENT, 1850, 1850.0, "1855-07-01T00:00:00", *DATES],
             date=[ABSENT, None, "1860-06"],
             court=[described, described, described, ABSENT, None, "high", '{"slug": "x"}', [1]],
-            opinions=[ABSENT, None, [], [{}], [{}, None, 3], {"a": 1, "b": 2}, "[1, 2]"],
-            casebody=[ABSENT, None, "text", {"opinions": [1, 2]}, {"opinions": {"a": 1}}],
+            opinions=[ABSENT, None, [], [{}], [dissent, None, 3], {"a": 1, "b": 2}, "[1, 2]"],
+            casebody=[ABSENT, None, "text", {"opinions": [1, dissent]}, {"opinions": {"a": 1}}],
             _source=[ABSENT, ABSENT, "stale"],
         )
 

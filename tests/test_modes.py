@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from docketry import cli
-from docketry.plans.modes import load_settings, run_mode
+from docketry.plans.modes import MODES, load_settings, run_mode
 from docketry.queries.catalog import all_jobs
 from docketry.schema import FEDERAL_SOURCE, STATE_SOURCE
 from docketry.settings import parse_settings
@@ -159,6 +159,11 @@ def test_the_command_line_lists_and_runs_jobs(spark, command_line, tmp_path, cap
     assert rows(spark.read.parquet(str(tmp_path / "result"))) == [(STATE_SOURCE, 1)]
 
 
+def test_the_readme_names_every_job_and_mode():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in (*all_jobs(), *MODES) if f"`{name}`" not in readme] == []
+
+
 def test_the_example_settings_survive_a_round_trip_through_json():
     example = Path(__file__).parent.parent / "settings.example.toml"
     settings = parse_settings(example.read_text(), example.name)

@@ -83,8 +83,8 @@ STATEMENTS = {
     trends.court_coverage_gaps: trends.COURT_COVERAGE_GAPS_SQL,
     trends.federal_court_coverage: trends.FEDERAL_COURT_COVERAGE_SQL,
     trends.filing_lag_by_court: trends.FILING_LAG_BY_COURT_SQL,
-    streams.stream_federal_ingest: landing.FEDERAL_CASES_SQL,
-    streams.stream_state_ingest: loads.ARCHIVE_CASES_SQL,
+    streams.stream_federal_ingest: streams.STREAMED_FEDERAL_CASES_SQL,
+    streams.stream_state_ingest: streams.STREAMED_STATE_CASES_SQL,
     streams.stream_federal_upsert: streams.CURRENT_CASES_SQL,
     streams.stream_new_cases: streams.NEW_CASES_SQL,
     streams.stream_court_activity: streams.COURT_ACTIVITY_SQL,
@@ -99,6 +99,8 @@ STATEMENTS = {
     archive.repeated_volumes: archive.REPEATED_VOLUMES_SQL,
     trends.monthly_volume_outliers: trends.MONTHLY_OUTLIERS_SQL,
     maintenance.federal_field_changes: maintenance.FIELD_CHANGES_SQL,
+    quality.court_label_variants: quality.LABEL_VARIANTS_SQL,
+    landing.opinion_types_by_decade: landing.OPINION_TYPES_SQL,
 }
 
 

@@ -53,6 +53,14 @@ def parse_value(text: Column) -> Column:
     return _parse(text, "variant", _SEAL, lambda end: end.try_cast("string"))
 
 
+def plain_digits(value: Column, text: Column) -> Column:
+    """24739438.0 for a number in `text` that was parsed to the `value` 2.4739438E7; else null."""
+    has_exponent = value.contains("E") & value.rlike(r"\A-?\d\.\d+E\d+\z")
+    is_string = text.contains(F.concat(value, F.lit('"')))
+    plain = F.regexp_replace(value.try_cast("decimal(38,10)").cast("string"), r"(?<=\d)0+\z", "")
+    return F.when(has_exponent & ~is_string, plain)
+
+
 def has_key(text: Column, *keys: str) -> Column:
     """Whether the object `text` has any of the top-level ASCII `keys`, even one that holds null."""
     # Searching first spares most texts a second parse. A key can also be spelt with escapes.

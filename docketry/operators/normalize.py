@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from docketry import schema
 from docketry.functions import variants
 from docketry.functions.dates import date_part, first_of_month, with_year_month
-from docketry.sources.landing import COURT_TAG, is_record, key_text, parse_lines, reject_reason
+from docketry.sources.landing import (
+    COURT_TAG,
+    id_text,
+    is_record,
+    key_text,
+    parse_lines,
+    reject_reason,
+)
 from docketry.sources.rejects import reject
 
 _FEDERAL_KEYS = {
@@ -71,7 +78,7 @@ def with_federal_columns(lines: DataFrame, **more_keys: str) -> DataFrame:
 
     rows = parse_lines(lines, _FEDERAL_KEYS | more_keys).withColumns(
         {
-            "case_id": key_text("id"),
+            "case_id": id_text(),
             "court": key_text(COURT_TAG),
             "jurisdiction": F.lit(schema.FEDERAL_JURISDICTION),
             "filing_date": date("date_created"),
@@ -93,7 +100,7 @@ def with_state_columns(lines: DataFrame, **more_keys: str) -> DataFrame:
     opinions = variants.array_length(F.col("record.opinions"))
     rows = parse_lines(lines, _STATE_KEYS | more_keys).withColumns(
         {
-            "case_id": key_text("id"),
+            "case_id": id_text(),
             "court": variants.members(F.col("record.court"), "slug", "name"),
             "jurisdiction": F.lit(schema.STATE_JURISDICTION),
             "filing_date": date_part(key_text("decision_date", if_absent=key_text("date"))),

@@ -44,7 +44,7 @@ def _land(lines: DataFrame, **tags: str) -> DataFrame:
     landed.write(lines)
     parsed = landing.parse_lines(landed.lines(), dict.fromkeys(("id", *tags.values()), "string"))
     return parsed.select(
-        landing.key_text("id").alias("case_id"),
+        landing.id_text().alias("case_id"),
         *[F.col("record")[key].alias(name) for name, key in tags.items()],
         F.array_size(F.array_distinct(F.json_object_keys("line"))).alias("key_count"),
         F.col("line").alias("record"),

@@ -115,6 +115,11 @@ def key_text(key: str, if_absent: Column | str = "") -> Column:
     return F.coalesce(F.col("record")[key], F.when(absent, if_absent))
 
 
+def id_text() -> Column:
+    """The `key_text` of the id, in plain digits even if some tool has made a float of it."""
+    return F.coalesce(json_text.plain_digits(F.col("record.id"), F.col("line")), key_text("id"))
+
+
 def reject_reason() -> Column:
     """Why a parsed line is no record: 'blank', 'invalid_json' or 'not_an_object'; else null."""
     return (

@@ -93,7 +93,7 @@ def awkward_tables() -> dict[str, list[dict]]:
 
     def federal_record() -> dict:
         return record(
-            id=[ABSENT, None, True, 2.5, 3.0, *range(6, 16), *IDS],
+            id=[ABSENT, None, True, 2.5, 3.0, 24739438.0, *range(6, 16), *IDS],
             ID=[ABSENT, 99],
             date_created=[ABSENT, 2020, "2020-12-31T23:30:00-08:00", *DATES],
             date_filed=[ABSENT, None, *DATES[-6:]],

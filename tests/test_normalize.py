@@ -52,7 +52,15 @@ def test_federal_dates_keep_their_own_time_zone_and_are_null_when_missing(spark)
 
 
 def test_ids_are_text_whatever_their_json_type(spark):
-    ids = [(2**53 + 1, "9007199254740993"), ("007", "007"), (True, "true"), (None, None)]
+    ids = [
+        (2**53 + 1, "9007199254740993"),
+        (24739400.0, "24739400.0"),
+        (-12345678.25, "-12345678.25"),
+        ("2.4739438E7", "2.4739438E7"),
+        ("007", "007"),
+        (True, "true"),
+        (None, None),
+    ]
     assert_mapped(
         spark,
         normalize_federal,

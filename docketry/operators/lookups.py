@@ -33,6 +33,12 @@ class Lookup:
         self.table = self._scratch.rows
         self.is_small = self._scratch.folder.size() <= BROADCAST_BYTES
 
+    def __enter__(self) -> "Lookup":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.close()
+
     def extend(self, rows: DataFrame, *on: str) -> DataFrame:
         """All `rows` with the table's other columns. `on` names their keys, if those differ."""
         return self._join(rows, on or self._keys, "left")

@@ -1,15 +1,11 @@
-"""Adding pulls to the log of API responses."""
+"""Reading the log of API responses."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from docketry.operators.page_chains import resume_points
 from docketry.operators.pull_health import access_check
-from docketry.settings import FederalSettings
-from docketry.sources.api_fetch import TOKEN_VARIABLE, Pace, Reply, fetch_pages, http_get
 from docketry.sources.tables import PAGES_SCHEMA
 from docketry.storage.files import Folder
 
@@ -23,29 +19,6 @@ def read_responses(response_log: Folder) -> DataFrame:
     return response_log.read_parquet(PAGES_SCHEMA)
 
 
-def run_pull(
-    requests: DataFrame,
-    response_log: Folder,
-    settings: FederalSettings,
-    pace: Pace = Pace(),
-    send: Callable[[str], Reply] = http_get,
-) -> DataFrame:
-    """Fetch the pages from each (court, url) onwards as a new pull, and return its responses."""
-    pull_id = (_last_pull_id(response_log) or 0) + 1
-    fetched = fetch_pages(requests, pull_id, settings, pace, send)
-    fetched.write.mode("append").parquet(response_log.path)
-    check = report_last_pull(response_log)
-    if check and check.pull_id == pull_id and check.denials and not check.pages:
-        raise PermissionError(f"The API refused the pull. Check {TOKEN_VARIABLE} on the executors.")
-    return read_responses(response_log).where(F.col("pull_id") == pull_id)
-
-
-def open_requests(responses: DataFrame, settings: FederalSettings) -> DataFrame:
-    """The (court, url) at which `run_pull` takes up the chains that broke or hit the page limit."""
-    points = resume_points(responses, settings.max_pages)
-    return points.select("court", F.col("resume_url").alias("url")).dropna().distinct()
-
-
 def report_last_pull(response_log: Folder) -> Row | None:
     """Log whether the newest pull got through, and return its `access_check`, if any."""
     pull_id = _last_pull_id(response_log)

@@ -4,7 +4,7 @@ import json
 import tomllib
 from dataclasses import asdict, dataclass, field, fields
 
-from docketry.schema import CASE_TABLE, PARTITION_COLUMNS
+from docketry.schema import CASE_TABLE, FEDERAL_SOURCE, PARTITION_COLUMNS, STATE_SOURCE
 
 RERUN_POLICIES = ("append", "replace")
 # A folder name cannot tell '' from null, which rules out the free-text columns.
@@ -35,10 +35,10 @@ class StorageSettings:
 
 @dataclass(frozen=True)
 class FederalSettings:
-    """The Parquet log of API responses, the API that adds to it, and the bounds of a pull."""
+    """The Parquet log of API responses, the `label` of its loads, and the bounds of a pull."""
 
     pages: str | None = None
-    api_url: str | None = None
+    label: str = FEDERAL_SOURCE
     courts: tuple[str, ...] = ()
     date_after: str = "2014-01-01"
     date_before: str = "2024-12-31"
@@ -48,8 +48,6 @@ class FederalSettings:
     def __post_init__(self):
         if self.page_size < 1 or self.max_pages < 1:
             raise ValueError("federal.page_size and federal.max_pages must be at least 1")
-        if self.api_url and (not self.courts or "?" in self.api_url):
-            raise ValueError("federal.api_url takes no query string, and needs federal.courts")
 
 
 @dataclass(frozen=True)
@@ -60,6 +58,7 @@ class StateSettings:
     files: str | None = None
     jurisdiction: str = "ga"
     limit: int | None = None
+    label: str = STATE_SOURCE
 
     def __post_init__(self):
         if self.bulk_dir and self.files:

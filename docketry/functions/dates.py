@@ -54,6 +54,12 @@ def date_kind(text: Column) -> Column:
     )
 
 
+def full_date(text: Column) -> Column:
+    """A day as it is, a month or a year as its first day, and null for anything else."""
+    endings = F.create_map(*map(F.lit, ("day", "", "month", "-01", "year", "-01-01")))
+    return F.concat(text, F.try_element_at(endings, date_kind(text)))
+
+
 def first_of_month(text: Column) -> Column:
     """YYYY-MM completed to YYYY-MM-01; any other text as it is."""
     partial = (F.octet_length(text) == 7) & text.rlike(r"\A[0-9]{4}-[0-9]{2}\z")

@@ -1,51 +1,64 @@
-"""Strict parsing of JSON text, and setting keys in it.
+"""Strict parsing of JSON text, and taking it apart without changing what was written.
 
-Records travel as text, and each job decodes only the keys that it needs. A key declared as 'string'
-takes a value of any type: a string verbatim, anything else as its JSON text. Where the type itself
-matters the key is declared as 'variant' and read with `docketry.functions.variants`.
+Records travel as text, and each job decodes only the keys that it needs, as VARIANT values. Spark
+would print a decoded fraction, array or object in its own way, so those are cut out of the text.
+The expressions that do so are large, so they take column names and are built once.
 """
 
 import json
 import secrets
-from collections.abc import Callable, Mapping
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import variants
 from docketry.functions.evaluation import let, with_computed_once
+from docketry.session import allow_repeated_json_keys
 
+# Deeper text would overflow the parser's stack. Every job rejects it alike, as invalid.
+MAX_DEPTH = 2_500
+
+_UNLIMITED = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxNestingDepth": str(MAX_DEPTH),
 }
 # A string that no input holds, by chance or by design.
-_SEAL = secrets.token_hex(8)
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
+_SPACE = " \t\r\n"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT = rf'[^"\[\]{{}},]++|{_STRING}'
+# A pattern can follow brackets only to a fixed depth; deeper text is counted through instead.
+_PATTERN_DEPTH = 8
 
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns made with this module's parsers, each parsed once per row.
 
-    Repeated keys are legal JSON and the last one wins. VARIANT values need a session setting for
-    that, which stays on because it is read when the returned DataFrame runs.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns made with this module's parsers, each parsed once per row."""
+    allow_repeated_json_keys(rows.sparkSession)
     return with_computed_once(rows, **columns)
 
 
-def parse_object(text: Column, keys: Mapping[str, str]) -> Column:
-    """A struct of `keys`, given with their types; null unless `text` is exactly one object."""
-    fields = "".join(f"`{key}`: {data_type}, " for key, data_type in keys.items())
-    data_type = f"struct<{fields}_seal: string>"
-    return _parse(text, data_type, {"_seal": _SEAL}, lambda end: end["_seal"])
+def parse_object(text: Column, keys: Iterable[str] = ()) -> Column:
+    """A struct with the VARIANT under each of `keys`; null unless `text` is exactly one object."""
+    fields = "".join(f"`{key.replace('`', '``')}`: variant, " for key in keys)
+    data_type = f"struct<{fields}{_SEAL}: string>"
+    return _parse(text, data_type, {_SEAL: _SEAL}, lambda end: end[_SEAL])
 
 
-def parse_array(text: Column) -> Column:
-    """The texts of the items; null unless `text` is exactly one array."""
-    return _parse(text, "array<string>", [_SEAL], lambda end: F.get(end, 0))
+@cache
+def parse_array(column: str) -> Column:
+    """The items as they are written; null unless the text is exactly one array."""
+    text = F.col(column)
+    # Skipping a value checks its syntax without building it. `parts` checks that there is but one.
+    is_valid = parse_object(F.concat(F.lit('{"":['), text, F.lit("]}"))).isNotNull()
+    return F.when(text.rlike(r"\A\s*\[") & is_valid, parts(text, parse_value(text).isNotNull()))
 
 
 def parse_value(text: Column) -> Column:
@@ -53,38 +66,84 @@ def parse_value(text: Column) -> Column:
     return _parse(text, "variant", _SEAL, lambda end: end.try_cast("string"))
 
 
-def plain_digits(value: Column, text: Column) -> Column:
-    """24739438.0 for a number in `text` that was parsed to the `value` 2.4739438E7; else null."""
-    has_exponent = value.contains("E") & value.rlike(r"\A-?\d\.\d+E\d+\z")
-    is_string = text.contains(F.concat(value, F.lit('"')))
-    plain = F.regexp_replace(value.try_cast("decimal(38,10)").cast("string"), r"(?<=\d)0+\z", "")
-    return F.when(has_exponent & ~is_string, plain)
+def parts(text: Column, is_one_value: Column | bool = True) -> Column:
+    """The items of a valid array, or the `"key": value` members of a valid object, as written.
+
+    `is_one_value` is asked only if the brackets don't pair up at the usual depths.
+    """
+    nested = "(?!)"
+    for _ in range(_PATTERN_DEPTH):
+        nested = rf"[\[{{](?:{_FLAT}|,|{nested})*+[\]}}]"
+
+    def split(inside: Column) -> Column:
+        def checked(found: Column) -> Column:
+            is_whole = F.octet_length(F.array_join(found, ",")) == F.octet_length(inside)
+            return F.when(is_whole, found).when(F.lit(is_one_value), _split_by_counting(inside))
+
+        return let(F.regexp_extract_all(inside, F.lit(rf"\G((?:{_FLAT}|{nested})++),?")), checked)
+
+    inside = let(_trimmed(text), lambda whole: _trimmed(F.substring(whole, 2, F.length(whole) - 2)))
+    return F.transform(let(inside, split), _trimmed)
+
+
+def key_pattern(*keys: str) -> str:
+    """A regular expression for any of `keys` with its colon, however it is escaped."""
+
+    def spellings(character: str) -> str:
+        units = character.encode("utf-16-be").hex(" ", 2).split()
+        escaped = "".join(rf"\\u(?i:{unit})" for unit in units)
+        plain = rf"\x{{{ord(character):x}}}"
+        return rf"(?:{plain}|{escaped})" if character.isalnum() else rf"(?:\\?{plain}|{escaped})"
+
+    return '"(?:' + "|".join("".join(map(spellings, key)) for key in keys) + r')"\s*+:\s*+'
+
+
+def written_value(text: Column, pattern: Column | str) -> Column:
+    """The value as written under the last key of a valid object that fits a `key_pattern`."""
+    leading = F.concat(F.lit(r"\A"), F.lit(pattern))
+    members = F.filter(parts(text), lambda member: F.rlike(member, leading))
+    return F.regexp_replace(F.try_element_at(members, F.lit(-1)), leading, F.lit(""))
 
 
-def has_key(text: Column, *keys: str) -> Column:
-    """Whether the object `text` has any of the top-level ASCII `keys`, even one that holds null."""
-    # Searching first spares most texts a second parse. A key can also be spelt with escapes.
-    may_have = reduce(or_, [text.contains(part) for part in (*keys, "\\u00")])
-    return may_have & F.arrays_overlap(F.json_object_keys(text), F.lit(list(keys)))
+@cache
+def items_under(column: str, key: str) -> Column:
+    """The items as written of the array under `key` in a valid object; null if there is none."""
+    value = written_value(F.col(column), key_pattern(key))
+    return let(value, lambda found: F.when(found.startswith("["), parts(found)))
 
 
-def only_objects(items: Column, text: Column, path: str) -> Column:
-    """The texts `items` of the array at `path` in `text`, with null for those that are no objects.
+def value_text(value: Column, text: Column, path: Column) -> Column:
+    """A string verbatim, null for null, and any other value as written, less its white space.
 
-    A string that begins with a brace looks like an object once it is unquoted, so a text that may
-    hold such a string is parsed again for the true types.
+    `value` is the VARIANT that lies in the object `text` at `path`, an array of key patterns.
     """
-    shapes = F.try_variant_get(F.try_parse_json(text), path, "array<struct<>>")
-    by_type = F.zip_with(items, shapes, lambda item, shape: F.when(shape.isNotNull(), item))
-    by_look = F.transform(items, lambda item: F.when(item.startswith("{"), item))
-    return F.when(text.contains('"{') | text.contains('"\\u007'), by_type).otherwise(by_look)
+    written = F.aggregate(path, text, written_value)
+    compact = F.regexp_replace(written, rf"({_STRING})|\s++", "$1")
+    return F.coalesce(
+        variants.string(value),
+        variants.whole_number(value).cast("string"),
+        F.when(value.isNotNull() & ~F.is_variant_null(value), compact),
+    )
+
+
+def may_have_key(text: Column, *keys: str) -> Column:
+    """A cheap test that is true at least when `text` has one of the ASCII `keys` at any depth."""
+    is_mentioned = text.contains("\\u00")
+    for key in keys:
+        is_mentioned |= text.contains(f'"{key}"')
+    return is_mentioned & text.rlike(key_pattern(*keys))
+
 
+def only_objects(items: Column) -> Column:
+    """Written `items`, with null for those that are no objects."""
+    return F.transform(items, lambda item: F.when(item.startswith("{"), item))
 
-def line_with_keys(text: Column, added: Mapping[str, Column]) -> Column:
-    """The object `text` on one line, with the `added` keys set to the given strings.
 
-    The new keys are spliced in at the front, which leaves the rest as it was written. Only an
-    object that already has one of them is written afresh without it.
+def line_with_keys(column: str, added: Mapping[str, Column]) -> Column:
+    """A valid object on one line, with the `added` keys set to the given strings.
+
+    The new keys are spliced in at the front and older ones of their names are cut out, which
+    leaves the rest as it was written.
     """
     head = F.to_json(
         F.struct(*[column.alias(key) for key, column in added.items()]),
@@ -93,15 +152,20 @@ def line_with_keys(text: Column, added: Mapping[str, Column]) -> Column:
 
     def splice(body: Column) -> Column:
         comma = F.when(body.contains('"'), ",").otherwise("")
-        return F.concat(F.btrim(head, F.lit("}")), comma, F.substr(body, F.instr(body, "{") + 1))
+        line = F.concat(F.btrim(head, F.lit("}")), comma, F.substr(body, F.instr(body, "{") + 1))
+        # Valid JSON has line ends only between its tokens, where they can be left out.
+        has_line_end = body.contains("\n") | body.contains("\r")
+        return F.when(has_line_end, F.regexp_replace(line, r"[\r\n]\s*", "")).otherwise(line)
 
-    # Valid JSON has line ends only between its tokens, where they can be left out.
-    kept = (
-        F.when(has_key(text, *added), _without_keys(text, list(added)))
-        .when(text.contains("\n") | text.contains("\r"), F.regexp_replace(text, r"[\r\n]\s*", ""))
-        .otherwise(text)
-    )
-    return let(kept, splice)
+    return let(_without_keys(column, *added), splice)
+
+
+@cache
+def _without_keys(column: str, *keys: str) -> Column:
+    text = F.col(column)
+    others = F.filter(parts(text), lambda member: ~member.rlike(rf"\A{key_pattern(*keys)}"))
+    without = F.concat(F.lit("{"), F.array_join(others, ","), F.lit("}"))
+    return F.when(may_have_key(text, *keys), without).otherwise(text)
 
 
 def _parse(
@@ -113,22 +177,43 @@ def _parse(
     holds two records and lose the second. The text is therefore parsed as `[text, sealed_value]`:
     only one whole value leaves the seal in second place.
     """
-    pair = F.concat(F.lit('{"pair":['), text, F.lit(f",{json.dumps(sealed_value)}]}}"))
+    pair = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{json.dumps(sealed_value)}]}}"))
 
     def unseal(parsed: Column) -> Column:
-        intact = parsed["fault"].isNull() & (read_seal(F.get(parsed["pair"], 1)) == _SEAL)
-        return F.when(intact, F.get(parsed["pair"], 0))
+        intact = parsed["fault"].isNull() & (read_seal(F.get(parsed[_SEAL], 1)) == _SEAL)
+        return F.when(intact, F.get(parsed[_SEAL], 0))
+
+    return let(F.from_json(pair, f"{_SEAL} array<{data_type}>, fault string", _STRICT), unseal)
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_SPACE))
+
+
+def _split_by_counting(inside: Column) -> Column:
+    """Text cut at the commas that lie outside all strings and brackets, at any depth."""
+
+    def state(depth: Column, seen: Column, ends: Column) -> Column:
+        return F.struct(depth.alias("depth"), seen.alias("seen"), ends.alias("ends"))
+
+    def step(so_far: Column, token: Column) -> Column:
+        change = F.ceil(F.instr(F.lit("]},,[{"), F.substring(token, -1, 1)) / 2) - 2
+        seen, ends = so_far["seen"] + 1, so_far["ends"]
+        is_cut = (change == 0) & (so_far["depth"] == 0)
+        ends = F.when(is_cut, F.concat(ends, F.array(seen))).otherwise(ends)
+        return state(so_far["depth"] + change, seen, ends)
 
-    return let(F.from_json(pair, f"pair array<{data_type}>, fault string", _STRICT), unseal)
+    def cut(tokens: Column) -> Column:
+        def between(final: Column) -> Column:
+            def part(end: Column, number: Column) -> Column:
+                start = F.coalesce(F.get(final["ends"], number - 1), F.lit(0))
+                joined = F.array_join(F.slice(tokens, start + 1, end - start), "")
+                return F.rtrim(joined, F.lit(","))
 
+            return F.transform(final["ends"], part)
 
-def _without_keys(text: Column, keys: list[str]) -> Column:
-    def entry_text(entry: Column) -> Column:
-        value = entry["value"]
-        is_number = variants.json_type(value) == "number"
-        written = F.when(is_number, variants.value_text(value)).otherwise(F.to_json(value))
-        return F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), written)
+        start = state(F.lit(0).cast("long"), F.lit(0), F.array().cast("array<int>"))
+        return F.aggregate(tokens, start, step, between)
 
-    entries = F.map_entries(variants.object_entries(F.try_parse_json(text)))
-    kept = F.filter(entries, lambda entry: ~entry["key"].isin(keys))
-    return F.concat(F.lit("{"), F.array_join(F.transform(kept, entry_text), ","), F.lit("}"))
+    ended = F.concat(inside, F.lit(","))
+    return let(F.regexp_extract_all(ended, F.lit(rf"(?:{_FLAT})*+[\[\]{{}},]"), 0), cut)

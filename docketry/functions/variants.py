@@ -46,15 +46,8 @@ def non_empty_string(value: Column) -> Column:
 
 def whole_number(value: Column) -> Column:
     """A JSON integer as a long; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "long"))
-
-
-def value_text(value: Column) -> Column:
-    """A string verbatim, null for null or absent, and any other value as its JSON text."""
-    text = F.try_variant_get(value, "$", "string")
-    # VARIANT prints 1850.0 as 1850, but still types it as a decimal.
-    lost_fraction = F.schema_of_variant(value).endswith(",0)") & text.try_cast("long").isNotNull()
-    return F.coalesce(string(value), F.concat(text, F.when(lost_fraction, ".0").otherwise("")))
+    number = F.try_variant_get(value, "$", "long")
+    return F.when(number.isNotNull() & (F.schema_of_variant(value) == "BIGINT"), number)
 
 
 def json_type(value: Column) -> Column:

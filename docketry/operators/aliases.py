@@ -21,7 +21,7 @@ def court_alias_groups(state_lines: DataFrame) -> DataFrame:
     """
     court = F.col("record.court")
     pairs = materialize(
-        parse_lines(state_lines, {"court": "variant"})
+        parse_lines(state_lines, ["court"])
         .withColumn("described", variants.members(court, "slug", "name"))
         .groupBy(
             variants.non_empty_string(F.col("described.slug")).alias("a"),

@@ -15,29 +15,17 @@ from docketry.functions import variants
 from docketry.functions.dates import date_part, first_of_month, with_year_month
 from docketry.sources.landing import (
     COURT_TAG,
-    id_text,
+    first_present,
     is_record,
-    key_text,
+    member,
     parse_lines,
     reject_reason,
+    with_texts,
 )
 from docketry.sources.rejects import reject
 
-_FEDERAL_KEYS = {
-    "id": "string",
-    COURT_TAG: "string",
-    "date_created": "string",
-    "date_filed": "string",
-    "case_name": "string",
-}
-_STATE_KEYS = {
-    "id": "string",
-    "court": "variant",
-    "decision_date": "string",
-    "date": "string",
-    "name": "string",
-    "opinions": "variant",
-}
+_FEDERAL_KEYS = ("id", COURT_TAG, "date_created", "date_filed", "case_name")
+_STATE_KEYS = ("id", "court", "decision_date", "date", "name", "opinions")
 
 
 def normalize_federal(lines: DataFrame) -> DataFrame:
@@ -50,40 +38,45 @@ def normalize_state(lines: DataFrame) -> DataFrame:
     return with_state_columns(lines).where(is_record()).select(*schema.CASE_COLUMNS)
 
 
+NORMALIZERS = {schema.FEDERAL_SOURCE: normalize_federal, schema.STATE_SOURCE: normalize_state}
+
+
 def normalize_landed(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
     """The records in the landed lines of both sources as one table. Nothing is deduplicated."""
     return normalize_federal(federal_lines).unionByName(normalize_state(state_lines))
 
 
 def landed_cases_and_rejects(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
-    """The rows of `normalize_landed`, and as a `reject` each line that is no record."""
+    """The rows of `normalize_landed` with their origin, and as a `reject` each other line."""
 
     def sort_out(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
         parsed = parse(lines).withColumn("reason", reject_reason())
-        return parsed.select(*schema.CASE_COLUMNS, reject("source", *lines.columns))
+        rejected = reject("source", *lines.columns)
+        return parsed.select(*schema.CASE_COLUMNS, "file_name", "line_id", rejected)
 
     federal = sort_out(federal_lines, with_federal_columns)
     return federal.unionByName(sort_out(state_lines, with_state_columns))
 
 
-def with_federal_columns(lines: DataFrame, **more_keys: str) -> DataFrame:
+def with_federal_columns(lines: DataFrame, *more_keys: str, **more_texts: Column) -> DataFrame:
     """Add the parsed `record`, with any `more_keys`, and its unified columns to every line.
 
     The filing date is the day the record was created. Dates that are absent or empty are null, and
-    so are the year and month of a filing date that cannot be read.
+    so are the year and month of a filing date that cannot be read. `more_texts` are further
+    members to add as text.
     """
-
-    def date(key: str) -> Column:
-        return F.nullif(date_part(F.col("record")[key]), F.lit(""))
-
-    rows = parse_lines(lines, _FEDERAL_KEYS | more_keys).withColumns(
+    rows = with_texts(
+        parse_lines(lines, _FEDERAL_KEYS + more_keys),
+        case_id=first_present(member("id")),
+        court=first_present(member(COURT_TAG)),
+        filing_date=member("date_created"),
+        decision_date=member("date_filed"),
+        case_name=first_present(member("case_name")),
+        **more_texts,
+    ).withColumns(
         {
-            "case_id": id_text(),
-            "court": key_text(COURT_TAG),
             "jurisdiction": F.lit(schema.FEDERAL_JURISDICTION),
-            "filing_date": date("date_created"),
-            "decision_date": date("date_filed"),
-            "case_name": key_text("case_name"),
+            **{name: F.nullif(date_part(F.col(name)), F.lit("")) for name in schema.DATE_COLUMNS},
             "document_count": F.lit(1).cast("long"),
             "source": F.lit(schema.FEDERAL_SOURCE),
         }
@@ -91,35 +84,31 @@ def with_federal_columns(lines: DataFrame, **more_keys: str) -> DataFrame:
     return with_year_month(rows, "filing_date")
 
 
-def with_state_columns(lines: DataFrame, **more_keys: str) -> DataFrame:
+def with_state_columns(lines: DataFrame, *more_keys: str) -> DataFrame:
     """Add the parsed `record`, with any `more_keys`, and its unified columns to every line.
 
-    The archive knows one date per case, which serves as both dates. Year and month are 0 if it
-    cannot be read.
+    A court that is an object goes by its slug, or else by its name. The archive knows one date per
+    case, which serves as both dates. Year and month are 0 if it cannot be read.
     """
     opinions = variants.array_length(F.col("record.opinions"))
-    rows = parse_lines(lines, _STATE_KEYS | more_keys).withColumns(
+    plain_court = F.when(~variants.is_object(F.col("record.court")), member("court"))
+    rows = with_texts(
+        parse_lines(lines, _STATE_KEYS + more_keys),
+        case_id=first_present(member("id")),
+        court=first_present(member("court", "slug"), member("court", "name"), plain_court),
+        filing_date=first_present(member("decision_date"), member("date")),
+        case_name=first_present(member("name")),
+    ).withColumns(
         {
-            "case_id": id_text(),
-            "court": variants.members(F.col("record.court"), "slug", "name"),
             "jurisdiction": F.lit(schema.STATE_JURISDICTION),
-            "filing_date": date_part(key_text("decision_date", if_absent=key_text("date"))),
-            "case_name": key_text("name"),
+            **dict.fromkeys(schema.DATE_COLUMNS, date_part(F.col("filing_date"))),
             "document_count": F.greatest(opinions, F.lit(1)).cast("long"),
             "source": F.lit(schema.STATE_SOURCE),
         }
     )
-    court = _court_label(F.col("record.court"), described=F.col("court"))
-    rows = rows.withColumns({"court": court, "decision_date": F.col("filing_date")})
     return with_year_month(rows, "filing_date", unreadable=0)
 
 
 def expand_partial_dates(cases: DataFrame) -> DataFrame:
     """Complete year-and-month dates to the first of the month. Doing so twice changes nothing."""
     return cases.withColumns({name: first_of_month(F.col(name)) for name in schema.DATE_COLUMNS})
-
-
-def _court_label(court: Column, described: Column) -> Column:
-    """The slug or else the name of a court `described` by an object; any other value as it is."""
-    label = F.nvl2(described, F.coalesce(described["slug"], described["name"]), court)
-    return F.when(label.isNull(), "").otherwise(variants.value_text(label))

@@ -58,7 +58,7 @@ def access_check(responses: DataFrame) -> DataFrame:
 
 def daily_gaps(lines: DataFrame) -> DataFrame:
     """Per day of loading ('' if unknown): the records, and how many miss each watched field."""
-    rows = with_federal_columns(lines, **{INGESTED_TAG: "variant"}).where(is_record())
+    rows = with_federal_columns(lines, INGESTED_TAG).where(is_record())
     loaded = variants.non_empty_string(F.col("record")[INGESTED_TAG])
     return rows.groupBy(F.coalesce(date_part(loaded), F.lit("")).alias("ingest_day")).agg(
         F.count("*").alias("total_records"),

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from docketry.functions import json_text, variants
 from docketry.functions.dates import date_part, decade, has_reported_year, with_year_month
 from docketry.operators.normalize import with_federal_columns, with_state_columns
-from docketry.sources.landing import both_sources, is_record, parse_lines
+from docketry.sources.landing import both_sources, is_record, member, parse_lines, with_texts
+from docketry.storage.scratch import materialize
 
 
 def date_spellings(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
     """Every spelling of a raw date, with the year and month it yields and its occurrences."""
 
     def dates(lines: DataFrame, *keys: str) -> DataFrame:
-        written = F.array(*[date_part(F.col("record")[key]) for key in keys])
-        parsed = parse_lines(lines, dict.fromkeys(keys, "string"))
+        written = F.array(*[date_part(F.col(key)) for key in keys])
+        parsed = with_texts(parse_lines(lines, keys), **{key: member(key) for key in keys})
         return parsed.select(F.explode(written).alias("date_text"))
 
     spellings = (
@@ -78,16 +79,20 @@ def key_profile(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
     # A record is counted at its first key, or at the null row of an empty one, so that the shares
     # need no second parse of the lines.
     opens_record = F.coalesce("pos", F.lit(0)) == 0
-    source_records = F.sum("opened").over(Window.partitionBy("source"))
-    return (
+    counts = materialize(
         json_text.with_parsed(both_sources(federal_lines, state_lines), entries=entries)
         .where(F.col("entries").isNotNull())
         .select("source", F.posexplode_outer("entries").alias("pos", "key_name", "value"))
         .groupBy("source", "key_name", variants.json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("records"), F.count_if(opens_record).alias("opened"))
-        .withColumn("share", F.col("records") / source_records)
-        .where(F.col("key_name").isNotNull())
-        .drop("opened")
+    )
+    # There are two sources, however many keys they send.
+    totals = F.broadcast(counts.groupBy("source").agg(F.sum("opened").alias("total")))
+    return (
+        counts.where(F.col("key_name").isNotNull())
+        .join(totals, "source")
+        .withColumn("share", F.col("records") / F.col("total"))
+        .drop("opened", "total")
     )
 
 
@@ -95,7 +100,7 @@ def document_count_audit(state_lines: DataFrame) -> DataFrame:
     """Per court, the documents counted beside those found once `casebody.opinions` is looked at."""
     counted, nested = F.col("document_count"), F.col("nested")
     return (
-        with_state_columns(state_lines, casebody="variant")
+        with_state_columns(state_lines, "casebody")
         .where(is_record())
         .withColumn("nested", variants.array_length(F.col("record.casebody"), "$.opinions"))
         .groupBy("court")
@@ -121,7 +126,7 @@ def opinion_types(state_lines: DataFrame) -> DataFrame:
     opinions = F.when(has_top_level, top_level).otherwise(in_body)
     decade_total = F.sum("opinions").over(Window.partitionBy("decade"))
     return (
-        with_state_columns(state_lines, casebody="variant")
+        with_state_columns(state_lines, "casebody")
         .select(F.when(has_reported_year(), decade()).alias("decade"), F.inline(opinions))
         .groupBy("decade", variants.non_empty_string(F.col("type")).alias("opinion_type"))
         .agg(F.count("*").alias("opinions"))

@@ -9,8 +9,8 @@ from docketry.functions import variants
 from docketry.functions.values import has_text
 from docketry.operators.normalize import with_federal_columns
 from docketry.operators.ordering import sorted_slices, split_hot_groups
-from docketry.schema import CASE_COLUMNS
-from docketry.sources.landing import INGESTED_TAG, reject_reason
+from docketry.schema import CASE_COLUMNS, CASE_KEY
+from docketry.sources.landing import INGESTED_TAG, member, parse_lines, reject_reason, with_texts
 from docketry.sources.rejects import reject
 from docketry.storage.scratch import materialize
 
@@ -21,12 +21,12 @@ TRACKED_COLUMNS = ("court", "filing_date", "decision_date", "case_name")
 
 def federal_sightings(lines: DataFrame) -> DataFrame:
     """The unified row of each federal line that names a case, with `ingested_at` and `line_id`."""
-    return _parse(lines).where(has_text("record.id")).select(*CASE_COLUMNS, *RECENCY)
+    return _parse(lines).where(has_text("case_id")).select(*CASE_COLUMNS, *RECENCY)
 
 
 def sightings_and_rejects(lines: DataFrame) -> DataFrame:
     """The `federal_sightings`, and as a `reject` each line that is no record or names no case."""
-    named = has_text("record.id").eqNullSafe(True)
+    named = has_text("case_id").eqNullSafe(True)
     reason = F.when(~named, F.coalesce(reject_reason(), F.lit("missing_id")))
     parsed = _parse(lines).withColumn("reason", reason)
     return parsed.select(*CASE_COLUMNS, *RECENCY, reject(*lines.columns))
@@ -48,6 +48,16 @@ def newest(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFram
     )
 
 
+def newest_values(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per `source` and `case_id`, the array `values`: the newest record's text under each key."""
+    fields = {f"value_{number}": member(key) for number, key in enumerate(keys)}
+    parsed = parse_lines(lines, ["id", INGESTED_TAG, *keys])
+    records = with_texts(parsed, case_id=member("id"), ingested_at=member(INGESTED_TAG), **fields)
+    values = F.array(*fields).cast("array<string>").alias("values")
+    named = records.where(has_text("case_id")).select(*CASE_KEY, *RECENCY, values)
+    return newest(named, CASE_KEY).drop(*RECENCY)
+
+
 def case_history(lines: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
     """One row per version of each case, valid from its first sighting to the next version's.
 
@@ -56,9 +66,9 @@ def case_history(lines: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
     is cut into slices of time that are worked on side by side.
     """
     sightings = materialize(
-        with_federal_columns(lines, **{INGESTED_TAG: "variant"})
+        with_federal_columns(lines, INGESTED_TAG)
         .withColumn("ingested_at", variants.non_empty_string(F.col("record")[INGESTED_TAG]))
-        .where(has_text("record.id") & F.col("ingested_at").isNotNull())
+        .where(has_text("case_id") & F.col("ingested_at").isNotNull())
         .select("case_id", *RECENCY, F.struct(*TRACKED_COLUMNS).alias("state"))
     )
     ordinary, hot = split_hot_groups(sightings, ["case_id"], rows_per_task)
@@ -107,8 +117,7 @@ def field_changes(history: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    parsed = with_federal_columns(lines, **{INGESTED_TAG: "string"})
-    return parsed.withColumn("ingested_at", F.col("record")[INGESTED_TAG])
+    return with_federal_columns(lines, INGESTED_TAG, ingested_at=member(INGESTED_TAG))
 
 
 def _versions(sightings: DataFrame, *keys: str) -> DataFrame:

@@ -9,7 +9,10 @@ from docketry.storage.scratch import ScratchTable
 
 
 class Workspace(ExitStack):
-    """Scratch tables and lookups that are removed together at the end of a `with` block."""
+    """Scratch tables and lookups that are removed together at the end of a `with` block.
+
+    Without such a block they stay until the application exits.
+    """
 
     def table(self, rows: DataFrame) -> DataFrame:
         """`rows` computed once into the shared folder."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.functions import json_text, variants
 from docketry.operators import aliases, normalize, raw_profiles
 from docketry.queries import shared_sql as sql
 from docketry.schema import FEDERAL_SOURCE, STATE_SOURCE
@@ -42,12 +43,16 @@ def _land(lines: DataFrame, **tags: str) -> DataFrame:
     """Write lines to a new landing folder, and describe each record as it is read from there."""
     landed = landing.Landing(new_run_folder(lines.sparkSession, "landing"))
     landed.write(lines)
-    parsed = landing.parse_lines(landed.lines(), dict.fromkeys(("id", *tags.values()), "string"))
+    parsed = landing.with_texts(
+        landing.parse_lines(landed.lines(), ["id", *tags.values()]),
+        case_id=landing.first_present(landing.member("id")),
+        **{name: landing.member(key) for name, key in tags.items()},
+    )
+    # The quicker of the two has size limits that cannot be lifted.
+    entries = variants.object_entries(json_text.parse_value(F.col("line")))
+    keys = F.coalesce(F.array_distinct(F.json_object_keys("line")), F.map_keys(entries))
     return parsed.select(
-        landing.id_text().alias("case_id"),
-        *[F.col("record")[key].alias(name) for name, key in tags.items()],
-        F.array_size(F.array_distinct(F.json_object_keys("line"))).alias("key_count"),
-        F.col("line").alias("record"),
+        "case_id", *tags, F.array_size(keys).alias("key_count"), F.col("line").alias("record")
     )
 
 

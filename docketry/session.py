@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SESSION_DEFAULTS = {
+    _REPEATED_JSON_KEYS: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution splits hot join keys and hot store partitions over several tasks.
@@ -35,6 +38,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.getOrCreate()
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of repeated keys win, as JSON allows; `build_session` has done so already.
+
+    This is the one setting that the library leaves changed in somebody else's session. It cannot
+    be restored, because tasks read it whenever a DataFrame that parses JSON runs.
+    """
+    if spark.conf.get(_REPEATED_JSON_KEYS) != "true":
+        spark.conf.set(_REPEATED_JSON_KEYS, "true")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

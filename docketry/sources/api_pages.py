@@ -4,8 +4,6 @@ A response is a *page* if it has status 200 and its body is a JSON object with a
 The objects in that array are the records.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ def describe_responses(responses: DataFrame) -> DataFrame:
     page, and `announced` the number of records that the API says all pages hold together.
     """
     page = F.col("page")
-    return _with_page(responses, dict.fromkeys(("results", "next", "count"), "variant")).select(
+    return _with_page(responses, "results", "next", "count").select(
         *[column for column in responses.columns if column != "body"],
         variants.object_count(page["results"]).cast("long").alias("record_count"),
         variants.non_empty_string(page["next"]).alias("next_url"),
@@ -33,7 +31,8 @@ def page_items(responses: DataFrame) -> DataFrame:
     A record has its JSON text in `line` and a null `reason`. Other rows have the reason 'timeout',
     'http_error', 'bad_body' or 'bad_item'.
     """
-    items = json_text.only_objects(F.col("page.results"), F.col("body"), "$.results")
+    results = json_text.only_objects(json_text.items_under("body", "results"))
+    items = F.when(F.col("page").isNotNull(), results)
     reason = (
         F.when(F.col("status").isNull(), "timeout")
         .when(F.col("status") != 200, "http_error")
@@ -41,9 +40,9 @@ def page_items(responses: DataFrame) -> DataFrame:
         .when(F.col("line").isNull(), "bad_item")
     )
     return (
-        _with_page(responses, {"results": "array<string>"})
-        .where(~F.array_size("page.results").eqNullSafe(0))
-        .select("response_id", "court", "status", F.posexplode_outer(items).alias("pos", "line"))
+        json_text.with_parsed(_with_page(responses), items=items)
+        .where(~F.array_size("items").eqNullSafe(0))
+        .select("response_id", "court", "status", F.posexplode_outer("items").alias("pos", "line"))
         .select(
             "response_id",
             "court",
@@ -59,6 +58,6 @@ def page_rejects(responses: DataFrame) -> DataFrame:
     return page_items(responses).where(F.col("reason").isNotNull()).drop("line")
 
 
-def _with_page(responses: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+def _with_page(responses: DataFrame, *keys: str) -> DataFrame:
     page = F.when(F.col("status") == 200, json_text.parse_object(F.col("body"), keys))
     return json_text.with_parsed(responses, page=page)

@@ -5,17 +5,17 @@ or `{"cases": [...]}`. The functions take the archive as rows of (file_path, mod
 """
 
 import logging
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from docketry.functions import json_text, variants
 from docketry.sources.landing import is_record, parse_lines
+from docketry.sources.plain_files import list_files, read_files
 from docketry.sources.tables import FILES_SCHEMA, no_rows, reading_by_pattern, stream_reader
 from docketry.storage.files import Folder
+from docketry.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -33,19 +33,38 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 def read_bulk_tree(root: Folder) -> DataFrame:
     """The case files of an archive in real folders. A missing archive is only a warning.
 
-    A file that is not UTF-8 has null content. As in every Spark scan, empty files and names that
-    start with '_' or '.' are not listed.
+    Tasks list the folders and read the files, through Arrow's file systems, because Spark's own
+    scans pass over empty files and names that start with '_' or '.'. A file that cannot be read
+    or is not UTF-8 has null content.
     """
-    present = [pattern for pattern in CASE_FOLDERS if root.count(pattern)]
-    if not present:
+    if not any(root.count(pattern) for pattern in CASE_FOLDERS):
         log.warning("No json/ folder under %s: download and unzip the bulk archive first", root)
         return no_rows(root.spark, FILES_SCHEMA)
-    return _scan_folders(root.spark.read, root, present)
+    folders = [PRIMARY_FOLDER, *(f"{name}/{PRIMARY_FOLDER}" for name in root.names("vol*"))]
+    listed = materialize(list_files(root, folders, ".json"))
+    found = case_files(listed).select(F.count_distinct("folder"), F.count("*")).first()
+    log.info("Found %d volumes with %d case files under %s", *found, root)
+    return read_files(root, listed).withColumn("content", _decoded_content())
 
 
 def stream_bulk_tree(root: Folder) -> DataFrame:
-    """The rows of `read_bulk_tree` as a stream. Unpack a volume elsewhere and then move it in."""
-    return _scan_folders(stream_reader(root.spark), root, CASE_FOLDERS)
+    """The case files as a stream. Unpack a volume elsewhere and then move it in.
+
+    Spark's file source does not announce empty files or names that start with '_' or '.'; an
+    archive that has such files needs `read_bulk_tree`.
+    """
+
+    def scan(pattern: str) -> DataFrame:
+        # In braces even a plain name is a pattern, which need not match anything yet.
+        folders, reader = f"{root.pattern}/{{{pattern}}}", stream_reader(root.spark)
+        return reader.load(folders, "binaryFile", _BINARY_FILE, pathGlobFilter="*.json").select(
+            F.substring_index("path", "/", -pattern.count("/") - 2).alias("file_path"),
+            F.col("modificationTime").alias("modified_at"),
+            _decoded_content().alias("content"),
+        )
+
+    with reading_by_pattern(root.spark):
+        return reduce(DataFrame.union, map(scan, CASE_FOLDERS))
 
 
 def case_files(files: DataFrame) -> DataFrame:
@@ -64,14 +83,14 @@ def open_files(files: DataFrame) -> DataFrame:
     """
     content = F.col("content")
     is_array = content.rlike(r"\A\s*\[")
-    wrapped = json_text.parse_object(content, {"cases": "array<string>"})["cases"]
-    items = (
-        F.when(~F.col("is_list"), F.array(content))
-        .when(is_array, json_text.only_objects(json_text.parse_array(content), content, "$"))
-        .otherwise(json_text.only_objects(wrapped, content, "$.cases"))
-    )
-    is_list = (is_array | json_text.has_key(content, "cases")).eqNullSafe(True)
-    return json_text.with_parsed(case_files(files).withColumn("is_list", is_list), items=items)
+    has_cases = json_text.may_have_key(content, "cases")
+    has_cases &= json_text.parse_object(content, ["cases"])["cases"].isNotNull()
+    listed = F.when(is_array, json_text.parse_array("content"))
+    listed = json_text.only_objects(listed.otherwise(json_text.items_under("content", "cases")))
+    items = F.when(F.col("is_list"), listed).otherwise(F.array(content))
+    is_list = (is_array | has_cases).eqNullSafe(True)
+    sorted_out = json_text.with_parsed(case_files(files), is_list=is_list)
+    return json_text.with_parsed(sorted_out, items=items)
 
 
 def bulk_items(files: DataFrame) -> DataFrame:
@@ -103,7 +122,7 @@ def with_reject_reason(parsed_items: DataFrame) -> DataFrame:
 
 def checked_items(files: DataFrame) -> DataFrame:
     """Every record, bad item and bad file as (folder, file_path, item_no, reason, line)."""
-    checked = with_reject_reason(parse_lines(bulk_items(files), {}))
+    checked = with_reject_reason(parse_lines(bulk_items(files)))
     return checked.select(*SCAN_ORDER, "reason", "line")
 
 
@@ -113,20 +132,8 @@ def bulk_rejects(files: DataFrame) -> DataFrame:
     return rejected.select("file_path", "item_no", "reason")
 
 
-def _scan_folders(
-    reader: DataFrameReader | DataStreamReader, root: Folder, patterns: Sequence[str]
-) -> DataFrame:
-    def scan(pattern: str) -> DataFrame:
-        # In braces even a plain name is a pattern, which need not match anything yet.
-        folders = f"{root.pattern}/{{{pattern}}}"
-        return reader.load(folders, "binaryFile", _BINARY_FILE, pathGlobFilter="*.json").select(
-            F.substring_index("path", "/", -pattern.count("/") - 2).alias("file_path"),
-            F.col("modificationTime").alias("modified_at"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
-        )
-
-    with reading_by_pattern(root.spark):
-        return reduce(DataFrame.union, map(scan, patterns))
+def _decoded_content() -> Column:
+    return F.try_validate_utf8(F.col("content").cast("string"))
 
 
 def _file_fault(content: Column) -> Column:

@@ -3,14 +3,17 @@
 Everything downstream can be rebuilt from them without fetching or unpacking anything again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from docketry.functions import json_text
+from docketry.functions import json_text, variants
+from docketry.functions.evaluation import with_computed_once
+from docketry.operators.workspace import Workspace
 from docketry.schema import FEDERAL_SOURCE, STATE_SOURCE
 from docketry.sources.tables import LINES_SCHEMA, no_rows, reading_by_pattern, stream_reader
 from docketry.storage.files import Folder
@@ -23,6 +26,7 @@ INGESTED_TAG = "_ingested_at"
 
 _RECORDS = "kind=records"
 _LANDED = (f"*/{_RECORDS}", "*.jsonl")
+_REPLACING = "_replacing"
 
 
 def federal_landing_lines(items: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def _landing_lines(items: DataFrame, tags: dict[str, Column], origin: str) -> Da
     """(line, reason): a record's JSON with the tags set, or where a skipped item came from."""
     # One UTC time for the whole load, so that a retried task writes the same lines.
     load_time = F.lit(f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%S.%f}")
-    tagged = json_text.line_with_keys(F.col("line"), tags | {INGESTED_TAG: load_time})
+    tagged = json_text.line_with_keys("line", tags | {INGESTED_TAG: load_time})
     reject = F.to_json(F.struct(origin, "item_no", "reason"))
     line = F.when(F.col("reason").isNull(), tagged).otherwise(reject)
     return items.select(line.alias("line"), "reason")
@@ -52,10 +56,18 @@ class Landing:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def write(self, lines: DataFrame) -> None:
-        """Write landing lines, records and rejects alike in a single pass over the source."""
+    def write(self, lines: DataFrame) -> int:
+        """Write records and rejects alike in one pass over the source, and count the records."""
+        written = Observation()
+        lines = lines.observe(written, F.count_if(F.isnull("reason")).alias("records"))
         kind = F.when(F.col("reason").isNull(), "records").otherwise("rejects")
         lines.select("line", kind.alias("kind")).write.partitionBy("kind").text(self.folder.path)
+        return written.get["records"]
+
+    def mark_replacing(self, partition_columns: Sequence[str]) -> None:
+        """Note for a replay that this run replaces the partitions that it has rows for."""
+        notes = self.folder.parent / _REPLACING
+        notes.create_file(self.folder.name, " ".join(partition_columns))
 
     def lines(self) -> DataFrame:
         """The landed records, in the column `line`."""
@@ -73,35 +85,62 @@ class Landing:
 
 
 def read_landed_lines(source_folder: Folder) -> DataFrame:
-    """All that was ever landed for a source, as (line_id, file_name, landed_at, line).
+    """All that was ever landed for a source, as (line_id, file_name, landed_at, line)."""
+    return number_lines(scan_landed_lines(source_folder), Workspace())
+
+
+def scan_landed_lines(source_folder: Folder) -> DataFrame:
+    """The landed lines as (file_name, landed_at, line, block), before they are numbered.
 
     Reads the folders that `Landing` wrote and any single `*.jsonl` files beside them. `file_name`
-    is the name of that folder or file. Files do not number their lines, so `line_id`, which breaks
-    ties between versions, is a hash of the name and the line.
+    is the name of that folder or file, and `block` the stretch of a file that a task reads.
     """
     patterns = [pattern for pattern in _LANDED if source_folder.count(pattern)]
     if not patterns:
-        return no_rows(source_folder.spark, LINES_SCHEMA)
+        return no_rows(source_folder.spark, f"{LINES_SCHEMA}, block string").drop("line_id")
     paths = [f"{source_folder.pattern}/{pattern}" for pattern in patterns]
     with reading_by_pattern(source_folder.spark):
         return _scan_lines(source_folder.spark.read, paths)
 
 
 def stream_landed_lines(source_folder: Folder) -> DataFrame:
-    """The rows of `read_landed_lines` as a stream. Write a file elsewhere and then move it in."""
+    """The rows of `scan_landed_lines` as a stream. Write a file elsewhere and then move it in."""
     pattern = f"{source_folder.pattern}/{{{','.join(_LANDED)}}}"
     return _scan_lines(stream_reader(source_folder.spark), pattern)
 
 
+def number_lines(scanned: DataFrame, work: Workspace, first_id: int = 1) -> DataFrame:
+    """Give scanned lines their `line_id`: by the arrival of their file, then by their position.
+
+    Blocks are sorted, and lines are not shuffled. The result lives as long as `work`.
+    """
+    lines = work.table(scanned.withColumn("tick", F.monotonically_increasing_id()))
+    blocks = lines.groupBy("file_name", "landed_at", "block").agg(
+        F.min("tick").alias("first_tick"), F.count("*").alias("size")
+    )
+    blocks = blocks.withColumn("arrival", F.min("landed_at").over(Window.partitionBy("file_name")))
+    earlier = F.sum("size").over(Window.orderBy("arrival", "file_name", "block")) - F.col("size")
+    shifts = blocks.select("block", (first_id + earlier - F.col("first_tick")).alias("shift"))
+    numbered = work.lookup(shifts, "block").extend(lines)
+    return numbered.selectExpr("tick + shift AS line_id", "file_name", "landed_at", "line")
+
+
+def replacing_runs(source_folder: Folder) -> dict[str, tuple[str, ...]]:
+    """The landed runs that replaced partitions of the store, with the columns that formed those."""
+    notes = source_folder / _REPLACING
+    return {name: tuple(notes.read_file(name).split()) for name in notes.names()}
+
+
 def both_sources(federal_lines: DataFrame, state_lines: DataFrame) -> DataFrame:
     """The lines of both sources in one table, with their `source`."""
     federal = federal_lines.select(F.lit(FEDERAL_SOURCE).alias("source"), "*")
     return federal.unionByName(state_lines.select(F.lit(STATE_SOURCE).alias("source"), "*"))
 
 
-def parse_lines(lines: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-    """Add `record`, a struct of `keys` that is null unless `line` is exactly one JSON object."""
-    return json_text.with_parsed(lines, record=json_text.parse_object(F.col("line"), keys))
+def parse_lines(lines: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
+    """Add `record`, the VARIANT under each key; null unless `line` is exactly one JSON object."""
+    record = json_text.parse_object(F.col("line"), dict.fromkeys(keys))
+    return json_text.with_parsed(lines, record=record)
 
 
 def is_record() -> Column:
@@ -109,15 +148,26 @@ def is_record() -> Column:
     return F.col("record").isNotNull()
 
 
-def key_text(key: str, if_absent: Column | str = "") -> Column:
-    """The text under a 'string' key of a parsed line: null for null, `if_absent` if absent."""
-    absent = ~json_text.has_key(F.col("line"), key)
-    return F.coalesce(F.col("record")[key], F.when(absent, if_absent))
+@cache
+def member(key: str, inner_key: str | None = None) -> Column:
+    """What a parsed line has under `key`, or under `inner_key` within that; null if absent."""
+    value, keys = F.col("record")[key], [key]
+    if inner_key:
+        value, keys = variants.members(value, inner_key)[inner_key], [key, inner_key]
+    return F.when(value.isNotNull(), _as_member(value, keys))
+
 
+def first_present(*members: Column) -> Column:
+    """The first `member` that is not absent, even if it holds null; failing that, ''."""
+    return F.coalesce(*members, _as_member(F.lit("").cast("variant"), [""]))
 
-def id_text() -> Column:
-    """The `key_text` of the id, in plain digits even if some tool has made a float of it."""
-    return F.coalesce(json_text.plain_digits(F.col("record.id"), F.col("line")), key_text("id"))
+
+def with_texts(parsed: DataFrame, **members: Column) -> DataFrame:
+    """Add each `member` as text: a string verbatim, null if null or absent, else as written."""
+    rows = parsed.withColumn("_members", F.array(*members.values()))
+    rows = with_computed_once(rows, _texts=_member_texts())
+    texts = {name: F.col("_texts")[number] for number, name in enumerate(members)}
+    return rows.withColumns(texts).drop("_members", "_texts")
 
 
 def reject_reason() -> Column:
@@ -132,16 +182,30 @@ def reject_reason() -> Column:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are no records, with their `reason`."""
-    rejected = parse_lines(lines, {}).where(~is_record())
+    rejected = parse_lines(lines).where(~is_record())
     return rejected.select(*lines.columns, reject_reason().alias("reason"))
 
 
+@cache
+def _member_texts() -> Column:
+    def text(found: Column) -> Column:
+        return json_text.value_text(found["value"], F.col("line"), found["path"])
+
+    return F.transform("_members", text)
+
+
+def _as_member(value: Column, keys: list[str]) -> Column:
+    path = F.lit([json_text.key_pattern(key) for key in keys])
+    return F.struct(value.alias("value"), path.alias("path"))
+
+
 def _scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     scan = reader.schema("line string").text(paths, recursiveFileLookup=True)
     run_name = F.regexp_extract("_metadata.file_path", rf"/([^/]+)(/{_RECORDS}/[^/]+)?\z", 1)
-    named = scan.select(
+    block = F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
+    return scan.select(
         run_name.alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         "line",
+        block.alias("block"),
     )
-    return named.select(F.xxhash64("file_name", "line").alias("line_id"), "*")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from docketry.schema import CASE_SCHEMA, CASE_TABLE
 from docketry.session import session_setting
+from docketry.storage.commits import finish_swaps
 from docketry.storage.files import Folder
 
 PAGES_SCHEMA = (
@@ -28,6 +29,8 @@ TABLE_SCHEMAS = {
     "federal_courts": COURTS_SCHEMA,
 }
 
+_STREAMED_FOLDER = "docketry.folder"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The usual place of a table in a data folder."""
@@ -37,7 +40,10 @@ def table_path(data_dir: str, name: str) -> str:
 def find_table(spark: SparkSession, data_dir: str, name: str) -> Folder:
     """Where a table is. Its name may lack the ending, as that of a warehouse's store does."""
     usual, bare = Folder(spark, table_path(data_dir, name)), Folder(spark, data_dir) / name
-    return bare if not usual.exists() and bare.exists() else usual
+    finish_swaps(Folder(spark, data_dir))
+    table = bare if not usual.exists() and bare.exists() else usual
+    finish_swaps(table)
+    return table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,12 +79,21 @@ def stream_parquet(table: Folder, schema: StructType | str) -> DataFrame:
     """A Parquet file, or a folder such as the partitioned store, as a stream."""
     reader = stream_reader(table.spark).schema(schema)
     if not table.is_file():
-        return reader.option("basePath", table.path).parquet(table.pattern)
+        finish_swaps(table)
+        stream = reader.option("basePath", table.path).parquet(table.pattern)
+        origin = {_STREAMED_FOLDER: table.path}
+        return stream.select([stream[name].alias(name, metadata=origin) for name in stream.columns])
     # A plain path must be a folder to be streamed, but a pattern may match a single file.
     with reading_by_pattern(table.spark):
         return reader.parquet(table.pattern + "{}")
 
 
+def streamed_folder(stream: DataFrame) -> Folder | None:
+    """The folder that the columns of a `stream_parquet` come from."""
+    paths = [field.metadata.get(_STREAMED_FOLDER) for field in stream.schema]
+    return next((Folder(stream.sparkSession, path) for path in paths if path), None)
+
+
 def reading_by_pattern(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep Spark from seeking a stream's log below a pattern, which fails with a long warning."""
     return session_setting(spark, "spark.sql.streaming.fileStreamSink.ignoreMetadata", "true")

@@ -86,3 +86,11 @@ def test_whole_and_partial_copies_of_a_volume_are_found(spark):
         repeated_volumes(frame(spark, file_rows(contents), "state_files")),
         [("vol1-copy", 2, 2, "vol1", True), ("vol2", 2, 1, "vol1", False)],
     )
+
+
+def test_empty_files_and_hidden_names_are_accounted_for(folder, tmp_path):
+    write_tree(tmp_path, {"json/_d.json": {"id": 1}, "json/.e.json": {"id": 2}, "json/f.json": ""})
+    write_tree(tmp_path, {"volumes.txt": "no folder", "json/folder.json/a.json": {}})
+    files = read_bulk_tree(folder)
+    assert_same_rows(scan_cases(files, "case_id").select("case_id"), [("1",), ("2",)])
+    assert rows(bulk_rejects(files)) == [("json/f.json", -1, "invalid_json")]

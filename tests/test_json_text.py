@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from docketry.functions import json_text, variants
-from docketry.sources.landing import is_record, key_text, parse_lines, reject_reason
+from docketry.sources.landing import (
+    first_present,
+    is_record,
+    member,
+    parse_lines,
+    reject_reason,
+    with_texts,
+)
 from tests.builders import frame
 from tests.support import assert_same_rows, rows
 
@@ -47,7 +54,7 @@ def expected_reason(text: str) -> str | None:
         return "invalid_json"
 
 
-@pytest.mark.parametrize("keys", [{}, {"id": "string", "court": "variant"}], ids=["skip", "decode"])
+@pytest.mark.parametrize("keys", [[], ["id", "court"]], ids=["skip", "decode"])
 def test_damaged_text_is_rejected_when_python_rejects_it(spark, keys):
     chance = random.Random(3)
     whole = (
@@ -68,7 +75,7 @@ def test_damaged_text_is_rejected_when_python_rejects_it(spark, keys):
 @given(objects=OBJECTS)
 def test_setting_a_key_keeps_everything_else(spark, objects):
     texts = spellings(objects)
-    tagged = json_text.line_with_keys(F.col("line"), {"tag": F.lit('say "}"')})
+    tagged = json_text.line_with_keys("line", {"tag": F.lit('say "}"')})
     for number, line in rows(lines(spark, texts).select("number", tagged)):
         assert "\n" not in line and "\r" not in line
         assert json.loads(line) == json.loads(texts[number]) | {"tag": 'say "}"'}
@@ -78,8 +85,8 @@ def test_setting_a_key_keeps_everything_else(spark, objects):
 @given(objects=OBJECTS)
 def test_an_absent_key_differs_from_a_null_one(spark, objects):
     texts = spellings(objects)
-    parsed = parse_lines(lines(spark, texts), {"id": "string"})
-    for number, usable, found in rows(parsed.select("number", is_record(), key_text("id"))):
+    parsed = with_texts(parse_lines(lines(spark, texts), ["id"]), id=first_present(member("id")))
+    for number, usable, found in rows(parsed.select("number", is_record(), "id")):
         value = json.loads(texts[number]).get("id", "")
         assert usable
         assert (found if value is None or isinstance(value, str) else json.loads(found)) == value
@@ -87,9 +94,9 @@ def test_an_absent_key_differs_from_a_null_one(spark, objects):
 
 def test_the_last_of_repeated_keys_wins(spark):
     text = '{"id": 1, "court": {"slug": "a", "slug": "b"}, "\\u0069d": 2}'
-    parsed = parse_lines(lines(spark, [text]), {"id": "string", "court": "variant"})
-    slug = variants.members(F.col("record.court"), "slug")["slug"]
-    assert rows(parsed.select("record.id", variants.value_text(slug))) == [("2", "b")]
+    parsed = parse_lines(lines(spark, [text]), ["id", "court"])
+    parsed = with_texts(parsed, id=member("id"), slug=member("court", "slug"))
+    assert rows(parsed.select("id", "slug")) == [("2", "b")]
 
 
 def test_types_and_texts_of_values(spark):
@@ -106,7 +113,20 @@ def test_types_and_texts_of_values(spark):
         ("{}", "object", "{}"),
     ]
     value = json_text.parse_value(F.col("line"))
+    record, path = F.format_string('{"a": %s}', "line"), F.lit([json_text.key_pattern("a")])
     described = lines(spark, [text for text, *_ in expected]).select(
-        "line", variants.json_type(value), variants.value_text(value)
+        "line", variants.json_type(value), json_text.value_text(value, record, path)
     )
     assert_same_rows(described, expected)
+
+
+@few_examples
+@given(objects=OBJECTS)
+def test_the_items_of_an_array_are_cut_out_at_any_depth(spark, objects):
+    deep = json.loads("[" * 30 + '"],\\"", {}' + "]" * 30)
+    arrays = [[], *([value, "a,]", value] for value in objects), [objects[0], deep, 1, [deep]]]
+    texts = spellings(arrays) + ["[1],[2]", '[1]],"":[[2]', "[1,]", "[1] x", "[", "{}"]
+    found = rows(lines(spark, texts).select("line", json_text.parse_array("line")))
+    for text, items in found:
+        expected = json.loads(text) if expected_reason(text) == "not_an_object" else None
+        assert (items and list(map(json.loads, items))) == expected

@@ -1,6 +1,7 @@
 """Landed lines hold the whole raw records, as a plain Python reading of the inputs finds them."""
 
 import json
+import os
 import re
 from collections import Counter
 from datetime import datetime
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 
 from docketry.queries.landing import federal_raw_landing, state_raw_landing
 from docketry.schema import STATE_SOURCE
+from docketry.session import session_setting
 from docketry.sources.bulk_tree import checked_items
 from docketry.sources.landing import Landing, read_landed_lines, state_landing_lines
 from docketry.sources.tables import table_path
@@ -85,3 +87,12 @@ def test_landing_folders_and_single_files_are_read_together(spark, folder, tmp_p
     )
     [(line, _)] = rows(run.rejects())
     assert json.loads(line) == {"file_path": "json/a.json", "item_no": 1, "reason": "bad_item"}
+
+
+def test_lines_are_numbered_by_arrival_and_position(spark, folder, tmp_path):
+    lines = [json.dumps({"id": number // 2}) for number in range(600)]
+    for arrival, name in enumerate(["b.jsonl", "a.jsonl"]):
+        (tmp_path / name).write_text("\n".join(lines[300 * arrival :][:300]))
+        os.utime(tmp_path / name, (arrival, 10**9 + arrival))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1k"):
+        assert_same_rows(read_landed_lines(folder).select("line_id", "line"), enumerate(lines, 1))

@@ -1,6 +1,7 @@
 """Joining many rows to a keyed table of unknown size, when one key may hold most of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ HOT_KEY_ROWS = 10_000
 _HOT_KEYS = 1_000
 _SAMPLED_SHARE = 0.01
 
+# The most 64-bit words in the Bloom filter of a table that is too large to broadcast. It is made
+# with four keys to a word, and is not worth having with more than forty.
+_FILTER_WORDS = 1 << 22
+
 
 class Lookup:
     """A table with one row per key, computed once. Null is a key like any other.
@@ -45,16 +50,43 @@ class Lookup:
 
     def matched(self, rows: DataFrame) -> DataFrame:
         """The `rows` whose key the table has."""
-        return self._join(rows, self._keys, "left_semi")
+        return self._join(self.narrowed(rows), self._keys, "left_semi")
 
     def unmatched(self, rows: DataFrame) -> DataFrame:
         """The `rows` whose key the table lacks."""
-        return self._join(rows, self._keys, "left_anti")
+        if not self._filter:
+            return self._join(rows, self._keys, "left_anti")
+        doubtful = self._join(self.narrowed(rows), self._keys, "left_anti")
+        return self._sifted(rows).where("NOT _may_match").drop("_may_match").union(doubtful)
+
+    def narrowed(self, rows: DataFrame, keep: Column | bool = False) -> DataFrame:
+        """Before a shuffled join, drop most `rows` whose key the table lacks, but for `keep`."""
+        if not self._filter:
+            return rows
+        return self._sifted(rows).where(F.col("_may_match") | keep).drop("_may_match")
 
     def close(self) -> None:
         """Remove the scratch table now, which matters to applications that never exit."""
         self._scratch.folder.remove()
 
+    @cached_property
+    def _filter(self) -> tuple[DataFrame, int] | None:
+        """The words of the keys' Bloom filter and their number, unless it would not help."""
+        keys = 0 if self.is_small else self.table.count()
+        if self.is_small or keys > 40 * _FILTER_WORDS:
+            return None
+        size = min(keys // 4 + 1, _FILTER_WORDS)
+        word, bits = _filter_place(self._keys, size)
+        words = self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return F.broadcast(words), size
+
+    def _sifted(self, rows: DataFrame) -> DataFrame:
+        words, size = self._filter
+        word, bits = _filter_place(self._keys, size)
+        may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        rows = rows.join(words, word == F.col("_word"), "left").withColumn("_may_match", may_match)
+        return rows.drop("_word", "_bits")
+
     def _join(self, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
         pairs = {mine: f"_lookup_{key}" for mine, key in zip(on, self._keys, strict=True)}
         table = self.table.withColumnsRenamed(dict(zip(self._keys, pairs.values())))
@@ -72,6 +104,16 @@ class Lookup:
         return rows.join(table, same, how).drop("_salt", *pairs.values())
 
 
+def _filter_place(keys: Sequence[str], size: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a key belongs to, and its three bits there."""
+    key_hash = _key_hash(keys)
+    one, two, three = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key_hash, at).cast("int"))
+        for at in (40, 46, 52)
+    )
+    return F.pmod(key_hash, size), one.bitwiseOR(two).bitwiseOR(three)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hottest keys. A sample will do: it affects balance, never the result."""
     counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(_key_hash(keys).alias("key")).count()

@@ -8,24 +8,25 @@ from docketry.operators.lookups import Lookup
 from docketry.operators.versions import newest
 from docketry.schema import CASE_COLUMNS, FEDERAL_SOURCE, STATE_SOURCE
 from docketry.sources.bulk_tree import SCAN_ORDER
-from docketry.storage.scratch import materialize
 
 
-def upsert_federal(stored: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The store once the newest of each federal case's `sightings` has replaced its rows.
-
-    `merge_action` is 'updated', 'inserted' or 'kept'. Rows of other sources bypass the joins.
-    """
-    is_federal = F.col("source").eqNullSafe(FEDERAL_SOURCE)
+def merge_winners(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each federal case's newest sighting, with the `merge_action` 'updated' or 'inserted'."""
     action = F.when(F.col("known"), "updated").otherwise("inserted")
-    winners = materialize(
+    return (
         newest(sightings, ["case_id"])
         .join(_known_ids(stored, FEDERAL_SOURCE), "case_id", "left")
         .select(*CASE_COLUMNS, action.alias("merge_action"))
     )
-    updated = winners.where(F.col("merge_action") == "updated").select("case_id")
-    untouched = Lookup(updated, "case_id").unmatched(stored.where(is_federal))
-    kept = stored.where(~is_federal).unionByName(untouched)
+
+
+def upsert_federal(stored: DataFrame, winners: DataFrame, winner_keys: Lookup) -> DataFrame:
+    """The `winners`, and as 'kept' the stored rows that they do not replace.
+
+    Rows of other sources bypass the join.
+    """
+    is_federal = F.col("source").eqNullSafe(FEDERAL_SOURCE)
+    kept = stored.where(~is_federal).unionByName(winner_keys.unmatched(stored.where(is_federal)))
     return kept.select(*CASE_COLUMNS, F.lit("kept").alias("merge_action")).unionByName(winners)
 
 

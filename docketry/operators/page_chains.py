@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.values import total
+from docketry.operators.lookups import Lookup
 from docketry.operators.ordering import split_hot_groups
 from docketry.settings import FederalSettings
 from docketry.sources.api_pages import describe_responses
@@ -122,18 +123,19 @@ def _walk_by_doubling(pages: DataFrame, max_pages: int) -> DataFrame:
     pass doubles both the stride and the number of visits known.
     """
 
-    def follow(rows: DataFrame, table: DataFrame) -> DataFrame:
+    def follow(rows: DataFrame, table: Lookup) -> DataFrame:
         leaving = rows.withColumn("link", F.col("page.next_url")).drop("page")
-        arriving = table.withColumnRenamed("url", "link")
-        return leaving.join(arriving, [*CHAIN_KEY, "link"]).drop("link")
+        arrived = table.extend(leaving.dropna(subset="link"), *CHAIN_KEY, "link")
+        return arrived.where(F.col("page").isNotNull()).drop("link")
 
     starts = pages.groupBy(*CHAIN_KEY).agg(_first_page()).where(F.col("page").isNotNull())
     visits = starts.withColumn("page_no", F.lit(1))
     jumps, stride = pages, 1
     while stride < max_pages:
-        further = follow(visits, jumps).withColumn("page_no", F.col("page_no") + stride)
-        visits = materialize(visits.unionByName(further.where(F.col("page_no") <= max_pages)))
-        stride *= 2
-        if stride < max_pages:
-            jumps = materialize(follow(jumps, jumps))
+        with Lookup(jumps, *CHAIN_KEY, "url") as table:
+            further = follow(visits, table).withColumn("page_no", F.col("page_no") + stride)
+            visits = materialize(visits.unionByName(further.where(F.col("page_no") <= max_pages)))
+            stride *= 2
+            if stride < max_pages:
+                jumps = materialize(follow(table.table, table))
     return visits

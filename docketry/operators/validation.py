@@ -1,6 +1,8 @@
 """Checks and summaries that run on every load, and the data dictionary's rules."""
 
 import logging
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from docketry.functions.dates import calendar_date
 from docketry.functions.values import has_text, total
 from docketry.operators.repeats import repeated_keys
 from docketry.operators.rollups import aggregate_grains
+from docketry.operators.workspace import Workspace
 from docketry.schema import CASE_COLUMNS, JURISDICTIONS, REQUIRED_COLUMNS, SOURCES
 
 log = logging.getLogger(__name__)
@@ -33,19 +36,20 @@ def validate_schema(table: DataFrame, name: str) -> DataFrame:
     )
 
 
-def null_profile(table: DataFrame) -> DataFrame:
-    """One row: `row_count`, and the share of nulls in each unified column that the table has."""
+def null_measures(table: DataFrame) -> list[Column]:
+    """The aggregates `row_count`, and the share of nulls in each unified column of the table."""
     rates = [
         F.avg(F.isnull(field).cast("int")).alias(field)
         for field in CASE_COLUMNS
         if field in table.columns
     ]
-    return table.select(F.count("*").alias("row_count"), *rates)
+    return [F.count("*").alias("row_count"), *rates]
 
 
 def null_rates(table: DataFrame) -> DataFrame:
     """The share of true nulls per `field`; '' is a value here. Null for an empty table."""
-    return null_profile(table).drop("row_count").unpivot([], None, "field", "null_rate")
+    rates = table.select(null_measures(table)).drop("row_count")
+    return rates.unpivot([], None, "field", "null_rate")
 
 
 def summarize(table: DataFrame) -> DataFrame:
@@ -81,17 +85,23 @@ def summarize(table: DataFrame) -> DataFrame:
     return figures.select(F.inline(rows)).where(F.col("item").isNotNull())
 
 
-def rule_violations(cases: DataFrame) -> DataFrame:
+def rule_violations(cases: DataFrame, work: Workspace) -> DataFrame:
     """The rows that break the data dictionary, each with the array of its `broken_rules`."""
     broken = [F.when(violated, name) for name, violated in _violation_tests().items()]
+    repeated = work.enter_context(repeated_keys(cases))
     return (
-        repeated_keys(cases)
-        .extend(cases)
+        repeated.extend(repeated.narrowed(cases, keep=breaks_a_row_rule()))
         .where(F.coalesce(*broken).isNotNull())
         .select(*CASE_COLUMNS, F.split(F.concat_ws(",", *broken), ",").alias("broken_rules"))
     )
 
 
+def breaks_a_row_rule() -> Column:
+    """Whether a row breaks a rule that can be told from the row alone; never null."""
+    tests = [test for name, test in _violation_tests().items() if name != "case_id_unique"]
+    return reduce(or_, tests).eqNullSafe(True)
+
+
 def rule_summary(cases: DataFrame, violations: DataFrame) -> DataFrame:
     """For every source and rule, the rows checked and the rows that failed."""
     checked = cases.groupBy("source").agg(F.count("*").alias("checked"))

@@ -1,17 +1,19 @@
 """Keeping the store current and clean between full loads."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from docketry.functions.values import total
+from docketry.functions.values import fingerprint, total
 from docketry.operators import extracts, merges, validation
 from docketry.operators.archive import archive_cases
-from docketry.operators.repeats import count_copies
-from docketry.operators.versions import sightings_and_rejects
-from docketry.schema import CASE_COLUMNS, CASE_SCHEMA
+from docketry.operators.lookups import Lookup
+from docketry.operators.versions import newest_values, sightings_and_rejects
+from docketry.operators.workspace import Workspace
+from docketry.schema import CASE_COLUMNS, CASE_KEY, FEDERAL_SOURCE
 from docketry.session import run_together
 from docketry.sources.rejects import split_rejects
 from docketry.storage.commits import CommitLog
@@ -22,30 +24,38 @@ from docketry.storage.store import CaseStore
 
 log = logging.getLogger(__name__)
 
-MERGED_SCHEMA = StructType([*CASE_SCHEMA, StructField("merge_action", StringType())])
 MARKS_SCHEMA = "court string, last_stored_id bigint"
 
 
 def upsert_federal(
     stored: DataFrame, lines: DataFrame, target: CaseStore, rejects: Folder
 ) -> DataFrame:
-    """Merge the newest landed federal cases with the stored rows into the new store `target`.
+    """Merge the newest landed federal cases into `target`: a new store, or that of `stored`.
 
-    The earlier store is only read, so a merge that fails leaves it as it was. Lines that are no
-    records, or name no case, go to `rejects`. Returns the new store with each row's `merge_action`,
-    a column that its ordinary readers do not see.
+    In an existing store, only the partitions that lose a row or get one are rewritten, and they are
+    swapped in when all are complete. Either way a merge that fails leaves the earlier rows as they
+    were. Lines that are no records, or name no case, go to `rejects`. Returns the merged store with
+    each row's `merge_action`.
     """
-    merged = CaseStore(target.folder, target.partition_columns, MERGED_SCHEMA)
-    with ScratchTable(sightings_and_rejects(lines)) as parsed:
-        sightings, unusable = split_rejects(parsed)
-        run_together(
+    with Workspace() as work:
+        sightings, unusable = split_rejects(work.table(sightings_and_rejects(lines)))
+        winners, _ = run_together(
             stored.sparkSession,
             [
-                lambda: merged.create(merges.upsert_federal(stored, sightings)),
+                lambda: work.table(merges.merge_winners(stored, sightings)),
                 lambda: save_packed(unusable, rejects),
             ],
         )
-    return merged.read()
+        actions = Lookup(winners.select(*CASE_KEY, "merge_action"), *CASE_KEY)
+        merge = partial(merges.upsert_federal, winners=winners, winner_keys=actions)
+        if target.exists():
+            places = list(dict.fromkeys((*CASE_KEY, *target.partition_columns)))
+            federal = stored.where(F.col("source") == FEDERAL_SOURCE).select(places)
+            touched = actions.matched(federal).union(winners.select(places))
+            target.rewrite_partitions_of(touched, merge)
+        else:
+            target.create(merge(stored))
+    return actions.extend(target.read()).fillna({"merge_action": "kept"})
 
 
 def insert_new_state_cases(store: CaseStore, files: DataFrame) -> DataFrame:
@@ -89,18 +99,61 @@ def refresh_partitions(store: CaseStore, batch: DataFrame) -> DataFrame:
 def compact(stored: DataFrame, target: CaseStore) -> DataFrame:
     """Write each distinct stored row once to `target`: a new store, or the one they come from.
 
-    Returns those rows with the number of `copies` that there were of each.
+    Copies are found from narrow fingerprints, and only they are grouped as whole rows. An existing
+    store keeps the files of all partitions without copies. Returns the stored rows with the number
+    of `copies` that there were of each.
     """
-    distinct = materialize(count_copies(stored))
-    write = target.replace_partitions if target.exists() else target.create
-    write(distinct)
-    log.info("Compacted %d rows to %d", *distinct.select(total("copies"), F.count("*")).first())
-    return distinct
+    prints = fingerprint(*CASE_COLUMNS)
+    counted = stored.groupBy(*prints).agg(F.count("*").alias("copies"))
+    repeated = Lookup(counted.where(F.col("copies") > 1), *counted.columns[:-1])
+    with ScratchTable(repeated.matched(stored.select("*", *prints)).distinct()) as originals:
+
+        def without_copies(rows: DataFrame) -> DataFrame:
+            return repeated.unmatched(rows.select("*", *prints)).unionByName(originals)
+
+        if target.exists():
+            target.rewrite_partitions_of(originals, without_copies)
+        else:
+            target.create(without_copies(stored))
+    compacted = target.read()
+    removed, left = repeated.table.select(total(F.col("copies") - 1)).first()[0], compacted.count()
+    log.info("Compacted %d rows to %d", left + removed, left)
+    counted = repeated.extend(compacted.select("*", *prints))
+    return counted.select(*CASE_COLUMNS, "copies").fillna({"copies": 1})
+
+
+def backfill_fields(
+    stored: DataFrame, lines: DataFrame, keys: Sequence[str], target: CaseStore
+) -> DataFrame:
+    """Write the new store `target` with a text column for each top-level key of the raw records.
+
+    `lines` are the landed lines with their `source`. A row takes the values of its case's newest
+    record, and `backfilled` tells whether it has one. Readers of the ten columns don't see the new
+    ones. Returns the widened store.
+    """
+    names = [*CASE_COLUMNS, *keys, "backfilled"]
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"The keys {list(keys)} repeat each other or a column of the store.")
+    with Lookup(newest_values(lines, keys), *CASE_KEY) as records:
+        widened = records.extend(stored).select(
+            *CASE_COLUMNS,
+            *[F.col("values")[number].alias(key) for number, key in enumerate(keys)],
+            F.isnotnull("values").alias("backfilled"),
+        )
+        store = CaseStore(target.folder, target.partition_columns, widened.schema)
+        store.create(widened)
+    widened = store.read()
+    by_source = widened.groupBy("source").agg(F.count_if("backfilled"), F.count("*"))
+    for figures in by_source.collect():
+        log.info("%s: %d of %d rows found a record", *figures)
+    return widened
 
 
 def check_dictionary_rules(cases: DataFrame, quarantine: Folder) -> DataFrame:
     """Save the rows that break a dictionary rule, and count the failures per source and rule."""
-    return validation.rule_summary(cases, save_table(validation.rule_violations(cases), quarantine))
+    with Workspace() as work:
+        violations = save_table(validation.rule_violations(cases, work), quarantine)
+    return validation.rule_summary(cases, violations)
 
 
 def extract_incrementally(

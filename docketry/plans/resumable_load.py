@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docketry.operators.archive import archive_cases
 from docketry.operators.lookups import Lookup
 from docketry.sources.bulk_tree import case_files
-from docketry.storage.commits import Loads
+from docketry.storage.commits import Loads, finish_swaps
 from docketry.storage.files import Folder, unique_name
 from docketry.storage.scratch import materialize
 from docketry.storage.store import CaseStore
@@ -30,6 +30,7 @@ def load_pending_folders(
     """
     if steps < 1:
         raise ValueError("A load needs at least one step.")
+    finish_swaps(store.folder)
     loads = Loads(store.folder)
     if last_step := loads.log.newest(f"{_STEP_LABEL}_*"):
         loads.publish(last_step)
@@ -68,8 +69,8 @@ def pending_folders(files: DataFrame, store: CaseStore) -> DataFrame:
 
 def _store_step(files: DataFrame, folders: DataFrame, store: CaseStore) -> None:
     def write(load: Folder) -> None:
-        chosen = Lookup(folders, "folder").matched(case_files(files))
-        store.at(load / Loads.ROWS).create(archive_cases(chosen))
+        with Lookup(folders, "folder") as chosen:
+            store.at(load / Loads.ROWS).create(archive_cases(chosen.matched(case_files(files))))
         folders.write.parquet((load / _FOLDER_LIST).path)
 
     Loads(store.folder).append(unique_name(_STEP_LABEL), write)

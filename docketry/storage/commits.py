@@ -8,6 +8,9 @@ from docketry.storage.files import Folder, unique_name
 
 Writer = Callable[[Folder], object]
 
+_REPLACED = "_replaced"
+_SWAPPING, _SWAPPED = f"{_REPLACED}/swapping", f"{_REPLACED}/swapped"
+
 
 class CommitLog:
     """A sequence of named folders, each of which counts only once it is completely written.
@@ -72,12 +75,34 @@ class Loads:
         (load / self.ROWS).move_data_into(self.table)
 
 
-def replace_subfolders(table: Folder, write: Writer, depth: int = 1) -> None:
+def replace_subfolders(
+    table: Folder, write: Writer, depth: int = 1, once_as: str | None = None
+) -> None:
     """Swap in the folders that `write` makes `depth` levels down; leave all others untouched.
 
     Unlike Spark's overwrite modes this destroys nothing. The earlier content stays in place until
-    the new is complete, and is then kept under `_replaced/`, so a bad run can be undone.
+    the new is complete, and is then kept under `_replaced/`, so a bad run can be undone. A marker
+    is set before the first folder moves, from which `finish_swaps` completes a swap that was
+    stopped. Nothing happens if there has been a swap under the name `once_as`.
     """
-    run = table / "_replaced" / unique_name("run")
-    write(run / "new")
-    (run / "new").move_data_into(table, replace_depth=depth, archive=run / "old")
+    finish_swaps(table)
+    if once_as and (table / _SWAPPED).count(f"{once_as}.*"):
+        return
+    run = unique_name("run")
+    write(table / _REPLACED / run / "new")
+    (table / _SWAPPING).create_file(f"{once_as or 'swap'}.{run}.{depth}")
+    finish_swaps(table)
+
+
+def finish_swaps(table: Folder) -> None:
+    """Complete a marked swap, if there is one. This comes before any read or write of `table`."""
+    for marker in (table / _SWAPPING).names():
+        _, name, depth = marker.split(".")
+        run = table / _REPLACED / name
+        (run / "new").move_data_into(table, replace_depth=int(depth), archive=run / "old")
+        (table / _SWAPPING).move_file(marker, table / _SWAPPED)
+
+
+def count_swaps(table: Folder) -> int:
+    """How often files of `table` have been replaced, counting a swap that is under way."""
+    return (table / _SWAPPING).count() + (table / _SWAPPED).count()

@@ -12,6 +12,8 @@ from docketry.storage.files import Folder
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _WRITING = {
     "emptyValue": "",
+    # Fields may span lines, so one task reads each file whole.
+    "maxRecordsPerFile": "1000000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -5,11 +5,18 @@ import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# On a local disk Hadoop would put a checksum file beside each data file. Parquet has its own.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def unique_name(label: str) -> str:
     """A name such as `opinions_20260107_191843_5f0c2a9e41b7` that no other run will choose."""
@@ -33,6 +40,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self.absolute().rpartition("/")[0])
+
     @property
     def pattern(self) -> str:
         """The path for Spark's readers, which take it for a glob pattern."""
@@ -43,6 +54,10 @@ class Folder:
         system, path = self._resolve(self.path)
         return system.makeQualified(path).toString()
 
+    def uri(self) -> str:
+        """The absolute path as Arrow's file systems spell it."""
+        return quote(self.absolute().replace("s3a://", "s3://", 1), safe="/:@")
+
     def make(self) -> None:
         system, path = self._resolve(self.path)
         system.mkdirs(path)
@@ -96,6 +111,12 @@ class Folder:
         """The Parquet table in this folder. Giving the schema spares Spark a job to infer it."""
         return self.spark.read.schema(schema).parquet(self.pattern)
 
+    def move_file(self, name: str, target: "Folder") -> None:
+        """Move one file of this folder into `target`."""
+        target.make()
+        system, path = self._resolve(f"{self.path}/{name}")
+        self._rename(system, path, self._hadoop_path(f"{target}/{name}"))
+
     def move_data_into(
         self, target: "Folder", replace_depth: int = 0, archive: "Folder | None" = None
     ) -> None:
@@ -107,10 +128,7 @@ class Folder:
         """
         system, origin = self._resolve(self.path)
         _, destination = self._resolve(target.path)
-
-        def move(path, place):
-            if not system.rename(path, place):
-                raise OSError(f"Could not move {path.toString()} to {place.toString()}")
+        move = partial(self._rename, system)
 
         def merge(folder: str) -> list[str]:
             """Move what can be moved whole, and return the subfolders that need merging too."""
@@ -139,6 +157,10 @@ class Folder:
             while level:
                 level = [folder for shared in pool.map(merge, level) for folder in shared]
 
+    def _rename(self, system, path, place) -> None:
+        if not system.rename(path, place):
+            raise OSError(f"Could not move {path.toString()} to {place.toString()}")
+
     def _matches(self, pattern: str):
         system, path = self._resolve(f"{self.pattern}/{pattern}")
         return system.globStatus(path) or []

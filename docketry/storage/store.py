@@ -1,27 +1,24 @@
 """The Parquet store of unified rows, partitioned by source, year and month."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.schema import CASE_SCHEMA, PARTITION_COLUMNS
 from docketry.session import session_setting
-from docketry.storage.commits import Loads, replace_subfolders
-from docketry.storage.files import Folder
+from docketry.sources.tables import no_rows
+from docketry.storage.commits import Loads, finish_swaps, replace_subfolders
+from docketry.storage.files import NO_CHECKSUM_FILES, Folder
 
 YearMonth = tuple[int, int]
 
-# Creating a file costs more than filling it when a load is small and spans hundreds of months,
-# so writing tasks are kept apart down to a much smaller size than Spark's usual 1 MB.
-_SMALLEST_WRITE_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
-
-# On a local disk Hadoop would put a checksum file beside each data file. Parquet has its own.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# How Hive-style partition folders spell null, and the characters that they escape.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\[\\\]^{\x7F]"""
 
 
 class MissingStoreError(FileNotFoundError):
@@ -57,10 +54,12 @@ class CaseStore:
 
     def append(self, cases: DataFrame) -> None:
         """Add rows. Running a load twice stores its rows twice."""
+        finish_swaps(self.folder)
         self._write(cases, "append")
 
     def append_once(self, cases: DataFrame, load_name: str) -> None:
         """Add rows unless a load of this name has added them, even if that one was interrupted."""
+        finish_swaps(self.folder)
         Loads(self.folder).append(load_name, lambda load: self.at(load / Loads.ROWS).create(cases))
 
     def replace_partitions(self, cases: DataFrame) -> None:
@@ -71,6 +70,29 @@ class CaseStore:
             self.folder, lambda new: self.at(new).create(cases), len(self.partition_columns)
         )
 
+    def rewrite_partitions_of(
+        self, cases: DataFrame, change: Callable[[DataFrame], DataFrame], once_as: str | None = None
+    ) -> None:
+        """Put the rows of the partitions that `cases` fall in through `change`; open no others.
+
+        The changed rows must stay within those partitions, and may leave some of them empty. A
+        change that is named `once_as` is never made twice.
+        """
+        partitions = self._partitions_of(cases)
+
+        def write(new: Folder) -> None:
+            self.at(new).create(change(self._read_partitions(partitions)))
+            for partition in partitions:
+                names = [_folder_name(name, partition[name]) for name in self.partition_columns]
+                (new / "/".join(names)).make()
+
+        if partitions:
+            replace_subfolders(self.folder, write, len(self.partition_columns), once_as)
+
+    def read_partitions_of(self, cases: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `cases` fall in. No other is opened."""
+        return self._read_partitions(self._partitions_of(cases))
+
     def read(self) -> DataFrame:
         """All stored rows, with the declared columns and types."""
         return self._as_declared(self._scan())
@@ -99,9 +121,29 @@ class CaseStore:
             F.sum("file_size").alias("total_bytes"),
         )
 
+    def files(self) -> DataFrame:
+        """The `file_path` and `row_count` of every data file; none if there is no store yet."""
+        if not self.exists():
+            return no_rows(self.folder.spark, "file_path string, row_count bigint")
+        return self._scan().groupBy("_metadata.file_path").agg(F.count("*").alias("row_count"))
+
+    def _partition_key(self) -> Column:
+        if not self.partition_columns:
+            raise ValueError("An unpartitioned store has no partitions to rewrite.")
+        return F.to_json(F.struct(*self.partition_columns))
+
+    def _partitions_of(self, cases: DataFrame) -> list[Row]:
+        """One row per partition folder, however many `cases` there are."""
+        partitions = cases.select(*self.partition_columns).distinct()
+        return partitions.withColumn("key", self._partition_key()).collect()
+
+    def _read_partitions(self, partitions: list[Row]) -> DataFrame:
+        return self.read().where(self._partition_key().isin([row.key for row in partitions]))
+
     def _scan(self) -> DataFrame:
         if not self.exists():
             raise MissingStoreError(self.folder)
+        finish_swaps(self.folder)
         return self.folder.read_parquet(self.schema)
 
     def _as_declared(self, scan: DataFrame, *more: str) -> DataFrame:
@@ -114,6 +156,21 @@ class CaseStore:
         # Rebalancing gathers a small partition in one file and splits a hot one over many tasks.
         declared = cases.select(*self.schema.fieldNames()).to(self.schema)
         balanced = declared.hint("rebalance", *self.partition_columns)
-        writer = balanced.write.mode(mode).options(**_NO_CHECKSUM_FILES)
-        with session_setting(cases.sparkSession, *_SMALLEST_WRITE_TASK):
+        writer = balanced.write.mode(mode).options(**NO_CHECKSUM_FILES)
+        with small_write_tasks(cases.sparkSession):
             writer.partitionBy(*self.partition_columns).parquet(self.folder.path)
+
+
+def small_write_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep writing tasks apart down to a much smaller size than Spark's usual 1 MB.
+
+    Creating a file costs more than filling it when a load is small and spans hundreds of months.
+    A job that writes a store beside other work enters this first, so that no thread changes it.
+    """
+    return session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
+def _folder_name(column: str, value: object) -> str:
+    text = "" if value is None else str(value)
+    escaped = re.sub(_ESCAPED_IN_FOLDERS, lambda match: f"%{ord(match[0]):02X}", text)
+    return f"{column}={escaped or _NULL_FOLDER}"

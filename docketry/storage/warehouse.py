@@ -3,19 +3,21 @@
     <raw_dir>/<source>/<run>/                    landed JSON lines and rejects
     <processed_dir>/parquet/court_metadata/      the store
     <processed_dir>/parquet/<name>/              the other tables of the ready-made jobs
-    <processed_dir>/csv/<source>_<time>_<id>/    one flat export per load
+    <processed_dir>/csv/<label>_<time>/          one flat export per load
     <processed_dir>/table/<table>/               the files of the SQL table
     <processed_dir>/analytics/<report>/          the saved reports
-    <processed_dir>/rejects/<replay>/            landed lines that a replay could not read
+    <processed_dir>/rejects/<run>/               rejects that lie in no landing folder
+    <processed_dir>/log/<run>/                   the log of audited runs
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from docketry.schema import CASE_TABLE
+from docketry.schema import CASE_TABLE, SOURCES
 from docketry.settings import StorageSettings
-from docketry.storage.files import Folder
+from docketry.storage.files import Folder, unique_name
 from docketry.storage.sql_table import SqlTable
 from docketry.storage.store import CaseStore
 
@@ -46,6 +48,16 @@ class Warehouse:
         self.table = SqlTable(settings.table, processed / "table" / settings.table)
         self.reports = processed / "analytics"
         self.rejects = processed / "rejects"
+        self.log = processed / "log"
+
+    def new_run_name(self, label: str) -> str:
+        """`label` with the time, and with an id too if a run of this very second has that name."""
+        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", label, re.ASCII):
+            raise ValueError(f"A label holds letters and digits, joined by '_' or '-': {label!r}")
+        unique = unique_name(label)
+        short = unique.rpartition("_")[0]
+        places = [self.exports, self.rejects, *(self.raw / source for source in SOURCES)]
+        return unique if any((place / short).exists() for place in places) else short
 
     def status(self) -> StorageStatus:
         """Which outputs exist, and where."""

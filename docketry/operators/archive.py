@@ -8,6 +8,7 @@ from docketry.functions.values import has_text, total
 from docketry.operators.lookups import Lookup
 from docketry.operators.normalize import with_state_columns
 from docketry.operators.ordering import TOP_K_LIMIT, first_rows
+from docketry.operators.workspace import Workspace
 from docketry.schema import CASE_COLUMNS
 from docketry.sources import bulk_tree
 from docketry.sources.bulk_tree import PRIMARY_FOLDER, SCAN_ORDER
@@ -31,6 +32,16 @@ def scan_cases(files: DataFrame, *columns: str, limit: int | None = None) -> Dat
     return first_rows(cases, SCAN_ORDER, limit, "scan_no")
 
 
+def trial_items(files: DataFrame, limit: int, work: Workspace) -> DataFrame:
+    """The `checked_items` of a scan that stops at its record number `limit`, if there is one."""
+    items = work.table(bulk_tree.checked_items(leading_files(files, limit)))
+    records = items.where(F.isnull("reason")).select(*SCAN_ORDER)
+    last = first_rows(records, SCAN_ORDER, limit, "scan_no").where(f"scan_no = {limit}").first()
+    if not last:
+        return items
+    return items.where(F.struct(*SCAN_ORDER) <= F.struct(*[F.lit(last[key]) for key in SCAN_ORDER]))
+
+
 def leading_files(files: DataFrame, records: int | None) -> DataFrame:
     """Enough files from the start of the scan to hold its first `records` (all if 0 or None).
 

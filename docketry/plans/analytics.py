@@ -2,9 +2,11 @@
 
 import logging
 from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docketry.functions.values import total
 from docketry.operators import reports
@@ -15,7 +17,7 @@ from docketry.storage.commits import replace_subfolders
 from docketry.storage.csv_files import read_csv, write_csv
 from docketry.storage.files import Folder
 from docketry.storage.merged_table import MergedTable
-from docketry.storage.scratch import materialize
+from docketry.storage.scratch import ScratchTable
 
 log = logging.getLogger(__name__)
 
@@ -31,31 +33,53 @@ def run_analytics(cases: DataFrame, folder: Folder) -> dict[str, DataFrame]:
     logged and does not stop the others. Returns the saved reports by name, read back.
     """
     cases.createOrReplaceTempView(CASE_TABLE)
-    counts = materialize(reports.condense(reports.tally(cases)))
-    groups, records = counts.select(F.count("*"), total("case_count")).first()
-    log.info("Analysing %d records", records)
-    if groups <= _SMALL_TALLY:
-        counts = counts.coalesce(1)
+    spark, written = cases.sparkSession, {}
 
-    def save(name: str) -> DataFrame | None:
+    def write_one(counts: DataFrame, new: Folder, name: str) -> None:
         try:
-            report = reports.STANDARD_REPORTS[name](counts)
-            log_preview(report, name, PREVIEW_ROWS)
-            return save_report(report, folder, name)
+            report, attempt = reports.STANDARD_REPORTS[name](counts), new / f"_{name}"
+            size = _write_counted(report, attempt / name)
+            attempt.move_data_into(new)
+            written[name] = (report.schema, size)
         except Exception:
             log.exception("Could not save the report %s", name)
-            return None
 
-    names = list(reports.STANDARD_REPORTS)
-    saved = run_together(cases.sparkSession, [partial(save, name) for name in names])
-    return {name: report for name, report in zip(names, saved) if report is not None}
+    def write_all(new: Folder) -> None:
+        with ScratchTable(reports.condense(reports.tally(cases))) as counts:
+            groups, records = counts.select(F.count("*"), total("case_count")).first()
+            log.info("Analysing %d records with the columns %s", records, cases.schema.toDDL())
+            if groups <= _SMALL_TALLY:
+                counts = counts.coalesce(1)
+            write = partial(write_one, counts, new)
+            run_together(spark, [partial(write, name) for name in reports.STANDARD_REPORTS])
+
+    def show(name: str) -> DataFrame:
+        schema, size = written[name]
+        for first_part in islice((folder / name).names("part-*"), 1):
+            log_preview(read_csv(folder / name / first_part, schema), name, PREVIEW_ROWS)
+        return _read_saved(folder / name, schema, size)
+
+    replace_subfolders(folder, write_all)
+    names = [name for name in reports.STANDARD_REPORTS if name in written]
+    return dict(zip(names, run_together(spark, [partial(show, name) for name in names])))
 
 
 def save_report(report: DataFrame, folder: Folder, name: str) -> DataFrame:
     """Save a report as CSV in `folder/name`, in place of an earlier one, and read it back."""
-    replace_subfolders(folder, lambda new: write_csv(report, new / name))
-    log.info("Saved %s", folder / name)
-    return read_csv(folder / name, report.schema)
+    sizes = []
+    replace_subfolders(folder, lambda new: sizes.append(_write_counted(report, new / name)))
+    return _read_saved(folder / name, report.schema, *sizes)
+
+
+def _write_counted(report: DataFrame, folder: Folder) -> int:
+    written = Observation()
+    write_csv(report.observe(written, F.count("*").alias("rows")), folder)
+    return written.get["rows"]
+
+
+def _read_saved(folder: Folder, schema: StructType, size: int) -> DataFrame:
+    log.info("Saved %d rows in %s", size, folder)
+    return read_csv(folder, schema)
 
 
 def run_sql(cases: DataFrame, query: str) -> DataFrame:

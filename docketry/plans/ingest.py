@@ -1,46 +1,53 @@
 """Loading the sources: land the raw records, unify and validate them, and store them."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from docketry.functions.values import total
 from docketry.operators import archive, normalize, validation
-from docketry.operators.ordering import first_rows
+from docketry.operators.workspace import Workspace
 from docketry.plans.verification import Validation, log_summary, validate
-from docketry.schema import CASE_SCHEMA, FEDERAL_SOURCE, SOURCES, STATE_SOURCE
+from docketry.schema import CASE_COLUMNS, CASE_SCHEMA, FEDERAL_SOURCE, SOURCES, STATE_SOURCE
 from docketry.session import run_together
 from docketry.settings import StateSettings
 from docketry.sources import api_pages, bulk_tree, landing
+from docketry.sources.landing import Landing
 from docketry.sources.rejects import split_rejects
 from docketry.storage.csv_files import read_csv, write_csv
-from docketry.storage.files import Folder, unique_name
+from docketry.storage.files import Folder
 from docketry.storage.parquet_files import save_packed
 from docketry.storage.scratch import ScratchTable
-from docketry.storage.store import CaseStore
+from docketry.storage.store import CaseStore, small_write_tasks
 from docketry.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 SINKS = ("landing", "parquet", "csv", "table")
+# The console names this many skipped inputs. The saved rejects name them all.
+_NAMED_REJECTS = 100
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. `skipped` counts input by reason; without records there is nothing else."""
+    """What a load did. `skipped` counts input by reason; without records only rejects are saved."""
 
     skipped: dict[str, int]
+    landed: Landing | None = None
+    export: Folder | None = None
     validation: Validation | None = None
     summary: dict = field(default_factory=dict)
 
 
-def ingest_federal(responses: DataFrame, warehouse: Warehouse) -> LoadReport:
-    """Load the records of logged API responses into every output of the warehouse."""
+def ingest_federal(
+    responses: DataFrame, warehouse: Warehouse, label: str = FEDERAL_SOURCE
+) -> LoadReport:
+    """Load the records of logged API responses into every output. `label` names the run's files."""
     lines = landing.federal_landing_lines(api_pages.page_items(responses))
-    return _load(FEDERAL_SOURCE, lines, normalize.normalize_federal, warehouse)
+    return _load(FEDERAL_SOURCE, label, lines, normalize.with_federal_columns, warehouse)
 
 
 def ingest_state(
@@ -48,25 +55,36 @@ def ingest_state(
     warehouse: Warehouse,
     jurisdiction: str = StateSettings.jurisdiction,
     limit: int | None = None,
+    label: str = STATE_SOURCE,
 ) -> LoadReport:
     """Load the bulk archive, or for a trial its first `limit` records, into every output."""
-    items = bulk_tree.checked_items(archive.leading_files(files, limit))
-    if limit:
-        is_record = F.col("reason").isNull()
-        first = first_rows(items.where(is_record), bulk_tree.SCAN_ORDER, limit, "scan_no")
-        items = first.drop("scan_no").unionByName(items.where(~is_record))
-    lines = landing.state_landing_lines(items, jurisdiction)
-    return _load(STATE_SOURCE, lines, normalize.normalize_state, warehouse)
+    if limit and warehouse.settings.rerun == "replace":
+        raise ValueError("A trial load cannot replace partitions: it would drop their other rows.")
+    with Workspace() as work:
+        items = archive.trial_items(files, limit, work) if limit else bulk_tree.checked_items(files)
+        lines = landing.state_landing_lines(items, jurisdiction)
+        return _load(STATE_SOURCE, label, lines, normalize.with_state_columns, warehouse)
 
 
 def replay_landing(
-    federal_lines: DataFrame, state_lines: DataFrame, store: CaseStore, rejects: Folder
+    federal_lines: DataFrame,
+    state_lines: DataFrame,
+    store: CaseStore,
+    rejects: Folder,
+    replacing_runs: Mapping[str, tuple[str, ...]] | None = None,
 ) -> Validation:
-    """Build a new store from landed lines, and set the unreadable ones aside in `rejects`."""
-    with ScratchTable(normalize.landed_cases_and_rejects(federal_lines, state_lines)) as parsed:
-        cases, unreadable = split_rejects(parsed)
+    """Build a new store from landed lines, and set the unreadable ones aside in `rejects`.
+
+    `replacing_runs` names the landing files whose loads replaced partitions, with the columns that
+    formed those. As in the first store, earlier rows of these partitions give way.
+    """
+    spark = store.folder.spark
+    with Workspace() as work, small_write_tasks(spark):
+        parsed = work.table(normalize.landed_cases_and_rejects(federal_lines, state_lines))
+        landed, unreadable = split_rejects(parsed)
+        cases = _without_replaced(landed, replacing_runs or {}, work)
         checked, *_ = run_together(
-            cases.sparkSession,
+            spark,
             [
                 lambda: validate(cases, "replay"),
                 lambda: store.create(cases),
@@ -80,7 +98,7 @@ def account_for_outputs(warehouse: Warehouse) -> DataFrame:
     """Read every output back, and count each source's records and documents in it."""
     found = []
     for source in SOURCES:
-        lines = landing.read_landed_lines(warehouse.raw / source)
+        lines = landing.scan_landed_lines(warehouse.raw / source)
         found.append(lines.select(F.lit(source).alias("source"), F.lit("landing").alias("sink")))
     readers = {
         "parquet": (warehouse.store.exists(), warehouse.store.read),
@@ -108,40 +126,78 @@ def account_for_outputs(warehouse: Warehouse) -> DataFrame:
 
 def _load(
     source: str,
+    label: str,
     lines: DataFrame,
-    unify: Callable[[DataFrame], DataFrame],
+    parse: Callable[[DataFrame], DataFrame],
     warehouse: Warehouse,
 ) -> LoadReport:
+    run = warehouse.new_run_name(label)
     if lines.where(F.col("reason").isNull()).isEmpty():
-        log.warning("%s: no records found, so nothing is written", source)
-        return LoadReport(_log_skipped(source, lines))
-
-    run = unique_name(source)
-    landed = landing.Landing(warehouse.raw / source / run)
-    landed.write(lines)
-    log.info("%s: raw records landed in %s", source, landed.folder)
-
+        log.warning("%s: no records found, so nothing is stored", label)
+        if lines.isEmpty():
+            return LoadReport({})
+        set_aside = Landing(warehouse.rejects / run)
+        set_aside.write(lines)
+        return LoadReport(_log_skipped(label, set_aside), set_aside)
+
+    landed, export = Landing(warehouse.raw / source / run), warehouse.exports / run
+    records = landed.write(lines)
+    log.info("%s: %d raw records landed in %s", label, records, landed.folder)
     store, replacing = warehouse.store, warehouse.settings.rerun == "replace"
-    write_store = store.replace_partitions if replacing else store.append
+    if replacing:
+        landed.mark_replacing(store.partition_columns)
+
     # Going on from the landed lines guarantees that a replay rebuilds the same rows.
-    with ScratchTable(unify(landed.lines())) as cases:
-        _, _, _, skipped, checked, summary = run_together(
+    parsed, measured = parse(landed.lines()), Observation()
+    unified = parsed.where(landing.is_record()).select(*CASE_COLUMNS)
+    unified = unified.observe(measured, *validation.null_measures(unified))
+    with ScratchTable(unified) as cases, small_write_tasks(warehouse.spark):
+        checked = validate(cases, label, measured.get)
+        undecoded = _account_for(records - checked.row_count, parsed, warehouse.rejects / run)
+        *_, skipped, summary = run_together(
             warehouse.spark,
             [
-                lambda: write_store(cases),
-                lambda: write_csv(cases, warehouse.exports / run),
+                lambda: store.replace_partitions(cases) if replacing else store.append(cases),
+                lambda: write_csv(cases, export),
                 lambda: warehouse.table.append(cases),
-                lambda: _log_skipped(source, landed.rejects()),
-                lambda: validate(cases, source),
-                lambda: log_summary(validation.summarize(cases), source),
+                lambda: _log_skipped(label, landed),
+                lambda: log_summary(validation.summarize(cases), label),
             ],
         )
-    log.info("%s: %d rows written as Parquet, CSV and SQL table", source, checked.row_count)
-    return LoadReport(skipped, checked, summary)
+    places = f"{store.folder}, {export} and the table {warehouse.table.name}"
+    log.info("%s: %d rows written to %s", label, checked.row_count, places)
+    return LoadReport(skipped | undecoded, landed, export, checked, summary)
 
 
-def _log_skipped(source: str, rows: DataFrame) -> dict[str, int]:
-    skipped = dict(rows.where(F.col("reason").isNotNull()).groupBy("reason").count().collect())
+def _account_for(missing: int, parsed: DataFrame, rejects: Folder) -> dict[str, int]:
+    """Save the landed records that gave no row, and stop the load unless they are all `missing`."""
+    if not missing:
+        return {}
+    undecoded = parsed.where(~landing.is_record()).selectExpr("line", "'undecodable' AS reason")
+    if save_packed(undecoded, rejects).count() != missing:
+        raise RuntimeError(f"The landed records and their rows differ by {missing}.")
+    log.warning("%d landed records could not be decoded; they are in %s", missing, rejects)
+    return {"undecodable": missing}
+
+
+def _log_skipped(label: str, landed: Landing) -> dict[str, int]:
+    rejects = landed.rejects()
+    skipped = dict(sorted(rejects.groupBy("reason").count().collect()))
     if skipped:
-        log.warning("%s: skipped malformed input: %s", source, dict(sorted(skipped.items())))
+        named = "\n".join(row.line for row in rejects.take(_NAMED_REJECTS))
+        log.warning("%s: skipped %s, all listed in %s:\n%s", label, skipped, landed.folder, named)
     return skipped
+
+
+def _without_replaced(
+    landed: DataFrame, replacing_runs: Mapping[str, tuple[str, ...]], work: Workspace
+) -> DataFrame:
+    """The rows that did not arrive before the last run that replaced their partition."""
+    cases = landed
+    for layout in set(replacing_runs.values()):
+        names = [name for name, columns in replacing_runs.items() if columns == layout]
+        starts = landed.where(F.col("file_name").isin(names)).groupBy(*layout, "file_name")
+        starts = starts.agg(F.min("line_id").alias("start")).groupBy(*layout)
+        cases = work.lookup(starts.agg(F.max("start").alias("start")), *layout).extend(cases)
+        cases = cases.where("start IS NULL OR line_id >= start").drop("start")
+    return cases

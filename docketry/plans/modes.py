@@ -6,14 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.operators.courts import list_courts
-from docketry.plans import analytics, ingest, maintenance, pulls, verification
+from docketry.plans import analytics, audit, ingest, maintenance, pulls, verification
 from docketry.plans.ingest import LoadReport
 from docketry.plans.verification import Validation
 from docketry.schema import FEDERAL_SOURCE, SOURCES, STATE_SOURCE
 from docketry.settings import Settings, parse_settings
-from docketry.sources.api_fetch import first_requests
 from docketry.sources.bulk_tree import read_bulk_tree
-from docketry.sources.landing import read_landed_lines
+from docketry.sources.landing import read_landed_lines, replacing_runs
 from docketry.sources.tables import FILES_SCHEMA, no_rows
 from docketry.storage.commits import replace_subfolders
 from docketry.storage.files import Folder, unique_name
@@ -39,22 +38,16 @@ def report_status(spark: SparkSession, settings: Settings) -> StorageStatus:
 
 
 def load_federal(spark: SparkSession, settings: Settings) -> LoadReport:
-    """Load the federal source: a new pull if an API is set, otherwise the logged responses."""
-    federal = settings.federal
-    if not federal.pages:
-        raise ValueError("The setting federal.pages must name the log of API responses.")
-    response_log = Folder(spark, federal.pages)
-    if federal.api_url:
-        responses = pulls.run_pull(first_requests(spark, federal), response_log, federal)
-    else:
-        responses = pulls.read_responses(response_log)
-    return ingest.ingest_federal(responses, Warehouse(spark, settings.storage))
+    """Load the federal source from its logged API responses."""
+    responses, warehouse = _responses(spark, settings), Warehouse(spark, settings.storage)
+    return ingest.ingest_federal(responses, warehouse, settings.federal.label)
 
 
 def load_state(spark: SparkSession, settings: Settings) -> LoadReport:
     """Load the state source from its bulk archive."""
     files, warehouse = _archive(spark, settings), Warehouse(spark, settings.storage)
-    return ingest.ingest_state(files, warehouse, settings.state.jurisdiction, settings.state.limit)
+    state = settings.state
+    return ingest.ingest_state(files, warehouse, state.jurisdiction, state.limit, state.label)
 
 
 def load_both(spark: SparkSession, settings: Settings) -> list[LoadReport]:
@@ -69,7 +62,30 @@ def replay_landing(spark: SparkSession, settings: Settings) -> Validation:
         raise ValueError(f"A replay needs a new store, but {warehouse.store.folder} exists.")
     landed = [read_landed_lines(warehouse.raw / source) for source in SOURCES]
     rejects = warehouse.rejects / unique_name("replay")
-    return ingest.replay_landing(*landed, warehouse.store, rejects)
+    federal, state = (replacing_runs(warehouse.raw / source) for source in SOURCES)
+    return ingest.replay_landing(*landed, warehouse.store, rejects, federal | state)
+
+
+def merge_federal(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Leave only the newest landed version of each federal case in the store."""
+    warehouse = Warehouse(spark, settings.storage)
+    lines, store = read_landed_lines(warehouse.raw / FEDERAL_SOURCE), warehouse.store
+    rejects = warehouse.rejects / unique_name("merge")
+    return maintenance.upsert_federal(store.read(), lines, store, rejects)
+
+
+def run_audited(spark: SparkSession, settings: Settings) -> audit.RunLog:
+    """Load both sources and save the reports, keeping a checked log of the run."""
+    state = settings.state
+    return audit.run_audited(
+        _responses(spark, settings),
+        _archive(spark, settings),
+        Warehouse(spark, settings.storage),
+        settings.federal.label,
+        state.label,
+        jurisdiction=state.jurisdiction,
+        limit=state.limit,
+    )
 
 
 def compact_store(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -120,7 +136,9 @@ MODES: dict[str, Callable[[SparkSession, Settings], object]] = {
     "verify": verify_store,
     "spark": analyse_store,
     "replay": replay_landing,
+    "merge": merge_federal,
     "compact": compact_store,
+    "audit": run_audited,
     "tables": publish_tables,
 }
 
@@ -135,6 +153,12 @@ def run_mode(spark: SparkSession, mode: str, settings: Settings):
     return outcome
 
 
+def _responses(spark: SparkSession, settings: Settings) -> DataFrame:
+    if not settings.federal.pages:
+        raise ValueError("The setting federal.pages must name the log of API responses.")
+    return pulls.read_responses(Folder(spark, settings.federal.pages))
+
+
 def _archive(spark: SparkSession, settings: Settings) -> DataFrame:
     state = settings.state
     if state.bulk_dir:

@@ -25,10 +25,10 @@ class Validation:
         return not self.missing_required_cols
 
 
-def validate(table: DataFrame, name: str) -> Validation:
-    """Check the required columns, and measure the null rates and the row count in one pass."""
+def validate(table: DataFrame, name: str, measured: dict | None = None) -> Validation:
+    """Check the required columns, and take the `null_measures` if not yet `measured`."""
     missing = validation.missing_required_columns(table, name)
-    rates = validation.null_profile(table).first().asDict()
+    rates = dict(measured or table.select(validation.null_measures(table)).first().asDict())
     row_count = rates.pop("row_count")
     log.info("%s: %d rows, valid: %s, null rates: %s", name, row_count, not missing, rates)
     return Validation(missing, rates, row_count)

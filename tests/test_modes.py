@@ -1,6 +1,7 @@
 """Settings files, run modes and the command line."""
 
 import logging
+import re
 from pathlib import Path
 
 import pytest
@@ -99,6 +100,36 @@ def test_a_replay_rebuilds_the_store_from_the_landing_files(spark, config):
     )
 
 
+def test_a_replay_leaves_out_what_a_later_run_replaced(spark, config, tmp_path):
+    text = config.read_text()
+    replacing = text.replace("[storage]", '[storage]\nrerun = "replace"')
+    elsewhere = text.replace('/processed"', '/new"')
+    older = state_record(3, decision_date="1840")
+    for settings, records in [(text, [state_record(2), older]), (replacing, [state_record(1)])]:
+        write_tree(tmp_path / "archive", {"json/a.json": records})
+        run_mode(spark, "cap", parse_settings(settings, config.name))
+    run_mode(spark, "replay", parse_settings(elsewhere, config.name))
+    for settings in (text, elsewhere):
+        store = Warehouse(spark, parse_settings(settings, config.name).storage).store
+        assert_same_rows(store.read().select("case_id"), [("1",), ("3",)])
+
+
+def test_audited_runs_append_to_one_log_and_a_merge_undoes_the_rerun(spark, config):
+    settings = parse_settings(config.read_text() + 'label = "nightly"', config.name)
+    warehouse = Warehouse(spark, settings.storage)
+    run_mode(spark, "audit", settings)
+    entries = run_mode(spark, "audit", settings).read(all_runs=True)
+    assert entries.where("logged_at IS NULL").isEmpty()
+    assert_same_rows(
+        entries.where("event IN ('stored', 'skipped')").select("level", "subject", "amount"),
+        [("INFO", FEDERAL_SOURCE, 1), ("INFO", "nightly", 2), ("WARNING", "json/b.json", 1)] * 2,
+    )
+    names = [*warehouse.exports.names("nightly*"), *(warehouse.raw / STATE_SOURCE).names()]
+    assert len(names) == 4 and all(re.fullmatch(r"nightly_\d{8}_\d{6}", name) for name in names)
+    merged = run_mode(spark, "merge", settings).groupBy("merge_action").count()
+    assert_same_rows(merged, [("updated", 1), ("kept", 4)])
+
+
 def test_compacting_undoes_a_rerun(spark, config):
     settings = load_settings(spark, str(config))
     for mode in ("cap", "cap", "compact"):
@@ -187,7 +218,6 @@ def test_yaml_says_the_same_as_toml():
         (STORAGE + "rerun = 'replace'\npartition_cols = ['year']", "needs 'source'"),
         (STORAGE + "partition_cols = ['court']", "storage.partition_cols"),
         (STORAGE + "[federal]\nmax_pages = 0", "at least 1"),
-        (STORAGE + "[federal]\napi_url = 'https://example.invalid/'", "federal.courts"),
         (STORAGE + "[state]\nbulk_dir = 'a'\nfiles = 'b'", "not both"),
     ],
 )

@@ -4,8 +4,6 @@ There is an entry for every case ever seen, so it is kept in the output table ra
 time in Spark's state store. Each batch is reduced to one row per case before it is shuffled.
 """
 
-from contextlib import closing
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from docketry.functions.values import has_text
 from docketry.operators.lookups import Lookup
 from docketry.operators.normalize import normalize_landed
-from docketry.operators.versions import RECENCY, federal_sightings, newest
+from docketry.operators.versions import federal_sightings, newest
 from docketry.schema import CASE_COLUMNS, CASE_KEY
+from docketry.storage.buckets import bucketed_keys
 from docketry.storage.files import Folder
 from docketry.storage.merged_table import MergedTable
 from docketry.storage.parquet_files import append_once
@@ -30,14 +29,12 @@ class CurrentFederalCases:
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Insert or update the cases of a stream of federal lines."""
-        sightings = federal_sightings(lines).select(
-            *CASE_COLUMNS, *RECENCY, F.lit(1).alias("sightings")
-        )
 
         def write(batch: DataFrame, name: str) -> None:
-            self._table.apply(self._merge(batch), name)
+            sightings = federal_sightings(batch).withColumn("sightings", F.lit(1))
+            self._table.apply(self._merge(sightings), name)
 
-        return start_batches(sightings, self._checkpoint, write, interval)
+        return start_batches(lines, self._checkpoint, write, interval)
 
     def read(self) -> DataFrame:
         """One unified row per case, with its winning `line_id` and the number of its lines."""
@@ -54,6 +51,7 @@ class NewCases:
     def __init__(self, folder: Folder):
         self._checkpoint = folder / "checkpoint"
         self._list = folder / "announced"
+        self._stored_keys = folder / "stored_keys"
 
     def start(
         self,
@@ -62,33 +60,24 @@ class NewCases:
         stored: DataFrame,
         interval: str | None = None,
     ) -> StreamingQuery:
-        """Announce the cases of two streams of lines that the fixed table `stored` lacks."""
+        """Announce the cases of two streams of lines that the fixed table `stored` lacks.
+
+        The stored keys are put into buckets at the first start, so a batch shuffles only itself.
+        """
         arriving = normalize_landed(federal_lines, state_lines).where(has_text("case_id"))
+        stored_keys = bucketed_keys(stored.select(*CASE_KEY), self._stored_keys)
 
         def write(batch: DataFrame, name: str) -> None:
-            known = stored.select(*CASE_KEY)
-            if self._list.exists():
-                known = known.unionByName(self.read())
-            with closing(Lookup(batch.distinct(), *CASE_KEY)) as keys:
-                append_once(_unknown(keys, known), self._list, name)
+            known = batch.sparkSession.table(stored_keys)
+            unstored = batch.distinct().join(known, list(CASE_KEY), "left_anti")
+            with Lookup(unstored, *CASE_KEY) as new:
+                unheard = new.table
+                if self._list.exists():
+                    unheard = unheard.join(new.matched(self.read()), list(CASE_KEY), "left_anti")
+                append_once(unheard, self._list, name)
 
         return start_batches(arriving.select(*CASE_KEY), self._checkpoint, write, interval)
 
     def read(self) -> DataFrame:
         """The (source, case_id) of every case announced so far."""
         return self._list.read_parquet("source string, case_id string")
-
-
-def _unknown(keys: Lookup, known: DataFrame) -> DataFrame:
-    """The `keys` that the far larger table `known` lacks.
-
-    A batch of a measured small size narrows that table down first, which is then only scanned and
-    not shuffled. The difference is an aggregation, which merges the copies of a hot key early.
-    """
-    if keys.is_small:
-        known = keys.matched(known)
-    sides = keys.table.withColumn("known", F.lit(False)).unionByName(
-        known.withColumn("known", F.lit(True))
-    )
-    seen = sides.groupBy(*CASE_KEY).agg(F.max("known").alias("known"))
-    return seen.where(~F.col("known")).drop("known")

@@ -1,5 +1,7 @@
 """Loading landed lines and bulk files into the store as they arrive, each exactly once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,9 +24,12 @@ def start_federal_ingest(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the record in each arriving federal line to the store, and any other to `rejects`."""
-    parsed = with_federal_columns(lines).withColumn("reason", reject_reason())
-    rows = parsed.select(*CASE_COLUMNS, reject(*lines.columns))
-    return _start(rows, store, rejects, checkpoint, interval)
+
+    def sort_out(batch: DataFrame) -> DataFrame:
+        parsed = with_federal_columns(batch).withColumn("reason", reject_reason())
+        return parsed.select(*CASE_COLUMNS, reject(*batch.columns))
+
+    return _start(lines, sort_out, store, rejects, checkpoint, interval)
 
 
 def start_state_ingest(
@@ -35,20 +40,29 @@ def start_state_ingest(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the records of each arriving bulk file to the store, and its faults to `rejects`."""
-    parsed = with_reject_reason(with_state_columns(bulk_items(files)))
-    rows = parsed.select(*CASE_COLUMNS, reject("file_path", "item_no"))
-    return _start(rows, store, rejects, checkpoint, interval)
+
+    def sort_out(batch: DataFrame) -> DataFrame:
+        parsed = with_reject_reason(with_state_columns(bulk_items(batch)))
+        return parsed.select(*CASE_COLUMNS, reject("file_path", "item_no"))
+
+    return _start(files, sort_out, store, rejects, checkpoint, interval)
 
 
 def _start(
-    rows: DataFrame, store: CaseStore, rejects: Folder, checkpoint: Folder, interval: str | None
+    stream: DataFrame,
+    sort_out: Callable[[DataFrame], DataFrame],
+    store: CaseStore,
+    rejects: Folder,
+    checkpoint: Folder,
+    interval: str | None,
 ) -> StreamingQuery:
     def write(batch: DataFrame, name: str) -> None:
-        cases, skipped = split_rejects(batch.persist())
+        rows = sort_out(batch).persist()
+        cases, skipped = split_rejects(rows)
         try:
             store.append_once(cases, name)
             append_once(skipped, rejects, name)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    return start_batches(rows, checkpoint, write, interval)
+    return start_batches(stream, checkpoint, write, interval)

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from docketry.operators.courts import court_activity
 from docketry.operators.pull_health import daily_gaps, fetch_rate, gaps_by_field
 from docketry.session import session_setting
+from docketry.sources.tables import streamed_folder
+from docketry.storage.commits import count_swaps
 from docketry.storage.files import Folder
 from docketry.storage.merged_table import MergedTable
 from docketry.streaming.runner import start_batches
@@ -25,6 +27,9 @@ class Monitor:
 
     `counter` names a figure that rises with every row of a group, and so tells the group's latest
     publication from earlier ones. `present` shapes the stored figures for readers.
+
+    A stream takes rewritten files for new rows. So a running monitor stops once partitions of its
+    table have been replaced, merged or compacted, and its next start counts the table afresh.
     """
 
     def __init__(
@@ -35,8 +40,7 @@ class Monitor:
         counter: str,
         present: Transform = lambda figures: figures,
     ):
-        self._checkpoint = folder / "checkpoint"
-        self._table = MergedTable(folder / "figures", self._latest)
+        self._folder = folder
         self._aggregate = aggregate
         self._keys = keys
         self._counter = counter
@@ -49,19 +53,28 @@ class Monitor:
 
         Each batch saves a file per partition of the state, which needs far fewer than the input.
         """
-        figures = self._aggregate(stream)
+        source = streamed_folder(stream)
+        swaps = count_swaps(source) if source else 0
+        place = self._folder / f"after_{swaps:06d}_swaps"
+
+        def publish(changed: DataFrame, name: str) -> None:
+            if source and count_swaps(source) != swaps:
+                raise RuntimeError(f"{source} was rewritten. Restart the monitor to recount it.")
+            if not self._table(place).apply(changed, name):
+                # A repeated batch must run all the same, for Spark to save its state.
+                changed.write.format("noop").mode("append").save()
+
         width = ("spark.sql.shuffle.partitions", str(state_partitions))
         with session_setting(stream.sparkSession, *width):
-            return start_batches(figures, self._checkpoint, self._publish, interval)
+            return start_batches(self._aggregate(stream), place / "checkpoint", publish, interval)
 
     def read(self) -> DataFrame:
         """The figures published so far."""
-        return self._present(self._table.read())
+        newest = next(self._folder.names("after_*_swaps", descending=True), "")
+        return self._present(self._table(self._folder / newest).read())
 
-    def _publish(self, changed: DataFrame, name: str) -> None:
-        if not self._table.apply(changed, name):
-            # A repeated batch must run all the same, for Spark to save its state.
-            changed.write.format("noop").mode("append").save()
+    def _table(self, place: Folder) -> MergedTable:
+        return MergedTable(place / "figures", self._latest)
 
     def _latest(self, figures: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*figures.columns), self._counter).alias("latest")

@@ -5,8 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from docketry.operators.workspace import Workspace
+from docketry.sources.landing import number_lines
 from docketry.storage.files import Folder
 
+_LINES_PER_BATCH = 1 << 40
+
 
 def start_batches(
     stream: DataFrame,
@@ -19,11 +23,16 @@ def start_batches(
     After a restart Spark may repeat its last batch. The name is then the same, and no other stream
     uses it, so a writer that skips names it has seen writes exactly once. With an `interval` such
     as "1 minute" the stream keeps running; without one it works off what has arrived and ends.
+
+    Lines that are scanned from real files get their `line_id` here, above those of earlier batches.
     """
 
     def write_named(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"stream_{query_id}_{batch_id}")
+        with Workspace() as work:
+            if {"line", "block"} <= set(batch.columns):
+                batch = number_lines(batch, work, batch_id * _LINES_PER_BATCH + 1)
+            write(batch, f"stream_{query_id}_{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

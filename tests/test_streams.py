@@ -1,5 +1,6 @@
 """Each stream gives the batch result, however its input is cut and wherever it is stopped."""
 
+import json
 import os
 import random
 
@@ -7,11 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from docketry.operators import lookups
+from docketry.plans.maintenance import compact
 from docketry.queries import archive, landing, loads, streams
+from docketry.session import session_setting
 from docketry.sources.api_pages import page_items
 from docketry.sources.bulk_tree import stream_bulk_tree
 from docketry.sources.landing import Landing, federal_landing_lines, stream_landed_lines
 from docketry.sources.tables import read_cases, stream_parquet, stream_table
+from docketry.storage.buckets import bucketed_keys
 from docketry.storage.commits import CommitLog
 from docketry.storage.store import CaseStore
 from docketry.streaming import cases, ingest, monitors
@@ -27,7 +31,7 @@ from tests.builders import (
     state_record,
     write_tree,
 )
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, stopping_at
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, run_sql, stopping_at
 
 
 @pytest.fixture
@@ -159,3 +163,38 @@ def test_the_partitioned_store_is_streamed_as_it_grows(spark, folder):
         store.append_once(frame(spark, [state_case(year=year)]), f"load_{year}")
         monitor.start(stream_parquet(store.folder, store.schema)).awaitTermination()
     assert_same_rows(monitor.read(), [("high", "state", 2, 2, 1850, 1860)])
+
+
+def test_a_monitor_never_counts_a_rewritten_row_twice(spark, folder):
+    store = CaseStore(folder / "store")
+    store.create(frame(spark, [state_case(1), state_case(1), state_case(2)]))
+    monitor = monitors.court_activity_monitor(folder / "figures")
+    query = monitor.start(stream_parquet(store.folder, store.schema), "200 milliseconds")
+    query.processAllAvailable()
+    compact(store.read(), store)
+    with pytest.raises(StreamingQueryException, match="was rewritten"):
+        query.awaitTermination(60)
+    assert_same_rows(monitor.read().select("case_count"), [(3,)])
+    monitor.start(stream_parquet(store.folder, store.schema)).awaitTermination()
+    assert_same_rows(monitor.read().select("case_count"), [(2,)])
+
+
+def test_the_later_line_of_real_files_wins_every_tie(folder, tmp_path):
+    current = cases.CurrentFederalCases(folder / "current")
+    for file_name, names in [("b.jsonl", "zy"), ("a.jsonl", "x")]:
+        lines = [json.dumps(federal_record(n, case_name=name)) for name in names for n in range(40)]
+        write_tree(tmp_path / "landed", {file_name: "\n".join(lines)})
+        current.start(stream_landed_lines(folder / "landed")).awaitTermination()
+        assert_same_rows(current.read().select("case_name"), [(names[-1],)] * 40)
+
+
+def test_bucketed_keys_outlive_the_catalog_and_join_without_a_shuffle(spark, folder):
+    name = bucketed_keys(spark.range(100).selectExpr("id % 50 AS key"), folder)
+    spark.sql(f"DROP TABLE {name}")
+    batch = spark.range(48, 52).toDF("key")
+    known = spark.table(bucketed_keys(batch, folder))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        unknown = batch.distinct().join(known, "key", "left_anti")
+        assert "Bucketed: true" in plan_of(unknown)
+        assert plan_of(unknown).count(") Exchange") <= 1
+        assert_same_rows(unknown, [(50,), (51,)])

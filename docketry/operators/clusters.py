@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from docketry.functions.dates import FIRST_REPORTED_YEAR, LAST_PLAUSIBLE_YEAR, decade
 from docketry.operators.trends import COURT_KEY, court_years
-from docketry.storage.scratch import materialize
+from docketry.storage.scratch import ScratchTable, materialize
 
 _DECADES = list(range(FIRST_REPORTED_YEAR // 10 * 10, LAST_PLAUSIBLE_YEAR + 1, 10))
-_SEED_CANDIDATES = 256
 
 
 def cluster_courts(cases: DataFrame, clusters: int = 5, tolerance: float = 0.002) -> DataFrame:
@@ -74,28 +73,16 @@ def _k_means(courts: DataFrame, clusters: int, tolerance: float) -> tuple[np.nda
 
 
 def _seed_centres(courts: DataFrame, clusters: int) -> np.ndarray:
-    """Starting centres, chosen greedily from a fixed number of weighted candidate profiles."""
-    uniform = (F.pmod(F.xxhash64("profile"), 2**32) + 1) / 2**32
-    drawn = (
-        courts.groupBy("profile")
-        .agg(F.count("*").alias("courts"))
-        .withColumn("priority", F.col("courts") / uniform)
-        .orderBy(F.desc("priority"), "profile")
-        .take(max(_SEED_CANDIDATES, clusters))
-    )
-    if not drawn:
-        return np.empty((0, len(_DECADES)))
-    # In priority sampling a rare profile stands in for as many courts as the lowest priority drawn.
-    weights = np.array([max(row.courts, drawn[-1].priority) for row in drawn])
-    points = np.array([row.profile for row in drawn])
-    squared = ((points[:, None] - points[None]) ** 2).sum(axis=2)
-    chosen, nearest = [], np.full(len(points), np.inf)
-    for _ in range(min(clusters, len(points))):
-        costs = np.minimum(squared, nearest) @ weights
-        costs[chosen] = np.inf
-        chosen.append(costs.argmin())
-        nearest = np.minimum(nearest, squared[chosen[-1]])
-    return points[chosen]
+    """Starting centres: each is the one of all profiles whose courts are served worst so far."""
+    centres = np.empty((0, len(_DECADES)))
+    with ScratchTable(courts.groupBy("profile").count()) as profiles:
+        while len(centres) < clusters:
+            cost = F.col("count") * (_nearest(centres)["squared"] if len(centres) else 1)
+            worst = profiles.select(F.max(F.struct(cost.alias("cost"), "profile"))).first()[0]
+            if not worst or not worst.cost:
+                break
+            centres = np.vstack([centres, worst.profile])
+    return centres
 
 
 def _as_column(centres: np.ndarray) -> Column:

@@ -7,6 +7,7 @@ from docketry.functions.values import id_number
 from docketry.operators.lookups import Lookup
 from docketry.operators.ordering import first_rows_per_group
 from docketry.operators.versions import RECENCY, federal_sightings, newest
+from docketry.operators.workspace import Workspace
 from docketry.schema import FEDERAL_SOURCE
 from docketry.settings import FederalSettings
 
@@ -24,15 +25,15 @@ def bounded_extract(
     current = newest(_numbered_sightings(lines), ["case_id"]).where(
         F.col("decision_date").between(settings.date_after, settings.date_before)
     )
-    if isinstance(courts, str):
-        asked = current.where(F.col("court") == courts)
-    else:
-        asked = Lookup(courts, "court").matched(current)
     limit = settings.page_size * settings.max_pages
+    with Workspace() as work:
+        if isinstance(courts, str):
+            asked = current.where(F.col("court") == courts)
+        else:
+            asked = work.lookup(courts, "court").matched(current)
+        first = first_rows_per_group(asked, ["court"], ["id_number", "case_id"], limit, "row_no")
     page_no = F.ceil(F.col("row_no") / settings.page_size).cast("int")
-    return first_rows_per_group(asked, ["court"], ["id_number", "case_id"], limit, "row_no").select(
-        "court", "row_no", page_no.alias("page_no"), "case_id", *_DETAILS
-    )
+    return first.select("court", "row_no", page_no.alias("page_no"), "case_id", *_DETAILS)
 
 
 def stored_marks(cases: DataFrame, courts: DataFrame) -> DataFrame:

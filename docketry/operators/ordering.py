@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.operators.lookups import Lookup
-from docketry.session import shuffle_partitions
-from docketry.storage.scratch import materialize
+from docketry.session import session_setting, shuffle_partitions
+from docketry.storage.scratch import ScratchTable, materialize
 
 # The most rows that a plain top-k may gather in one task.
 TOP_K_LIMIT = 100_000
-# The number of ranked shares of a group that are merged into one at each level.
-_SHARES_MERGED = 32
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -33,7 +31,8 @@ def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add the column `name`, which numbers all rows from 1 in the unique `order`."""
-    sliced = sorted_slices(materialize(rows), order)
+    with ScratchTable(rows) as computed:
+        sliced = sorted_slices(computed, order)
     # One row per shuffle partition, whatever the size of the table.
     slices = sorted(sliced.groupBy("slice_no").agg(F.min("slice_row"), F.count("*")).collect())
     shifts = [0] * (slices[-1].slice_no + 1 if slices else 1)
@@ -60,19 +59,20 @@ def first_rows_per_group(
 ) -> DataFrame:
     """The first `limit` rows of every group in the unique `order`, numbered in `name`.
 
-    Each group is first ranked in as many independent shares as there are tasks. The survivors meet
-    in ever fewer shares, so the final ranking of even the hottest group sees a bounded number.
+    Every task keeps only its first rows of a group before any shuffle. Those meet in a few shares
+    and then in one, so even the hottest group's final ranking sees a bounded number. Spark limits
+    within tasks only up to a setting, so the result is computed here, with that setting raised.
     """
 
-    def first(candidates: DataFrame, *keys) -> DataFrame:
+    def first(candidates: DataFrame, *keys: str) -> DataFrame:
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return candidates.withColumn(name, number).where(F.col(name) <= limit)
 
-    shares = shuffle_partitions(rows.sparkSession)
-    while shares > 1:
-        rows = first(rows, *group, F.pmod(F.xxhash64(*order), shares))
-        shares = math.ceil(shares / _SHARES_MERGED)
-    return first(rows, *group)
+    spark = rows.sparkSession
+    share = F.spark_partition_id() % math.isqrt(shuffle_partitions(spark))
+    survivors = first(rows.withColumn("_share", share), *group, "_share").drop("_share")
+    with session_setting(spark, "spark.sql.optimizer.windowGroupLimitThreshold", str(limit + 1)):
+        return materialize(first(survivors, *group))
 
 
 def split_hot_groups(

@@ -59,15 +59,29 @@ def monthly_outliers(cases: DataFrame, factor: float = 1.5) -> DataFrame:
 
     The `expected_count` is the median month of the source's year, times the ratio to it that this
     calendar month has in the median year. A month must be off by `factor`, and by more than three
-    standard deviations of counting noise. Years that are mostly empty raise no alarms.
+    standard deviations of counting noise. A year with empty months may itself be the outage, so it
+    takes the lower median of three levels: that of its own filled months, and those of the nearest
+    years with cases before and after it.
     """
     count, level, expected = F.col("case_count"), F.col("level"), F.col("expected_count")
-    season = F.median(count / level).over(Window.partitionBy("source", "month"))
+    in_year = Window.partitionBy("source", "year")
+    other_years = Window.partitionBy("source").rangeBetween(Window.unboundedPreceding, -1)
+    earlier, later = (
+        F.last("filled", ignorenulls=True).over(other_years.orderBy(year))
+        for year in (F.asc("year"), F.desc("year"))
+    )
+    levels = F.array_sort(F.array_compact(F.array(earlier, "filled", later)))
+    middle = F.get("levels", (F.size("levels") == 3).cast("int"))
+    ratio = F.when(F.col("usual") > 0, count / level)
+    season = F.coalesce(F.median(ratio).over(Window.partitionBy("source", "month")), F.lit(1.0))
     kind = F.when(count > expected * factor, "spike").when(count * factor < expected, "dip")
     return (
         monthly_trend(cases)
-        .withColumn("level", F.median(count).over(Window.partitionBy("source", "year")))
-        .where(level > 0)
+        .withColumn("usual", F.median(count).over(in_year))
+        .withColumn("filled", F.median(F.nullif(count, F.lit(0))).over(in_year))
+        .withColumn("has_gap", F.min(count).over(in_year) == 0)
+        .withColumn("levels", levels)
+        .withColumn("level", F.when(F.col("has_gap"), middle).otherwise(F.col("usual")))
         .withColumn("expected_count", F.round(level * season, 6))
         .where(kind.isNotNull() & (F.pow(count - expected, 2) > 9 * (count + expected)))
         .select("source", "year", "month", count, expected, kind.alias("kind"))

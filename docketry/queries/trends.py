@@ -48,10 +48,20 @@ def monthly_volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTHLY_OUTLIERS_SQL = f"""
     WITH months AS ({MONTHLY_TREND_SQL}),
+    own AS (
+        SELECT source, year, median(case_count) AS middle, min(case_count) = 0 AS has_gap,
+            median(case_count) FILTER (case_count > 0) AS filled
+        FROM months GROUP BY ALL),
+    around AS (
+        SELECT a.source, a.year, a.middle, a.has_gap, list_sort([v FOR v IN [
+            a.filled, arg_max(b.filled, b.year) FILTER (b.year < a.year),
+            arg_min(b.filled, b.year) FILTER (b.year > a.year)] IF v IS NOT NULL]) AS levels
+        FROM own a JOIN own b ON a.source = b.source AND b.filled IS NOT NULL
+        GROUP BY a.source, a.year, a.middle, a.has_gap, a.filled),
     years AS (
-        SELECT source, year, median(case_count) AS usual FROM months GROUP BY ALL HAVING usual > 0),
+        SELECT *, if(has_gap, levels[(len(levels) + 1) // 2], middle) AS usual FROM around),
     seasons AS (
-        SELECT source, month, median(case_count / usual) AS ratio
+        SELECT source, month, coalesce(median(case_count / usual) FILTER (middle > 0), 1) AS ratio
         FROM months JOIN years USING (source, year) GROUP BY ALL)
     SELECT source, year, month, case_count, round(usual * ratio, 6) AS expected_count,
         if(case_count > expected_count, 'spike', 'dip') AS kind

@@ -133,6 +133,17 @@ def test_a_backfill_and_an_outage_stand_out_but_a_yearly_peak_does_not(spark):
     )
 
 
+@pytest.mark.parametrize("outage", [7, 23])
+def test_a_long_outage_and_its_backfill_are_found(spark, outage):
+    volumes = [100] * 12 + [0] * outage + [2000] + [100] * (35 - outage)
+    months = [(2020 + number // 12, number % 12 + 1, size) for number, size in enumerate(volumes)]
+    cases = [federal_case(year=year, month=month) for year, month, n in months for _ in range(n)]
+    assert_same_rows(
+        monthly_outliers(frame(spark, cases)).drop("source"),
+        [(*month, 100.0, "spike" if month[2] else "dip") for month in months if month[2] != 100],
+    )
+
+
 def test_every_distinct_state_case_gets_a_year_within_the_known_range(spark, data_dir):
     statement = f"""
         SELECT DISTINCT case_id, court, case_name, year,

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from docketry.operators import reports
+from docketry.operators import ordering, reports
 from docketry.queries import archive, landing, quality
 from docketry.queries import reports as report_queries
 from docketry.schema import STATE_SOURCE
+from docketry.session import session_setting
 from docketry.storage.store import CaseStore
 from tests.builders import federal_case, frame, state_case
 from tests.support import assert_same_rows, local_files, plan_of
@@ -62,3 +63,11 @@ def test_partitions_outside_the_range_are_never_opened(spark, folder):
         # Made-up damage: opening any of these files would fail the read.
         file.write_text("no Parquet")
     assert_same_rows(store.read_months(STATE_SOURCE, (1855, 7), (1860, 6)), inside)
+
+
+def test_a_ranking_is_limited_within_each_task_before_its_two_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "materialize", plan_of)
+    numbers = spark.range(100, numPartitions=4).selectExpr("id", "id % 3 AS court")
+    with session_setting(spark, "spark.sql.shuffle.partitions", "2000"):
+        plan = ordering.first_rows_per_group(numbers, ["court"], ["id"], 5_000, "number")
+    assert plan.count("5000, Partial") == plan.count("hashpartitioning") == 2

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.operators import reports
-from docketry.plans import ingest, modes, resumable_load
+from docketry.plans import audit, ingest, modes, resumable_load
 from docketry.plans.verification import read_or_warn
 from docketry.queries import shared_sql as sql
+from docketry.queries.archive import BULK_REJECTS_SQL
 from docketry.queries.outputs import new_warehouse, storage_below
-from docketry.schema import CASE_TABLE, SOURCES
+from docketry.queries.reports import ANALYTICS_RUN_SQL
+from docketry.schema import CASE_COLUMNS, CASE_TABLE, FEDERAL_SOURCE, SOURCES, STATE_SOURCE
 from docketry.settings import FederalSettings, Settings, StateSettings
 from docketry.sources.tables import find_table, read_lines, read_table
 from docketry.storage.scratch import new_run_folder
@@ -119,3 +121,36 @@ def landing_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPLAYED_STORE_SQL = f"SELECT * FROM {sql.LANDED_ROWS}"
+
+
+def run_audit_log(
+    spark: SparkSession,
+    data_dir: str,
+    federal_label: str = "federal_nightly",
+    state_label: str = "state_nightly",
+) -> DataFrame:
+    """Load both sources and save the reports, and return the counts in that run's saved log."""
+    run_log = audit.run_audited(
+        read_table(spark, data_dir, "federal_pages"),
+        read_table(spark, data_dir, "state_files"),
+        new_warehouse(spark, "audited_run"),
+        federal_label,
+        state_label,
+    )
+    return run_log.read().select("event", "subject", "amount")
+
+
+RUN_LOG_SQL = f"""
+    WITH court_metadata AS MATERIALIZED {sql.LOADED_ROWS}
+    SELECT 'court' AS event, court AS subject, coalesce(sum(len(results)), 0)::BIGINT AS amount
+    FROM {sql.RESPONSES} GROUP BY court
+    UNION ALL SELECT 'volumes', '', count(DISTINCT folder) FROM {sql.CASE_FILES}
+    UNION ALL SELECT 'folder', folder, count(*) FROM {sql.CASE_FILES} GROUP BY folder
+    UNION ALL SELECT 'skipped', file_path, count(*) FROM ({BULK_REJECTS_SQL}) GROUP BY file_path
+    UNION ALL SELECT unnest(['landed', 'stored', 'exported']), label, count(jurisdiction)
+        FROM (VALUES ('{FEDERAL_SOURCE}', 'federal_nightly'), ('{STATE_SOURCE}', 'state_nightly'))
+            AS loads(source, label) LEFT JOIN court_metadata USING (source) GROUP BY label
+    UNION ALL FROM (
+        SELECT 'column', unnest({list(CASE_COLUMNS)}), unnest(range(1, 11))
+        UNION ALL SELECT 'report', result_name, row_count FROM ({ANALYTICS_RUN_SQL})
+    ) WHERE EXISTS (FROM court_metadata)"""

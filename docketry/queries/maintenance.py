@@ -1,18 +1,26 @@
 """Bringing newly arrived cases into the store, and keeping it clean."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docketry.operators.normalize import normalize_state
+from docketry.operators.normalize import normalize_landed, normalize_state
 from docketry.operators.versions import TRACKED_COLUMNS, case_history, field_changes
 from docketry.plans import maintenance
+from docketry.plans.releases import Releases
+from docketry.plans.rollback import undo_load
 from docketry.queries import shared_sql as sql
 from docketry.queries.outputs import new_store
-from docketry.schema import CASE_TABLE, FEDERAL_SOURCE, STATE_SOURCE
-from docketry.sources.tables import read_cases, read_table
+from docketry.schema import CASE_TABLE, FEDERAL_SOURCE, JURISDICTIONS, SOURCES, STATE_SOURCE
+from docketry.sources.landing import both_sources
+from docketry.sources.tables import read_cases, read_lines, read_table
 from docketry.storage.parquet_files import save_table
 from docketry.storage.scratch import materialize, new_run_folder
 from docketry.storage.store import CaseStore
 
+BACKFILLED_KEYS = ("precedential_status", "citation_count", "docket_number")
+
 
 def federal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a store in which the newest landed version of each federal case has taken its place."""
@@ -114,3 +122,68 @@ FIELD_CHANGES_SQL = f"""
                     unnest([coalesce(v, '') FOR v IN [{", ".join(TRACKED_COLUMNS)}]]) AS became
                 FROM ({CASE_HISTORY_SQL})))
     WHERE was <> became GROUP BY ALL"""
+
+
+def dataset_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one valid row per case, with full dates, and save every other row with a reason."""
+    releases = Releases(new_run_folder(spark, "releases"))
+    releases.publish(read_cases(spark, data_dir))
+    return releases.store().read()
+
+
+def _completed(date: str) -> str:
+    days = [sql.real_date(f"({date} || '{ending}')") for ending in ("", "-01", "-01-01")]
+    return f"coalesce({', '.join(days)})"
+
+
+RELEASED_ROWS_SQL = f"""
+    SELECT {sql.COLUMNS} FROM (
+        SELECT * REPLACE (filed::VARCHAR AS filing_date, decided::VARCHAR AS decision_date,
+                          year(filed)::INTEGER AS year, month(filed)::INTEGER AS month)
+        FROM (SELECT *, {_completed("filing_date")} AS filed,
+                  {_completed("decision_date")} AS decided FROM court_metadata))
+    WHERE case_id <> '' AND court IS NOT NULL AND document_count >= 1
+        AND jurisdiction IN {JURISDICTIONS} AND source IN {SOURCES}
+    GROUP BY {sql.COLUMNS}
+    QUALIFY row_number()
+        OVER (PARTITION BY source, case_id ORDER BY count(*) DESC, {sql.COLUMNS}) = 1"""
+
+
+def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add every landing file to a copy of the store, and undo each source's last load again."""
+    landed = read_lines(spark, data_dir)
+    store = new_store(read_cases(spark, data_dir).union(normalize_landed(*landed)), "rollback")
+    for source, lines in zip(SOURCES, landed):
+        last_load = lines.select(F.max("file_name")).first()[0]
+        if last_load is not None:
+            undo_load(store, source, last_load, lines)
+    return store.read()
+
+
+STORE_AFTER_ROLLBACK_SQL = f"""
+    SELECT {sql.COLUMNS} FROM court_metadata
+    UNION ALL SELECT {sql.COLUMNS} FROM {sql.FEDERAL_LINE_ROWS}
+        WHERE file_name < (SELECT max(file_name) FROM federal_lines)
+    UNION ALL SELECT {sql.COLUMNS} FROM {sql.STATE_LINE_ROWS}
+        WHERE file_name < (SELECT max(file_name) FROM state_lines)"""
+
+
+def store_field_backfill(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = BACKFILLED_KEYS
+) -> DataFrame:
+    """Write a store that has further keys of the raw records, taken from the landed lines."""
+    lines = both_sources(*read_lines(spark, data_dir))
+    target = CaseStore(new_run_folder(spark, "widened_store") / CASE_TABLE)
+    return maintenance.backfill_fields(read_cases(spark, data_dir), lines, keys, target)
+
+
+_BACKFILLED = ", ".join(f"record ->> '$.{key}' AS {key}" for key in BACKFILLED_KEYS)
+WIDENED_STORE_SQL = f"""
+    WITH records AS (
+        SELECT source, case_id, line_id, record FROM {sql.FEDERAL_LINE_ROWS}
+        UNION ALL SELECT source, case_id, line_id, record FROM {sql.STATE_LINE_ROWS}),
+    newest AS (
+        SELECT *, record ->> '$._ingested_at' AS ingested_at FROM records WHERE case_id <> ''
+        QUALIFY row_number() OVER (PARTITION BY source, case_id {sql.NEWEST_FIRST}) = 1)
+    SELECT {sql.COLUMNS}, {_BACKFILLED}, record IS NOT NULL AS backfilled
+    FROM court_metadata LEFT JOIN newest USING (source, case_id)"""

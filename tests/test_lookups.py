@@ -56,6 +56,13 @@ def test_a_large_table_is_shuffled_and_hot_keys_are_spread(spark, skewed, nothin
         assert max(size for _, size in rows(tasks)) < 8000 / 4
 
 
+def test_only_likely_matches_of_a_large_table_are_shuffled(spark, nothing_is_small):
+    lookup = Lookup(spark.range(0, 100_000, 20).toDF("key"), "key")
+    candidates = lookup.narrowed(spark.range(100_000).toDF("key"))
+    assert candidates.where("key % 20 = 0").count() == 5_000
+    assert candidates.count() < 7_000
+
+
 def test_closing_removes_the_scratch_table(spark):
     lookup = labels(spark)
     files = local_files(lookup.table)
@@ -68,7 +75,9 @@ def test_closing_removes_the_scratch_table(spark):
     [
         archive.repeated_volumes,
         landing.court_alias_groups,
+        maintenance.dataset_release,
         maintenance.federal_upsert,
+        maintenance.store_compact,
         pulls.bounded_court_extract,
         pulls.federal_incremental_extract,
         quality.dictionary_rule_check,

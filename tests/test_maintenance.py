@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketry.plans import maintenance
+from docketry.plans.releases import Releases
 from docketry.plans.resumable_load import load_pending_folders
+from docketry.plans.rollback import undo_load
+from docketry.schema import FEDERAL_SOURCE
 from docketry.storage.files import Folder
 from docketry.storage.store import CaseStore
 from tests.builders import (
@@ -18,7 +21,7 @@ from tests.builders import (
     state_case,
     state_record,
 )
-from tests.support import Stopped, assert_same_rows, rows, stopping_at
+from tests.support import Stopped, assert_same_rows, local_files, rows, stopping_at
 
 VOLUMES = ["json", "vol1/json", "vol1-copy/json", "vol10/json"]
 
@@ -127,3 +130,56 @@ def test_the_next_extract_starts_from_the_saved_marks(spark, folder):
 
     assert_same_rows(extract(["ca1"], [8, 10]), [("ca1", "10", 9)])
     assert_same_rows(extract(["ca1", "ca9"], [8, 10, 21]), [("ca1", "21", 10), ("ca9", "21", 20)])
+
+
+@pytest.mark.parametrize("rename", [1, 2, 3, 4, 5])
+def test_a_compaction_that_stops_at_any_rename_loses_nothing(spark, store, rename):
+    cases = [state_case(month=month) for month in (5, 6, 7)]
+    store.create(frame(spark, cases + cases[1:]))
+    [without_copies] = [file for file in local_files(store.read()) if "month=5" in file.parts]
+    with stopping_at(Folder, "_rename", call=rename), pytest.raises(Stopped):
+        maintenance.compact(store.read(), store)
+    assert_same_rows(store.read(), cases)
+    assert without_copies in local_files(store.read())
+
+
+def test_a_merge_in_place_rewrites_only_the_months_that_it_touches(spark, folder, store):
+    others = [state_case(1), federal_case(3, month=1)]
+    store.create(frame(spark, others))
+    untouched = set(local_files(store.read()))
+    store.append(frame(spark, [federal_case(1, year=None, month=None), federal_case(4)]))
+    lines = frame(spark, line_rows([federal_record(1), federal_record(2)]), "federal_lines")
+    merged = maintenance.upsert_federal(store.read(), lines, store, folder / "rejects")
+    assert_same_rows(store.read(), [*others, federal_case(1), federal_case(2), federal_case(4)])
+    changed = merged.where("merge_action != 'kept'").select("case_id", "merge_action")
+    assert_same_rows(changed, [("1", "updated"), ("2", "inserted")])
+    assert untouched < set(local_files(store.read()))
+
+
+@pytest.mark.parametrize(("moment", "call"), [("create_file", 3), ("_rename", 2)])
+def test_a_load_is_undone_once_wherever_the_undo_stops(spark, store, moment, call):
+    store.create(frame(spark, [state_case(1)]))
+    [untouched] = local_files(store.read())
+    store.append(frame(spark, [federal_case(1)] * 3 + [federal_case(1, case_name="")]))
+    lines = line_rows([federal_record(1), federal_record(9)], 1, "wrong")
+    lines = frame(spark, lines + line_rows([federal_record(1)], 3, "right"), "federal_lines")
+    with stopping_at(Folder, moment, call), pytest.raises(Stopped):
+        undo_load(store, FEDERAL_SOURCE, "wrong", lines)
+    left = [state_case(1), federal_case(1), federal_case(1), federal_case(1, case_name="")]
+    for _ in range(2):
+        assert_same_rows(undo_load(store, FEDERAL_SOURCE, "wrong", lines), [federal_case(1)])
+        assert_same_rows(store.read(), left)
+    assert untouched in local_files(store.read())
+
+
+def test_a_release_accounts_for_every_row_and_survives_a_failed_successor(spark, folder):
+    full, partial = state_case(filing_date="1850-06-01"), state_case(filing_date="1850-06")
+    tied = [state_case(2, case_name=None), state_case(2, case_name="z")]
+    broken, releases = state_case(3, court=None), Releases(folder)
+    releases.publish(frame(spark, [full, partial, state_case(court="a"), *tied, broken]))
+    with stopping_at(CaseStore, "create"), pytest.raises(Stopped):
+        releases.publish(frame(spark, [federal_case()]))
+    assert_same_rows(releases.store().read(), [full, tied[1]])
+    reasons = ["copy", "other_version", "other_version", "broken_rule"]
+    left_out = zip([full, state_case(court="a"), tied[0], broken], reasons)
+    assert_same_rows(releases.left_out(), [case | {"reason": why} for case, why in left_out])

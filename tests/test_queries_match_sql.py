@@ -24,6 +24,10 @@ STATEMENTS = {
     loads.ingest_rerun: loads.ROWS_AFTER_RERUN_SQL,
     loads.state_ingest_resume: loads.ARCHIVE_CASES_SQL,
     loads.landing_replay: loads.REPLAYED_STORE_SQL,
+    loads.run_audit_log: loads.RUN_LOG_SQL,
+    maintenance.dataset_release: maintenance.RELEASED_ROWS_SQL,
+    maintenance.load_rollback: maintenance.STORE_AFTER_ROLLBACK_SQL,
+    maintenance.store_field_backfill: maintenance.WIDENED_STORE_SQL,
     maintenance.federal_upsert: maintenance.MERGED_STORE_SQL,
     maintenance.state_insert_new: maintenance.UNSEEN_STATE_CASES_SQL,
     maintenance.partition_refresh: maintenance.REFRESHED_PARTITIONS_SQL,

@@ -77,8 +77,8 @@ def _groups(docs: DataFrame, minhash: MinHash, block_values: int, work: Workspac
         components = connected_components(components.union(_merges(tiles, texts, minhash)), work)
 
     groups = work.lookup(components, "node").extend(sketches, "doc_id")
-    component, kept = F.coalesce("component", "doc_id"), F.isnull("component")
-    return groups.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    component = F.coalesce("component", "doc_id").alias("component_id")
+    return groups.select("doc_id", "n_shingles", component, F.isnull("component").alias("kept"))
 
 
 def _copies_and_members(

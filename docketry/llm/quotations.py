@@ -93,7 +93,7 @@ def format_conversations(
 
 
 def without_quotes(text: Column) -> Column:
-    """A message's own words: no quoted lines, no lines that introduce them, no outer blank lines."""
+    """A message's own words: without quotes, their introductions and outer blank lines."""
     return F.btrim(F.regexp_replace(text, _QUOTE, ""), F.lit("\r\n"))
 
 

@@ -14,7 +14,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +39,6 @@ class TokenFiles:
     """The folder of a store, by absolute path or URI, on any file system that Arrow reaches."""
 
     def __init__(self, location: str):
-        if not location.startswith("/"):
-            location = quote(location.replace("s3a://", "s3://", 1), safe="/:@")
         self._system, self._root = FileSystem.from_uri(location)
         self._hashes: dict[int, PerfectHash] = {}
 

@@ -28,7 +28,6 @@ from docketry.storage.files import Folder
 KEYS_PER_PART = 1 << 20
 
 _RECORDS = "doc_id long, copy long, shard int, offset long, n_tokens long"
-_PIECE_BYTES = 2 << 20
 _TOKENS_PER_READ = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
@@ -51,7 +50,7 @@ class TokenStore:
         Returns the key, `shard`, `start` (the ids before it in the whole stream), `n_tokens`, and
         `ids` as little-endian unsigned 32-bit integers. A key that the store lacks gives no row.
         """
-        location, manifest = self.folder.absolute(), self.manifest
+        location, manifest = self.folder.uri(), self.manifest
         keys = keys.selectExpr("bigint(doc_id) AS doc_id", "bigint(copy) AS copy")
         keys = _with_digest(keys, manifest.index_parts).repartition("part")
         located = keys.sortWithinPartitions("part").mapInArrow(partial(_locate, location), _RECORDS)
@@ -77,7 +76,7 @@ def write_token_store(
     if folder.exists():
         raise FileExistsError(f"A token store needs a new folder: {folder}")
     folder.make()
-    spark, location = docs.sparkSession, folder.absolute()
+    spark, location = docs.sparkSession, folder.uri()
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     ranged = docs.repartitionByRange(*([shards] if shards else []), "doc_id")
     write_shard = partial(_write_shard, location, share(spark, encoder))
@@ -112,7 +111,7 @@ def _write_shard(location: str, encoder: Broadcast, batches: Batches) -> Batches
     shard, written, last_id, copy = TaskContext.get().partitionId(), 0, None, -1
     with TokenFiles(location).writing_shard(shard) as stream:
         for batch in batches:
-            for run in piece_bounds(batch["text"], _PIECE_BYTES):
+            for run in piece_bounds(batch["text"]):
                 docs, copies = batch[run], []
                 for doc_id in docs["doc_id"].to_pylist():
                     last_id, copy = doc_id, copy + 1 if doc_id == last_id else 0
@@ -169,7 +168,8 @@ def _read_ids(location: str, dtype: str, batches: Batches) -> Batches:
             stretch = files.read_ids(shard, first, end - first, dtype)
             wanted = [stretch[at : at + n] for at, n in zip(starts[run] - first, sizes[run])]
             bounds = (4 * offsets_of(sizes[run])).astype(np.int32)
-            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.concatenate(wanted, dtype="<u4"))]
+            widened = np.concatenate(wanted, dtype="<u4")
+            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(widened)]
             ids = pa.Array.from_buffers(pa.binary(), len(wanted), buffers)
             yield records[run].append_column("ids", ids)
 

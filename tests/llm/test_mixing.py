@@ -47,11 +47,12 @@ def test_excess_is_shared_out_until_no_source_is_above_its_cap(spark):
 
 def test_only_the_seed_decides_which_documents_are_taken(spark):
     generator = random.Random(0)
-    rows = [(number, "hot" if number % 4 else "b", generator.randrange(50)) for number in range(400)]
+    rows = [(n, "hot" if n % 4 else "b", generator.randrange(50)) for n in range(400)]
     weights = table(spark, [("hot", 1.0), ("b", 2.0)], WEIGHTS)
 
     def mixed(docs, seed):
-        return sorted(plan_mix(docs, weights, F.col("size"), seed=seed).with_repeats(docs).collect())
+        plan = plan_mix(docs, weights, F.col("size"), seed=seed)
+        return sorted(plan.with_repeats(docs).collect())
 
     first = mixed(table(spark, rows, SIZED), 1)
     targets_met(first)

@@ -44,7 +44,8 @@ def brute_force(docs, minhash: MinHash) -> list[tuple]:
         shared = len(one & other) if of * small >= needed * large else 0
         return shared > 0 and of * shared >= needed * (small + large - shared)
 
-    first = smallest_reachable(pair for pair in combinations(sets, 2) if is_link(*map(sets.get, pair)))
+    links = [pair for pair in combinations(sets, 2) if is_link(*map(sets.get, pair))]
+    first = smallest_reachable(links)
     return [(doc, len(sets[doc]), first.get(doc, doc), first.get(doc, doc) == doc) for doc in sets]
 
 

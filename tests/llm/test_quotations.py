@@ -51,15 +51,14 @@ def test_quotes_decide_the_order_and_are_left_out(spark):
         ],
     )
 
-    parts = format_conversations(replies, "%s: %.5s|", messages_per_part=6)
+    parts = format_conversations(replies, "%.1s:%.5s|", messages_per_part=6)
     assert_same_rows(
         parts.drop("reply_to"),
         [
-            (1, 0, 6, 4, [0, 1, 3, 4, 2, 5], "user: Shall|user: The p|user: I hav|user: Thank|"
-             "user: Monda|user: See y|"),
-            (1, 1, 3, 0, [6, 7, 8], "user: Who s|user: Stran|user: This |"),
-            (2, 0, 2, 0, [0, 5], "user: Hello|bot: Which|"),
-            (None, 0, 3, 0, [None, 3, 4], "unknown: |user: long0|user: |"),
+            (1, 0, 6, 4, [0, 1, 3, 4, 2, 5], "u:Shall|u:The p|u:I hav|u:Thank|u:Monda|u:See y|"),
+            (1, 1, 3, 0, [6, 7, 8], "u:Who s|u:Stran|u:This |"),
+            (2, 0, 2, 0, [0, 5], "u:Hello|b:Which|"),
+            (None, 0, 3, 0, [None, 3, 4], "u:|u:long0|u:|"),
         ],
     )
 
@@ -86,7 +85,8 @@ def test_deep_and_wide_trees_are_walked_depth_first(spark):
         for reply in replies[node]:
             yield from walk(reply, depth + 1)
 
-    expected = [(node, at, depth) for root in (0, 1) for at, (node, depth) in enumerate(walk(root, 0))]
+    walks = [enumerate(walk(root, 0)) for root in (0, 1)]
+    expected = [(node, position, depth) for steps in walks for position, (node, depth) in steps]
     with Workspace() as work:
         nodes = table(spark, parents.items(), "id long, parent long")
         assert_same_rows(depth_first(nodes, work), expected)

@@ -59,6 +59,7 @@ def test_neighbours_are_counted_for_every_row(spark):
     rows = [(1, 0b111), (2, 0), (2, 0), (None, 0), (3, 0b1111), (4, -1), (5, None)]
     docs = with_clashes(table(spark, rows, PRINTS), "n_near", "rows", "other")
     found = with_neighbours(docs).select("doc_id", "n_near", "first_near_id", "rows")
-    expected = [(1, 4, 1), (2, 3, 1), (2, 3, 1), (None, 3, 1), (3, 1, 1), (4, 0, 4), (5, None, None)]
+    expected = [(1, 4, 1), (2, 3, 1), (2, 3, 1), (None, 3, 1), (3, 1, 1)]
+    expected += [(4, 0, 4), (5, None, None)]
     assert_same_rows(found, [(*row, "mine") for row in expected])
     assert with_neighbours(docs.limit(0)).count() == 0

@@ -38,7 +38,8 @@ def test_templates_carry_labels_to_unlabelled_urls(spark):
 
     rows = branch("/casino/{}.html", 3, 0) + branch("/poker/{}.html", 3, 0)
     rows += branch("/slots/{}.html", 3, 0) + branch("/news/{}/a/b/c", 0, 30)
-    rows += branch("/forum/550e8400-e29b-41d4-a716-44665544000{}", 4, 4) + branch("/about/{}", 0, 0) * 3
+    rows += branch("/forum/550e8400-e29b-41d4-a716-44665544000{}", 4, 4)
+    rows += branch("/about/{}", 0, 0) * 3
     rows += [(f"http://shop.test/poker/{slug}", True) for slug in "abcdefghij"]
     rows += [("http://shop.test/poker/unseen-slug", None), ("http://else.test/poker/1.html", None)]
     rows += [("http://shop.test/slots/ok", None)]
@@ -56,7 +57,8 @@ def test_templates_carry_labels_to_unlabelled_urls(spark):
     }
     # No one of the three merged branches has labels enough to be rejected by itself.
     prior = 23 / (len(rows) - 1)
-    assert found["shop.test", "/{casino..slots}/*.html", "block"] == pytest.approx((9 + 2 * prior) / 11)
+    purity = found["shop.test", "/{casino..slots}/*.html", "block"]
+    assert purity == pytest.approx((9 + 2 * prior) / 11)
     assert (3 + 2 * prior) / 5 < tree.block_from
 
 

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.storage.files import Folder, TemporaryFolder, unique_name
+from docketry.storage.files import NO_CHECKSUM_FILES, Folder, TemporaryFolder, unique_name
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -32,7 +32,7 @@ class ScratchTable:
 
     def __init__(self, rows: DataFrame, **options: str):
         self.folder = TemporaryFolder(shared_folder(rows.sparkSession), "scratch")
-        rows.write.mode("append").options(**options).parquet(self.folder.path)
+        rows.write.mode("append").options(**NO_CHECKSUM_FILES, **options).parquet(self.folder.path)
         self.rows = self.folder.read_parquet(rows.schema)
 
     def __enter__(self) -> DataFrame:

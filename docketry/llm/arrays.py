@@ -50,8 +50,10 @@ class Lists(NamedTuple):
         """The lists of all parts, in their order."""
         if not parts:
             return cls(np.zeros(0, np.int64), np.zeros(1, np.int64))
-        sizes = np.concatenate([part.sizes for part in parts])
-        return cls(np.concatenate([part.values for part in parts]), offsets_of(sizes))
+        starts = offsets_of([len(part.values) for part in parts])
+        later = [part.offsets[1:] + start for part, start in zip(parts[1:], starts[1:])]
+        values = np.concatenate([part.values for part in parts])
+        return cls(values, np.concatenate([parts[0].offsets, *later]))
 
     @property
     def sizes(self) -> np.ndarray:

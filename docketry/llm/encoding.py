@@ -5,11 +5,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from docketry.llm.arrays import Lists, offsets_of
 from docketry.llm.tasks import pieces
-from docketry.llm.words import NON_SPACE, WordCache, split_words
+from docketry.llm.words import NON_SPACE, WordCache, joined_bytes, split_words
 
 # A word that is put between others, so that one call of the tokenizer encodes many.
 _DIVIDER = "\0"
@@ -56,13 +57,15 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> Lists:
         divider, parts = self._encode_each([_DIVIDER]).values, [self._encode_each([])]
-        for some in map(_decoded, pieces(words, _CALL_BYTES)):
-            ids = self._encode_each([f" {_DIVIDER} ".join([*some, ""])]).values
-            ends = np.flatnonzero(np.isin(ids, divider))
-            if len(divider) == 1 and len(ends) == len(some):
+        ending, nothing = pa.array([f" {_DIVIDER} ", ""], pa.large_binary())
+        for some in pieces(words, _CALL_BYTES):
+            divided, _ = joined_bytes(pc.binary_join_element_wise(some, ending, nothing))
+            ids = self._encode_each([divided.decode(errors="replace")]).values
+            ends = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else []
+            if len(ends) == len(some):
                 parts.append(Lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))))
             else:
-                parts.append(self._encode_each(some))
+                parts.append(self._encode_each(_decoded(some)))
         return Lists.joined(parts)
 
 

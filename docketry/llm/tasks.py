@@ -26,16 +26,11 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array
     return (texts[run] for run in piece_bounds(texts, piece_bytes))
 
 
-def map_texts(
-    text: Column | str,
-    compute: Callable[[pa.Array], pa.Array],
-    returns: str,
-    piece_bytes: int = PIECE_BYTES,
-) -> Column:
+def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column of type `returns` that `compute` makes of a text column, piece by piece."""
 
     def over_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(piece) for piece in pieces(texts, piece_bytes)])
+        return pa.concat_arrays([compute(piece) for piece in pieces(texts)])
 
     column = F.col(text) if isinstance(text, str) else text
     return F.arrow_udf(over_pieces, returns)(column.cast("string"))

@@ -20,9 +20,6 @@ from docketry.llm.words import ALPHANUMERIC, WordCache, hash_ranges, joined_byte
 TOXIC_FROM = 0.5
 GRAM_LENGTHS = (3, 4, 5, 6)
 
-# Every piece looks through the cache of words once, so pieces are larger than usual.
-_PIECE_BYTES = 2 << 20
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -122,7 +119,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(scorer.value.scores(texts))
 
-    return docs.withColumn(name, map_texts("text", scores, "double", _PIECE_BYTES))
+    return docs.withColumn(name, map_texts("text", scores, "double"))
 
 
 class _Adam:

@@ -112,32 +112,67 @@ def shingles(words: Lists, width: int) -> Lists:
 
 
 class WordCache:
-    """Remembers what a costly function makes of each word, for about `capacity` words.
+    """Remembers what a costly function makes of each word, and starts afresh at `max_bytes`.
 
-    When it is full, the half that was met first stays, which holds the frequent words.
+    A word is found by its hash and then compared, so a collision costs time and nothing else.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], Lists], capacity: int = 1 << 19):
-        self._compute, self._capacity = compute, capacity
-        self._words = pa.array([], pa.large_binary())
-        self._results = None
+    def __init__(self, compute: Callable[[pa.Array], Lists], max_bytes: int = 40 << 20):
+        self._compute, self._max_bytes = compute, max_bytes
+        self._numbers = None
 
     def results(self, words: Words) -> Lists:
         """The results of each text's words, laid end to end."""
-        present = words.spelled().dictionary_encode()
-        numbers = np.full(len(present.dictionary) + 1, -1)
-        found = pc.index_in(self._words, present.dictionary).fill_null(len(present.dictionary))
-        numbers[found.to_numpy()] = np.arange(len(self._words))
-        unknown = np.flatnonzero(numbers[:-1] < 0)
-        numbers[unknown] = len(self._words) + np.arange(len(unknown))
-        self._learn(present.dictionary.take(unknown))
-        of_words = self._results.take(numbers[:-1]).take(present.indices.to_numpy())
-        if len(self._words) > self._capacity or self._words.nbytes > 32 * self._capacity:
-            kept = len(self._words) // 2
-            self._words, self._results = self._words[:kept], self._results.take(np.arange(kept))
+        if self._numbers is None or self._spellings.size + self._results.size > self._max_bytes:
+            self._clear()
+        slots = words.hashes().values % len(self._numbers)
+        numbers = self._numbers[slots]
+        differs = pc.not_equal(_as_binary(self._spellings.lists()).take(numbers), words.spelled())
+        unknown = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
+
+        new = words.spelled(unknown).dictionary_encode()
+        numbers[unknown] = self._learn(new.dictionary) + new.indices.to_numpy()
+        self._numbers[slots[unknown]] = numbers[unknown]
+        of_words = self._results.lists().take(numbers)
         return Lists(of_words.values, of_words.offsets[words.offsets])
 
-    def _learn(self, words: pa.Array) -> None:
-        known = [] if self._results is None else [self._results]
-        self._results = Lists.joined([*known, self._compute(words)])
-        self._words = pa.concat_arrays([self._words, words])
+    def _learn(self, distinct: pa.Array) -> int:
+        """Keep some words with their results, and return the number of the first."""
+        data, bounds = joined_bytes(distinct)
+        self._results.extend(self._compute(distinct))
+        return self._spellings.extend(Lists(np.frombuffer(data, np.uint8), bounds))
+
+    def _clear(self) -> None:
+        self._numbers = np.zeros(self._max_bytes // 10, np.int32)
+        self._spellings, self._results = _Pile(), _Pile()
+        # Unused slots point to the empty word, which equals no other.
+        self._learn(pa.array([b""], pa.large_binary()))
+
+
+class _Pile:
+    """Lists that grow in place, without a copy of all earlier ones for each addition."""
+
+    def __init__(self):
+        self._values, self._offsets, self._dtype = bytearray(), bytearray(4), np.dtype(np.uint8)
+
+    @property
+    def size(self) -> int:
+        return len(self._values) + len(self._offsets)
+
+    def lists(self) -> Lists:
+        """A view, which must be let go of before the next `extend`."""
+        values = np.frombuffer(self._values, self._dtype)
+        return Lists(values, np.frombuffer(self._offsets, np.int32))
+
+    def extend(self, more: Lists) -> int:
+        """Add lists, and return the number of the first."""
+        first, self._dtype = len(self._offsets) // 4 - 1, more.values.dtype
+        ends = len(self._values) // self._dtype.itemsize + more.offsets[1:]
+        self._offsets += ends.astype(np.int32).tobytes()
+        self._values += more.values.tobytes()
+        return first
+
+
+def _as_binary(spellings: Lists) -> pa.Array:
+    buffers = [None, pa.py_buffer(spellings.offsets), pa.py_buffer(spellings.values)]
+    return pa.Array.from_buffers(pa.binary(), len(spellings.offsets) - 1, buffers)

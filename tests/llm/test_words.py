@@ -28,7 +28,8 @@ def test_words_and_their_hashes_follow_a_regular_expression(texts):
 
 
 def test_every_byte_of_a_long_word_counts():
-    variants = [f"{'a' * at}b{'a' * (40 - at)}" for at in range(41)] + ["a" * n for n in range(1, 42)]
+    variants = [f"{'a' * at}b{'a' * (40 - at)}" for at in range(41)]
+    variants += ["a" * n for n in range(1, 42)]
     hashes = split_words(pa.array([*variants, "a\0", "a\0\0"]), NON_SPACE).hashes()
     assert len(set(hashes.values)) == len(variants) + 2
 
@@ -57,9 +58,10 @@ def test_runs_keep_to_their_budget_or_hold_one_item():
 def test_a_full_cache_gives_the_same_results(batches):
     def spell(words: pa.Array) -> Lists:
         spelled = words.to_pylist()
-        return Lists(np.frombuffer(b"".join(spelled), np.uint8), offsets_of(list(map(len, spelled))))
+        offsets = offsets_of([len(word) for word in spelled])
+        return Lists(np.frombuffer(b"".join(spelled), np.uint8), offsets)
 
-    cache = WordCache(spell, capacity=4)
+    cache = WordCache(spell, max_bytes=160)
     for texts in batches:
         results = cache.results(split_words(pa.array(texts, pa.string()), NON_SPACE, lower=False))
         expected = [b"".join((text or "").encode().split()) for text in texts]

@@ -71,7 +71,7 @@ def first_rows_per_group(
     spark = rows.sparkSession
     share = F.spark_partition_id() % math.isqrt(shuffle_partitions(spark))
     survivors = first(rows.withColumn("_share", share), *group, "_share").drop("_share")
-    with session_setting(spark, "spark.sql.optimizer.windowGroupLimitThreshold", str(limit + 1)):
+    with session_setting(spark, "spark.sql.optimizer.windowGroupLimitThreshold", str(limit)):
         return materialize(first(survivors, *group))
 
 

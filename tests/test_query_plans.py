@@ -67,7 +67,7 @@ def test_partitions_outside_the_range_are_never_opened(spark, folder):
 
 def test_a_ranking_is_limited_within_each_task_before_its_two_shuffles(spark, monkeypatch):
     monkeypatch.setattr(ordering, "materialize", plan_of)
-    numbers = spark.range(100, numPartitions=4).selectExpr("id", "id % 3 AS court")
+    numbers = spark.range(10**6, numPartitions=4).selectExpr("id", "id % 3 AS court")
     with session_setting(spark, "spark.sql.shuffle.partitions", "2000"):
         plan = ordering.first_rows_per_group(numbers, ["court"], ["id"], 5_000, "number")
     assert plan.count("5000, Partial") == plan.count("hashpartitioning") == 2

@@ -171,13 +171,12 @@ def test_landed_lines_by_file_and_by_key(run):
         run(landing.raw_key_profile, **tables).drop("source"),
         [("court", "null", 1, 1 / 3), ("date", "number", 1, 1 / 3), ("date", "string", 1, 1 / 3)],
     )
-    required = ["case_id", "court", "filing_date", "source"]
     assert_same_rows(
         run(quality.validate_schema, [state_case()] * 2, state_files=file_rows({"a": None})),
         [
             ("court_metadata", True, [], 2),
-            ("federal_pages", False, required, 0),
-            ("state_files", False, required, 1),
+            ("federal_pages", False, ["case_id", "filing_date", "source"], 0),
+            ("state_files", False, ["case_id", "court", "filing_date", "source"], 1),
         ],
     )
 

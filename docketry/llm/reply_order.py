@@ -1,6 +1,6 @@
 """The depth-first order of reply trees, for conversations of any length and shape.
 
-A walk round a tree enters and leaves every message once. Each of these steps knows only the step
+A tour of a tree enters and leaves every message once. Each of these steps knows only the step
 before it; doubling those pointers counts all earlier steps in a logarithmic number of joins. No
 step follows the same step as another, so the joins have no hot keys.
 """
@@ -28,21 +28,24 @@ def depth_first(nodes: DataFrame, work: Workspace) -> DataFrame:
     A root has a null parent, and siblings come in the order of their ids. `nodes` are read several
     times. The result lives as long as `work`.
     """
-    finished, steps = [], work.table(_steps(nodes))
+    finished = []
+    steps = in_reach = work.table(_steps(nodes))
     while True:
         finished.append(steps.where("before IS NULL"))
         waiting = steps.where("before IS NOT NULL")
         if waiting.isEmpty():
             break
-        earlier = reduce(DataFrame.union, finished, waiting)
-        earlier = earlier.toDF("before", "further", "entered_earlier", "depth_earlier")
-        doubled = waiting.join(earlier, "before").selectExpr(
+        earlier = in_reach.toDF("before", "further", "entered_earlier", "depth_earlier")
+        jumps = work.table(waiting.join(earlier, "before"))
+        steps = jumps.selectExpr(
             "step",
             "further AS before",
             "entered + entered_earlier AS entered",
             "depth + depth_earlier AS depth",
         )
-        steps = work.table(doubled)
+        # A finished step that no jump reached is out of reach of all longer jumps too, so short
+        # conversations drop out while a long one goes on.
+        in_reach = steps.union(jumps.where("further IS NULL").select(earlier.columns))
     entries = reduce(DataFrame.union, finished).where("step.enters")
     return entries.selectExpr("step.id", "entered - 1 AS position", "depth - 1 AS depth")
 

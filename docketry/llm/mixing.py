@@ -59,7 +59,7 @@ def word_count(text: Column | str = "text") -> Column:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """(`source`, `weight`): `cycle` dealt round the sources in code point order, null last."""
+    """(`source`, `weight`): `cycle` repeated over the sources in code point order, null last."""
     sources = docs.select(F.isnull("source").alias("is_unnamed"), "source").distinct()
     numbered = number_rows(sources, sources.columns, "number")
     place = ((F.col("number") - 1) % len(cycle)).cast("int")
@@ -113,7 +113,7 @@ def _draw(seed: int) -> Column:
 def _water_filled(sources: DataFrame, budget: float | None, max_epochs: float) -> Column:
     """Each source's target: its weight times a common level, or its cap if that is less.
 
-    Every round clamps the sources that are above their cap and raises the level for the others.
+    Every pass clamps the sources that are above their cap and raises the level for the others.
     """
     cap, weight = F.col("source_size") * float(max_epochs), F.col("weight").cast("double")
     if budget is None:

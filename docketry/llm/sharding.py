@@ -52,15 +52,14 @@ def plan_shards(
     """Cut `docs` into `shards` of near-equal size; a size is the text's UTF-8 bytes plus 1.
 
     Among the cuts that reach the least capacity, even ones are preferred. Every row gets a slot,
-    also when its id is null or repeated. Null texts are one group, of size 1 and checksum 0 each.
+    also when its id is null or repeated. A null text is empty, with size 1 and checksum 0.
     With fewer groups than shards the last shards stay empty. Other columns are ignored.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    utf8 = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    size = (F.octet_length(utf8).cast("long") + 1).alias("size")
+    size = (F.octet_length(_utf8()).cast("long") + 1).alias("size")
     described = docs.select(
-        "doc_id", size, F.crc32(utf8).alias("text_crc32"), _group_key(seed).alias("key")
+        "doc_id", size, F.crc32(_utf8()).alias("text_crc32"), _group_key(seed).alias("key")
     )
     with Workspace() as work:
         placed = with_running_totals(
@@ -80,9 +79,13 @@ def plan_shards(
     return ShardPlan(capacity, cuts, seed, manifest.drop("key", "start", "position"))
 
 
+def _utf8() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+
+
 def _group_key(seed: int) -> Column:
     # Two texts with one hash merely stay in the same shard.
-    return F.xxhash64(F.lit(seed), "text")
+    return F.xxhash64(F.lit(seed), _utf8())
 
 
 class _Line:

@@ -41,9 +41,9 @@ def test_the_capacity_is_the_least_possible_and_groups_stay_whole(spark, shards,
     texts += [texts[0] + "x" * 99] * copies + [None, None, ""]
     plan = plan_shards(table(spark, enumerate(texts)), shards, page_groups=3)
     rows = in_order(plan.manifest)
-    groups = [list(members) for _, members in groupby(rows, lambda row: texts[row.doc_id])]
+    groups = [list(members) for _, members in groupby(rows, lambda row: texts[row.doc_id] or "")]
 
-    assert len(rows) == len(texts) and len(groups) == len(set(texts))
+    assert len(rows) == len(texts) and len(groups) == len({text or "" for text in texts})
     assert all(members[0].shard == members[-1].shard for members in groups)
     sizes = tuple(sum(row.size for row in members) for members in groups)
     assert plan.capacity == max(loads(rows).values()) == least_capacity(sizes, shards)

@@ -66,7 +66,9 @@ def near_pairs(
 
     The bits are permuted and cut into `radius + 1` blocks. Two such fingerprints agree on a whole
     block, so they meet in the table keyed by it. That holds for any permutation, so a crowded
-    bucket is split by the blocks of another, and keys grow with the corpus. No pair is lost.
+    bucket is split by the blocks of another, and keys grow with the corpus. One that stays crowded
+    is compared in tiles of about `max_bucket` a side, by many tasks. No pair is lost.
+
     Nulls are ignored. `fingerprints` are read several times, so they should be cheap to read.
     """
     entries = fingerprints.select("fingerprint").dropna().distinct()
@@ -75,17 +77,13 @@ def near_pairs(
         entries = entries.withColumn("block", F.explode(long_array(_blocks(radius + 1, level))))
         entries = entries.selectExpr("fingerprint", "mask | block AS mask")
         entries = entries.withColumn("key", F.expr("fingerprint & mask"))
-        if level + 1 < _LEVELS:
-            compared, entries = split_hot_groups(entries, ["mask", "key"], max_bucket)
-        else:
-            compared, entries = entries, None
-        lows, highs = (compared.withColumnRenamed("fingerprint", side) for side in ("low", "high"))
-        met = lows.join(highs, ["mask", "key"]).where("low < high")
-        met = met.select("low", "high", distance("low", "high").alias("distance"))
-        pairs.append(met.where(F.col("distance") <= radius))
+        roomy, entries = split_hot_groups(entries, ["mask", "key"], max_bucket)
+        pairs.append(_compared(roomy, roomy))
         if entries is None:
             break
-    return reduce(DataFrame.union, pairs).distinct()
+    else:
+        pairs.append(_compared(*_tiled(entries, max_bucket)))
+    return reduce(DataFrame.union, pairs).where(F.col("distance") <= radius).distinct()
 
 
 def with_neighbours(
@@ -112,6 +110,26 @@ def with_neighbours(
     return neighbours.extend(rows).select("row.*", "n_near", "first_near_id")
 
 
+def _compared(lows: DataFrame, highs: DataFrame) -> DataFrame:
+    """The distances between the fingerprints of two tables that agree on all other columns."""
+    keys = lows.drop("fingerprint").columns
+    lows = lows.withColumnRenamed("fingerprint", "low")
+    met = lows.join(highs.withColumnRenamed("fingerprint", "high"), keys).where("low < high")
+    return met.select("low", "high", distance("low", "high").alias("distance"))
+
+
+def _tiled(crowded: DataFrame, max_bucket: int) -> tuple[DataFrame, DataFrame]:
+    """Each bucket as a square of tiles, with every fingerprint along one row and one column."""
+    sides = crowded.groupBy("mask", "key").agg(F.ceil(F.count("*") / max_bucket).alias("side"))
+    along_rows = Lookup(sides, "mask", "key").extend(crowded)
+    along_rows = along_rows.selectExpr(
+        *crowded.columns,
+        "pmod(xxhash64(fingerprint), side) AS down",
+        "explode(sequence(0, side - 1)) AS across",
+    )
+    return along_rows, along_rows.toDF(*crowded.columns, "across", "down")
+
+
 def _blocks(count: int, seed: int) -> list[int]:
     """Masks, as signed longs, that deal a seeded permutation of the bits into `count` blocks."""
     bits = [1 << bit for bit in range(BITS - 1)] + [-(1 << BITS - 1)]

@@ -8,7 +8,7 @@ import pytest
 from docketry.llm.simhash import fingerprint, near_pairs, with_neighbours
 from docketry.llm.words import WORDS_AND_SYMBOLS, shingles, split_words
 from tests.llm.corpus import ODD_TEXTS, edited, table, with_clashes, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 PRINTS = "doc_id long, fingerprint long"
 
@@ -55,6 +55,13 @@ def test_all_pairs_within_the_radius_are_found_even_in_crowded_buckets(spark, ra
     assert_same_rows(found, [pair for pair in pairs if pair[2] <= radius])
 
 
+def test_a_cluster_that_no_table_splits_is_compared_in_tiles(spark):
+    prints = [0, *(signed(1 << bit) for bit in range(64))]
+    found = near_pairs(table(spark, enumerate(prints), PRINTS), radius=1, max_bucket=2)
+    assert "across" in plan_of(found)
+    assert_same_rows(found, [(*sorted([0, other]), 1) for other in prints[1:]])
+
+
 def test_neighbours_are_counted_for_every_row(spark):
     rows = [(1, 0b111), (2, 0), (2, 0), (None, 0), (3, 0b1111), (4, -1), (5, None)]
     docs = with_clashes(table(spark, rows, PRINTS), "n_near", "rows", "other")

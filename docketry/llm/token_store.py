@@ -13,7 +13,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from docketry.llm.arrays import offsets_of, runs
@@ -23,6 +23,7 @@ from docketry.llm.tasks import piece_bounds, share
 from docketry.llm.token_files import MANIFEST_FILE, SLOT, Manifest, TokenFiles
 from docketry.llm.words import joined_bytes
 from docketry.storage.files import Folder
+from docketry.storage.scratch import ScratchTable
 
 # About the most keys that one task builds a perfect hash for.
 KEYS_PER_PART = 1 << 20
@@ -70,24 +71,23 @@ def write_token_store(
 
     There is a shard per range of ids, by default as many as Spark makes of a shuffle. A null text
     is empty. Rows that share an id are all written, as copies 0, 1, ... in the order of their
-    texts, and null ids come first. No rows give a store without documents. Other columns are
-    ignored.
+    texts' hashes, and fill as many shards as they need. Null ids come first. No rows give a store
+    without documents. Other columns are ignored.
     """
     if folder.exists():
         raise FileExistsError(f"A token store needs a new folder: {folder}")
     folder.make()
     spark, location = docs.sparkSession, folder.uri()
-    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    ranged = docs.repartitionByRange(*([shards] if shards else []), "doc_id")
     write_shard = partial(_write_shard, location, share(spark, encoder))
-    records = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(write_shard, _RECORDS)
-    records.write.parquet((folder / "records").path)
+    encoded = _in_shards(docs, shards).mapInArrow(write_shard, f"{_RECORDS}, place long")
+    with ScratchTable(encoded) as written:
+        totals = _shard_totals(written)
+        _with_copies_counted_on(written, totals).write.parquet((folder / "records").path)
     records = (folder / "records").read_parquet(_RECORDS)
 
-    totals = records.groupBy("shard").agg(F.sum("n_tokens"), F.count("*")).collect()
-    tokens = {shard: n_tokens for shard, n_tokens, _ in totals}
+    tokens = {total.shard: total.n_tokens for total in totals}
     shard_tokens = [tokens.get(shard, 0) for shard in range(max(tokens, default=0) + 1)]
-    parts = max(len(shard_tokens), math.ceil(sum(rows for *_, rows in totals) / KEYS_PER_PART))
+    parts = max(len(shard_tokens), math.ceil(sum(total.n_docs for total in totals) / KEYS_PER_PART))
     by_part = _with_digest(records, parts).repartitionById(parts, "part")
     by_part.mapInArrow(partial(_write_index, location), "part int").collect()
 
@@ -96,6 +96,39 @@ def write_token_store(
     return TokenStore(folder)
 
 
+def _in_shards(docs: DataFrame, shards: int | None) -> DataFrame:
+    """Sorted ranges of the rows. The partition that a row comes from parts even exact repeats."""
+    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    docs = docs.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ranged = docs.repartitionByRange(*([shards] if shards else []), "doc_id", "text_hash", "origin")
+    return ranged.sortWithinPartitions("doc_id", "text_hash").select("doc_id", "text")
+
+
+def _shard_totals(written: DataFrame) -> list[Row]:
+    """The size and the outer keys of every shard that has documents, in order."""
+    totals = written.groupBy("shard").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.count("*").alias("n_docs"),
+        F.min_by("doc_id", "place").alias("first_id"),
+        F.max_by("doc_id", "place").alias("last_id"),
+        F.max_by("copy", "place").alias("last_copy"),
+    )
+    return sorted(totals.collect())
+
+
+def _with_copies_counted_on(written: DataFrame, totals: list[Row]) -> DataFrame:
+    """Tasks count copies from 0, but the first id of a shard may go on from earlier shards."""
+    earlier, last_id, n_copies = {}, None, 0
+    for total in totals:
+        earlier[total.shard] = n_copies if total.first_id == last_id else 0
+        carried = earlier[total.shard] if total.first_id == total.last_id else 0
+        last_id, n_copies = total.last_id, carried + total.last_copy + 1
+    shifts = long_array(earlier.get(shard, 0) for shard in range(max(earlier, default=0) + 1))
+    has_first_id = F.col("copy") == F.col("place")
+    shift = F.when(has_first_id, F.get(shifts, "shard")).otherwise(0)
+    return written.withColumn("copy", F.col("copy") + shift).drop("place")
+
+
 def _with_digest(keys: DataFrame, parts: int) -> DataFrame:
     """Add each key's `digest` and its `part` of the index, as `TokenReader` derives them."""
     digest = F.md5(F.concat_ws("/", "doc_id", "copy"))
@@ -108,7 +141,8 @@ def _as_keys(digests: pa.Array) -> np.ndarray:
 
 
 def _write_shard(location: str, encoder: Broadcast, batches: Batches) -> Batches:
-    shard, written, last_id, copy = TaskContext.get().partitionId(), 0, None, -1
+    shard, written, place = TaskContext.get().partitionId(), 0, 0
+    last_id, copy = None, -1
     with TokenFiles(location).writing_shard(shard) as stream:
         for batch in batches:
             for run in piece_bounds(batch["text"]):
@@ -125,9 +159,11 @@ def _write_shard(location: str, encoder: Broadcast, batches: Batches) -> Batches
                         "shard": np.full(len(docs), shard, np.int32),
                         "offset": written + ids.offsets[:-1],
                         "n_tokens": ids.sizes,
+                        "place": place + np.arange(len(docs)),
                     }
                 )
                 written += len(ids.values)
+                place += len(docs)
 
 
 def _write_index(location: str, batches: Batches) -> Batches:

@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -24,6 +25,12 @@ def tokenizer_file(name: str = queries.TOKENIZER_FILE) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
+def as_copies(doc_id: int | None, texts: list[str]) -> list[tuple]:
+    """(doc_id, copy, text), in the order of the hashes that Spark gives the texts."""
+    ordered = sorted(texts, key=lambda text: xxhash.xxh64_intdigest(text.encode(), 42) ^ 1 << 63)
+    return [(doc_id, copy, text) for copy, text in enumerate(ordered)]
+
+
 @pytest.fixture(scope="module")
 def encoder():
     return Encoder(tokenizer_file(), 2, by_word=True)
@@ -64,7 +71,7 @@ def test_repeated_keys_have_no_perfect_hash():
 
 
 def test_odd_rows_come_back_by_key_and_as_one_stream(spark, folder, encoder, plain_ids):
-    ordered = [(None, 0, "no id"), (None, 1, "nor this"), (-5, 0, "a"), (-5, 1, "a"), (-5, 2, "b")]
+    ordered = as_copies(None, ["no id", "nor this"]) + as_copies(-5, ["a", "a", "b"])
     ordered += [(2**40 * number, 0, text) for number, text in enumerate(ODD_TEXTS)]
     docs = table(spark, [(doc_id, text) for doc_id, _, text in reversed(ordered)])
     place = folder / "100% [tokens]"
@@ -86,6 +93,23 @@ def test_odd_rows_come_back_by_key_and_as_one_stream(spark, folder, encoder, pla
     assert_same_rows(store.fetch(keys).drop("shard"), [*expected, expected[2]])
 
 
+@pytest.mark.parametrize(("hot_id", "kinds"), [(None, 1), (150, 3)], ids=["repeats", "versions"])
+def test_a_hot_id_is_spread_over_shards(spark, folder, encoder, plain_ids, hot_id, kinds):
+    hot = as_copies(hot_id, [f"version {number % kinds}" for number in range(400)])
+    others = [(doc_id, 0, f"text {doc_id}") for doc_id in range(1, 400, 2)]
+    ordered = sorted(hot + others, key=lambda row: (row[0] or 0, row[1]))
+    docs = table(spark, [(doc_id, text) for doc_id, _, text in ordered]).repartition(16)
+    store = write_token_store(docs, folder / "tokens", encoder, shards=6)
+
+    start, expected = 0, []
+    for doc_id, copy, text in ordered:
+        ids = plain_ids(text)
+        expected.append((doc_id, copy, start, len(ids), np.array(ids, "<u4").tobytes()))
+        start += len(ids)
+    assert_same_rows(store.fetch(store.keys()).drop("shard"), expected)
+    assert max(store.manifest.shard_tokens) < start / 3
+
+
 def test_no_documents_and_no_overwriting(spark, folder, encoder):
     store = write_token_store(table(spark, []), folder / "tokens", encoder)
     assert store.fetch(store.keys()).count() == 0

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.evaluation import with_computed_once
-from docketry.llm.reply_order import depth_first, with_previous
+from docketry.llm.reply_order import MAX_GATHERED, in_reply_order
 from docketry.operators.workspace import Workspace
 from docketry.storage.scratch import materialize
 
@@ -25,12 +25,15 @@ _QUOTE = r"(?md)^(?:.* wrote:[ \t\r]*+\n)?[ \t]*+>.*\n?"
 _SENTENCE_END = r"(?<=[.!?])\s+"
 
 
-def link_replies(messages: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
+def link_replies(
+    messages: DataFrame, min_passage: int = MIN_PASSAGE, max_gathered: int = MAX_GATHERED
+) -> DataFrame:
     """Put `messages` (`conv_id`, `turn`, `role`, `text`) in reply order, without their quotes.
 
     Returns `conv_id`, `position` and `depth` (from 0), `turn`, `role`, `reply_to` (a turn),
     `linked` (whether a quote told that) and `text`. Every message is followed by its replies, and
-    those come in the order of their turns.
+    those come in the order of their turns. A conversation of over `max_gathered` messages is
+    ordered by many tasks, with the same result.
 
     A level of quotes comes from the earlier message of the conversation that first said most of it,
     and from the later one if two tie. Case, punctuation and line wrapping don't matter. A message
@@ -48,12 +51,9 @@ def link_replies(messages: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFra
     messages = messages.withColumn("id", F.struct("conv_id", "turn", digest))
     with Workspace() as work:
         answered = _quoted_parents(work.table(_passages(messages, min_passage)), work)
-        nodes = with_previous(messages.select("conv_id", "id").distinct(), "conv_id")
-        nodes = nodes.join(answered, "id", "left").selectExpr(
-            "id", "coalesce(parent, previous) AS parent", "parent IS NOT NULL AS linked"
-        )
-        nodes = work.table(nodes)
-        places = materialize(nodes.join(depth_first(nodes, work), "id"))
+        nodes = messages.select("id").distinct().join(answered, "id", "left")
+        nodes = work.table(nodes.select("id.conv_id", "id", "parent"))
+        places = materialize(in_reply_order(nodes, work, max_gathered))
 
     bodies = messages.select("id", "role", without_quotes(F.col("text")).alias("text"))
     return places.join(bodies.dropDuplicates(["id"]), "id").selectExpr(

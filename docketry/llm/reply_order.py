@@ -1,18 +1,40 @@
 """The depth-first order of reply trees, for conversations of any length and shape.
 
-A tour of a tree enters and leaves every message once. Each of these steps knows only the step
-before it; doubling those pointers counts all earlier steps in a logarithmic number of joins. No
-step follows the same step as another, so the joins have no hot keys.
+A short conversation is gathered in one row, where its messages are sorted by their paths from the
+root. A long one is never gathered. A tour of its tree enters and leaves every message once. Each of
+these steps knows only the step before it; doubling those pointers counts all earlier steps in a
+logarithmic number of joins. No step follows the same step as another, so the joins have no hot
+keys.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.operators.ordering import number_rows
+from docketry.operators.ordering import number_rows, split_hot_groups
 from docketry.operators.workspace import Workspace
 
+# The most messages whose ids are gathered in one row.
+MAX_GATHERED = 512
+
+
+def in_reply_order(
+    messages: DataFrame, work: Workspace, max_gathered: int = MAX_GATHERED
+) -> DataFrame:
+    """(`id`, `parent`, `linked`, `position`, `depth`) for `messages` (`conv_id`, `id`, `parent`).
+
+    A message without a parent is not `linked`, and answers the next smaller id of its conversation.
+    `messages` are read several times. The result lives as long as `work`.
+    """
+    short, long = split_hot_groups(messages, ["conv_id"], max_gathered)
+    previous = F.lag("id").over(Window.partitionBy("conv_id").orderBy("id"))
+    ordered = _by_paths(_nodes(short.withColumn("previous", previous)), len(str(max_gathered)))
+    if long is None:
+        return ordered
+    nodes = work.table(_nodes(with_previous(long, "conv_id")).drop("conv_id"))
+    return ordered.unionByName(nodes.join(depth_first(nodes, work), "id"))
+
 
 def with_previous(rows: DataFrame, group: str) -> DataFrame:
     """Add `previous`: the next smaller of the unique `id`s with the same `group`, or null."""
@@ -50,6 +72,32 @@ def depth_first(nodes: DataFrame, work: Workspace) -> DataFrame:
     return entries.selectExpr("step.id", "entered - 1 AS position", "depth - 1 AS depth")
 
 
+def _nodes(messages: DataFrame) -> DataFrame:
+    return messages.selectExpr(
+        "conv_id", "id", "coalesce(parent, previous) AS parent", "parent IS NOT NULL AS linked"
+    )
+
+
+def _by_paths(nodes: DataFrame, digits: int) -> DataFrame:
+    """Order each conversation by paths: the numbers of a message's ancestors, and then its own."""
+
+    def with_next_path(paths: Column, node: Column) -> Column:
+        parent_at = F.array_position("tree.id", node["parent"]).cast("int") - 1
+        number = F.lpad(F.size(paths).cast("string"), digits, "0")
+        return F.array_append(paths, F.concat_ws("", F.get(paths, parent_at), number))
+
+    tree = F.sort_array(F.collect_list(F.struct("id", "parent", "linked")))
+    trees = nodes.groupBy("conv_id").agg(tree.alias("tree"))
+    paths = F.aggregate("tree", F.array().cast("array<string>"), with_next_path)
+    walk = F.posexplode(F.sort_array(F.arrays_zip("path", "tree"))).alias("position", "visit")
+    visits = trees.withColumn("path", paths).select(walk)
+    return visits.selectExpr(
+        "visit.tree.*",
+        "bigint(position) AS position",
+        f"length(visit.path) DIV {digits} - 1 AS depth",
+    )
+
+
 def _steps(nodes: DataFrame) -> DataFrame:
     """Each `step` of the walk, the one `before` it, and what it adds to `entered` and `depth`."""
 

@@ -2,8 +2,10 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from docketry.llm.quotations import format_conversations, link_replies
-from docketry.llm.reply_order import depth_first
+from docketry.llm.reply_order import MAX_GATHERED, depth_first, in_reply_order
 from docketry.operators.workspace import Workspace
 from tests.llm.corpus import ODD_TEXTS, table, with_clashes
 from tests.support import assert_same_rows, plan_of
@@ -23,12 +25,13 @@ THREAD = [
 ]
 
 
-def test_quotes_decide_the_order_and_are_left_out(spark):
+@pytest.mark.parametrize("max_gathered", [MAX_GATHERED, 2], ids=["all short", "some long"])
+def test_quotes_decide_the_order_and_are_left_out(spark, max_gathered):
     rows = [(1, turn, "user", text) for turn, text in enumerate(THREAD)]
     rows += [rows[2], (2, 0, "user", "Hello there."), (2, 5, "bot", "> Bring the slides.\nWhich?")]
     rows += [(None, None, None, None), (None, 3, "user", ODD_TEXTS[-1]), (None, 4, "user", ">")]
     messages = with_clashes(table(spark, rows, MESSAGES), "position", "parent", "lines")
-    replies = link_replies(messages)
+    replies = link_replies(messages, max_gathered=max_gathered)
     assert not re.search("Python|Pandas|Arrow", plan_of(replies))
     assert_same_rows(
         replies.drop("role"),
@@ -90,3 +93,8 @@ def test_deep_and_wide_trees_are_walked_depth_first(spark):
     with Workspace() as work:
         nodes = table(spark, parents.items(), "id long, parent long")
         assert_same_rows(depth_first(nodes, work), expected)
+
+        roots = {node: root for root in (0, 1) for node, _ in walk(root, 0)}
+        rows = [(roots[node], node, parent) for node, parent in parents.items()]
+        gathered = in_reply_order(table(spark, rows, "conv_id long, id long, parent long"), work)
+        assert_same_rows(gathered.select("id", "position", "depth"), expected)

@@ -32,7 +32,7 @@ def load_pending_folders(
         raise ValueError("A load needs at least one step.")
     finish_swaps(store.folder)
     loads = Loads(store.folder)
-    if last_step := loads.log.newest(f"{_STEP_LABEL}_*"):
+    if last_step := next(loads.log.newest_first(f"{_STEP_LABEL}_*"), None):
         loads.publish(last_step)
 
     prefix = F.concat("folder", F.lit("/"))

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 from docketry.storage.files import Folder, unique_name
@@ -18,35 +19,64 @@ class CommitLog:
     Every attempt writes to a folder of its own and then creates an empty marker file. Creating a
     file is atomic on object stores too, where renaming a folder is not. The folder of a failed
     attempt has no marker and is never read. A name must have one writer at a time.
+
+    Before its marker, an attempt is noted under its name and under its number. A commit is found
+    through those notes, so a stream's batches never list the markers of all earlier ones.
     """
 
     def __init__(self, folder: Folder):
         self.folder = folder
         self._markers = folder / "committed"
+        self._by_name = folder / "attempts/by_name"
+        self._by_number = folder / "attempts/by_number"
 
     def commit(self, name: str, write: Writer) -> Folder:
         """Have `write` fill a new folder, unless `name` is committed already. Return the folder."""
         if not re.fullmatch(r"[\w-]+", name):
             raise ValueError(f"A commit name holds letters, digits, '_' and '-' only: {name!r}")
-        entry = next(self._markers.names(f"*.{name}.*"), None)
-        if entry is None:
-            entry = f"{self._markers.count():010d}.{name}.{uuid.uuid4().hex[:12]}"
-            write(self.folder / entry)
-            self.mark_done(entry)
+        if committed := self.find(name):
+            return committed
+        number = self._length()
+        entry = f"{number:010d}.{name}.{uuid.uuid4().hex[:12]}"
+        write(self.folder / entry)
+        (self._by_name / name).create_file(entry)
+        (self._by_number / str(number)).create_file(entry)
+        self.mark_done(entry)
         return self.folder / entry
 
     def mark_done(self, entry: str) -> None:
         """The one atomic step that makes a written folder count."""
         self._markers.create_file(entry)
 
+    def find(self, name: str) -> Folder | None:
+        """The folder that was committed under `name`, if any."""
+        return self._committed_among(self._by_name / name)
+
+    def newest(self) -> Folder | None:
+        """The folder that was committed last, if any."""
+        return self._numbered(length - 1) if (length := self._length()) else None
+
     def newest_first(self, name_pattern: str = "*") -> Iterator[Folder]:
-        """The committed folders whose names match a glob pattern."""
+        """The committed folders whose names match a glob pattern. This lists all markers."""
         for entry in self._markers.names(f"*.{name_pattern}.*", descending=True):
             yield self.folder / entry
 
-    def newest(self, name_pattern: str = "*") -> Folder | None:
-        """The first of `newest_first`, if there is any."""
-        return next(self.newest_first(name_pattern), None)
+    def _length(self) -> int:
+        """The first free number. Numbers have no gaps, so doubling and bisecting finds it."""
+        beyond = 1
+        while self._numbered(beyond - 1):
+            beyond *= 2
+        numbers = range(beyond - 1)
+        return bisect_left(numbers, True, beyond // 2, key=lambda at: not self._numbered(at))
+
+    def _numbered(self, number: int) -> Folder | None:
+        return self._committed_among(self._by_number / str(number))
+
+    def _committed_among(self, attempts: Folder) -> Folder | None:
+        for entry in attempts.names(descending=True):
+            if (self._markers / entry).exists():
+                return self.folder / entry
+        return None
 
 
 class Loads:

@@ -30,7 +30,7 @@ class MergedTable:
 
     def apply(self, changes: DataFrame, batch_name: str) -> bool:
         """Merge in rows with distinct keys. Returns False if a batch of this name already has."""
-        if self._log.newest(batch_name):
+        if self._log.find(batch_name):
             return False
         parts = self._parts()
         absorbed = _recent_small(parts) if len(parts) >= self._max_parts else []

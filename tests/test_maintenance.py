@@ -49,9 +49,13 @@ def test_a_restart_loads_only_the_folders_that_are_left(archive, store):
     assert stored_ids(store) == ["1"] * 4 + ["2"] * 4
 
 
-@pytest.mark.parametrize("moment", ["create_file", "move_data_into"])
-def test_a_stop_around_the_commit_neither_loses_nor_doubles_rows(archive, store, moment):
-    with stopping_at(Folder, moment, call=2), pytest.raises(Stopped):
+@pytest.mark.parametrize(
+    ("moment", "call"),
+    [("create_file", 4), ("create_file", 5), ("create_file", 6), ("move_data_into", 2)],
+)
+def test_a_stop_around_the_commit_neither_loses_nor_doubles_rows(archive, store, moment, call):
+    # A commit creates three files, so all of these stop the second step.
+    with stopping_at(Folder, moment, call), pytest.raises(Stopped):
         load_pending_folders(archive, store, steps=2)
     assert stored_ids(store) == ["1"] * 2 + ["2"] * 2
     load_pending_folders(archive, store)
@@ -156,7 +160,9 @@ def test_a_merge_in_place_rewrites_only_the_months_that_it_touches(spark, folder
     assert untouched < set(local_files(store.read()))
 
 
-@pytest.mark.parametrize(("moment", "call"), [("create_file", 3), ("_rename", 2)])
+@pytest.mark.parametrize(
+    ("moment", "call"), [("create_file", 3), ("create_file", 5), ("_rename", 2)]
+)
 def test_a_load_is_undone_once_wherever_the_undo_stops(spark, store, moment, call):
     store.create(frame(spark, [state_case(1)]))
     [untouched] = local_files(store.read())

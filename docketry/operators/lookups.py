@@ -11,7 +11,9 @@ from docketry.storage.scratch import ScratchTable
 
 # The largest table that is broadcast, measured without compression or dictionaries.
 BROADCAST_BYTES = 16 << 20
-_PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
+_NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
+# At best, Snappy writes 64 bytes as 3.
+_MAX_SNAPPY_RATIO = 22
 
 # A key is hot from about this many rows on. Beyond the hottest thousand, a key cannot hold more
 # than a thousandth of the rows.
@@ -34,9 +36,9 @@ class Lookup:
 
     def __init__(self, table: DataFrame, *keys: str):
         self._keys = keys
-        self._scratch = ScratchTable(table, **_PLAIN)
+        self._scratch = ScratchTable(table, compression="snappy", **_NO_DICTIONARIES)
         self.table = self._scratch.rows
-        self.is_small = self._scratch.folder.size() <= BROADCAST_BYTES
+        self.is_small = _fits_broadcast(self._scratch)
 
     def __enter__(self) -> "Lookup":
         return self
@@ -104,6 +106,16 @@ class Lookup:
         return rows.join(table, same, how).drop("_salt", *pairs.values())
 
 
+def _fits_broadcast(compressed: ScratchTable) -> bool:
+    """The compressed size mostly tells. If not, the table is small enough to unpack and measure."""
+    size = compressed.folder.size()
+    if size <= BROADCAST_BYTES < size * _MAX_SNAPPY_RATIO:
+        unpacked = ScratchTable(compressed.rows, compression="none", **_NO_DICTIONARIES)
+        with unpacked:
+            size = unpacked.folder.size()
+    return size <= BROADCAST_BYTES
+
+
 def _filter_place(keys: Sequence[str], size: int) -> tuple[Column, Column]:
     """The word of a Bloom filter that a key belongs to, and its three bits there."""
     key_hash = _key_hash(keys)

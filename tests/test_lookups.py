@@ -63,6 +63,14 @@ def test_only_likely_matches_of_a_large_table_are_shuffled(spark, nothing_is_sma
     assert candidates.count() < 7_000
 
 
+@pytest.mark.parametrize(("n_rows", "is_small"), [(900, True), (1_200, False)])
+def test_a_table_is_stored_compressed_but_measured_unpacked(spark, monkeypatch, n_rows, is_small):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 1_000_000)
+    lookup = Lookup(spark.range(n_rows).coalesce(1).withColumn("label", F.lit("x" * 1_000)), "id")
+    assert sum(file.stat().st_size for file in local_files(lookup.table)) < 100_000
+    assert lookup.is_small == is_small
+
+
 def test_closing_removes_the_scratch_table(spark):
     lookup = labels(spark)
     files = local_files(lookup.table)

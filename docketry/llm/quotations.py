@@ -3,13 +3,18 @@
 Mail and forum messages quote what they answer, behind one `>` per level. The quoted passages are
 normalised, hashed and joined to the message that first said them, which tells who answers whom.
 The conversation is then written out in reply order, without the quotes.
+
+Every step is keyed by the conversation and more. Short conversations are therefore shuffled once,
+and all steps follow in the same task. Long ones are spread anew by the full key of each step, and
+their texts stay behind until the order is known.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.evaluation import with_computed_once
-from docketry.llm.reply_order import MAX_GATHERED, in_reply_order
+from docketry.llm.reply_order import MAX_GATHERED, order_long, order_short
+from docketry.operators.ordering import split_hot_groups
 from docketry.operators.workspace import Workspace
 from docketry.storage.scratch import materialize
 
@@ -33,7 +38,7 @@ def link_replies(
     Returns `conv_id`, `position` and `depth` (from 0), `turn`, `role`, `reply_to` (a turn),
     `linked` (whether a quote told that) and `text`. Every message is followed by its replies, and
     those come in the order of their turns. A conversation of over `max_gathered` messages is
-    ordered by many tasks, with the same result.
+    linked and ordered by many tasks, with the same result.
 
     A level of quotes comes from the earlier message of the conversation that first said most of it,
     and from the later one if two tie. Case, punctuation and line wrapping don't matter. A message
@@ -47,24 +52,13 @@ def link_replies(
     messages = messages.selectExpr(
         "conv_id", "turn", "string(role) AS role", "coalesce(string(text), '') AS text"
     )
-    digest = F.xxhash64(F.isnull("role"), "role", "text").alias("digest")
-    messages = messages.withColumn("id", F.struct("conv_id", "turn", digest))
-    with Workspace() as work:
-        answered = _quoted_parents(work.table(_passages(messages, min_passage)), work)
-        nodes = messages.select("id").distinct().join(answered, "id", "left")
-        nodes = work.table(nodes.select("id.conv_id", "id", "parent"))
-        places = materialize(in_reply_order(nodes, work, max_gathered))
-
-    bodies = messages.select("id", "role", without_quotes(F.col("text")).alias("text"))
-    return places.join(bodies.dropDuplicates(["id"]), "id").selectExpr(
-        "id.conv_id",
-        "position",
-        "depth",
-        "id.turn",
-        "role",
-        "parent.turn AS reply_to",
-        "linked",
-        "text",
+    short, long = split_hot_groups(messages, ["conv_id"], max_gathered)
+    replies = _link_short(short, min_passage, max_gathered)
+    if long is not None:
+        replies = replies.unionByName(_link_long(long, min_passage))
+    reply_to = F.col("parent.turn").alias("reply_to")
+    return replies.select(
+        "conv_id", "position", "depth", "id.turn", "role", reply_to, "linked", "text"
     )
 
 
@@ -97,40 +91,88 @@ def without_quotes(text: Column) -> Column:
     return F.btrim(F.regexp_replace(text, _QUOTE, ""), F.lit("\r\n"))
 
 
+def _message_id() -> Column:
+    digest = F.xxhash64(F.isnull("role"), "role", "text").alias("digest")
+    return F.struct("conv_id", "turn", digest).alias("id")
+
+
+def _link_short(messages: DataFrame, min_passage: int, max_gathered: int) -> DataFrame:
+    """Sorting by hash brings each quote beside its original: a merge join without a shuffle."""
+    passages = _passages(messages.repartition("conv_id"), min_passage)
+    first_said = F.min(F.when(F.col("level") == 0, F.col("id")))
+    source = first_said.over(Window.partitionBy("conv_id", "hash"))
+    nodes = _with_parents(passages.withColumn("source", source), "role", "text")
+    return order_short(nodes, max_gathered)
+
+
+def _link_long(messages: DataFrame, min_passage: int) -> DataFrame:
+    """Quotes are joined to a table of originals, which salts a passage that is quoted very often."""
+    with Workspace() as work:
+        passages = work.table(_passages(messages, min_passage).drop("role", "text"))
+        is_original = (F.col("level") == 0) & F.col("hash").isNotNull()
+        originals = passages.where(is_original).groupBy("conv_id", "hash")
+        originals = work.lookup(originals.agg(F.min("id").alias("source")), "conv_id", "hash")
+        sourced = originals.extend(passages.where("level > 0")).unionByName(
+            passages.where("hash IS NULL"), allowMissingColumns=True
+        )
+        places = materialize(order_long(work.table(_with_parents(sourced)), work))
+    bodies = messages.select(_message_id(), "role", without_quotes(F.col("text")).alias("text"))
+    return places.join(bodies.dropDuplicates(["id"]), "id")
+
+
 def _passages(messages: DataFrame, min_passage: int) -> DataFrame:
-    """(`id`, `level`, `hash`, `length`). Level 0 is a message's own text, 1 its outermost quote."""
+    """(`conv_id`, `id`, `level`, `hash`, `length`); level 0 is own text, 1 the outermost quote.
+
+    One more row stands for each message itself. It has no hash, but the `role` and the own `text`.
+    """
     marks, lines = (F.regexp_extract_all("text", F.lit(_QUOTED_LINE), group) for group in (1, 2))
     depths = F.transform(marks, lambda mark: F.length(F.translate(mark, " \t", "")))
-    messages = with_computed_once(messages, depths=depths, lines=lines)
+    messages = with_computed_once(messages, id=_message_id(), depths=depths, lines=lines)
 
     def quoted_at(depth: Column) -> Column:
         return F.array_join(F.filter("lines", lambda _, at: F.get("depths", at) == depth), "\n")
 
     quoted = F.transform(F.array_sort(F.array_distinct("depths")), quoted_at)
     bodies = F.array_prepend(quoted, without_quotes(F.col("text")))
-    levels = messages.select("id", F.posexplode(bodies).alias("level", "body"))
+    levels = messages.select("conv_id", "id", "role", F.posexplode(bodies).alias("level", "body"))
 
     # Whole sentences survive new line wrapping, and single lines cover lists and code.
     cuts = (F.split("body", pattern) for pattern in (_SENTENCE_END, rf"{_SENTENCE_END}|\n"))
-    passages = levels.select("id", "level", F.explode(F.array_union(*cuts)).alias("passage"))
-    plain = F.lower(F.regexp_replace("passage", r"[^\p{L}\p{N}]+", ""))
-    passages = with_computed_once(passages, plain=plain).where(F.length("plain") >= min_passage)
-    return passages.selectExpr("id", "level", "xxhash64(plain) AS hash", "length(plain) AS length")
+    pieces = F.posexplode(F.array_prepend(F.array_union(*cuts), F.col("body")))
+    pieces = levels.select("conv_id", "id", "role", "level", pieces.alias("at", "piece"))
+    plain = F.lower(F.regexp_replace("piece", r"[^\p{L}\p{N}]+", ""))
+    pieces = with_computed_once(pieces, plain=F.when(F.col("at") > 0, plain))
+    is_message = (F.col("at") == 0) & (F.col("level") == 0)
+    return pieces.where(is_message | (F.length("plain") >= min_passage)).select(
+        "conv_id",
+        "id",
+        "level",
+        F.when(~is_message, F.xxhash64("plain")).alias("hash"),
+        F.length("plain").alias("length"),
+        F.when(is_message, F.col("role")).alias("role"),
+        F.when(is_message, F.col("piece")).alias("text"),
+    )
+
 
+def _with_parents(passages: DataFrame, *carried: str) -> DataFrame:
+    """(`conv_id`, `id`, `parent`) for every message, from its passages and the `source` of each.
 
-def _quoted_parents(passages: DataFrame, work: Workspace) -> DataFrame:
-    """(`id`, `parent`) for the messages whose parent some quote shows."""
-    passages = passages.withColumn("conv_id", F.col("id.conv_id"))
-    originals = passages.where("level = 0").groupBy("conv_id", "hash")
-    originals = work.lookup(originals.agg(F.min("id").alias("source")), "conv_id", "hash")
-    matches = originals.extend(passages.where("level > 0")).where("source < id")
-    votes = matches.groupBy("id", "level", "source").agg(F.sum("length").alias("length"))
-    sources = votes.groupBy("id", "level").agg(F.max(F.struct("length", "source")).alias("best"))
+    The parent is null unless some quote shows it. `carried` columns come from the message's row.
+    """
+    kept = [F.max(name).alias(name) for name in carried]
+    matches = passages.where("hash IS NULL OR (level > 0 AND source < id)")
+    matches = matches.withColumn("source", F.expr("if(level = 0, id, source)"))
+    votes = matches.groupBy("conv_id", "id", "level", "source")
+    votes = votes.agg(F.sum("length").alias("length"), *kept)
+    best = F.max(F.struct("length", "source"))["source"].alias("source")
+    sources = votes.groupBy("conv_id", "id", "level").agg(best, *kept)
 
     # Each level's source answered the source of the next level, and level 0 is the message itself.
-    by_level = F.map_from_entries(F.collect_list(F.struct("level", "best.source")))
-    chains = sources.groupBy("id").agg(by_level.alias("chain"))
-    claims = chains.select("id", "chain", F.explode("chain").alias("level", "parent"))
-    claims = claims.withColumn("id", F.expr("if(level = 1, id, try_element_at(chain, level - 1))"))
-    nearest = F.max(F.struct((-F.col("level")).alias("nearness"), "parent"))["parent"]
-    return claims.where("parent < id").groupBy("id").agg(nearest.alias("parent"))
+    inwards = Window.partitionBy("conv_id", "id").orderBy("level")
+    sources = sources.withColumn("next", F.lead(F.struct("level", "source")).over(inwards))
+    claim = F.when(
+        F.expr("next.level = level + 1 AND next.source < source"),
+        F.struct((-F.col("level")).alias("nearness"), "next.source"),
+    )
+    claims = sources.select("conv_id", F.col("source").alias("id"), claim.alias("claim"), *carried)
+    return claims.groupBy("conv_id", "id").agg(F.max("claim")["source"].alias("parent"), *kept)

@@ -12,28 +12,50 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.operators.ordering import number_rows, split_hot_groups
+from docketry.operators.ordering import number_rows
 from docketry.operators.workspace import Workspace
 
-# The most messages whose ids are gathered in one row.
+# The most messages that are gathered in one row.
 MAX_GATHERED = 512
 
 
-def in_reply_order(
-    messages: DataFrame, work: Workspace, max_gathered: int = MAX_GATHERED
-) -> DataFrame:
-    """(`id`, `parent`, `linked`, `position`, `depth`) for `messages` (`conv_id`, `id`, `parent`).
+def order_short(messages: DataFrame, max_gathered: int = MAX_GATHERED) -> DataFrame:
+    """Add `linked`, `position` and `depth` to `messages` (`conv_id`, `id`, `parent`, ...).
 
     A message without a parent is not `linked`, and answers the next smaller id of its conversation.
-    `messages` are read several times. The result lives as long as `work`.
+    Its path holds the numbers of its ancestors, and then its own. No conversation may have over
+    `max_gathered` messages.
     """
-    short, long = split_hot_groups(messages, ["conv_id"], max_gathered)
+    digits = len(str(max_gathered))
     previous = F.lag("id").over(Window.partitionBy("conv_id").orderBy("id"))
-    ordered = _by_paths(_nodes(short.withColumn("previous", previous)), len(str(max_gathered)))
-    if long is None:
-        return ordered
-    nodes = work.table(_nodes(with_previous(long, "conv_id")).drop("conv_id"))
-    return ordered.unionByName(nodes.join(depth_first(nodes, work), "id"))
+    nodes = _answering_previous(messages.withColumn("previous", previous))
+
+    def with_next_path(paths: Column, node: Column) -> Column:
+        parent_at = F.array_position("ids", node["parent"]).cast("int") - 1
+        number = F.lpad(F.size(paths).cast("string"), digits, "0")
+        return F.array_append(paths, F.concat_ws("", F.get(paths, parent_at), number))
+
+    node = F.struct("id", *nodes.drop("conv_id", "id").columns)
+    tree = F.sort_array(F.collect_list(node))
+    trees = nodes.groupBy("conv_id").agg(tree.alias("tree"), tree["id"].alias("ids"))
+    paths = F.aggregate("tree", F.array().cast("array<string>"), with_next_path)
+    walk = F.posexplode(F.sort_array(F.arrays_zip("path", "tree"))).alias("position", "visit")
+    visits = trees.withColumn("path", paths).select("conv_id", walk)
+    return visits.selectExpr(
+        "conv_id",
+        "visit.tree.*",
+        "bigint(position) AS position",
+        f"length(visit.path) DIV {digits} - 1 AS depth",
+    )
+
+
+def order_long(messages: DataFrame, work: Workspace) -> DataFrame:
+    """The result of `order_short`, for conversations of any length.
+
+    `messages` are read several times. The result lives as long as `work`.
+    """
+    nodes = work.table(_answering_previous(with_previous(messages, "conv_id")))
+    return nodes.join(depth_first(nodes, work), "id")
 
 
 def with_previous(rows: DataFrame, group: str) -> DataFrame:
@@ -72,30 +94,9 @@ def depth_first(nodes: DataFrame, work: Workspace) -> DataFrame:
     return entries.selectExpr("step.id", "entered - 1 AS position", "depth - 1 AS depth")
 
 
-def _nodes(messages: DataFrame) -> DataFrame:
-    return messages.selectExpr(
-        "conv_id", "id", "coalesce(parent, previous) AS parent", "parent IS NOT NULL AS linked"
-    )
-
-
-def _by_paths(nodes: DataFrame, digits: int) -> DataFrame:
-    """Order each conversation by paths: the numbers of a message's ancestors, and then its own."""
-
-    def with_next_path(paths: Column, node: Column) -> Column:
-        parent_at = F.array_position("tree.id", node["parent"]).cast("int") - 1
-        number = F.lpad(F.size(paths).cast("string"), digits, "0")
-        return F.array_append(paths, F.concat_ws("", F.get(paths, parent_at), number))
-
-    tree = F.sort_array(F.collect_list(F.struct("id", "parent", "linked")))
-    trees = nodes.groupBy("conv_id").agg(tree.alias("tree"))
-    paths = F.aggregate("tree", F.array().cast("array<string>"), with_next_path)
-    walk = F.posexplode(F.sort_array(F.arrays_zip("path", "tree"))).alias("position", "visit")
-    visits = trees.withColumn("path", paths).select(walk)
-    return visits.selectExpr(
-        "visit.tree.*",
-        "bigint(position) AS position",
-        f"length(visit.path) DIV {digits} - 1 AS depth",
-    )
+def _answering_previous(messages: DataFrame) -> DataFrame:
+    settled = {"parent": F.coalesce("parent", "previous"), "linked": F.isnotnull("parent")}
+    return messages.withColumns(settled).drop("previous")
 
 
 def _steps(nodes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from docketry.llm.quotations import format_conversations, link_replies
-from docketry.llm.reply_order import MAX_GATHERED, depth_first, in_reply_order
+from docketry.llm.reply_order import MAX_GATHERED, depth_first, order_short
 from docketry.operators.workspace import Workspace
 from tests.llm.corpus import ODD_TEXTS, table, with_clashes
 from tests.support import assert_same_rows, plan_of
@@ -73,6 +73,12 @@ def test_messages_of_one_turn_stay_apart_and_ties_go_to_the_later_source(spark):
     assert_same_rows(replies, [(0, 0, None), (1, 1, 0), (2, 2, 1), (3, 2, 1)])
 
 
+def test_short_conversations_are_shuffled_once(spark):
+    rows = [(conv, turn, "user", text) for conv in (1, 2) for turn, text in enumerate(THREAD)]
+    chats = format_conversations(link_replies(table(spark, rows, MESSAGES)))
+    assert len(re.findall(r"\+- Exchange", plan_of(chats))) == 1
+
+
 def test_no_messages(spark):
     assert format_conversations(link_replies(table(spark, [], MESSAGES))).count() == 0
 
@@ -96,5 +102,5 @@ def test_deep_and_wide_trees_are_walked_depth_first(spark):
 
         roots = {node: root for root in (0, 1) for node, _ in walk(root, 0)}
         rows = [(roots[node], node, parent) for node, parent in parents.items()]
-        gathered = in_reply_order(table(spark, rows, "conv_id long, id long, parent long"), work)
+        gathered = order_short(table(spark, rows, "conv_id long, id long, parent long"))
         assert_same_rows(gathered.select("id", "position", "depth"), expected)

@@ -11,9 +11,10 @@ from docketry.operators.courts import court_activity
 from docketry.operators.lookups import Lookup
 from docketry.schema import STATE_SOURCE
 from docketry.sources.landing import parse_lines
-from docketry.storage.scratch import materialize
+from docketry.storage.scratch import materialize, materialized
 
 
+@materialized
 def court_alias_groups(state_lines: DataFrame) -> DataFrame:
     """Every court label with its records, and the smallest label and the size of its group.
 
@@ -40,9 +41,7 @@ def court_alias_groups(state_lines: DataFrame) -> DataFrame:
         F.min("node").alias("group_label"), F.count("*").alias("group_size")
     )
     described = Lookup(groups, "component").extend(members)
-    return described.select(
-        F.col("node").alias("label"), "group_label", "group_size", "records"
-    )
+    return described.select(F.col("node").alias("label"), "group_label", "group_size", "records")
 
 
 def merged_courts(cases: DataFrame, alias_groups: DataFrame) -> DataFrame:

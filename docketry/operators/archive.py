@@ -13,7 +13,7 @@ from docketry.schema import CASE_COLUMNS
 from docketry.sources import bulk_tree
 from docketry.sources.bulk_tree import PRIMARY_FOLDER, SCAN_ORDER
 from docketry.sources.landing import is_record
-from docketry.storage.scratch import materialize
+from docketry.storage.scratch import materialize, materialized
 
 # The status of a folder with and without case files.
 READY = "ready"
@@ -117,6 +117,7 @@ def volume_summary(files: DataFrame) -> DataFrame:
     )
 
 
+@materialized
 def repeated_volumes(files: DataFrame) -> DataFrame:
     """The folders with cases that an earlier folder of the scan already has.
 

@@ -69,7 +69,7 @@ class Lookup:
 
     def close(self) -> None:
         """Remove the scratch table now, which matters to applications that never exit."""
-        self._scratch.folder.remove()
+        self._scratch.remove()
 
     @cached_property
     def _filter(self) -> tuple[DataFrame, int] | None:

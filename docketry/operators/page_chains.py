@@ -8,7 +8,7 @@ from docketry.operators.lookups import Lookup
 from docketry.operators.ordering import split_hot_groups
 from docketry.settings import FederalSettings
 from docketry.sources.api_pages import describe_responses
-from docketry.storage.scratch import materialize
+from docketry.storage.scratch import materialize, materialized
 
 CHAIN_KEY = ["pull_id", "court"]
 
@@ -116,6 +116,7 @@ def _walk_gathered(pages: DataFrame, max_pages: int) -> DataFrame:
     )
 
 
+@materialized
 def _walk_by_doubling(pages: DataFrame, max_pages: int) -> DataFrame:
     """Walk chains of any size in log2(`max_pages`) passes of joins.
 

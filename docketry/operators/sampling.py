@@ -16,12 +16,13 @@ from docketry.functions.values import total
 from docketry.operators.lookups import Lookup
 from docketry.schema import CASE_COLUMNS
 from docketry.session import shuffle_partitions
-from docketry.storage.scratch import materialize
+from docketry.storage.scratch import materialize, materialized
 
 # Up to this many copies of a row are allowed for without counting them.
 _FEW_COPIES = 3
 
 
+@materialized
 def stratified_sample(
     cases: DataFrame,
     strata: Sequence[str] = ("source", "year"),

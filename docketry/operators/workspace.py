@@ -11,7 +11,7 @@ from docketry.storage.scratch import ScratchTable
 class Workspace(ExitStack):
     """Scratch tables and lookups that are removed together at the end of a `with` block.
 
-    Without such a block they stay until the application exits.
+    Without such a block they last as long as any other `ScratchTable`.
     """
 
     def table(self, rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from docketry.sources.rejects import split_rejects
 from docketry.storage.commits import CommitLog
 from docketry.storage.files import Folder, unique_name
 from docketry.storage.parquet_files import save_packed, save_table
-from docketry.storage.scratch import ScratchTable, materialize
+from docketry.storage.scratch import ScratchTable, materialize, materialized, scratch_scope
 from docketry.storage.store import CaseStore
 
 log = logging.getLogger(__name__)
@@ -76,6 +76,7 @@ def insert_new_state_cases(store: CaseStore, files: DataFrame) -> DataFrame:
     return added
 
 
+@materialized
 def refresh_partitions(store: CaseStore, batch: DataFrame) -> DataFrame:
     """Replace the partitions that `batch` has rows for.
 
@@ -156,6 +157,7 @@ def check_dictionary_rules(cases: DataFrame, quarantine: Folder) -> DataFrame:
     return validation.rule_summary(cases, violations)
 
 
+@scratch_scope()
 def extract_incrementally(
     stored: DataFrame, lines: DataFrame, courts: DataFrame, folder: Folder
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.operators.courts import list_courts
+from docketry.operators.workspace import Workspace
 from docketry.plans import analytics, audit, ingest, maintenance, pulls, verification
 from docketry.plans.ingest import LoadReport
 from docketry.plans.verification import Validation
@@ -17,6 +18,7 @@ from docketry.sources.tables import FILES_SCHEMA, no_rows
 from docketry.storage.commits import replace_subfolders
 from docketry.storage.files import Folder, unique_name
 from docketry.storage.parquet_files import save_packed
+from docketry.storage.scratch import scratch_scope
 from docketry.storage.warehouse import StorageStatus, Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,6 +45,7 @@ def load_federal(spark: SparkSession, settings: Settings) -> LoadReport:
     return ingest.ingest_federal(responses, warehouse, settings.federal.label)
 
 
+@scratch_scope()
 def load_state(spark: SparkSession, settings: Settings) -> LoadReport:
     """Load the state source from its bulk archive."""
     files, warehouse = _archive(spark, settings), Warehouse(spark, settings.storage)
@@ -55,6 +58,7 @@ def load_both(spark: SparkSession, settings: Settings) -> list[LoadReport]:
     return [load_federal(spark, settings), load_state(spark, settings)]
 
 
+@scratch_scope()
 def replay_landing(spark: SparkSession, settings: Settings) -> Validation:
     """Rebuild a missing store from the landing files alone."""
     warehouse = Warehouse(spark, settings.storage)
@@ -69,11 +73,13 @@ def replay_landing(spark: SparkSession, settings: Settings) -> Validation:
 def merge_federal(spark: SparkSession, settings: Settings) -> DataFrame:
     """Leave only the newest landed version of each federal case in the store."""
     warehouse = Warehouse(spark, settings.storage)
-    lines, store = read_landed_lines(warehouse.raw / FEDERAL_SOURCE), warehouse.store
-    rejects = warehouse.rejects / unique_name("merge")
-    return maintenance.upsert_federal(store.read(), lines, store, rejects)
+    store, rejects = warehouse.store, warehouse.rejects / unique_name("merge")
+    with Workspace() as work:
+        lines = read_landed_lines(warehouse.raw / FEDERAL_SOURCE, work)
+        return maintenance.upsert_federal(store.read(), lines, store, rejects)
 
 
+@scratch_scope()
 def run_audited(spark: SparkSession, settings: Settings) -> audit.RunLog:
     """Load both sources and save the reports, keeping a checked log of the run."""
     state = settings.state
@@ -94,6 +100,7 @@ def compact_store(spark: SparkSession, settings: Settings) -> DataFrame:
     return maintenance.compact(store.read(), store)
 
 
+@scratch_scope()
 def publish_tables(spark: SparkSession, settings: Settings) -> str:
     """Put the raw inputs beside the store as tables, making a data folder for the jobs."""
     warehouse, federal, state = Warehouse(spark, settings.storage), settings.federal, settings.state

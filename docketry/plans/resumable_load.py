@@ -10,7 +10,7 @@ from docketry.operators.lookups import Lookup
 from docketry.sources.bulk_tree import case_files
 from docketry.storage.commits import Loads, finish_swaps
 from docketry.storage.files import Folder, unique_name
-from docketry.storage.scratch import materialize
+from docketry.storage.scratch import materialize, scratch_scope
 from docketry.storage.store import CaseStore
 
 log = logging.getLogger(__name__)
@@ -19,6 +19,7 @@ _STEP_LABEL = "bulk"
 _FOLDER_LIST = "folders"
 
 
+@scratch_scope()
 def load_pending_folders(
     files: DataFrame, store: CaseStore, steps: int = 8, stop_after: int | None = None
 ) -> int:

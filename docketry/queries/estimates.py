@@ -9,7 +9,7 @@ from docketry.operators.courts import configured_courts
 from docketry.settings import FederalSettings
 from docketry.sources.tables import read_cases, read_table
 from docketry.storage.csv_files import write_csv
-from docketry.storage.scratch import materialize, new_run_folder
+from docketry.storage.scratch import new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspection_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw one percent of every source and year, the same each time, and save it as CSV."""
-    sample = materialize(sampling.stratified_sample(read_cases(spark, data_dir)))
+    sample = sampling.stratified_sample(read_cases(spark, data_dir))
     write_csv(sample, new_run_folder(spark, "sample"))
     return sample
 

@@ -84,9 +84,9 @@ class Landing:
         return part.spark.read.schema("line string").text(part.pattern)
 
 
-def read_landed_lines(source_folder: Folder) -> DataFrame:
+def read_landed_lines(source_folder: Folder, work: Workspace | None = None) -> DataFrame:
     """All that was ever landed for a source, as (line_id, file_name, landed_at, line)."""
-    return number_lines(scan_landed_lines(source_folder), Workspace())
+    return number_lines(scan_landed_lines(source_folder), work or Workspace())
 
 
 def scan_landed_lines(source_folder: Folder) -> DataFrame:

@@ -1,11 +1,18 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.storage.files import NO_CHECKSUM_FILES, Folder, TemporaryFolder, unique_name
 
+# The folders of the tables that the innermost `scratch_scope` has yet to remove.
+_in_scope: ContextVar[set[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors can reach. Only a local session gets a default."""
@@ -27,11 +34,14 @@ def new_run_folder(spark: SparkSession, label: str) -> Folder:
 class ScratchTable:
     """Rows computed once into the shared folder, where they survive the loss of any executor.
 
-    The table is removed at the end of a `with` block, or else when the application exits.
+    The table is removed at the end of a `with` block, or else with the `scratch_scope` that it was
+    made in, or else when the application exits.
     """
 
     def __init__(self, rows: DataFrame, **options: str):
         self.folder = TemporaryFolder(shared_folder(rows.sparkSession), "scratch")
+        self._scope = _in_scope.get(set())
+        self._scope.add(self.folder)
         rows.write.mode("append").options(**NO_CHECKSUM_FILES, **options).parquet(self.folder.path)
         self.rows = self.folder.read_parquet(rows.schema)
 
@@ -39,9 +49,41 @@ class ScratchTable:
         return self.rows
 
     def __exit__(self, *failure) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self.folder.remove()
+        self._scope.discard(self.folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """`rows` read back from a scratch table: without their lineage, and cheap to read again."""
     return ScratchTable(rows).rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all scratch tables that a block, or a decorated function, makes when it ends.
+
+    DataFrames that were built inside may read those tables, so write or collect them inside too.
+    """
+    made: set[TemporaryFolder] = set()
+    token = _in_scope.set(made)
+    try:
+        yield
+    finally:
+        _in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialized(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator compute its result at once, and keep no scratch table but that one."""
+
+    @wraps(operator)
+    def compute(*arguments, **options) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(materialize, operator(*arguments, **options))
+
+    return compute

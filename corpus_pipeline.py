@@ -12,7 +12,7 @@ from docketry.llm.mixing import cyclic_weights, plan_mix, word_count
 from docketry.llm.near_duplicates import drop_near_duplicates
 from docketry.llm.quality import drop_low_quality, fit_quality
 from docketry.llm.queries import SOURCE_WEIGHTS, export_tokens, read_corpus_table, training_sample
-from docketry.storage.scratch import new_run_folder
+from docketry.storage.scratch import new_run_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,11 +59,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` of a data folder, and return the last one's result.
 
     Each result is written as Parquet into a new folder below `spark.checkpoint.dir`, and read from
-    there by the next stage.
+    there by the next stage. A stage's scratch tables are removed once its result is written.
     """
     folder, docs = new_run_folder(spark, "corpus"), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet((folder / name).path)
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet((folder / name).path)
         docs = (folder / name).read_parquet(result.schema)
     return docs

@@ -27,6 +27,8 @@ CASE_FOLDERS = (PRIMARY_FOLDER, "vol*/json")
 SCAN_ORDER = ("folder", "file_path", "item_no")
 
 _CASE_FILE = r"\A(vol[^/]*/)?json/[^/]*\.json\z"
+_HIDDEN_FILE = r"/[_.][^/]*\z"
+_STREAMED_ARCHIVE = "docketry.archive"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -40,18 +42,22 @@ def read_bulk_tree(root: Folder) -> DataFrame:
     if not any(root.count(pattern) for pattern in CASE_FOLDERS):
         log.warning("No json/ folder under %s: download and unzip the bulk archive first", root)
         return no_rows(root.spark, FILES_SCHEMA)
-    folders = [PRIMARY_FOLDER, *(f"{name}/{PRIMARY_FOLDER}" for name in root.names("vol*"))]
-    listed = materialize(list_files(root, folders, ".json"))
+    listed = materialize(_list_case_files(root))
     found = case_files(listed).select(F.count_distinct("folder"), F.count("*")).first()
     log.info("Found %d volumes with %d case files under %s", *found, root)
-    return read_files(root, listed).withColumn("content", _decoded_content())
+    return read_listed(root, listed)
+
+
+def read_listed(root: Folder, listed: DataFrame) -> DataFrame:
+    """The files in a listing of the archive, with their content."""
+    return read_files(root, listed).withColumn("content", _decoded_content()).drop("size")
 
 
 def stream_bulk_tree(root: Folder) -> DataFrame:
     """The case files as a stream. Unpack a volume elsewhere and then move it in.
 
-    Spark's file source does not announce empty files or names that start with '_' or '.'; an
-    archive that has such files needs `read_bulk_tree`.
+    Spark's file source passes over empty files and names that start with '_' or '.'. The stream
+    therefore carries its `streamed_archive`, in which a load finds those with `list_passed_over`.
     """
 
     def scan(pattern: str) -> DataFrame:
@@ -64,7 +70,20 @@ def stream_bulk_tree(root: Folder) -> DataFrame:
         )
 
     with reading_by_pattern(root.spark):
-        return reduce(DataFrame.union, map(scan, CASE_FOLDERS))
+        files = reduce(DataFrame.union, map(scan, CASE_FOLDERS))
+    # Spark lets a few such names through, which would then be loaded twice.
+    announced = files.where(~F.col("file_path").rlike(_HIDDEN_FILE))
+    return announced.withMetadata("file_path", {_STREAMED_ARCHIVE: root.path})
+
+
+def streamed_archive(files: DataFrame) -> str | None:
+    """The path of the archive, if `files` are a `stream_bulk_tree`."""
+    return files.schema["file_path"].metadata.get(_STREAMED_ARCHIVE)
+
+
+def list_passed_over(root: Folder) -> DataFrame:
+    """A listing of the case files that `stream_bulk_tree` has no rows for."""
+    return _list_case_files(root).where(F.col("file_path").rlike(_HIDDEN_FILE) | F.expr("size = 0"))
 
 
 def case_files(files: DataFrame) -> DataFrame:
@@ -132,6 +151,11 @@ def bulk_rejects(files: DataFrame) -> DataFrame:
     return rejected.select("file_path", "item_no", "reason")
 
 
+def _list_case_files(root: Folder) -> DataFrame:
+    folders = [PRIMARY_FOLDER, *(f"{name}/{PRIMARY_FOLDER}" for name in root.names("vol*"))]
+    return list_files(root, folders, ".json")
+
+
 def _decoded_content() -> Column:
     return F.try_validate_utf8(F.col("content").cast("string"))
 

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from docketry.session import shuffle_partitions
 from docketry.storage.files import Folder
 
-_LISTING = "file_path string, modified_at timestamp"
+_LISTING = "file_path string, modified_at timestamp, size long"
 _BATCH_BYTES = 16 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def list_files(root: Folder, folders: Sequence[str], ending: str) -> DataFrame:
-    """(`file_path` below `root`, `modified_at`) of the files in those `folders` that exist."""
+    """(`file_path` below `root`, `modified_at`, `size`) of the files in existing `folders`."""
     uri = root.uri()
 
     def list_folders(batches: Batches) -> Batches:
@@ -28,7 +28,8 @@ def list_files(root: Folder, folders: Sequence[str], ending: str) -> DataFrame:
             files = [entry for entry in entries if entry.is_file and entry.path.endswith(ending)]
             paths = pa.array([f"{folder}/{file.base_name}" for file in files], pa.string())
             times = pa.array([file.mtime for file in files], pa.timestamp("us", "UTC"))
-            yield pa.record_batch({"file_path": paths, "modified_at": times})
+            sizes = pa.array([file.size for file in files], pa.int64())
+            yield pa.record_batch({"file_path": paths, "modified_at": times, "size": sizes})
 
     names = root.spark.createDataFrame(pa.table({"folder": list(folders)}))
     return names.mapInArrow(list_folders, _LISTING)

@@ -3,11 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docketry.operators.normalize import with_federal_columns, with_state_columns
 from docketry.schema import CASE_COLUMNS
-from docketry.sources.bulk_tree import bulk_items, with_reject_reason
+from docketry.sources import bulk_tree
 from docketry.sources.landing import reject_reason
 from docketry.sources.rejects import reject, split_rejects
 from docketry.storage.files import Folder
@@ -25,7 +26,7 @@ def start_federal_ingest(
 ) -> StreamingQuery:
     """Append the record in each arriving federal line to the store, and any other to `rejects`."""
 
-    def sort_out(batch: DataFrame) -> DataFrame:
+    def sort_out(batch: DataFrame, _: str) -> DataFrame:
         parsed = with_federal_columns(batch).withColumn("reason", reject_reason())
         return parsed.select(*CASE_COLUMNS, reject(*batch.columns))
 
@@ -39,25 +40,43 @@ def start_state_ingest(
     checkpoint: Folder,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append the records of each arriving bulk file to the store, and its faults to `rejects`."""
+    """Append the records of each arriving bulk file to the store, and its faults to `rejects`.
 
-    def sort_out(batch: DataFrame) -> DataFrame:
-        parsed = with_reject_reason(with_state_columns(bulk_items(batch)))
+    In real folders, the files that Spark's source passes over are loaded with the next batch.
+    """
+    archive = bulk_tree.streamed_archive(files)
+
+    def sort_out(batch: DataFrame, name: str) -> DataFrame:
+        if archive:
+            root = Folder(batch.sparkSession, archive)
+            taken = Folder(batch.sparkSession, checkpoint.path) / "passed_over"
+            batch = batch.unionByName(_newly_passed_over(root, taken, name))
+        parsed = bulk_tree.with_reject_reason(with_state_columns(bulk_tree.bulk_items(batch)))
         return parsed.select(*CASE_COLUMNS, reject("file_path", "item_no"))
 
     return _start(files, sort_out, store, rejects, checkpoint, interval)
 
 
+def _newly_passed_over(root: Folder, taken: Folder, batch_name: str) -> DataFrame:
+    """Those that no earlier batch has `taken`. A batch that is repeated gets the same ones."""
+    listed = bulk_tree.list_passed_over(root).withColumn("batch", F.lit(batch_name))
+    if taken.exists():
+        listed = listed.join(taken.read_parquet(listed.schema), "file_path", "left_anti")
+    append_once(listed, taken, batch_name)
+    own = taken.read_parquet(listed.schema).where(F.col("batch") == batch_name)
+    return bulk_tree.read_listed(root, own.drop("batch"))
+
+
 def _start(
     stream: DataFrame,
-    sort_out: Callable[[DataFrame], DataFrame],
+    sort_out: Callable[[DataFrame, str], DataFrame],
     store: CaseStore,
     rejects: Folder,
     checkpoint: Folder,
     interval: str | None,
 ) -> StreamingQuery:
     def write(batch: DataFrame, name: str) -> None:
-        rows = sort_out(batch).persist()
+        rows = sort_out(batch, name).persist()
         cases, skipped = split_rejects(rows)
         try:
             store.append_once(cases, name)

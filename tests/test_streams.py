@@ -144,6 +144,28 @@ def test_volumes_are_loaded_as_they_appear_in_real_folders(folder, tmp_path):
     assert_same_rows(store.read(), [state_case(number) for number in range(3)])
 
 
+def test_a_stream_loads_hidden_and_empty_files_once(spark, folder, tmp_path):
+    store = CaseStore(folder / "store")
+
+    def load():
+        files = stream_bulk_tree(folder / "archive")
+        query = ingest.start_state_ingest(files, store, folder / "rejects", folder / "checkpoint")
+        query.awaitTermination()
+
+    names = ["a", "_b", ".c", "_d=1"]
+    first = {f"json/{name}.json": state_record(number) for number, name in enumerate(names)}
+    write_tree(tmp_path / "archive", first | {"json/empty.json": ""})
+    with stopping_at(CaseStore, "append_once", done=True), pytest.raises(StreamingQueryException):
+        load()
+    load()
+    later = {"json/_e.json": state_record(4), "vol1/json/a.json": state_record(5)}
+    write_tree(tmp_path / "archive", later)
+    load()
+    assert_same_rows(store.read(), [state_case(number) for number in range(6)])
+    rejects = spark.read.parquet((folder / "rejects").path).select("file_path", "reason")
+    assert_same_rows(rejects, [("json/empty.json", "invalid_json")])
+
+
 def test_real_landing_files_are_streamed(spark, folder, tmp_path):
     current, landed = cases.CurrentFederalCases(folder / "current"), folder / "landed"
     write_tree(tmp_path / "landed", {"early.jsonl": federal_record(case_name="old")})

@@ -73,6 +73,14 @@ def test_messages_of_one_turn_stay_apart_and_ties_go_to_the_later_source(spark):
     assert_same_rows(replies, [(0, 0, None), (1, 1, 0), (2, 2, 1), (3, 2, 1)])
 
 
+def test_a_very_long_message_is_found_by_a_very_long_quote(spark):
+    lines = [f"This is line {number}." for number in range(30_000)]
+    texts = ["\n".join(lines), "Something else.", "".join(f"> {line}\n" for line in lines) + "Yes."]
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    replies = link_replies(table(spark, rows, MESSAGES)).select("turn", "reply_to", "text")
+    assert_same_rows(replies, [(0, None, texts[0]), (1, 0, texts[1]), (2, 0, "Yes.")])
+
+
 def test_short_conversations_are_shuffled_once(spark):
     rows = [(conv, turn, "user", text) for conv in (1, 2) for turn, text in enumerate(THREAD)]
     chats = format_conversations(link_replies(table(spark, rows, MESSAGES)))

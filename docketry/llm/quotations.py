@@ -9,16 +9,20 @@ and all steps follow in the same task. Long ones are spread anew by the full key
 their texts stay behind until the order is known.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.evaluation import with_computed_once
 from docketry.llm.reply_order import MAX_GATHERED, order_long, order_short
+from docketry.operators.lookups import Lookup
 from docketry.operators.ordering import split_hot_groups
 from docketry.operators.workspace import Workspace
+from docketry.session import shuffle_partitions
 from docketry.storage.scratch import materialize
 
-# A passage with fewer letters and digits is too common to tell where it comes from.
+# A passage with fewer letters and digits is too common to credit to whoever said it first.
 MIN_PASSAGE = 8
 MESSAGES_PER_PART = 1_000
 MESSAGE_TEMPLATE = "<|%s|>\n%s<|end|>\n"
@@ -28,6 +32,7 @@ _QUOTED_LINE = r"(?md)^([ \t]*+>[ \t>]*+)(.*)"
 # A quoted line with its line break, and with a line such as "Ada wrote:" that introduces it.
 _QUOTE = r"(?md)^(?:.* wrote:[ \t\r]*+\n)?[ \t]*+>.*\n?"
 _SENTENCE_END = r"(?<=[.!?])\s+"
+_CUTS = ("sentences", "lines")
 
 
 def link_replies(
@@ -40,10 +45,14 @@ def link_replies(
     those come in the order of their turns. A conversation of over `max_gathered` messages is
     linked and ordered by many tasks, with the same result.
 
-    A level of quotes comes from the earlier message of the conversation that first said most of it,
-    and from the later one if two tie. Case, punctuation and line wrapping don't matter. A message
-    answers the source of its outermost level. Failing that, nested quotes of later messages may
-    show what it answered, and otherwise it answers the message before it.
+    A level of quotes comes from the earlier message of the conversation that alone said it as one
+    sentence, line or text. Otherwise it comes from the one that first said most of its passages of
+    `min_passage` letters and digits, and from the later one if two tie. If none of those was said,
+    it comes from the only earlier message that said all its sentences or lines, however short.
+    Case, line wrapping and punctuation don't matter, unless a passage has nothing but symbols.
+
+    A message answers the source of its outermost level. Failing that, nested quotes of later
+    messages may show what it answered, and otherwise it answers the message before it.
 
     Null is a conversation like any other, null turns come first, and a null text is empty. Exactly
     repeated rows are one message. Other messages with one turn stay apart, in a fixed order. Other
@@ -96,12 +105,19 @@ def _message_id() -> Column:
     return F.struct("conv_id", "turn", digest).alias("id")
 
 
+def _is_original() -> Column:
+    return (F.col("level") == 0) & F.col("hash").isNotNull()
+
+
 def _link_short(messages: DataFrame, min_passage: int, max_gathered: int) -> DataFrame:
     """Sorting by hash brings each quote beside its original: a merge join without a shuffle."""
     passages = _passages(messages.repartition("conv_id"), min_passage)
-    first_said = F.min(F.when(F.col("level") == 0, F.col("id")))
-    source = first_said.over(Window.partitionBy("conv_id", "hash"))
-    nodes = _with_parents(passages.withColumn("source", source), "role", "text")
+    said_by = F.collect_set(F.when(_is_original(), F.col("id")))
+    passages = passages.withColumn("said_by", said_by.over(Window.partitionBy("conv_id", "hash")))
+    needed = F.when(F.col("is_scrap"), F.size("said_by")).otherwise(2)
+    sources = F.slice(F.sort_array("said_by"), 1, needed)
+    sourced = _per_source(passages.where(~_is_original()), sources)
+    nodes = _with_parents(sourced, min_passage, "role", "text")
     return order_short(nodes, max_gathered)
 
 
@@ -109,20 +125,50 @@ def _link_long(messages: DataFrame, min_passage: int) -> DataFrame:
     """Quotes are joined to a table of originals, which salts a passage that is quoted very often."""
     with Workspace() as work:
         passages = work.table(_passages(messages, min_passage).drop("role", "text"))
-        is_original = (F.col("level") == 0) & F.col("hash").isNotNull()
-        originals = passages.where(is_original).groupBy("conv_id", "hash")
-        originals = work.lookup(originals.agg(F.min("id").alias("source")), "conv_id", "hash")
-        sourced = originals.extend(passages.where("level > 0")).unionByName(
-            passages.where("hash IS NULL"), allowMissingColumns=True
-        )
-        places = materialize(order_long(work.table(_with_parents(sourced)), work))
+        quotes = passages.where("level > 0")
+        said = passages.where(_is_original()).selectExpr("conv_id", "hash", "id AS source")
+        matched = _first_two(said, work).extend(quotes.where("NOT is_scrap"))
+        matched = work.table(_per_source(matched, F.col("sources")).where("source < id"))
+        scraps = quotes.where("is_scrap").join(matched, ["id", "level"], "left_anti")
+        sourced = passages.where("hash IS NULL")
+        for part in (matched, _with_every_source(scraps, passages, min_passage)):
+            sourced = sourced.unionByName(part, allowMissingColumns=True)
+        places = materialize(order_long(work.table(_with_parents(sourced, min_passage)), work))
     bodies = messages.select(_message_id(), "role", without_quotes(F.col("text")).alias("text"))
     return places.join(bodies.dropDuplicates(["id"]), "id")
 
 
+def _first_two(said: DataFrame, work: Workspace) -> Lookup:
+    """The first two `sources` of each passage, which tell whether only one comes before a quote."""
+    key = ("conv_id", "hash")
+    firsts = work.lookup(said.groupBy(*key).agg(F.min("source").alias("first")), *key)
+    second = F.min(F.when(F.col("source") > F.col("first"), F.col("source")))
+    sources = F.array_compact(F.array(F.min("source"), second)).alias("sources")
+    return work.lookup(firsts.extend(said).groupBy(*key).agg(sources), *key)
+
+
+def _per_source(passages: DataFrame, sources: Column) -> DataFrame:
+    """A row for each `source` of a passage with its `rank` from 0, or one row without any."""
+    return passages.select("*", F.posexplode_outer(sources).alias("rank", "source"))
+
+
+def _with_every_source(scraps: DataFrame, passages: DataFrame, min_passage: int) -> DataFrame:
+    """A row for each `source` that said a scrap. A common scrap is spread over all tasks."""
+    salts = shuffle_partitions(scraps.sparkSession)
+    key = F.struct("conv_id", "hash", "salt").alias("key")
+    said = passages.where(_is_original() & (F.col("length") < min_passage))
+    said = said.withColumn("salt", F.pmod(F.hash("id"), F.lit(salts)))
+    said = said.select(key, F.col("id").alias("source")).distinct()
+    scraps = scraps.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return scraps.select("*", key).join(said, "key").drop("key", "salt")
+
+
 def _passages(messages: DataFrame, min_passage: int) -> DataFrame:
     """(`conv_id`, `id`, `level`, `hash`, `length`); level 0 is own text, 1 the outermost quote.
 
+    A passage `is_whole` if it is all of its level, and any other short one `is_scrap`. A sentence
+    has the number of its level's `sentences`, and a piece within one line that of its `lines`.
+
     One more row stands for each message itself. It has no hash, but the `role` and the own `text`.
     """
     marks, lines = (F.regexp_extract_all("text", F.lit(_QUOTED_LINE), group) for group in (1, 2))
@@ -137,24 +183,40 @@ def _passages(messages: DataFrame, min_passage: int) -> DataFrame:
     levels = messages.select("conv_id", "id", "role", F.posexplode(bodies).alias("level", "body"))
 
     # Whole sentences survive new line wrapping, and single lines cover lists and code.
-    cuts = (F.split("body", pattern) for pattern in (_SENTENCE_END, rf"{_SENTENCE_END}|\n"))
-    pieces = F.posexplode(F.array_prepend(F.array_union(*cuts), F.col("body")))
-    pieces = levels.select("conv_id", "id", "role", "level", pieces.alias("at", "piece"))
+    body = F.btrim("body", F.lit(string.whitespace))
+    sentences, lines = (
+        F.array_distinct(F.split(body, end)) for end in (_SENTENCE_END, rf"{_SENTENCE_END}|\n\s*")
+    )
+    levels = with_computed_once(levels, sentences=sentences, lines=lines)
+    quotable = F.when(F.col("level") == 0, F.array_append(F.split(body, "\n"), body))
+    cuts = F.array_distinct(F.concat("sentences", "lines", quotable.otherwise(F.array())))
+    levels = levels.withColumn("cuts", F.array_prepend(cuts, F.col("body")))
+    levels = levels.withColumns({name: F.size(name) for name in _CUTS})
+    pieces = F.posexplode("cuts").alias("at", "piece")
+    pieces = levels.select("conv_id", "id", "role", "level", *_CUTS, pieces)
+
+    is_whole = F.col("at") == 0
+    is_message = is_whole & (F.col("level") == 0)
     plain = F.lower(F.regexp_replace("piece", r"[^\p{L}\p{N}]+", ""))
-    pieces = with_computed_once(pieces, plain=F.when(F.col("at") > 0, plain))
-    is_message = (F.col("at") == 0) & (F.col("level") == 0)
-    return pieces.where(is_message | (F.length("plain") >= min_passage)).select(
+    pieces = with_computed_once(pieces, plain=F.when(~is_message, plain))
+    symbols = F.regexp_replace("piece", r"(?U)\s+", "")
+    content = F.when(F.col("plain") == "", symbols).otherwise(F.col("plain"))
+    return pieces.where(is_message | (content != "")).select(
         "conv_id",
         "id",
         "level",
-        F.when(~is_message, F.xxhash64("plain")).alias("hash"),
+        F.when(~is_message, F.xxhash64(content)).alias("hash"),
         F.length("plain").alias("length"),
+        is_whole.alias("is_whole"),
+        (~is_whole & (F.length("plain") < min_passage)).alias("is_scrap"),
+        F.when(F.col("at").between(1, F.col("sentences")), F.col("sentences")).alias("sentences"),
+        F.when(~is_whole & ~F.col("piece").contains("\n"), F.col("lines")).alias("lines"),
         F.when(is_message, F.col("role")).alias("role"),
         F.when(is_message, F.col("piece")).alias("text"),
     )
 
 
-def _with_parents(passages: DataFrame, *carried: str) -> DataFrame:
+def _with_parents(passages: DataFrame, min_passage: int, *carried: str) -> DataFrame:
     """(`conv_id`, `id`, `parent`) for every message, from its passages and the `source` of each.
 
     The parent is null unless some quote shows it. `carried` columns come from the message's row.
@@ -163,9 +225,24 @@ def _with_parents(passages: DataFrame, *carried: str) -> DataFrame:
     matches = passages.where("hash IS NULL OR (level > 0 AND source < id)")
     matches = matches.withColumn("source", F.expr("if(level = 0, id, source)"))
     votes = matches.groupBy("conv_id", "id", "level", "source")
-    votes = votes.agg(F.sum("length").alias("length"), *kept)
-    best = F.max(F.struct("length", "source"))["source"].alias("source")
-    sources = votes.groupBy("conv_id", "id", "level").agg(best, *kept)
+    is_credited = (F.col("rank") == 0) & (F.col("length") >= min_passage)
+    all_sentences, all_lines = (F.count(name) == F.max(name) for name in _CUTS)
+    votes = votes.agg(
+        F.sum(F.when(is_credited, F.col("length"))).alias("length"),
+        F.max("is_whole").alias("said_whole"),
+        (all_sentences | all_lines).alias("said_all"),
+        *kept,
+    )
+
+    def only_one_that(said: str) -> Column:
+        return F.when(F.count_if(said) == 1, F.max(F.when(F.col(said), F.col("source"))))
+
+    best = F.coalesce(
+        only_one_that("said_whole"),
+        F.max(F.when(F.isnotnull("length"), F.struct("length", "source")))["source"],
+        F.when(~F.max("said_whole"), only_one_that("said_all")),
+    )
+    sources = votes.groupBy("conv_id", "id", "level").agg(best.alias("source"), *kept)
 
     # Each level's source answered the source of the next level, and level 0 is the message itself.
     inwards = Window.partitionBy("conv_id", "id").orderBy("level")

@@ -73,6 +73,34 @@ def test_messages_of_one_turn_stay_apart_and_ties_go_to_the_later_source(spark):
     assert_same_rows(replies, [(0, 0, None), (1, 1, 0), (2, 2, 1), (3, 2, 1)])
 
 
+@pytest.mark.parametrize("max_gathered", [MAX_GATHERED, 2], ids=["short", "long"])
+def test_a_quote_of_any_length_is_linked_to_its_only_source(spark, max_gathered):
+    # Made-up turns, then what the next message quotes, and the turn that this comes from.
+    cases = [
+        (["No y con.\nMore on that."], "No y con.", 0),
+        (["Well. No y con. Fine."], "no y\n> CON", 0),
+        (["Nt lyes. On.\nMore.", "On. Nt lyes."], "Nt lyes. On.", 0),
+        (["No.", "No.", "Yes.", "Yes.", "Well. No. Yes. Fine."], "No. Yes.", 4),
+        (["a\nc", "b\nc", "x\na\nb\ny"], "a\n>\n> b", 2),
+        (["👍", "?!"], "👍", 0),
+        (["Bring the slides.", "Bring the slides. Ok."], "Bring the slides. Ok.", 1),
+        (["Ok."], "Ok.", 0),
+        (["Ok.", "Ok."], "Ok.", None),
+        (["So. No. Yes.", "No. Yes. So."], "No. Yes.", None),
+        (["Hi."], "Ok.", None),
+        (["Ok."], "Nobody here ever said this. Ok.", None),
+    ]
+    rows, expected = [], []
+    for conv, (earlier, quote, source) in zip([None, *range(len(cases))], cases):
+        texts = [*earlier, "Something else.", f"> {quote}\nOk.", "Ok."]
+        reply = len(earlier) + 1
+        rows += [(conv, at, "bot" if at == reply else "user", x) for at, x in enumerate(texts)]
+        expected.append((conv, reply - 1 if source is None else source, source is not None))
+    replies = link_replies(table(spark, rows, MESSAGES), max_gathered=max_gathered)
+    found = replies.where("role = 'bot'").select("conv_id", "reply_to", "linked")
+    assert_same_rows(found, expected)
+
+
 def test_a_very_long_message_is_found_by_a_very_long_quote(spark):
     lines = [f"This is line {number}." for number in range(30_000)]
     texts = ["\n".join(lines), "Something else.", "".join(f"> {line}\n" for line in lines) + "Yes."]

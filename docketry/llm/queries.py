@@ -19,7 +19,7 @@ from docketry.llm.sharding import plan_shards
 from docketry.llm.token_store import write_token_store
 from docketry.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from docketry.llm.training import Sample, is_held_out, labelled_sample
-from docketry.llm.url_templates import Rule, judge_urls
+from docketry.llm.url_templates import Rule, judge_urls, mentions
 from docketry.sources.tables import find_table
 from docketry.storage.scratch import materialize, new_run_folder
 
@@ -41,6 +41,7 @@ URL_RULES = (
     Rule("block", "example.com", "/de/"),
     Rule("allow", "org", "/fr/"),
 )
+GAMBLING_WORDS = ("bets", "betting", "casino", "gambling", "jackpot", "poker", "roulette")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -163,9 +164,14 @@ GROUP BY ALL
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL: by a rule, or else by its path template."""
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, URL_RULES).drop("url")
+    """Allow or block every page by its URL: by a rule, or else by its path template.
+
+    Templates learn from the rules' verdicts, and from whether the other pages speak of gambling.
+    """
+    gambling = mentions(F.col("html"), GAMBLING_WORDS).alias("gambling")
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", gambling)
+    judged = judge_urls(materialize(pages), URL_RULES, is_bad=F.col("gambling"))
+    return judged.drop("url", "gambling")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

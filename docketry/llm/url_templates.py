@@ -6,6 +6,7 @@ subtrees. A template is rejected when enough of its labelled URLs are blocked. A
 DataFrame code that works on counts, so a hot host costs no more than its distinct paths.
 """
 
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketry.functions.evaluation import let
 from docketry.llm.frames import packed
 from docketry.operators.lookups import Lookup
 from docketry.operators.workspace import Workspace
@@ -21,6 +23,8 @@ from docketry.operators.workspace import Workspace
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A hexadecimal id or UUID, or any run of digits.
 _VARIABLE = r"\b[0-9A-Fa-f]{8}[0-9A-Fa-f-]*+|[0-9]++"
+# A comment, a script, a style sheet or a tag. One that is never closed runs to the end.
+_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z)|[a-z/!][^>]*+>?)"
 _COUNTS = ("urls", "labelled", "blocked")
 _ADDED = ("host", "path", "rule", "verdict", "template", "purity")
 
@@ -95,6 +99,19 @@ def judge_urls(
     )
 
 
+def mentions(html: Column, words: Sequence[str]) -> Column:
+    """Whether a page's visible text has one of the whole `words` in any case; null without text.
+
+    This is a rough label for `judge_urls`, where a stray mention is outweighed by the other pages
+    of its template and host.
+    """
+    wanted = "|".join(re.escape(word) for word in words) or "(?!)"
+    return let(
+        F.regexp_replace(html, _MARKUP, " "),
+        lambda text: F.when(text.rlike(r"\S"), text.rlike(rf"(?iU)\b(?:{wanted})\b")),
+    )
+
+
 def _ruling(rules: Sequence[Rule]) -> Column:
     """The `rule` and `verdict` of the longest rule that fits, or null."""
     rulings = []

@@ -71,3 +71,18 @@ def test_the_job_matches_its_sql_and_runs_no_python(spark, sample_dir):
     assert not re.search("Python|Pandas|Arrow", plan_of(result))
     rulings = result.select("page_id", "host", "path", "rule")
     assert_same_rows(rulings, run_corpus_sql(queries.URL_RULINGS_SQL, sample_dir))
+
+
+def test_the_job_blocks_unruled_urls_by_what_their_templates_pages_say(spark, tmp_path):
+    # The pages are made up for the test.
+    gambling = "<p>Play at our <b>CASINO</b>"
+    harmless = '<script>poker()</script><!-- a > casino --><p class="bets">Two alphabets</p>'
+    pages = [(f"http://a.test/play/{n}", gambling, "block") for n in range(12)]
+    pages += [(f"http://a.test/news/{n}", harmless, "allow") for n in range(12)]
+    pages += [("http://a.test/play/99", html, "block") for html in (None, "", "<p> </p>")]
+    pages += [(url, gambling, "allow") for url in ("http://a.test/news/99", "http://a.org/fr/1")]
+    rows = [(page_id, url, html) for page_id, (url, html, _) in enumerate(pages)]
+    written = table(spark, rows, queries.CORPUS_SCHEMAS["pages"])
+    written.write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.url_verdicts(spark, str(tmp_path)).select("page_id", "verdict")
+    assert_same_rows(found, [(page_id, page[-1]) for page_id, page in enumerate(pages)])

@@ -10,6 +10,7 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -41,11 +42,13 @@ class Rule(NamedTuple):
 class TemplateTree:
     """How templates are formed and judged.
 
-    The tree has `depth` levels, and all that lies deeper is the one wildcard `**`. A segment with
-    fewer than `min_urls` is a variable. Siblings merge when their block rates fall into the same of
-    `rate_bands` and lie within `max_z` standard errors of their pooled rate. A template's purity is
-    its blocked share of labelled URLs after adding `smoothing` URLs at the blocked share of all its
-    host's URLs. It is rejected from `block_from` on.
+    The first `depth` levels are always spelled out. Below them the tree goes on as far as paths do,
+    and a tail becomes the one wildcard `**` only if spelling it out can change no verdict.
+
+    A segment with fewer than `min_urls` is a variable. Siblings merge when their block rates fall
+    into the same of `rate_bands` and lie within `max_z` standard errors of their pooled rate. A
+    template's purity is its blocked share of labelled URLs after adding `smoothing` URLs at the
+    blocked share of all its host's URLs. It is rejected from `block_from` on.
     """
 
     depth: int = 6
@@ -80,7 +83,7 @@ def judge_urls(
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
         F.lit(is_bad).cast("boolean").alias("is_bad"),
     )
-    urls = urls.withColumns({"ruling": _ruling(rules), "shape": _shape(tree.depth)})
+    urls = urls.withColumns({"ruling": _ruling(rules), "shape": _shape()})
     is_blocked = F.coalesce(F.col("ruling.verdict") == "block", "is_bad")
     shapes = urls.groupBy("host", "shape").agg(
         F.count("*").alias("urls"),
@@ -88,7 +91,8 @@ def judge_urls(
         F.count_if(is_blocked).alias("blocked"),
     )
     with Workspace() as work:
-        judged = _with_purity(_with_templates(work.table(shapes), tree, work), tree, work)
+        shapes = _with_prior(work.table(shapes), work)
+        judged = _with_purity(_with_templates(shapes, tree, work), tree, work)
         templates = Lookup(judged.select("host", "shape", "template", "purity"), "host", "shape")
 
     by_template = F.when(F.col("purity") >= tree.block_from, "block").otherwise("allow")
@@ -123,29 +127,87 @@ def _ruling(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*rulings, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _shape(depth: int) -> Column:
+def _shape() -> Column:
     """The segments of the path, with wildcards for what is variable by its form alone."""
-    segments = F.array_remove(F.split(F.regexp_replace("path", _VARIABLE, "*"), "/"), "")
-    folded = F.array_append(F.slice(segments, 1, depth), "**")
-    return F.when(F.size(segments) > depth, folded).otherwise(segments)
+    return F.array_remove(F.split(F.regexp_replace("path", _VARIABLE, "*"), "/"), "")
 
 
 def _summed(*names: str, prefix: str = "") -> list[Column]:
     return [F.sum(name).alias(prefix + name) for name in names]
 
 
+def _with_prior(shapes: DataFrame, work: Workspace) -> DataFrame:
+    hosts = shapes.groupBy("host").agg((F.sum("blocked") / F.sum("urls")).alias("prior"))
+    return work.lookup(hosts, "host").extend(shapes)
+
+
 def _with_templates(shapes: DataFrame, tree: TemplateTree, work: Workspace) -> DataFrame:
     """Add each shape's `template`, descending all hosts' trees one level at a time."""
     levels = shapes.agg(F.max(F.size("shape"))).first()[0] or 0
-    shapes = shapes.withColumn("template", F.lit(""))
+    shapes = shapes.withColumns({"template": F.lit(""), "tail": F.col("shape")})
+    finished = []
     for level in range(levels):
-        shapes = shapes.withColumn("segment", F.get("shape", level))
+        if level >= tree.depth:
+            shapes = work.table(_with_tails_shortened(shapes, tree, work))
+            if shapes.where("size(tail) > 0").isEmpty():
+                break
+            finished.append(shapes.where("size(tail) = 0"))
+            shapes = shapes.where("size(tail) > 0")
+        kept = shapes.columns
+        shapes = shapes.withColumn("segment", F.get("tail", 0))
         branches = shapes.dropna(subset="segment").groupBy("host", "template", "segment")
         names = _named(branches.agg(*_summed(*_COUNTS)), tree, work)
         shapes = work.lookup(names, "host", "template", "segment").extend(shapes)
-        template = F.concat_ws("/", "template", "name").alias("template")
-        shapes = work.table(shapes.select("host", "shape", *_COUNTS, template))
-    return shapes.replace("", "/", "template")
+        shapes = work.table(_advanced(shapes, F.col("name"), F.lit(1)).select(kept))
+    return reduce(DataFrame.unionByName, finished, shapes).drop("tail").replace("", "/", "template")
+
+
+def _advanced(shapes: DataFrame, names: Column, segments: Column) -> DataFrame:
+    """Append `names` to each template, in place of so many `segments` of its tail."""
+    tail = F.slice("tail", segments + 1, F.size("tail"))
+    return shapes.withColumns({"template": F.concat_ws("/", "template", names), "tail": tail})
+
+
+def _with_tails_shortened(shapes: DataFrame, tree: TemplateTree, work: Workspace) -> DataFrame:
+    """Take at once all the steps below a branch that need no comparison of siblings.
+
+    A branch is settled if it has one tail only, or if its labels agree and any part of them gives
+    the same verdict. Below a rare branch all is variable. Others skip to where their tails part.
+    """
+    has_tail = F.size("tail") > 0
+    branches = shapes.where(has_tail).groupBy("host", "template")
+    branches = branches.agg(
+        *_summed(*_COUNTS),
+        F.max("prior").alias("prior"),
+        F.min("tail").alias("first"),
+        F.max("tail").alias("last"),
+    )
+
+    def rejects(blocked: Column, labelled: Column) -> Column:
+        return F.coalesce(_purity(blocked, labelled, tree) >= tree.block_from, F.lit(False))
+
+    blocked, allowed = F.col("blocked"), F.col("labelled") - F.col("blocked")
+    is_pure = (blocked == 0) | (allowed == 0)
+    is_settled = is_pure & (rejects(blocked, blocked) == rejects(F.lit(0), allowed))
+    # What the first and the last tail in sorted order start with, all do.
+    agree = F.zip_with("first", "last", lambda one, other: one.eqNullSafe(other))
+    branches = branches.select(
+        "host",
+        "template",
+        (is_settled | (F.col("first") == F.col("last"))).alias("is_settled"),
+        (F.col("urls") < tree.min_urls).alias("is_rare"),
+        (F.array_position(agree, False) - 1).cast("int").alias("shared"),
+    )
+    names = (
+        F.when(~has_tail, F.array())
+        .when(F.col("is_settled"), F.array(F.lit("**")))
+        .when(F.col("is_rare"), F.array_repeat(F.lit("*"), F.size("tail")))
+        .otherwise(F.slice("tail", 1, F.col("shared")))
+    )
+    ends = ~has_tail | F.col("is_settled") | F.col("is_rare")
+    segments = F.when(ends, F.size("tail")).otherwise(F.col("shared"))
+    extended = work.lookup(branches, "host", "template").extend(shapes)
+    return _advanced(extended, names, segments).select(shapes.columns)
 
 
 def _named(branches: DataFrame, tree: TemplateTree, work: Workspace) -> DataFrame:
@@ -170,11 +232,11 @@ def _named(branches: DataFrame, tree: TemplateTree, work: Workspace) -> DataFram
     return pools.extend(branches).select("host", "template", "segment", name.alias("name"))
 
 
+def _purity(blocked: Column, labelled: Column, tree: TemplateTree) -> Column:
+    return F.try_divide(blocked + tree.smoothing * F.col("prior"), labelled + tree.smoothing)
+
+
 def _with_purity(shapes: DataFrame, tree: TemplateTree, work: Workspace) -> DataFrame:
-    hosts = shapes.groupBy("host").agg((F.sum("blocked") / F.sum("urls")).alias("prior"))
     templates = shapes.groupBy("host", "template").agg(*_summed(*_COUNTS, prefix="all_"))
-    shapes = work.lookup(hosts, "host").extend(shapes)
     shapes = work.lookup(templates, "host", "template").extend(shapes)
-    blocked = F.col("all_blocked") + tree.smoothing * F.col("prior")
-    purity = F.try_divide(blocked, F.col("all_labelled") + tree.smoothing)
-    return shapes.withColumn("purity", purity)
+    return shapes.withColumn("purity", _purity(F.col("all_blocked"), F.col("all_labelled"), tree))

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -62,6 +63,35 @@ def test_templates_carry_labels_to_unlabelled_urls(spark):
     assert (3 + 2 * prior) / 5 < tree.block_from
 
 
+@pytest.mark.parametrize("stem", ["/a/b/c/d/e/f", "/x" * 2_000], ids=["deep", "very deep"])
+def test_branches_are_told_apart_at_any_depth(spark, stem):
+    rows = [
+        (f"http://shop.test{stem}/{name}/{number}", bad if number else None)
+        for name, bad in [("casino", True), ("news", False)]
+        for number in range(11)
+    ]
+    judged = judge_urls(table(spark, rows, PAGES), [], is_bad=F.col("bad")).where("bad IS NULL")
+    assert_same_rows(
+        judged.select("template", "verdict"),
+        [(f"{stem}/casino/**", "block"), (f"{stem}/news/**", "allow")],
+    )
+
+
+def test_folding_tails_changes_no_verdict(spark):
+    generator, rows = random.Random(0), []
+    for _ in range(1_500):
+        host = generator.randrange(12)
+        path = generator.choices("pqrs", [12, 4, 1, 1], k=generator.randrange(6))
+        bad = "q" in path[1:] or generator.random() < (host - 4) / 6
+        rows.append((f"http://h{host}.test/{'/'.join(path)}", generator.choice([bad] * 5 + [None])))
+    folded, whole = (
+        judge_urls(table(spark, rows, PAGES), [], TemplateTree(depth=depth), F.col("bad"))
+        for depth in (1, 5)
+    )
+    assert not folded.where(F.col("template").endswith("**")).isEmpty()
+    assert_same_rows(folded.select("url", "verdict"), whole.select("url", "verdict"))
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(table(spark, [], PAGES), []).count() == 0
 
